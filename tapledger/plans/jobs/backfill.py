@@ -1,0 +1,55 @@
+"""Cold start: all stored tables from archived messages and clicks alone."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tapledger.domain import LOG_KINDS
+from tapledger.functions.times import utc_date
+from tapledger.operators.devices import cache_entries, states_after
+from tapledger.operators.enrichment import accepted, enrich, set_aside
+from tapledger.operators.logs import log_rows, stored_layout
+from tapledger.operators.messages import check_messages, dead_letters, first_copies, valid_events
+from tapledger.operators.statistics import BASE, STATISTICS
+from tapledger.plans.jobs.intake import job_folder
+from tapledger.session import run_together
+from tapledger.sources import schemas
+from tapledger.sources.parquet import by_folder, no_rows, write_table
+from tapledger.sources.scratch import stage, staging_scope
+from tapledger.sources.tables import Tables, table_path
+
+_LOG_FOLDERS = ("os", "log_date")
+
+
+def backfill_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build logs, device cache and statistics as if no device had been seen before; return the base statistics.
+
+    The output is laid out like a data folder, so reports and the service can start from it. Every table
+    is replaced as a whole, and a run that failed is simply started again.
+    """
+    tables = Tables(spark, data_dir)
+    folder = job_folder(spark, data_dir, output_dir, "backfill")
+    with staging_scope(spark):
+        checked = stage(first_copies(check_messages(tables.messages())), "messages")
+        nobody = no_rows(spark, schemas.DEVICE_STATES)
+        enriched = stage(enrich(valid_events(checked), nobody, tables.clicks()), "enriched")
+        events = accepted(enriched)
+        flat_tables = {
+            "dead_letters": dead_letters(checked),
+            "unattributed_events": set_aside(enriched).select(schemas.column_names(schemas.UNATTRIBUTED_EVENTS)),
+            "device_cache": cache_entries(states_after(events)),
+            **{stat.name: stat.as_table(stat.add_up(stat.tally_events(events))) for stat in STATISTICS},
+        }
+        logs = log_rows(events)
+        run_together(
+            spark,
+            *(partial(write_log, stored_layout(logs, kind), kind, folder) for kind in LOG_KINDS),
+            *(partial(write_table, rows, table_path(folder, name)) for name, rows in flat_tables.items()),
+        )
+    return Tables(spark, folder).read(BASE.name).select(BASE.columns)
+
+
+def write_log(rows: DataFrame, kind: str, folder: str) -> None:
+    """Write a whole log into a data folder, split by platform and date."""
+    dated = rows.withColumn("log_date", utc_date(f"{kind}_time"))
+    write_table(by_folder(dated, _LOG_FOLDERS), table_path(folder, f"{kind}_log"), _LOG_FOLDERS)
