@@ -26,8 +26,8 @@ from tapledger.plans.fraud.bursts import activation_bursts, repeated_clicks
 from tapledger.plans.fraud.identities import device_farm_core, identity_clusters, shared_identifiers
 from tapledger.plans.ingest.decoding import dead_letter_messages, decode_messages, route_events
 from tapledger.plans.ingest.delivery import late_arrival_report, payload_field_profile, resent_events
-from tapledger.plans.jobs.backfill import backfill_job
-from tapledger.plans.jobs.maintenance import archive_event_logs, hash_identifiers
+from tapledger.plans.jobs.folders import backfill_job, roll_over_job
+from tapledger.plans.jobs.maintenance import archive_event_logs, hash_identifiers, repair_device_cache
 from tapledger.plans.jobs.topics import (
     launch_job,
     payment_job,
@@ -85,9 +85,6 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         late_data_restatement,
     ),
     "jobs": (
-        backfill_job,
-        hash_identifiers,
-        archive_event_logs,
         launch_job,
         registration_job,
         retention_job,
@@ -95,6 +92,11 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         upsert_device_cache,
         write_android_logs,
         write_ios_logs,
+        backfill_job,
+        roll_over_job,
+        hash_identifiers,
+        repair_device_cache,
+        archive_event_logs,
     ),
     "attribution": (
         attribute_activations,

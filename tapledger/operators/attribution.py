@@ -20,8 +20,8 @@ from tapledger.domain import MATCH_KEYS, ORGANIC_KEY
 from tapledger.functions.identifiers import is_usable, or_organic
 from tapledger.functions.times import shifted
 from tapledger.operators.grouping import first_per_key
-from tapledger.sources.sizing import is_small, narrow_to
 from tapledger.operators.timeline import facts_in_range, latest_fact
+from tapledger.sources.sizing import is_small, narrow_to
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,11 @@ class MatchRule:
     lookback: timedelta | None = timedelta(days=7)
     same_app: bool = False
 
+    def __post_init__(self) -> None:
+        for os, names in self.keys.items():
+            if not names or not set(names) <= set(MATCH_KEYS.get(os, ())):
+                raise ValueError(f"the match keys of platform {os} must be among {MATCH_KEYS.get(os)}, not {names}")
+
     @property
     def request_columns(self) -> list[str]:
         """The columns that a request needs besides its id and ``ts``."""

@@ -3,7 +3,8 @@ WITH parsed AS (${parsed_messages}),
 fields AS (SELECT msg_id, map_from_entries(list((name, value))) AS f FROM (${payload_fields}) GROUP BY msg_id),
 typed AS (
     SELECT msg_id, topic, payload, arrived_at, body, topic AS kind,
-        CASE WHEN regexp_full_match(f['event_id'], '[0-9]{1,18}') THEN try_cast(f['event_id'] AS BIGINT) END AS event_id,
+        CASE WHEN regexp_full_match(f['event_id'], '[0-9]{1,18}')
+            THEN try_cast(f['event_id'] AS BIGINT) END AS event_id,
         CASE WHEN regexp_full_match(f['ts'], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND f['ts'] >= '0001'
             THEN try_strptime(f['ts'], '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END AS ts,
         CASE f['os'] WHEN '1' THEN 1 WHEN '2' THEN 2 END AS os,

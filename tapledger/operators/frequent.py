@@ -1,13 +1,22 @@
 """Heavy hitters from fixed-size sketches, without counting every distinct value."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.sources.sizing import is_small, shuffle_partitions, task_bytes
+
 # Values are sketched in disjoint shards, so that many tasks share the merging of partial sketches.
 _SHARDS = 64
 
+# A generous size of one shuffled row, to turn the session's bytes per task into rows per task.
+_ROW_BYTES = 512
+
+# No smaller share of the rows counts as hot, which bounds the number of hot keys.
+_MIN_HOT_SHARE = 1e-4
+
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float, tracked: int) -> DataFrame:
     """The values estimated to fill at least ``min_share`` of the rows, as (``value``, ``estimate``).
@@ -28,3 +37,18 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, tracked: i
         .where(F.col("estimate") >= F.col("rows") * min_share)
         .drop("rows")
     )
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys of ``rows``, or None if there are none.
+
+    A key is hot if it has both more rows than a task should take and half an even share of a shuffle.
+    Unless ``rows`` is small, this reads its key columns once. The condition only picks a plan, so
+    neither the sketch's error nor a hash collision can change a result.
+    """
+    if is_small(rows):
+        return None
+    spark, key_hash = rows.sparkSession, F.xxhash64(*key)
+    frequent = frequent_values(rows, key_hash, max(0.5 / shuffle_partitions(spark), _MIN_HOT_SHARE), tracked=512)
+    hot = frequent.where(F.col("estimate") > task_bytes(spark) // _ROW_BYTES).collect()
+    return key_hash.isin([row.value for row in hot]) if hot else None

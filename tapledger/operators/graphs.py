@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapledger.operators.grouping import lookup
 from tapledger.sources.scratch import iterate
+from tapledger.sources.sizing import reusable
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,29 +22,30 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
 
-    def contract(current: DataFrame) -> DataFrame | None:
-        return None if _is_star_forest(current) else _small_star(_large_star(current))
+    def flatten(current: DataFrame) -> DataFrame | None:
+        return None if _is_star_forest(current) else _small_star(reusable(_large_star(current), "large-star"))
 
-    return iterate(links.distinct(), contract, "components")
+    return iterate(links.distinct(), flatten, "components")
 
 
 def bipartite_core(edges: DataFrame, min_degree: Mapping[str, int]) -> DataFrame:
     """The largest subset of the distinct ``edges`` in which each column's nodes have their ``min_degree``."""
-    sides = list(min_degree)
+    first_side, second_side = min_degree
 
-    def degrees(current: DataFrame, side: str) -> DataFrame:
+    def is_dense(current: DataFrame, side: str) -> DataFrame:
         return current.groupBy(side).agg((F.count("*") >= min_degree[side]).alias("is_dense"))
 
-    def peel(current: DataFrame) -> DataFrame:
-        for side in sides:
-            current = lookup(current, degrees(current, side).where("is_dense"), [side], "left_semi")
-        return current
+    def peel(current: DataFrame, side: str) -> DataFrame:
+        return lookup(current, is_dense(current, side).where("is_dense"), [side], "left_semi")
+
+    def peel_both(current: DataFrame) -> DataFrame:
+        return peel(reusable(peel(current, first_side), "half-peeled"), second_side)
 
     def peel_again(current: DataFrame) -> DataFrame | None:
         # The side that was peeled last is in order, so only the first can have fallen short.
-        return None if degrees(current, sides[0]).where("NOT is_dense").isEmpty() else peel(current)
+        return None if is_dense(current, first_side).where("NOT is_dense").isEmpty() else peel_both(current)
 
-    return iterate(peel(edges), peel_again, "core")
+    return iterate(peel_both(edges), peel_again, "core")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -66,5 +68,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    relinked = lookup(links, smallest, ["node"]).selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
-    return relinked.distinct()
+    joined = lookup(links, smallest, ["node"])
+    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()

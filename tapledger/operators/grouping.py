@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.operators.frequent import hot_key_test
+from tapledger.sources.sizing import shuffle_partitions
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames by column name, null where a frame lacks a column."""
@@ -24,19 +27,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *ex
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``facts`` per key to few ``dimension`` rows so that adaptive execution can split hot keys.
+    """Join many ``facts`` per key to a few ``dimension`` rows; ``how`` is inner or one of the left joins.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle and no later
-    step relies on the join's partitioning. A dimension that was just grouped by the key, or a later
-    grouping by it, silently turns that off. Joining on the key's hash as well gives the join shuffles
-    of its own, and a cheap first sort column.
+    The facts of hot keys are salted over all tasks, and only those keys' dimension rows are repeated.
+    Spark's own skew handling is not enough: it skips joins with a side that was just grouped by the key,
+    and it goes by compressed bytes, of which a hot key has few. Large ``facts`` are read twice,
+    and should include an id so that copies get different salts.
     """
-    key_hash = F.xxhash64(*key)
-    return (
-        facts.withColumn("_key_hash", key_hash)
-        .join(dimension.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
-        .drop("_key_hash")
-    )
+    is_hot = hot_key_test(facts, key)
+    if is_hot is None:
+        return facts.join(dimension, list(key), how)
+    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    # The salt depends only on the row, so a task that runs again sends each row to the same place.
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -1,6 +1,7 @@
 """The layout of the activation, launch, registration and payment logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapledger.domain import ANDROID, IDENTIFIERS, IOS
 from tapledger.sources import schemas
@@ -36,10 +37,10 @@ def platform_layout(rows: DataFrame, os: int) -> DataFrame:
     return rows.where(f"os = {os}").drop("os", *foreign)
 
 
-def stored_layout(rows: DataFrame, kind: str) -> DataFrame:
-    """The log rows of one kind with the columns of that stored log, numbered by their event ids."""
-    renamed = rows.where(f"log_kind = '{kind}'").withColumnsRenamed({"event_id": "log_id", "log_time": f"{kind}_time"})
-    return renamed.selectExpr(*schemas.column_names(schemas.TABLES[f"{kind}_log"]))
+def stored_layout(rows: DataFrame, kind: str, log_id: Column | None = None) -> DataFrame:
+    """The log rows of one kind with the columns of that stored log, by default numbered by their event ids."""
+    stored_names = {"log_id": F.col("event_id") if log_id is None else log_id, f"{kind}_time": F.col("log_time")}
+    return schemas.conform(rows.where(f"log_kind = '{kind}'").withColumns(stored_names), schemas.TABLES[f"{kind}_log"])
 
 
 def _log_column(name: str) -> str:

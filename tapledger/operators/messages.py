@@ -56,7 +56,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Only rejected messages keep their ``payload``, so that later shuffles do not carry it.
     """
     body = F.col("body")
-    parsed = messages.withColumn("body", evaluated_once(parse_object(utf8_text(F.col("payload")), _PAYLOAD)))
+    parsed = messages.withColumn("body", parse_object(utf8_text(F.col("payload")), _PAYLOAD))
     os = F.expr(f"CASE body.os WHEN '{ANDROID}' THEN {ANDROID} WHEN '{IOS}' THEN {IOS} END")
     topic = F.col("topic")
     fields = F.struct(

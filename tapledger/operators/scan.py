@@ -12,15 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.operators.frequent import frequent_values
+from tapledger.operators.frequent import hot_key_test
 from tapledger.sources.scratch import stage
-from tapledger.sources.sizing import is_small, shuffle_partitions, task_bytes
-
-# A generous size of one shuffled row, to turn the session's bytes per task into rows per task.
-_ROW_BYTES = 512
-
-# No smaller share of the rows counts as hot, which bounds the list of hot groups.
-_MIN_HOT_SHARE = 1e-4
+from tapledger.sources.sizing import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -59,26 +53,14 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **looks: Look
     pieces. Large inputs are read more than once, so stage them first if they are costly to compute.
     """
     rows = rows.withColumns({name: look.value for name, look in looks.items()})
-    group_hash = F.xxhash64(*by)
-    hot_hashes = _hot_hashes(rows, group_hash)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows, by)
+    if is_hot is None:
         return _windowed(rows, by, order, looks)
-    is_hot = group_hash.isin(hot_hashes)
     return _windowed(rows.where(~is_hot), by, order, looks).unionByName(
         _in_pieces(rows.where(is_hot), by, order, looks)
     )
 
 
-def _hot_hashes(rows: DataFrame, group_hash: Column) -> list[int]:
-    """The groups that exceed both what a task should take and half an even share of the shuffle."""
-    if is_small(rows):
-        return []
-    min_share = max(0.5 / shuffle_partitions(rows.sparkSession), _MIN_HOT_SHARE)
-    frequent = frequent_values(rows, group_hash, min_share, tracked=512)
-    hot = frequent.where(F.col("estimate") > task_bytes(rows.sparkSession) // _ROW_BYTES)
-    return [group.value for group in hot.collect()]
-
-
 def _windowed(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
 ) -> DataFrame:

@@ -11,5 +11,6 @@ SELECT os, match_key, count(*) AS activations, count(key_value) AS usable_count,
     count(*) FILTER (priority = won_on) AS won_count, count(*) FILTER (keys_hit = 1) AS only_count,
     count(*) FILTER (latest = winner) AS agree_count
 FROM requests JOIN (${match_keys}) USING (os)
-LEFT JOIN usable USING (request_id, priority) LEFT JOIN hits USING (request_id, priority) LEFT JOIN winners USING (request_id)
+LEFT JOIN usable USING (request_id, priority) LEFT JOIN hits USING (request_id, priority)
+LEFT JOIN winners USING (request_id)
 GROUP BY ALL

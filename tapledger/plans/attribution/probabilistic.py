@@ -49,8 +49,8 @@ def probabilistic_attribution(spark: SparkSession, data_dir: str, paid_prior: fl
     evidence = _timing_evidence(unmatched, clicks, _delay_densities(checked.where("click_id IS NOT NULL")))
 
     crowds = clicks.groupBy("os", "appid", _ADDRESS).agg(F.count("*").alias("address_clicks"))
-    history = F.greatest(overall(clicks, seconds_between(F.min("click_ts"), F.max("click_ts"))), F.lit(_LOOKBACK_SECONDS))
-    stranger_rate = (F.col("address_clicks") - 1 + _UNSEEN_CLICKS) / history
+    history = overall(clicks, seconds_between(F.min("click_ts"), F.max("click_ts")))
+    stranger_rate = (F.col("address_clicks") - 1 + _UNSEEN_CLICKS) / F.greatest(history, F.lit(_LOOKBACK_SECONDS))
     weighed = (
         lookup(unmatched, crowds, ["os", "appid", _ADDRESS], "left")
         .join(evidence, "device_key", "left")

@@ -8,5 +8,6 @@ SELECT device_key, CASE
         WHEN latest IS NULL OR epoch(last_launch_ts) != floor(epoch(latest)) THEN 'launch_differs'
     END AS problem,
     CASE WHEN readable THEN last_launch_ts END AS cached_launch_ts, latest AS logged_launch_ts
-FROM (${cached_states}) AS c FULL JOIN (${logged_activations}) AS a USING (device_key) LEFT JOIN launches USING (device_key)
+FROM (${cached_states}) AS c FULL JOIN (${logged_activations}) AS a USING (device_key)
+LEFT JOIN launches USING (device_key)
 WHERE problem IS NOT NULL

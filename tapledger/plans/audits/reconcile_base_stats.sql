@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT app_id, plan_id, stat_date, sum(launch_count) AS launches, sum(active_count) AS activations, sum(reg_count) AS regs
+    SELECT app_id, plan_id, stat_date, sum(launch_count) AS launches, sum(active_count) AS activations,
+        sum(reg_count) AS regs
     FROM base_stats
     GROUP BY ALL
 ), logged AS (

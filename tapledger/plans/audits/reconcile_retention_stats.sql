@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT app_id, plan_id, active_day, retention_days, sum(retention_count) AS devices FROM retention_stats GROUP BY ALL
+    SELECT app_id, plan_id, active_day, retention_days, sum(retention_count) AS devices
+    FROM retention_stats GROUP BY ALL
 ), logged AS (
     SELECT a.appid AS app_id, a.plan_id, a.day AS active_day, (l.day - a.day + 1)::INT AS retention_days,
         count(DISTINCT device_key) AS devices

@@ -50,7 +50,7 @@ def reconcile_pay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort days whose stored revenue or number of payments differs from the pay log's."""
     tables = Tables(spark, data_dir)
     stored = tables.read(PAY.name).selectExpr(*PAY.key, "pay_amount AS stored_amount", "pay_count AS stored_count")
-    payments = tables.device_log("pay").select("device_key", "ts", "amount")
+    payments = tables.device_log("pay").select("log_id", "device_key", "ts", "amount")
     logged = since_activation(payments, logged_activations(tables, "appid", "plan_id")).select(
         F.col("appid").alias("app_id"),
         "plan_id",

@@ -37,9 +37,8 @@ def approx_active_devices(spark: SparkSession, data_dir: str, output_dir: str |
 
 def devices_per_period(daily_sketches: DataFrame) -> DataFrame:
     """Merge ``DAILY_SKETCHES`` into days, weeks and months, without the launch log."""
-    periods = daily_sketches.selectExpr(
-        "*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (period_type, period_start)"
-    )
+    starts = "map('day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'))"
+    periods = daily_sketches.selectExpr("*", f"explode({starts}) AS (period_type, period_start)")
     return periods.groupBy("appid", "channel_id", "period_type", "period_start").agg(
         F.sum("launch_count").alias("launch_count"),
         F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_devices"),
@@ -58,7 +57,8 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("channel_id", "merge_group")
         .agg(F.theta_sketch_agg("person", _THETA_BITS).alias("persons"))
     )
-    sketches = stage(partial.groupBy("channel_id").agg(F.theta_union_agg("persons", _THETA_BITS).alias("persons")), "reach")
+    merged = partial.groupBy("channel_id").agg(F.theta_union_agg("persons", _THETA_BITS).alias("persons"))
+    sketches = stage(merged, "channel-sketches")
     pairs = (
         sketches.agg(F.collect_list("channel_id").alias("channels"))
         .selectExpr("explode(channels) AS channel_a", "channels")

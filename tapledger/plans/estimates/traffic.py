@@ -19,7 +19,7 @@ _HEAVY_SHARE = 0.0015
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send at least 0.2% of all messages, with their estimated number of messages."""
-    senders = Tables(spark, data_dir).messages().where(is_usable("sender_ip"))
+    senders = Tables(spark, data_dir).read("device_messages").where(is_usable("sender_ip"))
     heavy = frequent_values(senders, F.col("sender_ip"), _HEAVY_SHARE, _TRACKED_ADDRESSES)
     return heavy.toDF("sender_ip", "approx_messages")
 
@@ -33,5 +33,6 @@ def approx_known_device_filter(spark: SparkSession, data_dir: str, output_dir: s
     tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'device-filter')}/activated_filter"
     write_table(build_filter(tables.device_log("active"), "device_key"), path)
-    devices = decode_events(tables.messages(), "device_key").groupBy("device_key").agg(F.count("*").alias("event_count"))
+    events = decode_events(tables.messages(), "device_key")
+    devices = events.groupBy("device_key").agg(F.count("*").alias("event_count"))
     return with_membership(devices, "device_key", read_table(spark, path, FILTER_WORDS), "maybe_known")

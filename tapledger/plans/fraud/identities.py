@@ -47,7 +47,7 @@ def identity_clusters(spark: SparkSession, data_dir: str, max_holders: int = 10)
     members = reusable(clustered, "cluster-members")
     sizes = members.groupBy("cluster_key").agg(F.count("*").alias("cluster_size"))
     installs = members.groupBy("cluster_key", "appid").agg(F.min("ts").alias("first_install_ts"))
-    return lookup(lookup(members, sizes, ["cluster_key"]), installs, ["cluster_key", "appid"]).selectExpr(
+    return lookup(members, lookup(installs, sizes, ["cluster_key"]), ["cluster_key", "appid"]).selectExpr(
         "device_key", "cluster_key", "cluster_size", "ts > first_install_ts AS is_reinstall"
     )
 
@@ -69,7 +69,7 @@ def device_farm_core(spark: SparkSession, data_dir: str, min_addresses: int = 3,
 def _identifier_links(activations: DataFrame, max_holders: int) -> DataFrame:
     """Link each holder of a value to its smallest holder. A star connects them as well as all pairs would."""
     value = ["identifier", "value"]
-    held = activations.select("device_key", "device_id", F.posexplode(F.array(*IDENTIFIERS)).alias(*value))
+    held = activations.select("log_id", "device_key", "device_id", F.posexplode(F.array(*IDENTIFIERS)).alias(*value))
     held = held.where(is_usable("value"))
     linking = (
         held.groupBy(*value)

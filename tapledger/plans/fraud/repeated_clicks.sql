@@ -6,6 +6,7 @@ WITH gaps AS (
     FROM (${all_clicks})
 )
 SELECT os, coalesce(channel_id, '0') AS channel_id, (click_ts AT TIME ZONE 'UTC')::DATE AS click_date,
-    count(*) AS click_count, count(*) FILTER (gap_us <= 60000000) AS repeat_count, repeat_count / click_count AS repeat_share
+    count(*) AS click_count, count(*) FILTER (gap_us <= 60000000) AS repeat_count,
+    repeat_count / click_count AS repeat_share
 FROM gaps
 GROUP BY 1, 2, 3

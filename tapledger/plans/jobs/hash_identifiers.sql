@@ -5,7 +5,8 @@ WITH usable AS (
     ] AS ids
     FROM launch_log
 ), hashed AS (
-    SELECT *, [CASE WHEN regexp_full_match(id, '[0-9a-fA-F]{32}') THEN lower(id) ELSE md5(id) END FOR id IN ids] AS digests
+    SELECT *, [CASE WHEN regexp_full_match(id, '[0-9a-fA-F]{32}') THEN lower(id) ELSE md5(id) END
+        FOR id IN ids] AS digests
     FROM usable
 )
 SELECT log_id, digests[1] AS imei_md5, digests[2] AS oaid_md5, digests[3] AS androidid_md5,

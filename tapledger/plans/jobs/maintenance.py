@@ -1,4 +1,4 @@
-"""Housekeeping on the stored logs."""
+"""Housekeeping on the stored logs and the device cache."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tapledger.domain import IDENTIFIERS, LOG_KINDS
 from tapledger.functions.identifiers import is_raw, md5_form
 from tapledger.functions.times import utc_date
+from tapledger.operators.devices import stored_states, upsert_cache
 from tapledger.operators.grouping import stack
+from tapledger.plans.jobs.intake import job_folder
 from tapledger.sources.parquet import write_partitions
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
-from tapledger.sources.tables import Tables
+from tapledger.sources.tables import Tables, publish
 
 _ARCHIVE_FOLDERS = ("log_kind", "os", "log_date")
 
@@ -28,6 +30,19 @@ def hash_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_device_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a cache in which missing and unreadable entries are restored from the logs; return those entries.
+
+    ``outcome`` is ``inserted`` for a missing entry and ``updated`` for an unreadable one. An activation is
+    itself a launch, so it stands in for the latest launch where the launch log has none as late.
+    """
+    tables = Tables(spark, data_dir)
+    restored = stored_states(tables).where("found_in = 'logs'")
+    states = restored.withColumn("last_launch_ts", F.greatest("last_launch_ts", "active_ts"))
+    folder = job_folder(spark, data_dir, output_dir, "repaired-cache")
+    return publish(upsert_cache(tables.read("device_cache"), states), folder, "device_cache").where("outcome != 'kept'")
+
+
 def archive_event_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the four logs to ``archive/log_kind=/os=/log_date=`` without the rows that replays wrote twice.
 

@@ -10,8 +10,7 @@ from tapledger.operators.statistics import BASE, PAY, RETENTION, Statistic, tall
 from tapledger.plans.jobs.intake import take_in
 from tapledger.session import run_together
 from tapledger.sources.ledger import Ledger
-from tapledger.sources.parquet import write_table
-from tapledger.sources.tables import Tables, table_path
+from tapledger.sources.tables import Tables, publish
 
 
 def launch_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,15 +89,9 @@ def _log_and_count(tables: Tables, ledger: Ledger, kind: str) -> DataFrame:
 
 
 def _publish_statistic(tables: Tables, ledger: Ledger, statistic: Statistic, tallies: DataFrame) -> DataFrame:
-    return _publish(statistic.upsert(tables.read(statistic.name), tallies), ledger, statistic.name)
+    return publish(statistic.upsert(tables.read(statistic.name), tallies), ledger.folder, statistic.name)
 
 
 def _publish_cache(tables: Tables, ledger: Ledger) -> DataFrame:
     cache = upsert_cache(tables.read("device_cache"), states_after(_accepted_events(ledger)))
-    return _publish(cache, ledger, "device_cache")
-
-
-def _publish(rows: DataFrame, ledger: Ledger, name: str) -> DataFrame:
-    path = table_path(ledger.folder, name)
-    write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return publish(cache, ledger.folder, "device_cache")

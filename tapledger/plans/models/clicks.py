@@ -37,8 +37,8 @@ def predict_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     days old are held out as ``test``, and younger ones may still win.
     """
     clicks = stage(_labelled_clicks(Tables(spark, data_dir)), "labelled-clicks")
-    channels = clicks.where("split = 'train'").groupBy("channel_id").agg(F.count("*").alias("n"), F.sum("won").alias("wins"))
-    channels = stage(channels, "channel-records")
+    train = clicks.where("split = 'train'")
+    channels = stage(train.groupBy("channel_id").agg(F.count("*").alias("n"), F.sum("won").alias("wins")), "channels")
     usual = overall(channels, F.expr("(sum(wins) + 1) / (sum(n) + 2)"))
     lift = F.log((F.col("wins") / usual + _PRIOR_CLICKS) / (F.col("n") + _PRIOR_CLICKS))
     rated = lookup(clicks, channels.select("channel_id", lift.alias("channel_lift")), ["channel_id"], "left")
@@ -57,9 +57,10 @@ def _labelled_clicks(tables: Tables) -> DataFrame:
         F.size(F.filter(DEFAULT_RULE.key_values(), is_usable)).alias("usable_keys"),
     )
     in_order = scan(described, ["external_ip", "os"], ["click_ts", "click_id"], prev_ts=previous(F.col("click_ts")))
-    winners = winning_clicks(past_activations(tables), clicks, "device_key").selectExpr("os", "click.click_id", "1 AS won")
+    winners = winning_clicks(past_activations(tables), clicks, "device_key")
+    labels = winners.selectExpr("os", "click.click_id", "1 AS won").distinct()
     log_end = overall(tables.log("active"), F.max("ts"))
-    return in_order.join(winners.distinct(), ["os", "click_id"], "left").select(
+    return in_order.join(labels, ["os", "click_id"], "left").select(
         "os",
         "click_id",
         "channel_id",

@@ -36,7 +36,10 @@ def fit_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     # A cohort is in the pool of every day up to its last finished one: a running sum from the far end.
     pool = F.sum("size").over(Window.partitionBy(*curve).orderBy(F.desc("day")))
     points = (
-        stack(returns.selectExpr(*curve, "retention_days AS day", "retained"), cohorts.selectExpr(*curve, "days_over AS day", "size"))
+        stack(
+            returns.selectExpr(*curve, "retention_days AS day", "retained"),
+            cohorts.selectExpr(*curve, "days_over AS day", "size"),
+        )
         .groupBy(*curve, "day")
         .agg(F.sum("retained").alias("retained"), F.sum("size").alias("size"))
         .withColumn("pool", pool)

@@ -17,7 +17,9 @@ def segment_devices(spark: SparkSession, data_dir: str, segment_count: int = 5)
     """Group the devices of the launch log into segments of similar recency, frequency and spending."""
     tables = Tables(spark, data_dir)
     launches = tables.device_log("launch").withColumn("day", utc_date("ts"))
-    usage = launches.groupBy("device_key").agg(F.max("day").alias("last_day"), F.count_distinct("day").alias("launch_days"))
+    usage = launches.groupBy("device_key").agg(
+        F.max("day").alias("last_day"), F.count_distinct("day").alias("launch_days")
+    )
     spending = tables.device_log("pay").groupBy("device_key").agg(F.sum("amount").alias("net"))
     devices = usage.join(spending, "device_key", "left").select(
         "device_key",
@@ -26,4 +28,5 @@ def segment_devices(spark: SparkSession, data_dir: str, segment_count: int = 5)
         F.greatest("net", F.lit(0)).alias("revenue"),
     )
     devices = stage(devices, "device-habits")
-    return devices.withColumns({"revenue": as_money("revenue"), "segment": fit_segments(devices, _FEATURES, segment_count)})
+    segment = fit_segments(devices, _FEATURES, segment_count)
+    return devices.withColumns({"revenue": as_money("revenue"), "segment": segment})

@@ -1,4 +1,4 @@
-"""Predicting from a device's first days what it will pay later, to judge plans early."""
+"""Predicting from a device's first days what it will pay later, to rate plans early."""
 
 from datetime import timedelta
 
@@ -70,7 +70,7 @@ def _early_life(tables: Tables, observed_days: int, horizon_days: int, train_day
     rows = tables.device_log(*TOPICS).where("log_kind != 'pay' OR amount > 0")
     activity = (
         lookup(
-            rows.select("device_key", "log_kind", "ts", "amount"),
+            rows.select("log_id", "device_key", "log_kind", "ts", "amount"),
             activations.selectExpr("device_key", "ts AS active_ts"),
             ["device_key"],
         )

@@ -101,7 +101,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     activations = reusable(logged_activations(tables, *plan), "activations")
     steps = tables.device_log("reg", "pay").where("log_kind = 'reg' OR amount > 0")
     progress = (
-        since_activation(steps.select("device_key", "log_kind", "ts"), activations)
+        since_activation(steps.select("log_id", "device_key", "log_kind", "ts"), activations)
         .groupBy("device_key", "active_ts", *plan)
         .agg(
             F.expr("min(ts) FILTER (WHERE log_kind = 'reg') AS first_reg_ts"),

@@ -2,7 +2,8 @@ WITH devices AS (
     SELECT a.appid, a.plan_id, a.device_key, a.ts,
         min(r.ts) FILTER (r.log_kind = 'reg') AS first_reg,
         min(r.ts) FILTER (r.amount > 0) AS first_pay, max(r.ts) FILTER (r.amount > 0) AS last_pay
-    FROM (${logged_activations}) AS a LEFT JOIN (${device_log_rows}) AS r ON r.device_key = a.device_key AND r.ts >= a.ts
+    FROM (${logged_activations}) AS a
+    LEFT JOIN (${device_log_rows}) AS r ON r.device_key = a.device_key AND r.ts >= a.ts
     GROUP BY ALL
 )
 SELECT appid, plan_id, count(*) AS activated, count(first_reg) AS registered, count(first_pay) AS paid,

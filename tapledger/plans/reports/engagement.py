@@ -24,7 +24,8 @@ def active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     A launch day keeps its device active until the span runs out or its next launch day takes over. The
     counts are running sums of these starts and ends, so no launch is copied into thirty windows.
     """
-    launch_days = Tables(spark, data_dir).device_log("launch").select("appid", "device_key", utc_date("ts").alias("day"))
+    launches = Tables(spark, data_dir).device_log("launch")
+    launch_days = launches.select("appid", "device_key", utc_date("ts").alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("appid", "device_key").orderBy("day"))
     stays = launch_days.distinct().withColumn("next_day", next_day).groupBy("appid", "day", "next_day").count()
     steps = stays.withColumn("span", F.explode(F.lit(list(_ACTIVITY_SPANS.values())))).selectExpr(
@@ -47,7 +48,7 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumns({"prev_week": F.lag("week").over(history), "next_week": F.lead("week").over(history)})
     )
-    arrival = "CASE WHEN prev_week IS NULL THEN 'first_seen' WHEN prev_week = week - 7 THEN 'continuing' ELSE 'returning' END"
+    arrival = "IF(prev_week IS NULL, 'first_seen', IF(prev_week = week - 7, 'continuing', 'returning'))"
     departure = "IF(next_week = week + 7, NULL, 'lost')"
     moves = weeks.selectExpr("appid", f"stack(2, week, {arrival}, week + 7, {departure}) AS (week_start, move)")
     return (

@@ -34,7 +34,8 @@ def cross_app_overlap(spark: SparkSession, data_dir: str, block_size: int = 256)
     )
     audiences = starts.groupBy("appid").count()
     for side in "ab":
-        pairs = lookup(pairs, audiences.toDF(f"appid_{side}", f"phones_{side}"), [f"appid_{side}"])
+        sizes = audiences.toDF(f"appid_{side}", f"phones_{side}")
+        pairs = lookup(reusable(pairs, "app-pairs"), sizes, [f"appid_{side}"])
     return pairs.selectExpr(
         "appid_a",
         "appid_b",

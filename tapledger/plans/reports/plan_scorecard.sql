@@ -1,4 +1,6 @@
-WITH plans AS (SELECT app_id, plan_id, coalesce(sum(active_count), 0)::BIGINT AS activations FROM base_stats GROUP BY ALL),
+WITH plans AS (
+    SELECT app_id, plan_id, coalesce(sum(active_count), 0)::BIGINT AS activations FROM base_stats GROUP BY ALL
+),
 earned AS (SELECT app_id, plan_id, sum(pay_amount) AS total FROM pay_stats GROUP BY ALL),
 mature AS (
     SELECT *, stat_date AS active_day, stat_date AS active_date FROM (${cohort_sizes})
@@ -10,7 +12,8 @@ returns AS (
     FROM retention_stats SEMI JOIN mature USING (app_id, plan_id, active_day)
     GROUP BY ALL
 ), first_week AS (
-    SELECT app_id, plan_id, sum(pay_amount) AS early FROM pay_stats SEMI JOIN mature USING (app_id, plan_id, active_date)
+    SELECT app_id, plan_id, sum(pay_amount) AS early
+    FROM pay_stats SEMI JOIN mature USING (app_id, plan_id, active_date)
     WHERE pay_days BETWEEN 1 AND 7
     GROUP BY ALL
 )

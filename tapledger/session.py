@@ -14,6 +14,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the service needs more than the default of 100 generated classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that apply unless the cluster has its own. No result depends on them.

@@ -50,7 +50,7 @@ class AttributionSettings:
     def rule(self) -> MatchRule:
         """These settings as a match rule."""
         lookback = None if self.lookback_days == float("inf") else timedelta(days=self.lookback_days)
-        return MatchRule({ANDROID: self.android_keys, IOS: self.ios_keys}, lookback, self.same_app)
+        return MatchRule({ANDROID: tuple(self.android_keys), IOS: tuple(self.ios_keys)}, lookback, self.same_app)
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,7 @@ class ServiceSettings:
         entries = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         sections = {"broker": BrokerSettings, "database": DatabaseSettings, "attribution": AttributionSettings}
         try:
-            return cls(**{name: sections[name](**value) if name in sections else value for name, value in entries.items()})
+            parsed = {name: section(**entries[name]) for name, section in sections.items() if name in entries}
+            return cls(**entries | parsed)
         except TypeError as error:
             raise ValueError(f"bad settings in {path}: {error}") from error

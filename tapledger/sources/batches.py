@@ -105,7 +105,7 @@ class StateTable(_NumberedFolders):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 50,
+        compact_every: int,
     ):
         super().__init__(spark, path, schema)
         self.merge = merge

@@ -87,7 +87,7 @@ class Database(Tables):
     def _write(self, rows: DataFrame, table: str, mode: str, comparable: Sequence[str]) -> None:
         writer = rows.write.option("numPartitions", self.connections)
         # Spark's default for strings is a large-object type, which some databases cannot compare.
-        texts = [f"{column} VARCHAR(1024)" for column, type_ in rows.dtypes if column in comparable and type_ == "string"]
+        texts = [f"{name} VARCHAR(1024)" for name, type_ in rows.dtypes if name in comparable and type_ == "string"]
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))
         writer.jdbc(self.location, table, mode, self.properties)

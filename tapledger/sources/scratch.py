@@ -51,11 +51,15 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame | None], purp
     spark = rows.sparkSession
     path = staging_folder(spark, purpose)
     current = _write_and_read(rows, path, spark)
-    while (changed := step(current)) is not None:
-        superseded, path = path, staging_folder(spark, purpose)
-        current = _write_and_read(changed, path, spark)
-        _remove(spark, superseded)
-    return current
+    while True:
+        next_path = staging_folder(spark, purpose)
+        with staging_scope(spark):
+            changed = step(current)
+            if changed is None:
+                return current
+            current = _write_and_read(changed, next_path, spark)
+        _remove(spark, path)
+        path = next_path
 
 
 @contextmanager

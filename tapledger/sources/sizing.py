@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tapledger.sources.scratch import stage
 
 # How much larger rows are in a shuffle than in a compressed Parquet file.
-_PARQUET_EXPANSION = 8
+_PARQUET_EXPANSION = 4
+
+# What a broadcast hash table needs per key, besides the key's text.
+_KEY_OVERHEAD_BYTES = 48
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -29,9 +32,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` reads, from file listings. A source of unknown size counts as huge."""
+    """The size of the tables that ``rows`` reads, from file listings. One of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in tables.values())
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -44,12 +48,26 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else stage(rows, purpose)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that only one or two tasks would read to all cores, before costly work on each row.
+
+    Larger tables come in enough pieces by themselves and are not shuffled.
+    """
+    spark = rows.sparkSession
+    if rows.isStreaming or source_bytes(rows) > 2 * task_bytes(spark):
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows that a later join with ``wanted`` would not use, if that is possible without a shuffle.
 
-    This is what keeps a micro-batch from shuffling the whole history. The keys are broadcast only
-    when ``wanted`` is small; otherwise ``rows`` come back whole and the later join does the work.
+    This is what keeps a micro-batch from shuffling the whole history. The wanted keys are measured and
+    broadcast only if they fit into one task; otherwise ``rows`` come back whole for the later join.
     """
-    if is_small(wanted) and not is_small(rows):
-        return rows.join(F.broadcast(wanted.select(*key).distinct()), list(key), "left_semi")
-    return rows
+    budget = task_bytes(rows.sparkSession)
+    if is_small(rows) or source_bytes(wanted) > min(source_bytes(rows) / 4, 4 * budget):
+        return rows
+    keys = wanted.select(*key).distinct()
+    key_bytes = keys.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _KEY_OVERHEAD_BYTES)).first()[0] or 0
+    return rows.join(F.broadcast(keys), list(key), "left_semi") if key_bytes <= budget else rows

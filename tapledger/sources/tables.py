@@ -9,7 +9,8 @@ from tapledger.domain import ANDROID, IDENTIFIERS, IOS
 from tapledger.functions.identifiers import device_id, device_key
 from tapledger.functions.measures import MONEY
 from tapledger.sources import schemas
-from tapledger.sources.parquet import read_table
+from tapledger.sources.parquet import read_table, write_table
+from tapledger.sources.sizing import spread
 
 _PLAIN_NAMES = {f"{name}_md5": name for name in IDENTIFIERS}
 
@@ -19,6 +20,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as the whole table ``name`` of a folder, and return them as stored."""
+    path = table_path(folder, name)
+    write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def unify_clicks(android: DataFrame, ios: DataFrame) -> DataFrame:
     """Both click tables as one, keyed by (``os``, ``click_id``), identifiers without ``_md5``."""
     return (
@@ -40,8 +48,8 @@ class Tables:
         return read_table(self.spark, table_path(self.location, name), schemas.TABLES[name])
 
     def messages(self) -> DataFrame:
-        """The archived broker records."""
-        return self.read("device_messages")
+        """The archived broker records, in enough partitions to keep all cores busy decoding them."""
+        return spread(self.read("device_messages"))
 
     def clicks(self) -> DataFrame:
         """The ad clicks of both platforms; see :func:`unify_clicks`."""

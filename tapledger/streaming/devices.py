@@ -81,16 +81,16 @@ class RetentionJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         launches = new_events(batch).where("kind = 'launch'").select("device_key", "appid", utc_date("ts").alias("day"))
-        known = self.launch_days.read_for(launches, ["device_key"], before=batch_id).withColumn("known_day", F.col("day"))
-        days = stack(launches, known).groupBy(*launches.columns).agg(F.max("known_day").alias("known_day"))
-        days = reusable(days, "launch-days")
+        known = self.launch_days.read_for(launches, ["device_key"], before=batch_id)
+        days = stack(launches, known.withColumn("known_day", F.col("day")))
+        days = reusable(days.groupBy(*launches.columns).agg(F.max("known_day").alias("known_day")), "launch-days")
         # This window holds one row per date, however often the device launched.
         device = Window.partitionBy("device_key")
         corrections = (
             days.withColumns({"cohort": F.min("day").over(device), "old_cohort": F.min("known_day").over(device)})
-            .selectExpr("appid", "stack(2, cohort, day, 1, old_cohort, known_day, -1) AS (active_day, day, device_count)")
+            .selectExpr("appid", "stack(2, cohort, day, 1, old_cohort, known_day, -1) AS (active_day, day, change)")
             .where("day IS NOT NULL")
-            .selectExpr("appid", "active_day", "datediff(day, active_day) + 1 AS retention_days", "device_count")
+            .selectExpr("appid", "active_day", "datediff(day, active_day) + 1 AS retention_days", "change AS device_count")
         )
         run_together(
             self.spark,

@@ -43,6 +43,9 @@ class StreamJob(ABC):
     # Prepared rows that are equal in these columns are copies of each other.
     copy_key: Sequence[str] = COPY_KEY
 
+    # The number of batches after which a state table is merged into a new snapshot.
+    compact_every = 50
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -85,7 +88,7 @@ class StreamJob(ABC):
 
     def state_table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> StateTable:
         """A table of keyed state in the job's folder."""
-        return StateTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return StateTable(self.spark, f"{self.folder}/{name}", schema, merge, self.compact_every)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with staging_scope(self.spark):

@@ -65,9 +65,9 @@ class LiveService(AttributionService):
         return self.spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first()["id"]
 
     def _copy_logs(self, batch_id: int) -> None:
-        rows = self.ledger.logs.read_batch(batch_id)
+        rows, batch_name = self.ledger.logs.read_batch(batch_id), f"{self._stream_id}/{batch_id}"
         for kind in LOG_KINDS:
-            self.stored.append_once(f"{kind}_log", stored_layout(rows, kind).drop("log_id"), f"{self._stream_id}/{batch_id}")
+            self.stored.append_once(f"{kind}_log", stored_layout(rows, kind).drop("log_id"), batch_name)
 
     def _copy_statistic(self, statistic: Statistic, events: DataFrame, batch_id: int) -> None:
         key = list(statistic.key)

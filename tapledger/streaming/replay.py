@@ -11,6 +11,7 @@ from tapledger.session import run_together
 from tapledger.sources import files, schemas
 from tapledger.sources.broker import parquet_stream
 from tapledger.sources.scratch import staging_folder, staging_scope
+from tapledger.sources.sizing import spread
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob
 
@@ -55,4 +56,4 @@ def _deliver(tables: Tables, name: str, start: int | None, end: int | None, inbo
         rows = rows.where(f"{_CLOCKS[name]} > timestamp_micros({start})")
     if end is not None:
         rows = rows.where(f"{_CLOCKS[name]} <= timestamp_micros({end})")
-    rows.write.mode("append").parquet(inbox)
+    spread(rows).write.mode("append").parquet(inbox)

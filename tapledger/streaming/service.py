@@ -86,7 +86,8 @@ class AttributionService(StreamJob):
         self.devices.start_from(lambda: stored_states(self.stored))
         if not self.ledger.handled.has_batch(batch_id):
             known = reusable(self.known_states(events, batch_id), "known-devices")
-            self.ledger.handled.write_batch(enrich(self.stamp(events), known, self.stored.clicks(), self.rule), batch_id)
+            verdicts = enrich(self.stamp(events), known, self.stored.clicks(), self.rule)
+            self.ledger.handled.write_batch(verdicts, batch_id)
 
     def _take_over(self, statistic: Statistic) -> None:
         self.tallies[statistic.name].start_from(lambda: statistic.tally_stored(self.stored.read(statistic.name)))

@@ -1,5 +1,6 @@
 WITH launches AS (
-    SELECT appid, device_key, (ts AT TIME ZONE 'UTC')::DATE AS day, min(day) OVER (PARTITION BY device_key) AS active_day
+    SELECT appid, device_key, (ts AT TIME ZONE 'UTC')::DATE AS day,
+        min(day) OVER (PARTITION BY device_key) AS active_day
     FROM (${decode_messages})
     WHERE kind = 'launch'
 )
