@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the job's checkpoint, state and output")
     stream.add_argument("--topics", nargs="+", default=TOPICS, help="topics to consume (default: launch reg pay)")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: one per core)")
     stream.add_argument("--data", help="folder of the stored tables, for attribution and pending-events")
     stream.add_argument("--android-clicks", help="folder that receives Android clicks, for click-attribution")
     stream.add_argument("--ios-clicks", help="folder that receives iOS clicks, for click-attribution")
@@ -130,7 +131,8 @@ def _stream(args: argparse.Namespace) -> None:
         streams.append(parquet_stream(spark, args.android_clicks, schemas.TABLES["android_click_log"]))
         streams.append(parquet_stream(spark, args.ios_clicks, schemas.TABLES["ios_click_log"]))
     job = _build_job(spark, args)
-    job.start(*streams, interval=None if args.catch_up else args.interval).awaitTermination()
+    interval = None if args.catch_up else args.interval
+    job.start(*streams, interval=interval, state_partitions=args.state_partitions).awaitTermination()
     _deliver(job.result())
 
 

@@ -32,19 +32,24 @@ def build_session(
     """Start a session tuned for the library. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, _SQL_DEFAULTS)
+    _apply(spark, unless_set(spark, _SQL_DEFAULTS))
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session does not set itself."""
-    applied = _set_missing(spark, defaults)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` to the session within the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    _apply(spark, settings)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        _apply(spark, before)
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -60,8 +65,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    return missing
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -62,6 +62,7 @@ class ServiceSettings:
     database: DatabaseSettings
     attribution: AttributionSettings = AttributionSettings()
     cache: str | None = field(default=None, repr=False)
+    state_partitions: int | None = None
 
     @classmethod
     def load(cls, path: str | Path) -> "ServiceSettings":

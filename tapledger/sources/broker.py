@@ -32,11 +32,12 @@ def message_stream(
 def parquet_stream(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, or a single file, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).options(**(options or {}))
-    if files.is_file(spark, path):
-        # The file source takes only folders and patterns, so name the file by a pattern that matches just it.
-        folder, name = files.qualified(spark, path).rsplit("/", 1)
-        path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
+    # The file source takes only folders and patterns, so name the file by a pattern that matches just it.
+    # A lone file may also be a single piece, which would leave all the decoding to one core.
+    folder, name = files.qualified(spark, path).rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}").repartition(spark.sparkContext.defaultParallelism)
 
 
 def kafka_options(source: str, topics: Sequence[str], options: Mapping[str, str] | None = None) -> dict[str, str]:

@@ -4,6 +4,7 @@ They all derive from one Spark setting, ``spark.sql.adaptive.advisoryPartitionSi
 says how much data a single task should take.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -38,9 +39,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in tables.values())
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks a shuffle of everything that ``rows`` reads would fill. Runs no job."""
+    return math.ceil(source_bytes(rows) * _PARQUET_EXPANSION / task_bytes(rows.sparkSession))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads would fit into a single task. Runs no job."""
-    return source_bytes(rows) * _PARQUET_EXPANSION <= task_bytes(rows.sparkSession)
+    """Whether everything that ``rows`` reads would fit into a single task."""
+    return tasks_needed(rows) <= 1
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,7 +60,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger tables come in enough pieces by themselves and are not shuffled.
     """
     spark = rows.sparkSession
-    if rows.isStreaming or source_bytes(rows) > 2 * task_bytes(spark):
+    if source_bytes(rows) > 2 * task_bytes(spark):
         return rows
     return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 

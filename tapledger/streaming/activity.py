@@ -14,7 +14,7 @@ from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import DISORDER_MARGIN, StreamJob, new_events, summed_by
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 _ACTIVITY = "launch_count bigint, reg_count bigint, pay_count bigint, pay_amount decimal(38,2)"
 _COUNTERS = ("launch_count", "reg_count", "pay_count", "pay_amount")
@@ -94,7 +94,7 @@ def _activity(counts: Column | bool = True) -> list[Column]:
 
 
 def stream_running_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`RunningTotalsJob`: events and revenue per app."""
     job = RunningTotalsJob(spark, output_folder(spark, output_dir, "totals"))
@@ -102,7 +102,7 @@ def stream_running_totals(
 
 
 def stream_hourly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`HourlyActivityJob`: events, revenue and devices per app and hour."""
     job = HourlyActivityJob(spark, output_folder(spark, output_dir, "hours"))

@@ -14,7 +14,7 @@ from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables, unify_clicks
 from tapledger.streaming.job import DISORDER_MARGIN, StreamJob, new_events
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 _ACTIVATIONS = (
     "device_key string, event_id bigint, os int, active_ts timestamp, "
@@ -70,7 +70,7 @@ class ClickAttributionJob(StreamJob):
 
 
 def stream_click_attribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay messages and clicks together through :class:`ClickAttributionJob`: each device's credit."""
     job = ClickAttributionJob(spark, output_folder(spark, output_dir, "click-attribution"))

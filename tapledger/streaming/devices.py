@@ -10,7 +10,7 @@ from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob, new_events, summed_by
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 _DEVICES = (
     "device_key string, active_event_id bigint, active_ts timestamp, last_launch_ts timestamp, "
@@ -90,7 +90,8 @@ class RetentionJob(StreamJob):
             days.withColumns({"cohort": F.min("day").over(device), "old_cohort": F.min("known_day").over(device)})
             .selectExpr("appid", "stack(2, cohort, day, 1, old_cohort, known_day, -1) AS (active_day, day, change)")
             .where("day IS NOT NULL")
-            .selectExpr("appid", "active_day", "datediff(day, active_day) + 1 AS retention_days", "change AS device_count")
+            .selectExpr("appid", "active_day", "datediff(day, active_day) + 1 AS retention_days", "change")
+            .withColumnRenamed("change", "device_count")
         )
         run_together(
             self.spark,
@@ -107,7 +108,7 @@ class RetentionJob(StreamJob):
 
 
 def stream_device_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`DeviceStateJob`: each device's activation and launches."""
     job = DeviceStateJob(spark, output_folder(spark, output_dir, "devices"))
@@ -115,7 +116,7 @@ def stream_device_state(
 
 
 def stream_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`RetentionJob`: devices per app, cohort and day of life."""
     job = RetentionJob(spark, output_folder(spark, output_dir, "retention"))

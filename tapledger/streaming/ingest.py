@@ -13,7 +13,7 @@ from tapledger.sources import schemas
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob, new_events, summed_by
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 _COUNTS = "topic string, arrival_date date, message_count bigint, decoded_count bigint, failed_count bigint"
 
@@ -65,14 +65,14 @@ class EventFeedJob(StreamJob):
 
 
 def stream_ingest_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`IngestJob`: decoded and failed messages per topic and day."""
     return replay(IngestJob(spark, output_folder(spark, output_dir, "ingest")), Tables(spark, data_dir), batches)
 
 
 def stream_dedup_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`EventFeedJob`: each event from its first valid message."""
     feed = replay(EventFeedJob(spark, output_folder(spark, output_dir, "feed")), Tables(spark, data_dir), batches)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.operators.grouping import first_per_key, stack
 from tapledger.operators.messages import ARRIVAL_ORDER, COPY_KEY, check_messages, valid_events
-from tapledger.session import default_settings
+from tapledger.session import temporary_settings, unless_set
 from tapledger.sources import files
 from tapledger.sources.batches import AppendTable, StateTable
 from tapledger.sources.ledger import CHECKPOINT
@@ -51,8 +51,14 @@ class StreamJob(ABC):
         self.folder = str(folder).rstrip("/")
         self.checkpoint = f"{self.folder}/{CHECKPOINT}"
 
-    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start or resume with a batch every ``interval``; with None, handle what is there and then stop."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume with a batch every ``interval``; with None, handle what is there and then stop.
+
+        The first start fixes the number of ``state_partitions`` for good. Each of them commits a file in
+        every batch, so the default is one per core rather than the session's many shuffle partitions.
+        """
         entries = files.child_names(self.spark, self.folder)
         if entries and CHECKPOINT not in entries:
             raise ValueError(f"{self.folder} holds output but no checkpoint; a new stream needs an empty folder")
@@ -63,7 +69,9 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with default_settings(self.spark, _STATE_STORE):
+        partitions = str(state_partitions or self.spark.sparkContext.defaultParallelism)
+        settings = {**unless_set(self.spark, _STATE_STORE), "spark.sql.shuffle.partitions": partitions}
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def prepare(self, messages: DataFrame) -> DataFrame:

@@ -31,13 +31,15 @@ class LiveService(AttributionService):
 
     def __init__(self, spark: SparkSession, settings: ServiceSettings, cache: KeyValueCache | None = None):
         super().__init__(spark, settings.output, _open_tables(spark, settings.database), settings.attribution.rule())
-        self.broker = settings.broker
+        self.settings = settings
         self.cache = cache or (KeyValueCache.redis(settings.cache) if settings.cache else None)
 
     def serve(self, catch_up_only: bool = False) -> StreamingQuery:
         """Start or resume on the configured broker; with ``catch_up_only``, stop once nothing is left."""
-        messages = message_stream(self.spark, self.broker.source, self.broker.topics, self.broker.options)
-        return self.start(messages, interval=None if catch_up_only else self.broker.interval)
+        broker = self.settings.broker
+        messages = message_stream(self.spark, broker.source, broker.topics, broker.options)
+        interval = None if catch_up_only else broker.interval
+        return self.start(messages, interval=interval, state_partitions=self.settings.state_partitions)
 
     def stamp(self, events: DataFrame) -> DataFrame:
         # A literal, because current_timestamp() would differ between the several queries of one batch.

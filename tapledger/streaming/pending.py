@@ -13,7 +13,7 @@ from tapledger.sources import schemas
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob, new_events
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 _HELD = f"{schemas.EVENTS}, status string, released_at timestamp"
 
@@ -71,7 +71,7 @@ class PendingEventsJob(StreamJob):
 
 
 def stream_pending_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through :class:`PendingEventsJob`: each held event and what became of it."""
     tables = Tables(spark, data_dir)

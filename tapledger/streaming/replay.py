@@ -1,5 +1,6 @@
 """Feeding archived tables to a streaming job in order of time, to rebuild its output or to try a change."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
@@ -11,34 +12,39 @@ from tapledger.session import run_together
 from tapledger.sources import files, schemas
 from tapledger.sources.broker import parquet_stream
 from tapledger.sources.scratch import staging_folder, staging_scope
-from tapledger.sources.sizing import spread
+from tapledger.sources.sizing import shuffle_partitions, spread, tasks_needed
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob
 
-DEFAULT_BATCHES = 2
+_MIN_PERIODS = 2
+_MIN_STATE_PARTITIONS = 4
 
 # The column by which each archived table advances.
 _CLOCKS = {"device_messages": "arrived_at", "android_click_log": "click_ts", "ios_click_log": "click_ts"}
 
 
 def replay(
-    job: StreamJob, tables: Tables, batches: int = DEFAULT_BATCHES, inputs: Sequence[str] = ("device_messages",)
+    job: StreamJob, tables: Tables, batches: int | None = None, inputs: Sequence[str] = ("device_messages",)
 ) -> DataFrame:
-    """Run a new ``job`` over the whole ``inputs`` in equal periods of time, and return its result.
+    """Run a new ``job`` over the whole ``inputs`` in ``batches`` equal periods of time; return its result.
 
     For each period, every table's rows are dropped into the folder that the job watches, and the job
-    resumes from its checkpoint until it has caught up. It thus never sees half a period.
+    resumes from its checkpoint until it has caught up. It thus never sees half a period. By default
+    there are enough periods for each to fit into the session's shuffle partitions.
     """
     spark = job.spark
     if files.child_names(spark, job.folder):
         raise ValueError(f"a replay starts from scratch and needs an empty output folder, unlike {job.folder}")
-    borders = _period_borders(tables.read(inputs[0]), _CLOCKS[inputs[0]], batches)
+    leading = tables.read(inputs[0])
+    tasks, partitions = tasks_needed(leading), shuffle_partitions(spark)
+    periods = batches or max(_MIN_PERIODS, math.ceil(tasks / partitions))
+    state_partitions = min(partitions, max(_MIN_STATE_PARTITIONS, tasks))
     with staging_scope(spark):
         inboxes = {name: staging_folder(spark, "inbox") for name in inputs}
-        for start, end in pairwise([None, *borders, None]):
+        streams = [parquet_stream(spark, inboxes[name], schemas.TABLES[name]) for name in inputs]
+        for start, end in pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], periods), None]):
             run_together(spark, *(partial(_deliver, tables, name, start, end, inboxes[name]) for name in inputs))
-            streams = (parquet_stream(spark, inboxes[name], schemas.TABLES[name]) for name in inputs)
-            job.start(*streams, interval=None).awaitTermination()
+            job.start(*streams, interval=None, state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 

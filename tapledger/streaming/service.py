@@ -19,7 +19,7 @@ from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob, new_events
-from tapledger.streaming.replay import DEFAULT_BATCHES, replay
+from tapledger.streaming.replay import replay
 
 
 class AttributionService(StreamJob):
@@ -97,7 +97,7 @@ class AttributionService(StreamJob):
 
 
 def stream_attribution_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Replay the messages through the :class:`AttributionService`: its statistics per app, plan and day."""
     tables = Tables(spark, data_dir)

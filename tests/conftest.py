@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapledger.session import build_session, default_settings
+from tapledger.session import build_session, temporary_settings
 from tests.support.awkward import awkward_data
 from tests.support.data import Data
 
@@ -27,7 +27,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few rows count as large data, so that hot keys are split and intermediate results staged."""
-    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
         yield
 
 

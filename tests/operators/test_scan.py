@@ -14,7 +14,7 @@ from tapledger.operators.grouping import first_per_key, lookup
 from tapledger.operators.quantiles import exact_percentiles
 from tapledger.operators.scan import following, previous, scan, sum_after, sum_before
 from tapledger.operators.timeline import covering_totals, facts_in_range, latest_fact
-from tapledger.session import default_settings
+from tapledger.session import temporary_settings
 from tests.support.compare import records, tuples
 from tests.support.data import at
 from tests.support.frames import frame
@@ -128,6 +128,11 @@ def test_salted_lookup_equals_a_plain_join(spark, table, tiny_tasks, how):
     assert tuples(lookup(table, dimension, ["key"], how)) == tuples(table.join(dimension, "key", how))
 
 
+def test_salted_lookup_refuses_keys_that_would_hash_differently(spark, table, tiny_tasks):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(table, spark.range(3).toDF("value"), ["value"])
+
+
 def test_first_per_key(table, rows):
     first = {}
     for number, key, _, _ in sorted(rows, key=lambda row: (row[2], row[0])):
@@ -141,7 +146,7 @@ def test_no_task_gets_a_hot_group_whole_even_if_it_is_all_copies(spark, tiny_tas
     same_time = [(n, "hot" if n < 3000 else str(n), at()) for n in range(4000)]
     copies = frame(spark, same_time, "id bigint, key string, ts timestamp")
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, unmerged):
+    with temporary_settings(spark, unmerged):
         numbered = scan(copies, ["key"], ["ts", "id"], position=sum_before(F.lit(1)))
         assert largest_share(numbered.where("position >= 0")) < 0.4
         assert largest_share(lookup(copies, copies.groupBy("key").count(), ["key"])) < 0.4

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tapledger.session import default_settings, run_together
+from tapledger.session import run_together, temporary_settings
 from tapledger.sources.scratch import new_folder, stage, staging_scope
 from tapledger.sources.sizing import is_small, narrow_to, task_bytes
 from tests.support.frames import plan_of
@@ -38,7 +38,7 @@ def test_a_scope_removes_what_was_staged_inside_it_on_any_thread(spark):
 
 @pytest.mark.parametrize(("setting", "size"), [("100", 100), ("2k", 2048), ("64MB", 64 << 20), ("1g", 1 << 30)])
 def test_task_size_follows_the_session(spark, setting, size):
-    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": setting}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": setting}):
         assert task_bytes(spark) == size
 
 
