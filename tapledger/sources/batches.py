@@ -63,10 +63,6 @@ class AppendTable(_NumberedFolders):
         """The rows of one complete batch."""
         return self._read([self._folder("batch", batch_id)])
 
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the last complete batch, or of the last one ``before`` a given batch."""
-        return self._read([self._folder("batch", number) for number in self._complete("batch", before)[-1:]])
-
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as a batch. A batch that is already complete stays as it is."""
         if not self.has_batch(batch_id):

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.sources.files import hadoop_path
 
+# A row group is read by one task. Parquet's default of 128 MB would leave a mid-sized table to a few cores.
+_ROW_GROUP_BYTES = 8 << 20
+
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
@@ -40,6 +43,11 @@ def staging_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def append_staged(rows: DataFrame, folder: str) -> None:
+    """Add ``rows`` to a :func:`staging_folder`."""
+    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+
 def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` into a :func:`staging_folder` and read them back, in session ``reader`` if given."""
     spark = reader or rows.sparkSession
@@ -76,7 +84,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+    append_staged(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

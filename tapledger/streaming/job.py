@@ -4,9 +4,11 @@ Which events have been seen is by far the largest state, so it lives in Spark's
 where a batch touches only its own keys. Everything else is kept in Parquet tables written per batch id.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,13 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for the progress report would cost a further lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start with different ones at once.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and output together in one folder, and resumes from there.
@@ -52,12 +59,17 @@ class StreamJob(ABC):
         self.checkpoint = f"{self.folder}/{CHECKPOINT}"
 
     def start(
-        self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL, state_partitions: int | None = None
+        self,
+        *streams: DataFrame,
+        interval: str | None = DEFAULT_INTERVAL,
+        state_partitions: int | None = None,
+        after_batch: Callable[[], object] | None = None,
     ) -> StreamingQuery:
         """Start or resume with a batch every ``interval``; with None, handle what is there and then stop.
 
         The first start fixes the number of ``state_partitions`` for good. Each of them commits a file in
         every batch, so the default is one per core rather than the session's many shuffle partitions.
+        ``after_batch`` is called once a batch's output is stored, before the stream looks for more input.
         """
         entries = files.child_names(self.spark, self.folder)
         if entries and CHECKPOINT not in entries:
@@ -66,13 +78,14 @@ class StreamJob(ABC):
             _with_copy_counts(self.prepare(*streams), self.copy_key)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._run_batch)
+            .foreachBatch(partial(self._run_batch, after_batch=after_batch))
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         partitions = str(state_partitions or self.spark.sparkContext.defaultParallelism)
-        settings = {**unless_set(self.spark, _STATE_STORE), "spark.sql.shuffle.partitions": partitions}
-        with temporary_settings(self.spark, settings):
-            return writer.start()
+        with _starting:
+            settings = {**unless_set(self.spark, _STATE_STORE), "spark.sql.shuffle.partitions": partitions}
+            with temporary_settings(self.spark, settings):
+                return writer.start()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The stateless first step on the input, which must yield ``copy_key``, ``arrived_at`` and ``msg_id``."""
@@ -98,11 +111,13 @@ class StreamJob(ABC):
         """A table of keyed state in the job's folder."""
         return StateTable(self.spark, f"{self.folder}/{name}", schema, merge, self.compact_every)
 
-    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def _run_batch(self, rows: DataFrame, batch_id: int, after_batch: Callable[[], object] | None) -> None:
         with staging_scope(self.spark):
             # Staging evaluates the stateful step exactly once. Reading back through the job's own session
             # restores adaptive execution, which Spark turns off inside a stateful stream.
             self.handle(stage(_first_arrivals(rows, self.copy_key), "batch", reader=self.spark), batch_id)
+        if after_batch:
+            after_batch()
 
 
 def new_events(batch: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from tapledger.operators.devices import stored_states
 from tapledger.operators.grouping import lookup, overall, stack
 from tapledger.session import run_together
 from tapledger.sources import schemas
-from tapledger.sources.scratch import output_folder
+from tapledger.sources.scratch import output_folder, stage
+from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob, new_events
 from tapledger.streaming.replay import replay
@@ -30,8 +31,7 @@ class PendingEventsJob(StreamJob):
         self.stored = stored
         self.patience = patience
         self.launched = self.state_table("launched_devices", "device_key string", merge=DataFrame.distinct)
-        # Every batch restates all events that were held during it, so the next one needs only that batch.
-        self.held = self.append_table("held", _HELD)
+        self.waiting = self.state_table("waiting", _HELD, self._still_waiting)
         self.released = self.append_table("released", _HELD)
         self.expired = self.append_table("expired", _HELD)
 
@@ -39,35 +39,39 @@ class PendingEventsJob(StreamJob):
         self.launched.start_from(lambda: stored_states(self.stored))
         launches = new_events(batch).where("kind = 'launch'")
         first_launches = launches.groupBy("device_key").agg(F.min("arrived_at").alias("launched_at"))
-        self.held.write_batch(self._decide(batch, batch_id, first_launches), batch_id)
-        held = self.held.read_batch(batch_id)
+        changes = stage(self._status_changes(batch, batch_id, first_launches), "status-changes")
         run_together(
             self.spark,
-            lambda: self.released.write_batch(held.where("status = 'released'"), batch_id),
-            lambda: self.expired.write_batch(held.where("status = 'expired'"), batch_id),
+            lambda: self.released.write_batch(changes.where("status = 'released'"), batch_id),
+            lambda: self.expired.write_batch(changes.where("status = 'expired'"), batch_id),
+            lambda: self.waiting.update(changes, batch_id),
             lambda: self.launched.update(first_launches, batch_id),
         )
 
     def result(self) -> DataFrame:
-        return stack(self.released.read(), self.expired.read(), self.held.read_last().where("status = 'waiting'"))
+        return stack(self.released.read(), self.expired.read(), self.waiting.read())
 
-    def _decide(self, batch: DataFrame, batch_id: int, first_launches: DataFrame) -> DataFrame:
+    def _status_changes(self, batch: DataFrame, batch_id: int, first_launches: DataFrame) -> DataFrame:
+        """The events that this batch holds, releases or lets expire."""
         followers = new_events(batch).where("kind != 'launch'")
         launched = self.launched.read_near(followers, ["device_key"], before=batch_id)
-        waiting = self.held.read_last(before=batch_id).where("status = 'waiting'")
-        candidates = stack(lookup(followers, launched, ["device_key"], "left_anti"), waiting)
-        held = lookup(candidates, first_launches, ["device_key"], "left").where(
+        candidates = stack(lookup(followers, launched, ["device_key"], "left_anti"), self.waiting.read(before=batch_id))
+        held = lookup(reusable(candidates, "held-events"), first_launches, ["device_key"], "left").where(
             "launched_at IS NULL OR launched_at > arrived_at"
         )
         deadline = shifted("arrived_at", self.patience)
         in_time = F.col("launched_at") <= deadline
         is_overdue = overall(batch, F.max("last_copy_at")) > deadline
-        return held.withColumns(
-            {
-                "status": F.when(in_time, "released").when(is_overdue, "expired").otherwise("waiting"),
-                "released_at": F.when(in_time, F.col("launched_at")),
-            }
-        )
+        decided = {
+            "old_status": F.col("status"),
+            "status": F.when(in_time, "released").when(is_overdue, "expired").otherwise("waiting"),
+            "released_at": F.when(in_time, F.col("launched_at")),
+        }
+        return held.withColumns(decided).where("status IS DISTINCT FROM old_status")
+
+    @staticmethod
+    def _still_waiting(changes: DataFrame) -> DataFrame:
+        return changes.where("status = 'waiting'").join(changes.where("status != 'waiting'"), "event_id", "left_anti")
 
 
 def stream_pending_events(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapledger.session import run_together
 from tapledger.sources import files, schemas
 from tapledger.sources.broker import parquet_stream
-from tapledger.sources.scratch import staging_folder, staging_scope
+from tapledger.sources.scratch import append_staged, staging_folder, staging_scope
 from tapledger.sources.sizing import shuffle_partitions, spread, tasks_needed
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob
@@ -28,23 +28,35 @@ def replay(
 ) -> DataFrame:
     """Run a new ``job`` over the whole ``inputs`` in ``batches`` equal periods of time; return its result.
 
-    For each period, every table's rows are dropped into the folder that the job watches, and the job
-    resumes from its checkpoint until it has caught up. It thus never sees half a period. By default
-    there are enough periods for each to fit into the session's shuffle partitions.
+    Each period's rows are dropped into the folders that the job watches while it is between two batches,
+    so it never sees half a period, or one table ahead of another. By default there are enough periods
+    for each to fit into the session's shuffle partitions.
     """
     spark = job.spark
     if files.child_names(spark, job.folder):
         raise ValueError(f"a replay starts from scratch and needs an empty output folder, unlike {job.folder}")
     leading = tables.read(inputs[0])
     tasks, partitions = tasks_needed(leading), shuffle_partitions(spark)
-    periods = batches or max(_MIN_PERIODS, math.ceil(tasks / partitions))
-    state_partitions = min(partitions, max(_MIN_STATE_PARTITIONS, tasks))
+    period_count = batches or max(_MIN_PERIODS, math.ceil(tasks / partitions))
+    periods = pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], period_count), None])
     with staging_scope(spark):
         inboxes = {name: staging_folder(spark, "inbox") for name in inputs}
-        streams = [parquet_stream(spark, inboxes[name], schemas.TABLES[name]) for name in inputs]
-        for start, end in pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], periods), None]):
-            run_together(spark, *(partial(_deliver, tables, name, start, end, inboxes[name]) for name in inputs))
-            job.start(*streams, interval=None, state_partitions=state_partitions).awaitTermination()
+
+        def deliver_next_period() -> None:
+            if period := next(periods, None):
+                run_together(spark, *(partial(_deliver, tables, name, *period, inboxes[name]) for name in inputs))
+
+        deliver_next_period()
+        query = job.start(
+            *(parquet_stream(spark, inboxes[name], schemas.TABLES[name]) for name in inputs),
+            interval="0 seconds",
+            state_partitions=min(partitions, max(_MIN_STATE_PARTITIONS, tasks)),
+            after_batch=deliver_next_period,
+        )
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return job.result()
 
 
@@ -62,4 +74,5 @@ def _deliver(tables: Tables, name: str, start: int | None, end: int | None, inbo
         rows = rows.where(f"{_CLOCKS[name]} > timestamp_micros({start})")
     if end is not None:
         rows = rows.where(f"{_CLOCKS[name]} <= timestamp_micros({end})")
-    spread(rows).write.mode("append").parquet(inbox)
+    # An empty period still leaves a file, whose batch then calls for the next period.
+    append_staged(spread(rows), inbox)

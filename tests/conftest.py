@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tapledger.session import build_session, temporary_settings
 from tests.support.awkward import awkward_data
 from tests.support.data import Data
+from tests.support.frames import TINY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +27,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows count as large data, so that hot keys are split and intermediate results staged."""
-    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+    """Run the test with the plans for large data."""
+    with temporary_settings(spark, TINY_TASKS):
         yield
 
 

@@ -14,6 +14,7 @@ from tapledger.streaming.devices import DeviceStateJob, RetentionJob
 from tapledger.streaming.ingest import EventFeedJob, IngestJob, stream_ingest_job
 from tapledger.streaming.job import StreamJob
 from tapledger.streaming.pending import PendingEventsJob
+from tapledger.streaming.replay import replay
 from tapledger.streaming.service import AttributionService
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.data import START, at
@@ -28,14 +29,32 @@ def catch_up(job: StreamJob, data) -> StreamJob:
 
 
 @pytest.mark.parametrize("query", REPLAYS)
-def test_other_borders_with_every_batch_repeated_and_state_compacted(spark, awkward_dir, monkeypatch, query):
+def test_other_borders_with_restarts_repeated_batches_and_compaction(spark, awkward_dir, monkeypatch, query):
+    batches, start = 3, StreamJob.start
+
+    def start_anew_for_each_batch(job, *streams, after_batch, **_):
+        for _ in range(batches):
+            finished = start(job, *streams, interval=None, state_partitions=2)
+            finished.awaitTermination()
+            after_batch()
+        return finished
+
     def twice(handle):
         return lambda *arguments: [handle(*arguments) for _ in range(2)]
 
     for job_class in StreamJob.__subclasses__():
         monkeypatch.setattr(job_class, "handle", twice(job_class.handle))
+    monkeypatch.setattr(StreamJob, "start", start_anew_for_each_batch)
     monkeypatch.setattr(StreamJob, "compact_every", 2)
-    assert_matches_sql(query(spark, awkward_dir, batches=3), query.__name__, awkward_dir)
+    assert_matches_sql(query(spark, awkward_dir, batches=batches), query.__name__, awkward_dir)
+
+
+def test_a_replay_goes_on_through_periods_without_messages(spark, data, output_dir):
+    data.event("launch", "early", START)
+    data.event("launch", "late", at(days=100))
+    job = EventFeedJob(spark, output_dir)
+    replay(job, Tables(spark, data.write()), batches=4)
+    assert [job.events.read_batch(batch_id).count() for batch_id in range(4)] == [1, 0, 0, 1]
 
 
 def test_a_batch_that_failed_halfway_is_completed_with_its_first_verdicts(spark, data, output_dir, monkeypatch):
@@ -112,7 +131,7 @@ def test_each_batch_publishes_the_totals_that_it_changed(spark, data, output_dir
     catch_up(RunningTotalsJob(spark, output_dir), data)
     data.event("pay", "p", appid="busy")
     job = catch_up(RunningTotalsJob(spark, output_dir), data)
-    assert tuples(job.changed.read_last(), "appid", "pay_count") == [("busy", 2)]
+    assert tuples(job.changed.read_batch(1), "appid", "pay_count") == [("busy", 2)]
 
 
 def test_a_running_ingest_job_picks_up_new_files_and_records_failures(spark, data, output_dir):

@@ -1,12 +1,14 @@
-"""Small frames for operator tests, and a look at the plans that a query runs."""
+"""Small frames for operator tests, and a look at their plans."""
 
 from collections.abc import Iterable
 
-import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.sources.scratch import stage
 
+# Makes a few rows count as large data, so that hot keys are split and intermediate results staged.
+TINY_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows as a stored table, whose size Spark knows."""
@@ -16,15 +18,3 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def record_written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
-    """From now on, add the plan of every frame that is written as Parquet to the returned list."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer: DataFrameWriter, *args, **kwargs) -> None:
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans

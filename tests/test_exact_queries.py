@@ -1,14 +1,17 @@
 """Every query with an exact result equals its plain SQL statement, and gets there by a plan that scales."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 import tapledger
 from tapledger.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.frames import plan_of, record_written_plans
+from tests.support.frames import TINY_TASKS, plan_of
 
 WITH_SQL = [name for name in QUERIES if any(Path(tapledger.__file__).parent.rglob(f"{name}.sql"))]
 
@@ -35,17 +38,37 @@ ON_THE_LARGE_PATH = {
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|CollectLimit|\bSample\b")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, samples, monkeypatch, name):
-    data_dir = str(samples / "sf0.01")
-    plans = record_written_plans(monkeypatch)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
-    assert not UNSCALABLE_STEPS.findall("\n".join([*plans, plan_of(result)]))
+def assert_scales(rows: DataFrame) -> None:
+    assert not UNSCALABLE_STEPS.findall(plan_of(rows))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, samples, awkward_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases a few at a time, because one small query leaves most cores idle."""
+    folders = {"sample": str(samples / "sf0.01"), "awkward": awkward_dir}
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        assert_scales(writer._df)
+        write(writer, *args, **kwargs)
+
+    def check(name: str, data_set: str) -> None:
+        session = spark.newSession()
+        if data_set == "awkward" and name in ON_THE_LARGE_PATH:
+            for setting in TINY_TASKS.items():
+                session.conf.set(*setting)
+        result = QUERIES[name](session, folders[data_set])
+        assert_matches_sql(result, name, folders[data_set])
+        assert_scales(result)
+
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {(case["name"], case["data_set"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ties_borders_and_hot_keys(spark, awkward_dir, request, name):
-    if name in ON_THE_LARGE_PATH:
-        request.getfixturevalue("tiny_tasks")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("data_set", ["sample", "awkward"])
+def test_equals_plain_sql(checks, name, data_set):
+    checks[name, data_set].result()
