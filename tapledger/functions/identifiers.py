@@ -9,7 +9,7 @@ from tapledger.domain import ANDROID, IOS, ORGANIC_ID
 # such as 00:00:00:00:00:00 or 0.0.0.0. Such a value is "void".
 _PLACEHOLDER_CHARACTERS = "0-:. "
 
-_MD5_TEXT = r"\A[0-9a-fA-F]{32}\z"
+_MD5_DIGITS = 32
 
 
 def is_usable(value: Column | str) -> Column:
@@ -40,9 +40,13 @@ def or_organic(plan_or_channel: Column | str) -> Column:
 
 def is_raw(value: Column | str) -> Column:
     """True for a usable identifier that is not an MD5 digest yet; never null."""
-    return F.coalesce(is_usable(value) & ~F.rlike(value, F.lit(_MD5_TEXT)), F.lit(False))
+    return F.coalesce(is_usable(value) & ~_is_digest(value), F.lit(False))
 
 
 def md5_form(value: Column | str) -> Column:
     """An identifier as a lower-case MD5 digest, hashed only if it is raw; null if void."""
-    return F.when(is_raw(value), F.md5(value)).when(is_usable(value), F.lower(value))
+    return F.when(is_usable(value), F.when(_is_digest(value), F.lower(value)).otherwise(F.md5(value)))
+
+
+def _is_digest(value: Column | str) -> Column:
+    return (F.octet_length(value) == _MD5_DIGITS) & F.unhex(value).isNotNull()

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd HH:mm:ss, the format of device clocks and of times in the device cache.
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_TIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+
+# Where hours, minutes and seconds stand in such a text, and the seconds in one of each.
+_CLOCK_FIELDS = {12: 3600, 15: 60, 18: 1}
 
 
 def parse_time(text: Column | str) -> Column:
     """The UTC instant that ``yyyy-MM-dd HH:mm:ss`` text names; null for other text or unreal times."""
-    return F.when(F.rlike(text, F.lit(_TIME_TEXT)), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # A cast to a timestamp would use the session's zone, or else parse a zone name for every row.
+    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * SECONDS_PER_DAY
+    clock = (F.substring(text, start, 2).try_cast("int") * seconds for start, seconds in _CLOCK_FIELDS.items())
+    return F.when(F.rlike(text, F.lit(_TIME_TEXT)), F.timestamp_seconds(sum(clock, midnight)))
 
 
 def format_time(ts: Column | str) -> Column:

@@ -1,54 +1,37 @@
 """Heavy hitters from fixed-size sketches, without counting every distinct value."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.sources.sizing import is_small, shuffle_partitions, task_bytes
+# The tasks' sketches are merged in this many groups first, so that no one task has to merge them all.
+_MERGE_GROUPS = 256
 
-# Values are sketched in disjoint shards, so that many tasks share the merging of partial sketches.
-_SHARDS = 64
+# An estimate is off by at most this many times the number of rows, divided by the values tracked.
+_ERROR_FACTOR = 3.5
 
-# A generous size of one shuffled row, to turn the session's bytes per task into rows per task.
-_ROW_BYTES = 512
 
-# No smaller share of the rows counts as hot, which bounds the number of hot keys.
-_MIN_HOT_SHARE = 1e-4
+def merge_group() -> Column:
+    """A grouping column under which each task builds a single sketch, for a merge in two steps."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float, tracked: int) -> DataFrame:
+def frequent_values(rows: DataFrame, value: Column, min_share: float, max_error: float) -> DataFrame:
     """The values estimated to fill at least ``min_share`` of the rows, as (``value``, ``estimate``).
 
-    There are about ``1 / min_share`` of them at most. Each shard follows ``tracked`` candidates, which
-    keeps an estimate within ``3.5 / tracked`` of the number of rows in its shard.
+    An estimate is off by at most the share ``max_error`` of all rows, which must be less than ``min_share``.
     """
-    reported = min(tracked, math.ceil(1 / min_share))
-    shards = (
-        rows.select(value.alias("value"))
-        .groupBy(F.pmod(F.xxhash64("value"), F.lit(_SHARDS)))
-        .agg(F.expr(f"struct(count(*) AS rows, approx_top_k(value, {reported}, {tracked}) AS top) AS shard"))
-    )
-    # A fixed number of shards with a fixed number of candidates each: this one row has a bounded size.
-    merged = shards.selectExpr("sum(shard.rows) AS rows", "flatten(collect_list(shard.top)) AS top")
+    reported = math.ceil(1 / (min_share - max_error))
+    tracked = max(reported, math.ceil(_ERROR_FACTOR / max_error))
     return (
-        merged.selectExpr("rows", "inline(top) AS (value, estimate)")
+        rows.select(value.alias("value"), merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
+        # Without a grouping key, Spark fails to combine the sketches of a task that has none.
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {reported})) AS (value, estimate)")
         .where(F.col("estimate") >= F.col("rows") * min_share)
         .drop("rows")
     )
-
-
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if there are none.
-
-    A key is hot if it has both more rows than a task should take and half an even share of a shuffle.
-    Unless ``rows`` is small, this reads its key columns once. The condition only picks a plan, so
-    neither the sketch's error nor a hash collision can change a result.
-    """
-    if is_small(rows):
-        return None
-    spark, key_hash = rows.sparkSession, F.xxhash64(*key)
-    frequent = frequent_values(rows, key_hash, max(0.5 / shuffle_partitions(spark), _MIN_HOT_SHARE), tracked=512)
-    hot = frequent.where(F.col("estimate") > task_bytes(spark) // _ROW_BYTES).collect()
-    return key_hash.isin([row.value for row in hot]) if hot else None

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.operators.frequent import hot_key_test
-from tapledger.sources.sizing import shuffle_partitions
+from tapledger.operators.hot_keys import hot_key_test
+from tapledger.sources.sizing import require_same_types, shuffle_partitions
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     is_hot = hot_key_test(facts, key)
     if is_hot is None:
         return facts.join(dimension, list(key), how)
-    if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in key):
-        raise TypeError(f"{list(key)} must have the same types on both sides, or hot keys would hash differently")
+    require_same_types(facts, dimension, key)
     salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     # The salt depends only on the row, so a task that runs again sends each row to the same place.
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))

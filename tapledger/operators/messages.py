@@ -16,7 +16,8 @@ from tapledger.operators.grouping import first_per_key
 from tapledger.sources.schemas import DEAD_LETTERS, EVENTS, column_names
 
 # Checked messages that are equal in these columns are copies, of which the first to arrive counts.
-COPY_KEY = ("is_valid", "copy_id")
+# The id leads because Spark sorts much faster when the first column tells most rows apart.
+COPY_KEY = ("copy_id", "is_valid")
 ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
 # The fields that devices send. An amount is read as a variant because, as a string, a JSON number

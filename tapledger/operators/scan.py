@@ -1,9 +1,9 @@
 """Ordered window functions that stay exact and parallel when a single group is huge.
 
 A SQL window sends each group to one task. That is fine for an ordinary device and fatal for a carrier
-gateway or a test phone with a third of all rows. :func:`scan` finds such hot groups with a sketch,
-cuts them into consecutive pieces, runs the window inside each piece and then adds what the other
-pieces contribute. All other groups take the plain window and a single shuffle.
+gateway or a test phone with a third of all rows. :func:`scan` cuts such hot groups into consecutive
+pieces, runs the window inside each piece and then adds what the other pieces contribute. Hot or not,
+every row goes through a single shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.operators.frequent import hot_key_test
-from tapledger.sources.scratch import stage
-from tapledger.sources.sizing import shuffle_partitions
+from tapledger.operators.hot_keys import Cuts, cut_hot_keys
 
 
 @dataclass(frozen=True)
@@ -53,24 +51,16 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **looks: Look
     pieces. Large inputs are read more than once, so stage them first if they are costly to compute.
     """
     rows = rows.withColumns({name: look.value for name, look in looks.items()})
-    is_hot = hot_key_test(rows, by)
-    if is_hot is None:
-        return _windowed(rows, by, order, looks)
-    return _windowed(rows.where(~is_hot), by, order, looks).unionByName(
-        _in_pieces(rows.where(is_hot), by, order, looks)
-    )
+    cuts = cut_hot_keys(rows, by, order)
+    return _windowed(rows, by, order, looks) if cuts is None else _in_pieces(rows, by, order, looks, cuts)
 
 
-def _windowed(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
-) -> DataFrame:
+def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
     def column(name: str, look: Look) -> Column:
         # Spark recomputes a frame that ends at the last row for every row, so look ahead by sorting
         # backwards instead.
         direction = F.desc if look.ahead else F.asc
-        frame = (
-            Window.partitionBy(*by).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        frame = Window.partitionBy(*by).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
         if look.summed:
             return F.coalesce(F.sum(name).over(frame), F.lit(0))
         return F.last(name, ignorenulls=True).over(frame)
@@ -79,20 +69,20 @@ def _windowed(
 
 
 def _in_pieces(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], looks: Mapping[str, Look], cuts: Cuts
 ) -> DataFrame:
-    # Range borders differ from one evaluation to the next; staging fixes them for both readers below.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
-    pieces = stage(ranges.withColumn("_piece", F.spark_partition_id()), "hot-groups")
-    piece_key = [*by, "_piece"]
-
-    summaries = pieces.groupBy(*piece_key).agg(*(_summary(name, look, order) for name, look in looks.items()))
+    pieces, piece_key = rows.withColumn("_piece", F.when(cuts.is_hot, cuts.piece)), [*by, "_piece"]
+    summaries = (
+        pieces.where(cuts.is_hot)
+        .groupBy("_piece", *by)
+        .agg(*(_summary(name, look, order) for name, look in looks.items()))
+    )
     carried = _windowed(summaries, by, ["_piece"], looks).select(
         F.struct(*piece_key).alias("_piece_key"), F.struct(*looks).alias("_carried")
     )
-    # There is at most one carried row per range plus one per hot group, whatever the size of the data.
+    # One row per piece of a hot group. The numbers of cuts and of hot groups both have fixed limits.
     joined = _windowed(pieces, piece_key, order, looks).join(
-        F.broadcast(carried), F.struct(*piece_key) == F.col("_piece_key")
+        F.broadcast(carried), F.struct(*piece_key) == F.col("_piece_key"), "left"
     )
     completed = {name: _with_carried(name, look) for name, look in looks.items()}
     return joined.withColumns(completed).drop("_piece", "_piece_key", "_carried")
@@ -108,4 +98,4 @@ def _summary(name: str, look: Look, order: Sequence[str]) -> Column:
 
 def _with_carried(name: str, look: Look) -> Column:
     own, carried = F.col(name), F.col(f"_carried.{name}")
-    return own + carried if look.summed else F.coalesce(own, carried)
+    return own + F.coalesce(carried, F.lit(0)) if look.summed else F.coalesce(own, carried)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.identifiers import advertising_id
 from tapledger.functions.times import utc_date
+from tapledger.operators.frequent import merge_group
 from tapledger.sources.parquet import read_table, write_table
 from tapledger.sources.scratch import output_folder, stage
 from tapledger.sources.tables import Tables
@@ -17,9 +18,6 @@ _HLL_BITS = 14
 # A theta sketch is exact up to 2^17 persons, and has a standard error of 0.3% beyond.
 _THETA_BITS = 17
 
-# Partial theta sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
-
 
 def approx_active_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated active devices per app and channel for each day, week and month.
@@ -53,7 +51,7 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = Tables(spark, data_dir).clicks().select("channel_id", F.concat("os", advertising_id()).alias("person"))
     partial = (
         clicks.dropna()
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .select("*", merge_group())
         .groupBy("channel_id", "merge_group")
         .agg(F.theta_sketch_agg("person", _THETA_BITS).alias("persons"))
     )

@@ -11,16 +11,16 @@ from tapledger.sources.parquet import read_table, write_table
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.tables import Tables
 
-# Following 8192 candidates keeps every estimate within 0.05% of all rows. Cutting at 0.15% therefore
-# reports every address with 0.2% of the rows and none with less than 0.1%.
-_TRACKED_ADDRESSES = 8192
+# With every estimate within 0.04% of all rows, cutting at 0.15% reports every address with 0.2% of the
+# rows and none with less than 0.1%.
 _HEAVY_SHARE = 0.0015
+_MAX_ERROR = 0.0004
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send at least 0.2% of all messages, with their estimated number of messages."""
     senders = Tables(spark, data_dir).read("device_messages").where(is_usable("sender_ip"))
-    heavy = frequent_values(senders, F.col("sender_ip"), _HEAVY_SHARE, _TRACKED_ADDRESSES)
+    heavy = frequent_values(senders, F.col("sender_ip"), _HEAVY_SHARE, _MAX_ERROR)
     return heavy.toDF("sender_ip", "approx_messages")
 
 

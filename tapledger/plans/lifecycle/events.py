@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.measures import as_money, total
 from tapledger.functions.times import utc_date
+from tapledger.operators.attribution import DEFAULT_RULE
 from tapledger.operators.devices import stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside, with_reason
 from tapledger.operators.grouping import lookup, stack
 from tapledger.operators.messages import decode_events, timed_by_arrival
 from tapledger.operators.statistics import BASE
 from tapledger.plans.lifecycle.devices import classify
+from tapledger.session import run_together
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.scratch import output_folder, stage, staging_scope
-from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
 
 
@@ -82,5 +83,10 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enrichment_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    events = stage(decode_events(tables.messages()), "events")
-    return events, reusable(stored_states(tables), "known-devices"), tables.clicks()
+    columns = ("event_id", "device_key", "appid", "kind", "ts", "arrived_at", "amount", *DEFAULT_RULE.request_columns)
+    events, known = run_together(
+        tables.spark,
+        lambda: stage(decode_events(tables.messages(), *columns), "events"),
+        lambda: stage(stored_states(tables), "known-devices"),
+    )
+    return events, known, tables.clicks()

@@ -20,6 +20,18 @@ class _NumberedFolders:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: dict[int, str] = {}
+
+    def remove_own_folders(self, before: int) -> None:
+        """Free the folders that this very object wrote ``before`` a batch. Those of earlier runs stay."""
+        for number in [number for number in self._written if number < before]:
+            file_system, jvm_path = files.hadoop_path(self.spark, self._written.pop(number))
+            file_system.delete(jvm_path, True)
+
+    def _write(self, rows: DataFrame, prefix: str, number: int, partition_by: Sequence[str] = ()) -> None:
+        folder = self._folder(prefix, number)
+        parquet.write_table(conform(rows, self.schema), folder, partition_by)
+        self._written[number] = folder
 
     def _folder(self, prefix: str, number: int) -> str:
         return f"{self.path}/{prefix}={number}"
@@ -66,7 +78,7 @@ class AppendTable(_NumberedFolders):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as a batch. A batch that is already complete stays as it is."""
         if not self.has_batch(batch_id):
-            parquet.write_table(conform(rows, self.schema), self._folder("batch", batch_id), self.partition_by)
+            self._write(rows, "batch", batch_id, self.partition_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next batch and return them as stored."""
@@ -106,7 +118,6 @@ class StateTable(_NumberedFolders):
         super().__init__(spark, path, schema)
         self.merge = merge
         self.compact_every = compact_every
-        self._written: dict[int, str] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current state, or the state as it was ``before`` a batch."""
@@ -136,7 +147,8 @@ class StateTable(_NumberedFolders):
         state = self.merge(self._versions(batch_id).unionByName(conform(changes, self.schema)))
         self._write(state if expired is None else state.where(~expired.eqNullSafe(True)), "snapshot", batch_id)
         if snapshot:
-            self._remove_own_folders(before=snapshot[0])
+            # The previous snapshot stays, because a slow reader may still be using it.
+            self.remove_own_folders(before=snapshot[0])
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The number of the latest snapshot, if there is one, and those of the batches after it."""
@@ -147,14 +159,3 @@ class StateTable(_NumberedFolders):
         snapshot, batches = self._parts(before)
         folders = [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in batches]
         return self._read(folders, recursiveFileLookup="true")
-
-    def _write(self, rows: DataFrame, prefix: str, number: int) -> None:
-        folder = self._folder(prefix, number)
-        parquet.write_table(conform(rows, self.schema), folder)
-        self._written[number] = folder
-
-    def _remove_own_folders(self, before: int) -> None:
-        """Free what this object wrote before the previous snapshot, which a slow reader may still be using."""
-        for number in [number for number in self._written if number < before]:
-            file_system, jvm_path = files.hadoop_path(self.spark, self._written.pop(number))
-            file_system.delete(jvm_path, True)

@@ -16,8 +16,8 @@ from tapledger.sources.scratch import stage
 # How much larger rows are in a shuffle than in a compressed Parquet file.
 _PARQUET_EXPANSION = 4
 
-# What a broadcast hash table needs per key, besides the key's text.
-_KEY_OVERHEAD_BYTES = 48
+# What a broadcast hash table needs per 64-bit key.
+_BROADCAST_KEY_BYTES = 64
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -68,12 +68,20 @@ def spread(rows: DataFrame) -> DataFrame:
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows that a later join with ``wanted`` would not use, if that is possible without a shuffle.
 
-    This is what keeps a micro-batch from shuffling the whole history. The wanted keys are measured and
-    broadcast only if they fit into one task; otherwise ``rows`` come back whole for the later join.
+    This is what keeps a micro-batch from shuffling the whole history. The hashes of the wanted keys are
+    counted, and broadcast only if they fit into one task; otherwise ``rows`` come back whole.
     """
     budget = task_bytes(rows.sparkSession)
     if is_small(rows) or source_bytes(wanted) > min(source_bytes(rows) / 4, 4 * budget):
         return rows
-    keys = wanted.select(*key).distinct()
-    key_bytes = keys.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _KEY_OVERHEAD_BYTES)).first()[0] or 0
-    return rows.join(F.broadcast(keys), list(key), "left_semi") if key_bytes <= budget else rows
+    require_same_types(rows, wanted, key)
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted")).distinct()
+    if hashes.count() * _BROADCAST_KEY_BYTES > budget:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
+def require_same_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> None:
+    """Refuse to compare the hashes of keys whose types differ, since equal values would hash differently."""
+    if one.select(*key).dtypes != other.select(*key).dtypes:
+        raise TypeError(f"{list(key)} must have the same types on both sides")

@@ -63,13 +63,13 @@ class StreamJob(ABC):
         *streams: DataFrame,
         interval: str | None = DEFAULT_INTERVAL,
         state_partitions: int | None = None,
-        after_batch: Callable[[], object] | None = None,
+        after_batch: Callable[[int], object] | None = None,
     ) -> StreamingQuery:
         """Start or resume with a batch every ``interval``; with None, handle what is there and then stop.
 
         The first start fixes the number of ``state_partitions`` for good. Each of them commits a file in
         every batch, so the default is one per core rather than the session's many shuffle partitions.
-        ``after_batch`` is called once a batch's output is stored, before the stream looks for more input.
+        ``after_batch`` gets a batch's id once its output is stored, before the stream looks for more input.
         """
         entries = files.child_names(self.spark, self.folder)
         if entries and CHECKPOINT not in entries:
@@ -87,6 +87,11 @@ class StreamJob(ABC):
             with temporary_settings(self.spark, settings):
                 return writer.start()
 
+    def finished_batches(self) -> int:
+        """The number of batches that are done for good, which is the id with which a restart goes on."""
+        names = files.child_names(self.spark, f"{self.checkpoint}/commits")
+        return max((int(name) for name in names if name.isdigit()), default=-1) + 1
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The stateless first step on the input, which must yield ``copy_key``, ``arrived_at`` and ``msg_id``."""
         return check_messages(messages)
@@ -111,13 +116,13 @@ class StreamJob(ABC):
         """A table of keyed state in the job's folder."""
         return StateTable(self.spark, f"{self.folder}/{name}", schema, merge, self.compact_every)
 
-    def _run_batch(self, rows: DataFrame, batch_id: int, after_batch: Callable[[], object] | None) -> None:
+    def _run_batch(self, rows: DataFrame, batch_id: int, after_batch: Callable[[int], object] | None) -> None:
         with staging_scope(self.spark):
             # Staging evaluates the stateful step exactly once. Reading back through the job's own session
             # restores adaptive execution, which Spark turns off inside a stateful stream.
             self.handle(stage(_first_arrivals(rows, self.copy_key), "batch", reader=self.spark), batch_id)
         if after_batch:
-            after_batch()
+            after_batch(batch_id)
 
 
 def new_events(batch: DataFrame) -> DataFrame:

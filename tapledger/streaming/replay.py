@@ -1,6 +1,5 @@
 """Feeding archived tables to a streaming job in order of time, to rebuild its output or to try a change."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
@@ -10,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tapledger.session import run_together
 from tapledger.sources import files, schemas
+from tapledger.sources.batches import AppendTable
 from tapledger.sources.broker import parquet_stream
-from tapledger.sources.scratch import append_staged, staging_folder, staging_scope
 from tapledger.sources.sizing import shuffle_partitions, spread, tasks_needed
 from tapledger.sources.tables import Tables
 from tapledger.streaming.job import StreamJob
 
-_MIN_PERIODS = 2
+# Every batch reads the job's state, so few large batches cost least. More of them lose less work to a stop.
+DEFAULT_BATCHES = 2
+
 _MIN_STATE_PARTITIONS = 4
 
 # The column by which each archived table advances.
@@ -24,39 +25,43 @@ _CLOCKS = {"device_messages": "arrived_at", "android_click_log": "click_ts", "io
 
 
 def replay(
-    job: StreamJob, tables: Tables, batches: int | None = None, inputs: Sequence[str] = ("device_messages",)
+    job: StreamJob, tables: Tables, batches: int = DEFAULT_BATCHES, inputs: Sequence[str] = ("device_messages",)
 ) -> DataFrame:
-    """Run a new ``job`` over the whole ``inputs`` in ``batches`` equal periods of time; return its result.
+    """Run ``job`` over the whole ``inputs`` in ``batches`` equal periods of time, and return its result.
 
     Each period's rows are dropped into the folders that the job watches while it is between two batches,
-    so it never sees half a period, or one table ahead of another. By default there are enough periods
-    for each to fit into the session's shuffle partitions.
+    so it never sees half a period, or one table ahead of another. The same call on the same tables
+    resumes a replay that was stopped, and adds nothing to one that is finished.
     """
-    spark = job.spark
-    if files.child_names(spark, job.folder):
-        raise ValueError(f"a replay starts from scratch and needs an empty output folder, unlike {job.folder}")
+    spark, root = job.spark, f"{job.checkpoint}/replay_in_{batches}"
+    if files.child_names(spark, job.folder) and not files.exists(spark, root):
+        raise ValueError(f"{job.folder} must be an empty output folder, or that of a replay in {batches} batches")
     leading = tables.read(inputs[0])
-    tasks, partitions = tasks_needed(leading), shuffle_partitions(spark)
-    period_count = batches or max(_MIN_PERIODS, math.ceil(tasks / partitions))
-    periods = pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], period_count), None])
-    with staging_scope(spark):
-        inboxes = {name: staging_folder(spark, "inbox") for name in inputs}
+    periods = list(pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], batches), None]))
+    inboxes = {name: AppendTable(spark, f"{root}/{name}", schemas.TABLES[name]) for name in inputs}
+
+    def deliver_table(name: str, number: int) -> None:
+        # An empty period still leaves a file, whose batch then calls for the next period.
+        inboxes[name].write_batch(spread(_in_period(tables, name, *periods[number])), number)
 
-        def deliver_next_period() -> None:
-            if period := next(periods, None):
-                run_together(spark, *(partial(_deliver, tables, name, *period, inboxes[name]) for name in inputs))
+    def deliver(number: int) -> None:
+        if number < len(periods):
+            run_together(spark, *(partial(deliver_table, name, number) for name in inputs))
 
-        deliver_next_period()
+    if job.finished_batches() < len(periods):
+        deliver(job.finished_batches())
         query = job.start(
-            *(parquet_stream(spark, inboxes[name], schemas.TABLES[name]) for name in inputs),
+            *(parquet_stream(spark, box.path, box.schema, {"recursiveFileLookup": "true"}) for box in inboxes.values()),
             interval="0 seconds",
-            state_partitions=min(partitions, max(_MIN_STATE_PARTITIONS, tasks)),
-            after_batch=deliver_next_period,
+            state_partitions=min(shuffle_partitions(spark), max(_MIN_STATE_PARTITIONS, tasks_needed(leading))),
+            after_batch=lambda batch_id: deliver(batch_id + 1),
         )
         try:
             query.processAllAvailable()
         finally:
             query.stop()
+        for inbox in inboxes.values():
+            inbox.remove_own_folders(before=len(periods))
     return job.result()
 
 
@@ -68,11 +73,10 @@ def _period_borders(rows: DataFrame, clock: str, periods: int) -> list[int]:
     return sorted({first + (last - first) * i // periods for i in range(1, periods)})
 
 
-def _deliver(tables: Tables, name: str, start: int | None, end: int | None, inbox: str) -> None:
+def _in_period(tables: Tables, name: str, start: int | None, end: int | None) -> DataFrame:
     rows = tables.read(name)
     if start is not None:
         rows = rows.where(f"{_CLOCKS[name]} > timestamp_micros({start})")
     if end is not None:
         rows = rows.where(f"{_CLOCKS[name]} <= timestamp_micros({end})")
-    # An empty period still leaves a file, whose batch then calls for the next period.
-    append_staged(spread(rows), inbox)
+    return rows

@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapledger.functions.times import shifted
-from tapledger.operators.frequent import hot_key_test
 from tapledger.operators.grouping import first_per_key, lookup
+from tapledger.operators.hot_keys import cut_hot_keys, hot_key_test
 from tapledger.operators.quantiles import exact_percentiles
 from tapledger.operators.scan import following, previous, scan, sum_after, sum_before
 from tapledger.operators.timeline import covering_totals, facts_in_range, latest_fact
@@ -153,4 +154,16 @@ def test_no_task_gets_a_hot_group_whole_even_if_it_is_all_copies(spark, tiny_tas
 
 
 def test_evenly_spread_keys_are_not_hot(spark, tiny_tasks):
-    assert hot_key_test(spark.range(5000).selectExpr("id DIV 10 AS key"), ["key"]) is None
+    even = spark.range(5000).selectExpr("id", "id DIV 10 AS key")
+    assert hot_key_test(even, ["key"]) is None and cut_hot_keys(even, ["key"], ["id"]) is None
+
+
+def test_a_thin_sample_cuts_a_hot_key_into_even_consecutive_pieces(spark):
+    # All rows share one microsecond, so only their ids can separate them.
+    copies = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "timestamp_micros(1001) AS ts")
+    cuts = cut_hot_keys(copies, ["key"], ["ts", "id"])
+    pieces = copies.groupBy(F.when(cuts.is_hot, cuts.piece).alias("piece"))
+    (cold, *_, cold_rows), *hot = tuples(pieces.agg(F.min("id"), F.max("id"), F.count("*")))
+    assert (cold, cold_rows) == (None, 2_000_000)
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(hot))
+    assert max(size for *_, size in hot) < 50_000

@@ -3,7 +3,9 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tapledger.operators.frequent import frequent_values
 from tapledger.plain_sql import plain_sql
 from tapledger.plans.estimates.audiences import approx_active_devices, approx_channel_overlap, devices_per_period
 from tapledger.plans.estimates.spending import approx_payer_value_quantiles
@@ -59,6 +61,13 @@ def test_heavy_addresses(spark, data_dir):
         assert counts[address] >= thousandth and abs(estimate - counts[address]) <= thousandth
 
 
+def test_heavy_values_survive_the_merging_of_many_full_sketches(spark):
+    rows = spark.range(600_000, numPartitions=300)
+    value = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id < 60000 THEN -2 ELSE id END")
+    found = dict(tuples(frequent_values(rows, value, min_share=0.05, max_error=0.01)))
+    assert found == pytest.approx({-1: 200_000, -2: 40_000}, abs=6000)
+
+
 def test_the_device_filter_never_misses_and_seldom_errs(spark, data_dir):
     exact = f"""
         SELECT device_key, count(*), device_key IN (SELECT device_key FROM ({LOG_ROWS}) WHERE log_kind = 'active')

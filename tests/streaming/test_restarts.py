@@ -29,24 +29,25 @@ def catch_up(job: StreamJob, data) -> StreamJob:
 
 
 @pytest.mark.parametrize("query", REPLAYS)
-def test_other_borders_with_restarts_repeated_batches_and_compaction(spark, awkward_dir, monkeypatch, query):
-    batches, start = 3, StreamJob.start
-
-    def start_anew_for_each_batch(job, *streams, after_batch, **_):
-        for _ in range(batches):
-            finished = start(job, *streams, interval=None, state_partitions=2)
-            finished.awaitTermination()
-            after_batch()
-        return finished
-
-    def twice(handle):
-        return lambda *arguments: [handle(*arguments) for _ in range(2)]
-
-    for job_class in StreamJob.__subclasses__():
-        monkeypatch.setattr(job_class, "handle", twice(job_class.handle))
-    monkeypatch.setattr(StreamJob, "start", start_anew_for_each_batch)
+def test_other_borders_with_restarts_repeated_batches_and_compaction(
+    spark, awkward_dir, output_dir, monkeypatch, query
+):
+    batches, run_batch, attempts = 3, StreamJob._run_batch, []
+
+    def fail_once_before_the_commit(job, rows, batch_id, after_batch):
+        run_batch(job, rows, batch_id, after_batch)
+        attempts.append(batch_id)
+        if attempts.count(batch_id) == 1:
+            raise OSError("power cut")
+
+    monkeypatch.setattr(StreamJob, "_run_batch", fail_once_before_the_commit)
     monkeypatch.setattr(StreamJob, "compact_every", 2)
-    assert_matches_sql(query(spark, awkward_dir, batches=batches), query.__name__, awkward_dir)
+    for _ in range(batches):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            query(spark, awkward_dir, output_dir, batches)
+    for _ in range(2):
+        assert_matches_sql(query(spark, awkward_dir, output_dir, batches), query.__name__, awkward_dir)
+    assert attempts == [0, 0, 1, 1, 2, 2]
 
 
 def test_a_replay_goes_on_through_periods_without_messages(spark, data, output_dir):
@@ -55,6 +56,9 @@ def test_a_replay_goes_on_through_periods_without_messages(spark, data, output_d
     job = EventFeedJob(spark, output_dir)
     replay(job, Tables(spark, data.write()), batches=4)
     assert [job.events.read_batch(batch_id).count() for batch_id in range(4)] == [1, 0, 0, 1]
+    assert not list(Path(job.checkpoint).rglob("*.parquet"))
+    with pytest.raises(ValueError, match="in 3 batches"):
+        replay(job, Tables(spark, data.write()), batches=3)
 
 
 def test_a_batch_that_failed_halfway_is_completed_with_its_first_verdicts(spark, data, output_dir, monkeypatch):

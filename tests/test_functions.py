@@ -60,7 +60,7 @@ def test_placeholders_are_void(spark):
 
 
 def test_md5_form_hashes_raw_values_exactly_once(spark):
-    raw = ["860000000000001", " Ünï ", "a" * 31, "a" * 32 + "\n"]
+    raw = ["860000000000001", " Ünï ", "a" * 31, "a" * 32 + "\n", "a" * 31 + "g", "é" * 16, "a" * 34]
     cases = {value: hashlib.md5(value.encode()).hexdigest() for value in raw} | {"AB" * 16: "ab" * 16, "0" * 32: None}
     evaluate(spark, md5_form("x"), "string", cases)
     evaluate(spark, md5_form(md5_form("x")), "string", cases)
