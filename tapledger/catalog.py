@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapledger.plans.attribution.activations import (
     attribute_activations,
+    attribute_cleaned_values,
     attribute_first_click,
     attribute_unknown_payments,
     attribute_within_app,
@@ -14,9 +15,11 @@ from tapledger.plans.attribution.activations import (
 from tapledger.plans.attribution.conversion import click_conversion_by_plan, click_to_activation_delay
 from tapledger.plans.attribution.history import reattribute_history, reengagement_attribution
 from tapledger.plans.attribution.markov import markov_channel_credit
+from tapledger.plans.attribution.postbacks import conversion_postbacks
 from tapledger.plans.attribution.probabilistic import probabilistic_attribution
 from tapledger.plans.attribution.shared_credit import contested_activations, multi_touch_credit
 from tapledger.plans.attribution.tuning import lookback_comparison, match_key_coverage
+from tapledger.plans.audits.clicks import audit_click_values
 from tapledger.plans.audits.devices import activations_without_launch, audit_device_cache, audit_event_logs
 from tapledger.plans.audits.statistics import reconcile_base_stats, reconcile_pay_stats, reconcile_retention_stats
 from tapledger.plans.estimates.audiences import approx_active_devices, approx_channel_overlap
@@ -26,8 +29,14 @@ from tapledger.plans.fraud.bursts import activation_bursts, repeated_clicks
 from tapledger.plans.fraud.identities import device_farm_core, identity_clusters, shared_identifiers
 from tapledger.plans.ingest.decoding import dead_letter_messages, decode_messages, route_events
 from tapledger.plans.ingest.delivery import late_arrival_report, payload_field_profile, resent_events
+from tapledger.plans.ingest.repair import repair_dead_letters
 from tapledger.plans.jobs.folders import backfill_job, roll_over_job
-from tapledger.plans.jobs.maintenance import archive_event_logs, hash_identifiers, repair_device_cache
+from tapledger.plans.jobs.maintenance import (
+    archive_event_logs,
+    hash_identifiers,
+    rebuild_statistics,
+    repair_device_cache,
+)
 from tapledger.plans.jobs.topics import (
     launch_job,
     payment_job,
@@ -44,6 +53,7 @@ from tapledger.plans.lifecycle.events import (
     late_data_restatement,
     unattributed_events,
 )
+from tapledger.plans.lifecycle.returning import recognize_returning_phones
 from tapledger.plans.models.churn import predict_churn
 from tapledger.plans.models.clicks import predict_click_conversion
 from tapledger.plans.models.curves import fit_retention_curve, forecast_cohort_revenue
@@ -71,6 +81,7 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     "ingest": (
         decode_messages,
         dead_letter_messages,
+        repair_dead_letters,
         route_events,
         resent_events,
         payload_field_profile,
@@ -79,6 +90,7 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     "lifecycle": (
         known_devices,
         classify_devices,
+        recognize_returning_phones,
         enrich_events,
         unattributed_events,
         base_stats_change_set,
@@ -96,6 +108,7 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         roll_over_job,
         hash_identifiers,
         repair_device_cache,
+        rebuild_statistics,
         archive_event_logs,
     ),
     "attribution": (
@@ -103,11 +116,13 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         attribute_without_lookback,
         attribute_first_click,
         attribute_within_app,
+        attribute_cleaned_values,
         attribute_unknown_payments,
         click_conversion_by_plan,
         click_to_activation_delay,
         reattribute_history,
         reengagement_attribution,
+        conversion_postbacks,
         markov_channel_credit,
         probabilistic_attribution,
         multi_touch_credit,
@@ -119,6 +134,7 @@ AREAS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         activations_without_launch,
         audit_device_cache,
         audit_event_logs,
+        audit_click_values,
         reconcile_base_stats,
         reconcile_retention_stats,
         reconcile_pay_stats,

@@ -1,18 +1,22 @@
-"""The command line: list and run queries, run a streaming job, or run the live service."""
+"""The command line: list and run queries, run a streaming job or the live service, export its tables."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.catalog import AREAS, QUERIES
 from tapledger.domain import TOPICS
+from tapledger.plans.jobs.folders import fold_ledger
 from tapledger.session import build_session
 from tapledger.settings import ServiceSettings
-from tapledger.sources import schemas
+from tapledger.sources import files, schemas
 from tapledger.sources.broker import message_stream, parquet_stream
+from tapledger.sources.database import Database
+from tapledger.sources.ledger import Ledger
 from tapledger.sources.tables import Tables
 from tapledger.streaming.activity import HourlyActivityJob, RunningTotalsJob
 from tapledger.streaming.clicks import ClickAttributionJob
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topics", nargs="+", default=TOPICS, help="topics to consume (default: launch reg pay)")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
     stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: one per core)")
+    stream.add_argument("--remember-days", type=float, help="how long resends are recognized (default: for ever)")
     stream.add_argument("--data", help="folder of the stored tables, for attribution and pending-events")
     stream.add_argument("--android-clicks", help="folder that receives Android clicks, for click-attribution")
     stream.add_argument("--ios-clicks", help="folder that receives iOS clicks, for click-attribution")
@@ -79,8 +84,13 @@ def _parser() -> argparse.ArgumentParser:
 
     serve = commands.add_parser("serve", help="start or resume the live service")
     serve.set_defaults(command=_serve)
-    serve.add_argument("--settings", required=True, help="TOML file that names broker, database and cache")
 
+    export = commands.add_parser("export", help="write the live service's tables as a data folder for reports")
+    export.set_defaults(command=_export)
+    export.add_argument("--output", required=True, help="new folder for the tables")
+
+    for command in (serve, export):
+        command.add_argument("--settings", required=True, help="TOML file that names broker, database and cache")
     for command in (stream, serve):
         command.add_argument("--catch-up", action="store_true", help="stop once all waiting messages are handled")
     return parser
@@ -132,7 +142,8 @@ def _stream(args: argparse.Namespace) -> None:
         streams.append(parquet_stream(spark, args.ios_clicks, schemas.TABLES["ios_click_log"]))
     job = _build_job(spark, args)
     interval = None if args.catch_up else args.interval
-    job.start(*streams, interval=interval, state_partitions=args.state_partitions).awaitTermination()
+    remember = timedelta(days=args.remember_days) if args.remember_days else None
+    job.start(*streams, interval=interval, state_partitions=args.state_partitions, remember=remember).awaitTermination()
     _deliver(job.result())
 
 
@@ -146,15 +157,31 @@ def _build_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 
 
 def _serve(args: argparse.Namespace) -> None:
-    try:
-        settings = ServiceSettings.load(args.settings)
-    except (OSError, ValueError) as error:
-        raise _UsageError(str(error)) from error
+    settings = _load_settings(args.settings)
     service = LiveService(build_session("tapledger service"), settings)
     service.serve(catch_up_only=args.catch_up).awaitTermination()
     _deliver(service.result())
 
 
+def _export(args: argparse.Namespace) -> None:
+    settings = _load_settings(args.settings)
+    spark = build_session("tapledger export")
+    if files.child_names(spark, args.output):
+        raise _UsageError(f"--output must be a new folder, unlike {args.output}")
+    stored = settings.database.open(spark)
+    if isinstance(stored, Database):
+        stored.export(args.output)
+    else:
+        fold_ledger(stored, Ledger(spark, settings.output), args.output)
+
+
+def _load_settings(path: str) -> ServiceSettings:
+    try:
+        return ServiceSettings.load(path)
+    except (OSError, ValueError) as error:
+        raise _UsageError(str(error)) from error
+
+
 def _deliver(rows: DataFrame, path: str | None = None) -> None:
     if path:
         rows.write.parquet(path)

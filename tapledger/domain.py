@@ -2,6 +2,7 @@
 
 ANDROID = 1
 IOS = 2
+PLATFORM_NAMES = {ANDROID: "android", IOS: "ios"}
 
 # Broker topics. An event's kind is the topic it came on.
 TOPICS = ("launch", "reg", "pay")
@@ -18,6 +19,9 @@ MATCH_KEYS = {
     IOS: ("external_ip", "idfa"),
 }
 
+# The one match key that is an address instead of an identifier.
+ADDRESS_KEY = "external_ip"
+
 # Plan and channel of a device that no ad brought in, and the match key reported for it.
 ORGANIC_ID = "0"
 ORGANIC_KEY = "organic"

@@ -11,6 +11,9 @@ _PLACEHOLDER_CHARACTERS = "0-:. "
 
 _MD5_DIGITS = 32
 
+# A placeholder of a tracking link that the channel did not fill in, such as __IMEI__ or {idfa}.
+_MACRO_TEXT = r"\A(__\w+__|\{\w+\})\z"
+
 
 def is_usable(value: Column | str) -> Column:
     """True unless the identifier or address is void; null for null, which filters treat as false."""
@@ -48,5 +51,23 @@ def md5_form(value: Column | str) -> Column:
     return F.when(is_usable(value), F.when(_is_digest(value), F.lower(value)).otherwise(F.md5(value)))
 
 
+def cleaned(value: Column, is_address: Column) -> Column:
+    """A match key's value as it was meant: a digest, or a chain of proxies' first address; null for a macro."""
+    meant = F.when(is_address, F.trim(F.substring_index(value, ",", 1))).otherwise(md5_form(value))
+    return F.when(~value.rlike(_MACRO_TEXT), meant)
+
+
+def value_form(value: Column, is_address: Column) -> Column:
+    """What is wrong with a match key's value: void, macro, chain, raw or upper_case; else clean."""
+    return (
+        F.when(~is_usable(value).eqNullSafe(True), "void")
+        .when(value.rlike(_MACRO_TEXT), "macro")
+        .when(is_address, F.when(value.contains(","), "chain").otherwise("clean"))
+        .when(~_is_digest(value), "raw")
+        .when(value != F.lower(value), "upper_case")
+        .otherwise("clean")
+    )
+
+
 def _is_digest(value: Column | str) -> Column:
     return (F.octet_length(value) == _MD5_DIGITS) & F.unhex(value).isNotNull()

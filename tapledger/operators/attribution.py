@@ -16,8 +16,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.domain import MATCH_KEYS, ORGANIC_KEY
-from tapledger.functions.identifiers import is_usable, or_organic
+from tapledger.domain import ADDRESS_KEY, MATCH_KEYS, ORGANIC_KEY
+from tapledger.functions.identifiers import cleaned, is_usable, or_organic
 from tapledger.functions.times import shifted
 from tapledger.operators.grouping import first_per_key
 from tapledger.operators.timeline import facts_in_range, latest_fact
@@ -29,12 +29,14 @@ class MatchRule:
     """Which clicks are candidates for a request.
 
     ``keys`` lists each platform's match keys by priority. A ``lookback`` of None admits clicks of any
-    age. With ``same_app``, only clicks on ads for the request's own ``appid`` count.
+    age. With ``same_app``, only clicks on ads for the request's own ``appid`` count. Values must be
+    exactly equal, unless ``clean_values`` first brings both sides into one form.
     """
 
     keys: Mapping[int, Sequence[str]] = field(default_factory=lambda: MATCH_KEYS)
     lookback: timedelta | None = timedelta(days=7)
     same_app: bool = False
+    clean_values: bool = False
 
     def __post_init__(self) -> None:
         for os, names in self.keys.items():
@@ -56,9 +58,9 @@ class MatchRule:
     def _scope(self) -> list[str]:
         return ["appid"] if self.same_app else []
 
-    def key_names(self) -> Column:
-        """The names of the keys of the row's platform, as an array indexed by ``priority``."""
-        return self._per_platform("'{}'")
+    def key_name(self) -> Column:
+        """The name of the key that has the row's ``priority`` on its platform."""
+        return F.get(self._per_platform("'{}'"), "priority")
 
     def key_values(self) -> Column:
         """The row's values for the keys of its platform, as an array indexed by ``priority``."""
@@ -144,6 +146,8 @@ def strongest(candidates: DataFrame, id_column: str) -> DataFrame:
 def unfold_keys(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Repeat each row once per match key that is not void, with its ``priority`` (from 0) and ``key_value``."""
     unfolded = rows.select("*", F.posexplode(rule.key_values()).alias("priority", "key_value"))
+    if rule.clean_values:
+        unfolded = unfolded.withColumn("key_value", cleaned(F.col("key_value"), rule.key_name() == ADDRESS_KEY))
     return unfolded.where(is_usable("key_value"))
 
 
@@ -182,7 +186,7 @@ def _within_reach(clicks: DataFrame, probes: DataFrame, rule: MatchRule) -> Data
 
 def _credit(requests: DataFrame, winners: DataFrame, id_column: str, rule: MatchRule) -> DataFrame:
     credit = {
-        "match_key": F.coalesce(F.get(rule.key_names(), "priority"), F.lit(ORGANIC_KEY)),
+        "match_key": F.coalesce(rule.key_name(), F.lit(ORGANIC_KEY)),
         "click_id": F.col("click.click_id"),
         "click_ts": F.col("click.click_ts"),
         "plan_id": or_organic("click.plan_id"),

@@ -3,12 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.domain import ANDROID, IDENTIFIERS, IOS
 from tapledger.sources import schemas
 
-# What each platform's logs record about the phone. The other platform's columns stay null.
-_PHONE_FIELDS = {ANDROID: ("imei", "oaid", "androidid", "mac"), IOS: ("uuid", "idfa", "model")}
-
 
 def log_rows(events: DataFrame) -> DataFrame:
     """Attributed events as ``LOG_ROWS``. An activation goes to the launch log and the activation log."""
@@ -18,8 +14,8 @@ def log_rows(events: DataFrame) -> DataFrame:
         "event_id",
         "appid",
         *(
-            f"IF(os = {os}, {name}, NULL) AS {_log_column(name)}"
-            for os, names in _PHONE_FIELDS.items()
+            f"IF(os = {os}, {name.removesuffix('_md5')}, NULL) AS {name}"
+            for os, names in schemas.PHONE_COLUMNS.items()
             for name in names
         ),
         "ip",
@@ -31,17 +27,7 @@ def log_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def platform_layout(rows: DataFrame, os: int) -> DataFrame:
-    """The log rows of one platform, without the columns that only the other one fills."""
-    foreign = [_log_column(name) for other, names in _PHONE_FIELDS.items() if other != os for name in names]
-    return rows.where(f"os = {os}").drop("os", *foreign)
-
-
 def stored_layout(rows: DataFrame, kind: str, log_id: Column | None = None) -> DataFrame:
     """The log rows of one kind with the columns of that stored log, by default numbered by their event ids."""
     stored_names = {"log_id": F.col("event_id") if log_id is None else log_id, f"{kind}_time": F.col("log_time")}
     return schemas.conform(rows.where(f"log_kind = '{kind}'").withColumns(stored_names), schemas.TABLES[f"{kind}_log"])
-
-
-def _log_column(name: str) -> str:
-    return f"{name}_md5" if name in IDENTIFIERS else name

@@ -50,21 +50,29 @@ def decodes(payload: Column) -> Column:
     return is_object(parse_object(utf8_text(payload), "os string"))
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, accept_unstamped: bool = False) -> DataFrame:
     """Decode and validate each message, in a batch or a stream.
 
     Adds the columns of ``EVENTS`` and ``COPY_KEY``, and ``reason``, which is null for a valid message.
     Only rejected messages keep their ``payload``, so that later shuffles do not carry it.
+
+    With ``accept_unstamped``, apps may leave out two fields. A message without ``ts`` is timed by its
+    arrival, and one without ``event_id`` is an event of its own, under a negative id that no app can send.
     """
     body = F.col("body")
     parsed = messages.withColumn("body", parse_object(utf8_text(F.col("payload")), _PAYLOAD))
     os = F.expr(f"CASE body.os WHEN '{ANDROID}' THEN {ANDROID} WHEN '{IOS}' THEN {IOS} END")
     topic = F.col("topic")
+    event_id = F.when(body["event_id"].rlike(_EVENT_ID_TEXT), body["event_id"].try_cast("bigint"))
+    ts = parse_time("body.ts")
+    if accept_unstamped:
+        event_id = event_id.when(body["event_id"].isNull(), F.expr("msg_id | shiftleft(1L, 63)"))
+        ts = F.when(body["ts"].isNull(), F.col("arrived_at")).otherwise(ts)
     fields = F.struct(
         is_object(body).alias("is_json"),
-        F.when(body["event_id"].rlike(_EVENT_ID_TEXT), body["event_id"].try_cast("bigint")).alias("event_id"),
+        event_id.alias("event_id"),
         F.when(topic.isin(*TOPICS), topic).alias("kind"),
-        parse_time("body.ts").alias("ts"),
+        ts.alias("ts"),
         os.alias("os"),
         "body.appid",
         device_key("body.appid", device_id(os, body["oaid"], body["uuid"])).alias("device_key"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.measures import as_money, total
+from tapledger.functions.measures import as_money, total, total_money
 from tapledger.functions.times import utc_date
 from tapledger.operators.grouping import stack
 
@@ -131,3 +131,16 @@ PAY = Statistic(
 )
 
 STATISTICS = (BASE, RETENTION, PAY)
+
+
+def side_by_side(base: DataFrame, retention: DataFrame, pay: DataFrame) -> DataFrame:
+    """The three tables as one row per app, plan and the day on which the events happened."""
+    days = stack(
+        base,
+        retention.selectExpr("*", "date_add(active_day, retention_days - 1) AS stat_date"),
+        pay.withColumnRenamed("pay_date", "stat_date"),
+    )
+    counts = (*BASE.counters, "retention_count", "pay_count")
+    return days.groupBy(*BASE.key).agg(
+        *(total(name).alias(name) for name in counts), total_money("pay_amount").alias("pay_amount")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.times import seconds_between
-from tapledger.operators.attribution import DEFAULT_RULE, MatchRule, attribute, attribute_to_first
+from tapledger.operators.attribution import DEFAULT_RULE, MatchRule, attribute, attribute_to_first, winning_clicks
 from tapledger.operators.devices import new_activations, stored_states
 from tapledger.operators.logs import log_rows, stored_layout
 from tapledger.operators.messages import decode_events
@@ -43,13 +43,16 @@ def attribute_first_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_within_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute new devices only to ads for their own app; ``changed`` marks where that picks another click."""
-    tables = Tables(spark, data_dir)
-    activations, clicks = _activations(tables), tables.clicks()
-    any_app = attribute(activations, clicks, "device_key").selectExpr("device_key", "click_id AS any_app_click_id")
-    own_app = attribute(activations, clicks, "device_key", MatchRule(same_app=True))
-    return own_app.join(any_app, "device_key").selectExpr(
-        *_CREDITED_ACTIVATION, "click_id IS DISTINCT FROM any_app_click_id AS changed"
-    )
+    return _against_default_rule(Tables(spark, data_dir), MatchRule(same_app=True))
+
+
+def attribute_cleaned_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute new devices after repairing both sides' match keys; ``changed`` marks where another click wins.
+
+    Raw identifiers are hashed, digests lower-cased, unfilled macros ignored, and a chain of proxies is
+    cut to its first address. This shows the credit that channels lose through sloppy reporting.
+    """
+    return _against_default_rule(Tables(spark, data_dir), MatchRule(clean_values=True))
 
 
 def attribute_unknown_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,6 +69,13 @@ def attribute_unknown_payments(spark: SparkSession, data_dir: str, output_dir: s
     return credited.select("event_id", "device_key", "appid", "os", "ts", "amount", *_CREDIT)
 
 
+def _against_default_rule(tables: Tables, rule: MatchRule) -> DataFrame:
+    activations, clicks = _activations(tables), tables.clicks()
+    usual = winning_clicks(activations, clicks, "device_key").selectExpr("device_key", "click.click_id AS usual_id")
+    credited = attribute(activations, clicks, "device_key", rule).join(usual, "device_key", "left")
+    return credited.selectExpr(*_CREDITED_ACTIVATION, "click_id IS DISTINCT FROM usual_id AS changed")
+
+
 def _activations(tables: Tables) -> DataFrame:
     columns = ("device_key", "appid", "event_id", "kind", "ts", *DEFAULT_RULE.request_columns)
     return stage(new_activations(decode_events(tables.messages(), *columns), stored_states(tables)), "activations")

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.domain import MATCH_KEYS
+from tapledger.domain import ADDRESS_KEY, MATCH_KEYS
 from tapledger.functions.identifiers import or_organic
 from tapledger.functions.times import SECONDS_PER_DAY, seconds_between
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule, attribute, click_facts, request_probes
@@ -21,9 +21,8 @@ from tapledger.plans.attribution.history import past_activations
 from tapledger.sources.scratch import stage
 from tapledger.sources.tables import Tables
 
-_ADDRESS = "external_ip"
-_BY_IDENTIFIER = MatchRule(keys={os: [key for key in keys if key != _ADDRESS] for os, keys in MATCH_KEYS.items()})
-_BY_ADDRESS = MatchRule(keys={os: [_ADDRESS] for os in MATCH_KEYS}, same_app=True)
+_BY_IDENTIFIER = MatchRule({os: [key for key in keys if key != ADDRESS_KEY] for os, keys in MATCH_KEYS.items()})
+_BY_ADDRESS = MatchRule({os: [ADDRESS_KEY] for os in MATCH_KEYS}, same_app=True)
 
 # The delay density is taken as constant between these borders, in seconds.
 _LOOKBACK_SECONDS = int(DEFAULT_RULE.lookback.total_seconds())
@@ -45,14 +44,14 @@ def probabilistic_attribution(spark: SparkSession, data_dir: str, paid_prior: fl
     tables = Tables(spark, data_dir)
     clicks = tables.clicks()
     checked = stage(attribute(past_activations(tables, "appid"), clicks, "device_key", _BY_IDENTIFIER), "activations")
-    unmatched = checked.where("click_id IS NULL").select("device_key", "appid", "os", "ts", _ADDRESS)
+    unmatched = checked.where("click_id IS NULL").select("device_key", "appid", "os", "ts", ADDRESS_KEY)
     evidence = _timing_evidence(unmatched, clicks, _delay_densities(checked.where("click_id IS NOT NULL")))
 
-    crowds = clicks.groupBy("os", "appid", _ADDRESS).agg(F.count("*").alias("address_clicks"))
+    crowds = clicks.groupBy("os", "appid", ADDRESS_KEY).agg(F.count("*").alias("address_clicks"))
     history = overall(clicks, seconds_between(F.min("click_ts"), F.max("click_ts")))
     stranger_rate = (F.col("address_clicks") - 1 + _UNSEEN_CLICKS) / F.greatest(history, F.lit(_LOOKBACK_SECONDS))
     weighed = (
-        lookup(unmatched, crowds, ["os", "appid", _ADDRESS], "left")
+        lookup(unmatched, crowds, ["os", "appid", ADDRESS_KEY], "left")
         .join(evidence, "device_key", "left")
         .withColumn("organic_weight", stranger_rate * ((1 - paid_prior) / paid_prior))
     )
@@ -61,7 +60,7 @@ def probabilistic_attribution(spark: SparkSession, data_dir: str, paid_prior: fl
         "appid",
         "os",
         F.col("ts").alias("active_ts"),
-        _ADDRESS,
+        ADDRESS_KEY,
         F.zeroifnull("address_clicks").alias("address_clicks"),
         F.zeroifnull("candidate_count").alias("candidate_count"),
         "best.click.click_id",

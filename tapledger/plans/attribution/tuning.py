@@ -67,7 +67,7 @@ def match_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("os", "hits", F.posexplode(DEFAULT_RULE.key_values()).alias("priority", "key_value"))
         .withColumn("click_id", F.expr("try_element_at(map_from_entries(hits), priority)"))
     )
-    return per_key.groupBy("os", F.get(DEFAULT_RULE.key_names(), "priority").alias("match_key")).agg(
+    return per_key.groupBy("os", DEFAULT_RULE.key_name().alias("match_key")).agg(
         F.count("*").alias("activations"),
         F.count_if(is_usable("key_value")).alias("usable_count"),
         F.count("click_id").alias("candidate_count"),

@@ -1,14 +1,10 @@
 """Recounting the statistics from the logs, to find counters that lost or doubled increments."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapledger.functions.measures import as_money, total
-from tapledger.functions.times import day_number, utc_date
-from tapledger.operators.devices import logged_activations, since_activation
 from tapledger.operators.grouping import stack
+from tapledger.operators.recount import recount
 from tapledger.operators.statistics import BASE, PAY, RETENTION, Statistic
 from tapledger.sources.tables import Tables
 
@@ -16,55 +12,27 @@ from tapledger.sources.tables import Tables
 def reconcile_base_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan days whose stored launches, activations or registrations differ from the number of log rows."""
     tables = Tables(spark, data_dir)
-    stored = tables.read(BASE.name).selectExpr(
-        *BASE.key, "launch_count AS stored_launches", "active_count AS stored_activations", "reg_count AS stored_regs"
-    )
-    rows = tables.log("launch", "active", "reg").withColumns({"app_id": F.col("appid"), "stat_date": utc_date("ts")})
-    logged = rows.selectExpr(
-        *BASE.key,
-        "CAST(log_kind = 'launch' AS int) AS logged_launches",
-        "CAST(log_kind = 'active' AS int) AS logged_activations",
-        "CAST(log_kind = 'reg' AS int) AS logged_regs",
-    )
-    return _drifted(BASE, stored, logged, ["launches", "activations", "regs"])
+    return _drifted(BASE, tables, launches="launch_count", activations="active_count", regs="reg_count")
 
 
 def reconcile_retention_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort days whose stored retention differs from the number of the cohort's devices that launched then."""
-    tables = Tables(spark, data_dir)
-    stored = tables.read(RETENTION.name).selectExpr(*RETENTION.key, "retention_count AS stored_count")
-    cohorts = logged_activations(tables, "appid", "plan_id").select(
-        "device_key", F.col("appid").alias("app_id"), "plan_id", utc_date("ts").alias("active_day")
-    )
-    launch_days = tables.device_log("launch").select("device_key", utc_date("ts").alias("day")).distinct()
-    logged = (
-        launch_days.join(cohorts, "device_key")
-        .where("day > active_day")
-        .withColumn("retention_days", F.datediff("day", "active_day") + 1)
-        .selectExpr(*RETENTION.key, "1 AS logged_count")
-    )
-    return _drifted(RETENTION, stored, logged, ["count"])
+    return _drifted(RETENTION, Tables(spark, data_dir), count="retention_count")
 
 
 def reconcile_pay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort days whose stored revenue or number of payments differs from the pay log's."""
-    tables = Tables(spark, data_dir)
-    stored = tables.read(PAY.name).selectExpr(*PAY.key, "pay_amount AS stored_amount", "pay_count AS stored_count")
-    payments = tables.device_log("pay").select("log_id", "device_key", "ts", "amount")
-    logged = since_activation(payments, logged_activations(tables, "appid", "plan_id")).select(
-        F.col("appid").alias("app_id"),
-        "plan_id",
-        utc_date("active_ts").alias("active_date"),
-        day_number("ts", "active_ts").alias("pay_days"),
-        F.col("amount").alias("logged_amount"),
-        F.lit(1).alias("logged_count"),
-    )
-    drifted = _drifted(PAY, stored, logged, ["amount", "count"])
+    drifted = _drifted(PAY, Tables(spark, data_dir), amount="pay_amount", count="pay_count")
     return drifted.withColumns({name: as_money(name) for name in ("stored_amount", "logged_amount")})
 
 
-def _drifted(statistic: Statistic, stored: DataFrame, logged: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The keys, from either side, where some ``stored_<measure>`` and ``logged_<measure>`` add up differently."""
-    totals = [total(f"{side}_{name}").alias(f"{side}_{name}") for name in measures for side in ("stored", "logged")]
-    differs = " OR ".join(f"stored_{name} != logged_{name}" for name in measures)
-    return stack(stored, logged).groupBy(*statistic.key).agg(*totals).where(differs)
+def _drifted(statistic: Statistic, tables: Tables, **counters: str) -> DataFrame:
+    """The keys, from either side, where a named counter's ``stored_<name>`` and ``logged_<name>`` differ."""
+    sides = {"stored": tables.read(statistic.name), "logged": recount(statistic, tables)}
+    rows = (
+        tallies.selectExpr(*statistic.key, *(f"{counter} AS {side}_{name}" for name, counter in counters.items()))
+        for side, tallies in sides.items()
+    )
+    totals = [total(f"{side}_{name}").alias(f"{side}_{name}") for name in counters for side in sides]
+    differs = " OR ".join(f"stored_{name} != logged_{name}" for name in counters)
+    return stack(*rows).groupBy(*statistic.key).agg(*totals).where(differs)

@@ -26,7 +26,7 @@ def shared_identifiers(spark: SparkSession, data_dir: str, min_phones: int = 3)
     clicked = unfold_keys(tables.clicks()).groupBy(*key).agg(F.count("*").alias("click_count"))
     return shared.join(clicked, key, "left").select(
         "os",
-        F.get(DEFAULT_RULE.key_names(), "priority").alias("match_key"),
+        DEFAULT_RULE.key_name().alias("match_key"),
         "key_value",
         "phone_count",
         "launch_count",

@@ -18,6 +18,7 @@ from tapledger.operators.statistics import BASE, STATISTICS
 from tapledger.plans.jobs.intake import job_folder, take_in
 from tapledger.session import run_together
 from tapledger.sources import schemas
+from tapledger.sources.ledger import Ledger
 from tapledger.sources.parquet import by_folder, no_rows, write_table
 from tapledger.sources.scratch import stage, staging_scope
 from tapledger.sources.tables import Tables, table_path
@@ -60,16 +61,8 @@ def roll_over_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     tables = Tables(spark, data_dir)
     ledger = take_in(tables, output_dir)
-    events = accepted(ledger.handled.read())
-    others = {
-        "device_cache": upsert_cache(tables.read("device_cache"), states_after(events)),
-        **{stat.name: stat.upsert(tables.read(stat.name), stat.tally_events(events)) for stat in STATISTICS},
-    }
-    with staging_scope(spark):
-        numbered = scan(log_rows(events), ["log_kind"], ["log_time", "event_id"], position=sum_before(F.lit(1)))
-        new_rows = stage(numbered, "new-log-rows")
-        _write_tables(spark, ledger.folder, {kind: _extended_log(tables, new_rows, kind) for kind in LOG_KINDS}, others)
-    names = [*(f"{kind}_log" for kind in LOG_KINDS), *others]
+    fold_ledger(tables, ledger, ledger.folder)
+    names = [*(f"{kind}_log" for kind in LOG_KINDS), "device_cache", *(stat.name for stat in STATISTICS)]
     sides = {"rows_before": tables, "rows_after": Tables(spark, ledger.folder)}
     counts = (
         source.read(name).selectExpr(f"'{name}' AS table_name", f"count(*) AS {side}")
@@ -79,6 +72,19 @@ def roll_over_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stack(*counts).groupBy("table_name").agg(*(F.sum(side).alias(side) for side in sides))
 
 
+def fold_ledger(tables: Tables, ledger: Ledger, folder: str) -> None:
+    """Write the stored logs, cache and statistics to ``folder`` with all that a job's or stream's ledger adds."""
+    events = accepted(ledger.handled.read())
+    others = {
+        "device_cache": upsert_cache(tables.read("device_cache"), states_after(events)),
+        **{stat.name: stat.upsert(tables.read(stat.name), stat.tally_events(events)) for stat in STATISTICS},
+    }
+    with staging_scope(tables.spark):
+        numbered = scan(log_rows(events), ["log_kind"], ["log_time", "event_id"], position=sum_before(F.lit(1)))
+        new_rows = stage(numbered, "new-log-rows")
+        _write_tables(tables.spark, folder, {kind: _extended_log(tables, new_rows, kind) for kind in LOG_KINDS}, others)
+
+
 def _extended_log(tables: Tables, new_rows: DataFrame, kind: str) -> DataFrame:
     """A stored log with its new rows, whose ids continue after its last one."""
     stored = tables.read(f"{kind}_log")

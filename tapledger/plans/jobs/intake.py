@@ -5,9 +5,13 @@ tables from those two, so jobs can run in any order, again after a failure, or t
 messages, all into the same output folder. Only one job at a time may write to a folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapledger.operators.devices import merge_states, states_after, stored_states
+from tapledger.domain import TOPICS
+from tapledger.operators.devices import merge_states, new_activations, states_after, stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside
 from tapledger.operators.grouping import stack
 from tapledger.operators.messages import check_messages, dead_letters, first_copies, valid_events
@@ -28,8 +32,8 @@ def job_folder(spark: SparkSession, data_dir: str, output_dir: str | None, purpo
     return folder
 
 
-def take_in(tables: Tables, output_dir: str | None) -> Ledger:
-    """Handle the events that the folder's ledger lacks, and quarantine what cannot be handled."""
+def take_in(tables: Tables, output_dir: str | None, kinds: Sequence[str] = TOPICS) -> Ledger:
+    """Handle the events of ``kinds`` that the folder's ledger lacks, and quarantine what cannot be handled."""
     spark = tables.spark
     ledger = Ledger(spark, job_folder(spark, tables.location, output_dir, "ledger"))
     with staging_scope(spark):
@@ -41,7 +45,7 @@ def take_in(tables: Tables, output_dir: str | None) -> Ledger:
         run_together(
             spark,
             lambda: ledger.dead_letters.append_missing(dead_letters(checked), ["msg_id"]),
-            lambda: _handle(valid_events(checked), known, tables.clicks(), ledger),
+            lambda: _handle(_of_kinds(valid_events(checked), kinds, known), known, tables.clicks(), ledger),
         )
     return ledger
 
@@ -52,6 +56,12 @@ def _current_states(tables: Tables, ledger: Ledger) -> DataFrame:
     return merge_states(stack(stored_states(tables), states_after(accepted(ledger.handled.read()))))
 
 
+def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> DataFrame:
+    """The events of ``kinds`` and the activations they inherit from. That spares most of the many launches."""
+    wanted = events.where(F.col("kind").isin(*kinds))
+    return wanted if "launch" in kinds else stage(stack(wanted, new_activations(events, known)), "events")
+
+
 def _handle(events: DataFrame, known: DataFrame, clicks: DataFrame, ledger: Ledger) -> None:
     new_events = ledger.handled.missing(events, ["event_id"])
     if new_events is not None:

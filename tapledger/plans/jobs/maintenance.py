@@ -1,4 +1,6 @@
-"""Housekeeping on the stored logs and the device cache."""
+"""Housekeeping on the stored logs, the device cache and the statistics."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,10 @@ from tapledger.functions.identifiers import is_raw, md5_form
 from tapledger.functions.times import utc_date
 from tapledger.operators.devices import stored_states, upsert_cache
 from tapledger.operators.grouping import stack
+from tapledger.operators.recount import recount
+from tapledger.operators.statistics import STATISTICS, Statistic, side_by_side
 from tapledger.plans.jobs.intake import job_folder
+from tapledger.session import run_together
 from tapledger.sources.parquet import write_partitions
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
@@ -43,6 +48,21 @@ def repair_device_cache(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish(upsert_cache(tables.read("device_cache"), states), folder, "device_cache").where("outcome != 'kept'")
 
 
+def rebuild_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the three statistics anew from the logs, and return them side by side per app, plan and day.
+
+    This repairs all that the ``reconcile_`` audits find. Cohorts from before the activation log began
+    cannot be recounted and are not in the new tables.
+    """
+    tables = Tables(spark, data_dir)
+    folder = job_folder(spark, data_dir, output_dir, "rebuilt-statistics")
+
+    def rebuild(statistic: Statistic) -> DataFrame:
+        return publish(statistic.as_table(statistic.add_up(recount(statistic, tables))), folder, statistic.name)
+
+    return side_by_side(*run_together(spark, *(partial(rebuild, statistic) for statistic in STATISTICS)))
+
+
 def archive_event_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the four logs to ``archive/log_kind=/os=/log_date=`` without the rows that replays wrote twice.
 

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapledger.domain import ANDROID, IOS
 from tapledger.operators.devices import states_after, upsert_cache
 from tapledger.operators.enrichment import accepted
-from tapledger.operators.logs import log_rows, platform_layout
+from tapledger.operators.logs import log_rows
 from tapledger.operators.statistics import BASE, PAY, RETENTION, Statistic, tally_log_rows
 from tapledger.plans.jobs.intake import take_in
 from tapledger.session import run_together
 from tapledger.sources.ledger import Ledger
+from tapledger.sources.schemas import platform_layout
 from tapledger.sources.tables import Tables, publish
 
 
@@ -19,7 +20,7 @@ def launch_job(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Returns the whole updated base statistics.
     """
     tables = Tables(spark, data_dir)
-    ledger = take_in(tables, output_dir)
+    ledger = take_in(tables, output_dir, ["launch"])
     base_stats, _ = run_together(
         spark, lambda: _log_and_count(tables, ledger, "launch"), lambda: _publish_cache(tables, ledger)
     )
@@ -29,20 +30,20 @@ def launch_job(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def registration_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each registration under its device's plan, and return the whole updated base statistics."""
     tables = Tables(spark, data_dir)
-    return _log_and_count(tables, take_in(tables, output_dir), "reg")
+    return _log_and_count(tables, take_in(tables, output_dir, ["reg"]), "reg")
 
 
 def retention_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each device's first launch of a later day, and return the whole updated retention statistics."""
     tables = Tables(spark, data_dir)
-    ledger = take_in(tables, output_dir)
+    ledger = take_in(tables, output_dir, ["launch"])
     return _publish_statistic(tables, ledger, RETENTION, RETENTION.tally_events(_accepted_events(ledger)))
 
 
 def payment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each payment under its device's plan, and return the whole updated pay statistics."""
     tables = Tables(spark, data_dir)
-    ledger = take_in(tables, output_dir)
+    ledger = take_in(tables, output_dir, ["pay"])
     pay_stats, _ = run_together(
         spark,
         lambda: _publish_statistic(tables, ledger, PAY, PAY.tally_events(_accepted_events(ledger))),
@@ -57,7 +58,7 @@ def upsert_device_cache(spark: SparkSession, data_dir: str, output_dir: str | No
     ``outcome`` says whether an entry was ``inserted``, ``updated`` or ``kept`` byte for byte.
     """
     tables = Tables(spark, data_dir)
-    return _publish_cache(tables, take_in(tables, output_dir))
+    return _publish_cache(tables, take_in(tables, output_dir, ["launch"]))
 
 
 def write_android_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,12 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from tapledger.domain import ANDROID, IOS, MATCH_KEYS, TOPICS
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule
+from tapledger.sources.database import Database
+from tapledger.sources.tables import Tables
 from tapledger.streaming.job import DEFAULT_INTERVAL
 
 
@@ -20,6 +24,7 @@ class BrokerSettings:
     topics: Sequence[str] = TOPICS
     interval: str = DEFAULT_INTERVAL
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    accept_unstamped: bool = False
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,7 @@ class DatabaseSettings:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     password_variable: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
 
     def connection_properties(self) -> dict[str, str]:
@@ -37,6 +43,12 @@ class DatabaseSettings:
         password = {"password": os.environ[self.password_variable]} if self.password_variable else {}
         return {**self.properties, **password}
 
+    def open(self, spark: SparkSession) -> Tables:
+        """The tables at ``url``."""
+        if not self.url.startswith("jdbc:"):
+            return Tables(spark, self.url)
+        return Database(spark, self.url, self.connection_properties(), self.tables, self.columns, self.connections)
+
 
 @dataclass(frozen=True)
 class AttributionSettings:
@@ -44,13 +56,15 @@ class AttributionSettings:
 
     lookback_days: float = DEFAULT_RULE.lookback.days
     same_app: bool = DEFAULT_RULE.same_app
+    clean_values: bool = DEFAULT_RULE.clean_values
     android_keys: Sequence[str] = MATCH_KEYS[ANDROID]
     ios_keys: Sequence[str] = MATCH_KEYS[IOS]
 
     def rule(self) -> MatchRule:
         """These settings as a match rule."""
         lookback = None if self.lookback_days == float("inf") else timedelta(days=self.lookback_days)
-        return MatchRule({ANDROID: tuple(self.android_keys), IOS: tuple(self.ios_keys)}, lookback, self.same_app)
+        keys = {ANDROID: tuple(self.android_keys), IOS: tuple(self.ios_keys)}
+        return MatchRule(keys, lookback, self.same_app, self.clean_values)
 
 
 @dataclass(frozen=True)
@@ -63,6 +77,7 @@ class ServiceSettings:
     attribution: AttributionSettings = AttributionSettings()
     cache: str | None = field(default=None, repr=False)
     state_partitions: int | None = None
+    remember_days: float | None = None
 
     @classmethod
     def load(cls, path: str | Path) -> "ServiceSettings":

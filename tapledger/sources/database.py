@@ -8,23 +8,34 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapledger.domain import LOG_KINDS, PLATFORM_NAMES
 from tapledger.sources import schemas
 from tapledger.sources.parquet import no_rows
 from tapledger.sources.scratch import stage
-from tapledger.sources.tables import Tables
+from tapledger.sources.tables import Tables, table_path
 
 # The names of the batches that have been appended, by which a repeated batch is recognized.
 _APPLIED_BATCHES = "tapledger_batches"
 
 _LOAD_ATTEMPTS = 3
 
+_IN_DATABASE = [name for name in schemas.TABLES if name not in ("device_messages", "device_cache")]
+
+# The names under which a log may be kept as one table per platform.
+_PLATFORM_LOGS = {
+    f"{kind}_log": {os: f"{platform}_{kind}_log" for os, platform in PLATFORM_NAMES.items()} for kind in LOG_KINDS
+}
+
 
 class Database(Tables):
     """Reads and updates the tables of :mod:`tapledger.sources.schemas` at a JDBC ``url``.
 
-    ``table_names`` maps our table names to the database's where they differ. The database assigns
-    ``log_id`` and ``stat_id``. A read or a write opens at most ``connections`` connections.
+    ``table_names``, and per table ``column_names``, map our names to the database's where they differ. A
+    database that keeps a log as one table per platform, without ``os`` and the other platform's columns,
+    names both: for example ``android_pay_log`` and ``ios_pay_log``. The database assigns ``log_id`` and
+    ``stat_id``. A read or a write opens at most ``connections`` connections.
     """
 
     def __init__(
@@ -33,27 +44,48 @@ class Database(Tables):
         url: str,
         properties: Mapping[str, str] | None = None,
         table_names: Mapping[str, str] | None = None,
+        column_names: Mapping[str, Mapping[str, str]] | None = None,
         connections: int = 16,
     ):
         super().__init__(spark, url)
         self.properties = dict(properties or {})
         self.table_names = dict(table_names or {})
+        self.column_names = dict(column_names or {})
         self.connections = connections
+        self._split_logs = {
+            name: parts for name, parts in _PLATFORM_LOGS.items() if self.table_names.keys() >= set(parts.values())
+        }
+        platform_tables = {part for parts in self._split_logs.values() for part in parts.values()}
+        known = (set(_IN_DATABASE) - self._split_logs.keys()) | platform_tables
+        if unknown := sorted({*self.table_names, *self.column_names} - known):
+            raise ValueError(f"no such tables, or logs named for only one platform: {unknown}")
 
     def read(self, name: str) -> DataFrame:
-        """A table, read in parallel ranges of its id. The device cache is not in the database, and so is empty."""
+        """A table as of now. The device cache is not in the database, and so is empty."""
         schema = schemas.TABLES[name]
+        rows, id_column = no_rows(self.spark, schema), schemas.column_names(schema)[0]
         if name == "device_cache":
-            return no_rows(self.spark, schema)
-        table, id_column = self._table(name), schemas.column_names(schema)[0]
-        with self._transaction() as sql:
-            low, high = sql.numbers(f"SELECT MIN({sql.quote(id_column)}), MAX({sql.quote(id_column)}) FROM {table}")
-        rows = self.spark.read.jdbc(self.location, table, id_column, low, high, self.connections, None, self.properties)
+            return rows
+        if name not in self._split_logs:
+            return schemas.conform(self._read(name, schema), schema)
+        for place, (os, part) in enumerate(self._split_logs[name].items()):
+            # The platforms' tables count separately, so their ids are interleaved.
+            own = {"os": F.lit(os), id_column: F.col(id_column).cast("bigint") * len(PLATFORM_NAMES) + place}
+            rows = rows.unionByName(self._read(part, schema).withColumns(own), allowMissingColumns=True)
         return schemas.conform(rows, schema)
 
+    def export(self, folder: str) -> None:
+        """Copy the tables into a new data folder, so that reports and audits put no load on the database."""
+        for name in (*_IN_DATABASE, "device_cache"):
+            self.read(name).write.parquet(table_path(folder, name))
+
     def append_once(self, name: str, rows: DataFrame, batch_name: str) -> None:
         """Append ``rows`` to a table, unless a batch of this name has been appended to it before."""
-        marker = f"{name}/{batch_name}"
+        if name in self._split_logs:
+            for os, part in self._split_logs[name].items():
+                self.append_once(part, schemas.platform_layout(rows, os), batch_name)
+            return
+        marker, rows = f"{name}/{batch_name}", rows.toDF(*self._columns(name, rows.columns))
         self._write(no_rows(self.spark, "batch string"), _APPLIED_BATCHES, "ignore", comparable=["batch"])
         staging = self._load(name, rows)
         with self._transaction() as sql:
@@ -63,6 +95,7 @@ class Database(Tables):
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Make each of ``rows`` the one row of its key in a table. Doing so again changes nothing."""
+        rows, key = rows.toDF(*self._columns(name, rows.columns)), self._columns(name, key)
         table, staging = self._table(name), self._load(name, rows, comparable=key)
         with self._transaction() as sql:
             same_key = " AND ".join(f"{staging}.{column} = {table}.{column}" for column in map(sql.quote, key))
@@ -72,6 +105,19 @@ class Database(Tables):
     def _table(self, name: str) -> str:
         return self.table_names.get(name, name)
 
+    def _columns(self, name: str, columns: Sequence[str]) -> list[str]:
+        return [self.column_names.get(name, {}).get(column, column) for column in columns]
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        """Read a table in parallel ranges of its id. Rows added later stay out, however often it is evaluated."""
+        columns = schemas.column_names(schema)
+        ours = dict(zip(self._columns(name, columns), columns))
+        table, id_column = self._table(name), next(iter(ours))
+        with self._transaction() as sql:
+            low, high = sql.numbers(f"SELECT MIN({sql.quote(id_column)}), MAX({sql.quote(id_column)}) FROM {table}")
+        rows = self.spark.read.jdbc(self.location, table, id_column, low, high, self.connections, None, self.properties)
+        return rows.where(F.col(id_column) <= high).withColumnsRenamed(ours)
+
     def _load(self, name: str, rows: DataFrame, comparable: Sequence[str] = ()) -> str:
         """Fill the staging table of a table with exactly ``rows``, and return its name."""
         staging = f"tapledger_{name}"

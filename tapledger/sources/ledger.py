@@ -23,3 +23,4 @@ class Ledger:
         self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", schemas.DEAD_LETTERS)
         self.unattributed = AppendTable(spark, f"{folder}/unattributed_events", schemas.UNATTRIBUTED_EVENTS)
         self.rescued_payments = AppendTable(spark, f"{folder}/rescued_payments", schemas.TABLES["pay_log"])
+        self.repaired_messages = AppendTable(spark, f"{folder}/repaired_messages", schemas.MESSAGES)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tapledger.domain import ANDROID, IOS
+
 MESSAGES = "msg_id bigint, topic string, sender_ip string, payload binary, arrived_at timestamp"
 
 _LOG = (
@@ -10,6 +12,9 @@ _LOG = (
     "plan_id string, channel_id string"
 )
 
+# What each platform's log rows record about the phone. The other platform's columns stay null.
+PHONE_COLUMNS = {ANDROID: ("imei_md5", "oaid_md5", "androidid_md5", "mac_md5"), IOS: ("uuid_md5", "idfa_md5", "model")}
+
 _STATISTIC = "stat_id bigint, app_id string, plan_id string, channel_id string"
 
 TABLES = {
@@ -27,9 +32,7 @@ TABLES = {
     "reg_log": f"{_LOG}, reg_time timestamp",
     "pay_log": f"{_LOG}, pay_time timestamp, pay_amount decimal(18,2)",
     "device_cache": "cache_key string, cache_value string",
-    "base_stats": (
-        f"{_STATISTIC}, stat_date date, launch_count bigint, active_count bigint, reg_count bigint"
-    ),
+    "base_stats": f"{_STATISTIC}, stat_date date, launch_count bigint, active_count bigint, reg_count bigint",
     "retention_stats": f"{_STATISTIC}, active_day date, retention_days int, retention_count bigint",
     "pay_stats": (
         f"{_STATISTIC}, active_date date, pay_days int, pay_date date, "
@@ -82,3 +85,9 @@ def column_names(schema: str) -> list[str]:
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``."""
     return rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in column_types(schema).items()))
+
+
+def platform_layout(log_rows: DataFrame, os: int) -> DataFrame:
+    """The log rows of one platform, without ``os`` and the columns that only the other one fills."""
+    foreign = [name for other, names in PHONE_COLUMNS.items() if other != os for name in names]
+    return log_rows.where(f"os = {os}").drop("os", *foreign)

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.sources.files import hadoop_path
 
-# A row group is read by one task. Parquet's default of 128 MB would leave a mid-sized table to a few cores.
-_ROW_GROUP_BYTES = 8 << 20
+_PARQUET_OPTIONS = {
+    # A row group is read by one task. The default of 128 MB would leave a mid-sized table to a few cores.
+    "parquet.block.size": 8 << 20,
+    # Most columns are identifiers, for which building dictionaries takes half the time of a write.
+    "parquet.enable.dictionary": False,
+}
 
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
@@ -30,37 +34,22 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return str(chosen).rstrip("/") if chosen else new_folder(spark, purpose)
 
 
-def staging_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that lasts until the enclosing :func:`staging_scope` ends, or else the application."""
-    path = new_folder(spark, purpose)
-    file_system, jvm_path = hadoop_path(spark, path)
-    file_system.mkdirs(jvm_path)
-    scope = _scoped_paths.get()
-    if scope is None:
-        file_system.deleteOnExit(jvm_path)
-    else:
-        scope.append(path)
-    return path
-
-
-def append_staged(rows: DataFrame, folder: str) -> None:
-    """Add ``rows`` to a :func:`staging_folder`."""
-    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-
-
 def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` into a :func:`staging_folder` and read them back, in session ``reader`` if given."""
+    """Compute ``rows`` into a new folder and read them back, in session ``reader`` if given.
+
+    The folder lasts until the enclosing :func:`staging_scope` ends, or else the application.
+    """
     spark = reader or rows.sparkSession
-    return _write_and_read(rows, staging_folder(spark, purpose), spark)
+    return _write_and_read(rows, _staging_folder(spark, purpose), spark)
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame | None], purpose: str) -> DataFrame:
     """Apply ``step`` to its own staged result until it returns None. Only the latest pass is kept on disk."""
     spark = rows.sparkSession
-    path = staging_folder(spark, purpose)
+    path = _staging_folder(spark, purpose)
     current = _write_and_read(rows, path, spark)
     while True:
-        next_path = staging_folder(spark, purpose)
+        next_path = _staging_folder(spark, purpose)
         with staging_scope(spark):
             changed = step(current)
             if changed is None:
@@ -83,8 +72,20 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+def _staging_folder(spark: SparkSession, purpose: str) -> str:
+    path = new_folder(spark, purpose)
+    file_system, jvm_path = hadoop_path(spark, path)
+    file_system.mkdirs(jvm_path)
+    scope = _scoped_paths.get()
+    if scope is None:
+        file_system.deleteOnExit(jvm_path)
+    else:
+        scope.append(path)
+    return path
+
+
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    append_staged(rows, path)
+    rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

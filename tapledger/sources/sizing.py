@@ -69,7 +69,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     """Drop rows that a later join with ``wanted`` would not use, if that is possible without a shuffle.
 
     This is what keeps a micro-batch from shuffling the whole history. The hashes of the wanted keys are
-    counted, and broadcast only if they fit into one task; otherwise ``rows`` come back whole.
+    counted, and broadcast only if they fit into one task; otherwise ``rows`` come back whole. What is left
+    is staged, so the history is read once and later steps are planned for its real size.
     """
     budget = task_bytes(rows.sparkSession)
     if is_small(rows) or source_bytes(wanted) > min(source_bytes(rows) / 4, 4 * budget):
@@ -78,7 +79,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     hashes = wanted.select(F.xxhash64(*key).alias("_wanted")).distinct()
     if hashes.count() * _BROADCAST_KEY_BYTES > budget:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    return stage(rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi"), "narrowed")
 
 
 def require_same_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> None:

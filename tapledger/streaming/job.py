@@ -63,19 +63,23 @@ class StreamJob(ABC):
         *streams: DataFrame,
         interval: str | None = DEFAULT_INTERVAL,
         state_partitions: int | None = None,
+        remember: timedelta | None = None,
         after_batch: Callable[[int], object] | None = None,
     ) -> StreamingQuery:
         """Start or resume with a batch every ``interval``; with None, handle what is there and then stop.
 
         The first start fixes the number of ``state_partitions`` for good. Each of them commits a file in
         every batch, so the default is one per core rather than the session's many shuffle partitions.
+        It also fixes how long to ``remember`` an event: by default for ever, so the state keeps growing.
+        Otherwise an event is forgotten between one and two such spans after its last copy arrived.
+
         ``after_batch`` gets a batch's id once its output is stored, before the stream looks for more input.
         """
         entries = files.child_names(self.spark, self.folder)
         if entries and CHECKPOINT not in entries:
             raise ValueError(f"{self.folder} holds output but no checkpoint; a new stream needs an empty folder")
         writer = (
-            _with_copy_counts(self.prepare(*streams), self.copy_key)
+            _with_copy_counts(self.prepare(*streams), self.copy_key, remember)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(partial(self._run_batch, after_batch=after_batch))
@@ -139,17 +143,26 @@ def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def _with_copy_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a stream, plus one row per key in each batch with its running number of copies.
+def _with_copy_counts(rows: DataFrame, key: Sequence[str], remember: timedelta | None) -> DataFrame:
+    """The rows of a stream, plus the running counts of copies to which the rows of each batch have added.
 
     ``dropDuplicates`` would keep an arbitrary copy instead of the first, and send all copies of a key
     to one task. A count is combined before the shuffle and stores only a number per key.
     """
-    return stack(rows, rows.groupBy(*key).agg(F.count("*").alias("copies_so_far")))
+    if remember is None:
+        groups, counted_in = rows.groupBy(*key), 1
+    else:
+        # The windows overlap by half, so two copies within one span always share a window.
+        span = int(remember.total_seconds())
+        watched = rows.withWatermark("arrived_at", f"{int(DISORDER_MARGIN.total_seconds())} seconds")
+        groups, counted_in = watched.groupBy(*key, F.window("arrived_at", f"{2 * span} seconds", f"{span} seconds")), 2
+    counts = groups.count().selectExpr(*key, "count AS copies_so_far")
+    return stack(rows.withColumn("counted_in", F.lit(counted_in)), counts)
 
 
 def _first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    # A key is new if all its copies so far are in this batch. Real rows have no count and so sort first.
-    is_first = F.expr("count_if(copies_so_far IS NULL) = max(copies_so_far) AS is_first")
+    # A key is new if this batch accounts for all its copies so far. Real rows have no count and so sort first.
+    is_first = F.expr("sum(counted_in) >= zeroifnull(sum(copies_so_far)) AS is_first")
     last_copy_at = F.max("arrived_at").alias("last_copy_at")
-    return first_per_key(rows, key, ["copies_so_far", *ARRIVAL_ORDER], is_first, last_copy_at).drop("copies_so_far")
+    firsts = first_per_key(rows, key, ["copies_so_far", *ARRIVAL_ORDER], is_first, last_copy_at)
+    return firsts.drop("counted_in", "copies_so_far")

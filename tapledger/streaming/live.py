@@ -11,13 +11,14 @@ from tapledger.domain import LOG_KINDS
 from tapledger.operators.devices import cache_entries, cache_first, states_after
 from tapledger.operators.enrichment import accepted
 from tapledger.operators.logs import stored_layout
+from tapledger.operators.messages import check_messages
 from tapledger.operators.statistics import STATISTICS, Statistic
 from tapledger.settings import BrokerSettings, DatabaseSettings, ServiceSettings
 from tapledger.sources.broker import message_stream
 from tapledger.sources.cache import KeyValueCache
 from tapledger.sources.database import Database
 from tapledger.sources.scratch import output_folder, stage
-from tapledger.sources.tables import Tables, table_path
+from tapledger.sources.tables import table_path
 from tapledger.streaming.service import AttributionService
 
 
@@ -30,16 +31,20 @@ class LiveService(AttributionService):
     """
 
     def __init__(self, spark: SparkSession, settings: ServiceSettings, cache: KeyValueCache | None = None):
-        super().__init__(spark, settings.output, _open_tables(spark, settings.database), settings.attribution.rule())
+        super().__init__(spark, settings.output, settings.database.open(spark), settings.attribution.rule())
         self.settings = settings
         self.cache = cache or (KeyValueCache.redis(settings.cache) if settings.cache else None)
 
     def serve(self, catch_up_only: bool = False) -> StreamingQuery:
         """Start or resume on the configured broker; with ``catch_up_only``, stop once nothing is left."""
-        broker = self.settings.broker
+        settings, broker = self.settings, self.settings.broker
         messages = message_stream(self.spark, broker.source, broker.topics, broker.options)
         interval = None if catch_up_only else broker.interval
-        return self.start(messages, interval=interval, state_partitions=self.settings.state_partitions)
+        remember = timedelta(days=settings.remember_days) if settings.remember_days else None
+        return self.start(messages, interval=interval, state_partitions=settings.state_partitions, remember=remember)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return check_messages(messages, self.settings.broker.accept_unstamped)
 
     def stamp(self, events: DataFrame) -> DataFrame:
         # A literal, because current_timestamp() would differ between the several queries of one batch.
@@ -90,9 +95,3 @@ def live_service_job(spark: SparkSession, data_dir: str, output_dir: str | None
     service = LiveService(spark, settings)
     service.serve(catch_up_only=True).awaitTermination()
     return service.result()
-
-
-def _open_tables(spark: SparkSession, database: DatabaseSettings) -> Tables:
-    if not database.url.startswith("jdbc:"):
-        return Tables(spark, database.url)
-    return Database(spark, database.url, database.connection_properties(), database.tables, database.connections)

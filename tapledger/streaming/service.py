@@ -4,14 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.functions.measures import total, total_money
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule
 from tapledger.operators.devices import merge_states, states_after, stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside
-from tapledger.operators.grouping import stack
 from tapledger.operators.logs import log_rows
 from tapledger.operators.messages import dead_letters, timed_by_arrival
-from tapledger.operators.statistics import BASE, PAY, RETENTION, STATISTICS, Statistic
+from tapledger.operators.statistics import STATISTICS, Statistic, side_by_side
 from tapledger.session import run_together
 from tapledger.sources import schemas
 from tapledger.sources.ledger import Ledger
@@ -64,15 +62,7 @@ class AttributionService(StreamJob):
 
     def result(self) -> DataFrame:
         """The three statistics side by side, per app, plan and the day on which the events happened."""
-        days = stack(
-            self.statistic(BASE),
-            self.statistic(RETENTION).selectExpr("*", "date_add(active_day, retention_days - 1) AS stat_date"),
-            self.statistic(PAY).withColumnRenamed("pay_date", "stat_date"),
-        )
-        counts = (*BASE.counters, "retention_count", "pay_count")
-        return days.groupBy(*BASE.key).agg(
-            *(total(name).alias(name) for name in counts), total_money("pay_amount").alias("pay_amount")
-        )
+        return side_by_side(*map(self.statistic, STATISTICS))
 
     def stamp(self, events: DataFrame) -> DataFrame:
         """Give the events of a batch the time under which they are handled."""

@@ -58,6 +58,21 @@ def test_an_event_comes_from_its_first_valid_message(spark, data):
     assert tuples(decode_events(Tables(spark, data.write()).messages(), "event_id", "oaid")) == [(7, "kept")]
 
 
+def test_unstamped_messages_can_be_accepted_but_garbled_stamps_never(spark, data):
+    for seconds in (1, 2):
+        data.event("launch", "p", arrived=at(seconds=seconds), event_id=ABSENT, ts=ABSENT)
+    data.event("launch", "p", arrived=at(seconds=3), event_id=1)
+    data.event("launch", "p", event_id="x")
+    data.event("launch", "p", ts="x")
+    checked = check_messages(Tables(spark, data.write()).messages(), accept_unstamped=True)
+    assert tuples(checked.where("is_valid"), "event_id", "ts") == [
+        (1 - 2**63, at(seconds=1)),
+        (2 - 2**63, at(seconds=2)),
+        (1, START),
+    ]
+    assert tuples(checked.where("NOT is_valid"), "reason") == [("bad_event_id",), ("bad_ts",)]
+
+
 def test_each_payload_is_parsed_once(spark, data):
     plan = decode_events(Tables(spark, data.write()).messages())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1

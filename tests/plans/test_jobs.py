@@ -6,6 +6,7 @@ import pytest
 
 from tapledger.plain_sql import plain_sql
 from tapledger.plans.attribution.activations import attribute_unknown_payments
+from tapledger.plans.attribution.postbacks import conversion_postbacks
 from tapledger.plans.audits.devices import activations_without_launch, audit_device_cache, audit_event_logs
 from tapledger.plans.audits.statistics import reconcile_base_stats, reconcile_pay_stats, reconcile_retention_stats
 from tapledger.plans.ingest.decoding import dead_letter_messages, route_events
@@ -122,6 +123,22 @@ def test_rescued_payments_are_stored_once_in_the_layout_of_the_pay_log(spark, da
     assert tuples(rescued, "oaid_md5", "plan_id", "pay_time", "pay_amount") == [("p", "1", START, 6)]
 
 
+def test_a_channel_is_told_of_each_milestone_once(spark, data, output_dir):
+    def run() -> list[tuple]:
+        return tuples(conversion_postbacks(spark, data.write(), output_dir), "milestone", "amount")
+
+    data.click(START, "1", oaid="p")
+    data.log("active", "p")
+    data.log("active", "organic")
+    data.log("reg", "p", at(seconds=-1))
+    data.log("pay", "p", amount="-1")
+    assert run() == [("activated", None)]
+    for days in (1, 2):
+        data.log("launch", "p", at(days=days))
+        data.log("pay", "p", at(days=days), amount=str(days))
+    assert [run(), run()] == [[("paid", 1), ("returned", None)], []]
+
+
 def test_routing_replaces_only_the_folders_that_get_events(spark, data, output_dir):
     data.event("launch", "kept", at(days=-1))
     data.event("launch", "replaced", START)

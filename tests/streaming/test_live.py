@@ -1,6 +1,7 @@
 """The live service without servers: an embedded in-memory database, and a cache that keeps files."""
 
 import json
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
@@ -23,19 +24,23 @@ from tests.support.data import START, at
 EXAMPLE = Path(__file__).parents[2] / "examples" / "service.toml"
 
 
+def create_table(spark, url: str, name: str, schema: str) -> None:
+    """Create a table whose first column the database numbers."""
+    (id_column, _), *columns = column_types(schema).items()
+    text = "VARCHAR(100)" if name.endswith("_stats") else "CLOB"
+    others = ", ".join(f'"{column}" {type_.replace("string", text)}' for column, type_ in columns)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        numbered = f'"{id_column}" BIGINT GENERATED ALWAYS AS IDENTITY'
+        connection.createStatement().execute(f"CREATE TABLE {name} ({numbered}, {others})")
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """Empty tables in a Derby database that lives inside the test's own JVM."""
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     for name in TABLES.keys() - {"device_messages", "device_cache"}:
-        (id_column, _), *columns = column_types(TABLES[name]).items()
-        text = "VARCHAR(100)" if name.endswith("_stats") else "CLOB"
-        others = ", ".join(f'"{column}" {type_.replace("string", text)}' for column, type_ in columns)
-        numbered = f'"{id_column}" BIGINT GENERATED ALWAYS AS IDENTITY'
-        connection.createStatement().execute(f"CREATE TABLE {name} ({numbered}, {others})")
-    connection.close()
+        create_table(spark, url, name, TABLES[name])
     return Database(spark, url, connections=2)
 
 
@@ -99,6 +104,30 @@ def test_an_upsert_folds_repeated_keys_and_a_failed_one_changes_nothing(spark, d
     assert tuples(database.read("base_stats"), "plan_id", "launch_count") == [("1", 4), ("2", 5), ("3", 1)]
 
 
+def test_a_log_can_be_one_table_per_platform_under_other_names(spark, data, database, output_dir):
+    shared = (
+        "id bigint, appid string, ip string, external_ip string, plan_id string, channel_id string, "
+        "paid_at timestamp, pay_amount decimal(18,2)"
+    )
+    phones = {"droid": "imei_md5, oaid_md5, androidid_md5, mac_md5", "apple": "uuid_md5, idfa_md5, model"}
+    for name, columns in phones.items():
+        create_table(spark, database.location, name, f"{shared}, {columns.replace(',', ' string,')} string")
+    tables = {"android_pay_log": "droid", "ios_pay_log": "apple"}
+    columns = dict.fromkeys(tables, {"log_id": "id", "pay_time": "paid_at"})
+    split = Database(spark, database.location, table_names=tables, column_names=columns, connections=2)
+    data.log("pay", "a", amount="1")
+    data.log("pay", "i", amount="2", os=2)
+    earlier = split.read("pay_log")
+    for _ in range(2):
+        split.append_once("pay_log", Tables(spark, data.write()).read("pay_log").drop("log_id"), "batch")
+    split.export(output_dir)
+    exported = tuples(Tables(spark, output_dir).log("pay"), "log_id", "os", "device_key", "ts", "amount")
+    assert exported == [(2, 1, "app-a", START, 1), (3, 2, "app-i", START, 2)]
+    assert earlier.isEmpty()
+    with pytest.raises(ValueError, match="ios_pay_log"):
+        Database(spark, database.location, table_names={"ios_pay_log": "apple"})
+
+
 def test_on_a_data_folder_all_messages_count_for_today(spark, data):
     data.event("launch", "p", at(days=-1))
     data.event("launch", "p", START)

@@ -1,5 +1,6 @@
 """Batch borders, restarts and repeated batches do not change what a streaming job stores."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -22,9 +23,9 @@ from tests.support.data import START, at
 REPLAYS = [query for query in AREAS["streaming"] if query.__name__.startswith("stream_")]
 
 
-def catch_up(job: StreamJob, data) -> StreamJob:
+def catch_up(job: StreamJob, data, **options) -> StreamJob:
     """Deliver the messages added since last time, and run the job until it has handled them."""
-    job.start(message_stream(job.spark, data.deliver()), interval=None).awaitTermination()
+    job.start(message_stream(job.spark, data.deliver()), interval=None, **options).awaitTermination()
     return job
 
 
@@ -100,6 +101,17 @@ def test_the_feed_drops_a_resend_a_year_later_but_not_the_retry_of_an_invalid_me
     assert tuples(catch_up(EventFeedJob(spark, output_dir), data).result(), "oaid") == [("first",), ("retry",)]
 
 
+def test_a_bounded_memory_drops_resends_within_its_span_and_frees_the_state(spark, data, output_dir):
+    job = EventFeedJob(spark, output_dir)
+    for day, event_ids in [(0, (1, 1, 2)), (7, (1, 3)), (30, (4,)), (31, (2,)), (-30, (5,))]:
+        for event_id in event_ids:
+            data.event("launch", "p", at(days=day), event_id=event_id)
+        catch_up(job, data, remember=timedelta(days=7), state_partitions=2)
+    days = [(event_id, (ts - START).days) for event_id, ts in tuples(job.result(), "event_id", "ts")]
+    assert days == [(1, 0), (2, 0), (2, 31), (3, 7), (4, 30), (5, -30)]
+    assert set(tuples(spark.read.format("statestore").load(job.checkpoint).select("key.copy_id"))) == {(2,), (4,)}
+
+
 def test_a_late_older_launch_moves_the_cohort_but_not_the_activation(spark, data, tmp_path):
     def run() -> list[list[tuple]]:
         jobs = DeviceStateJob(spark, tmp_path / "state"), RetentionJob(spark, tmp_path / "retention")

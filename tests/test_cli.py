@@ -27,13 +27,17 @@ def test_stream_catches_up_on_three_folders_and_shows_its_result(spark, data, ou
     assert "spring sale" in capsys.readouterr().out
 
 
-def test_serve_runs_from_a_settings_file(spark, data, output_dir, tmp_path, capsys):
+def test_the_service_runs_and_exports_from_a_settings_file(spark, data, output_dir, tmp_path, capsys):
     data.event("launch", "p", appid="served app")
     settings = tmp_path / "service.toml"
     entries = {"output": output_dir, "broker.source": data.deliver(), "database.url": data.write()}
     settings.write_text("".join(f"{name} = '{value}'\n" for name, value in entries.items()))
     main(["serve", "--settings", str(settings), "--catch-up"])
     assert "served app" in capsys.readouterr().out
+    main(["export", "--settings", str(settings), "--output", str(tmp_path / "export")])
+    assert tuples(QUERIES["device_profiles"](spark, tmp_path / "export"), "appid") == [("served app",)]
+    with pytest.raises(SystemExit):
+        main(["export", "--settings", str(settings), "--output", data.write()])
 
 
 @pytest.mark.parametrize(

@@ -29,6 +29,7 @@ ON_THE_LARGE_PATH = {
     "launch_gaps",
     "multi_touch_credit",
     "plan_scorecard",
+    "recognize_returning_phones",
     "repeated_clicks",
     "route_events",
     "stream_attribution_job",
