@@ -32,15 +32,15 @@ def last_logged_launches(tables: Tables) -> DataFrame:
 def parse_cache(cache: DataFrame) -> DataFrame:
     """Cache entries as ``device_key`` and ``cached``: a struct of the state fields, null if unreadable."""
     fields = "activetime string, launchtime string, planid string, channelid string"
-    entries = cache.select("cache_key", evaluated_once(parse_object("cache_value", fields)).alias("entry"))
-    typed = entries.select(
-        F.expr("cache_key AS device_key"),
+    state = F.struct(
         is_object(F.col("entry")).alias("is_json"),
         parse_time("entry.activetime").alias("active_ts"),
         parse_time("entry.launchtime").alias("last_launch_ts"),
         F.expr("entry.planid AS plan_id"),
         F.expr("entry.channelid AS channel_id"),
     )
+    entries = cache.withColumn("entry", parse_object("cache_value", fields)).withColumn("state", evaluated_once(state))
+    typed = entries.selectExpr("cache_key AS device_key", "state.*")
     readable = " AND ".join(["is_json", *(f"{field} IS NOT NULL" for field in STATE_FIELDS)])
     return typed.selectExpr("device_key", f"IF({readable}, struct({', '.join(STATE_FIELDS)}), NULL) AS cached")
 

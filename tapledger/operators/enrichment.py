@@ -21,7 +21,7 @@ def enrich(events: DataFrame, known: DataFrame, clicks: DataFrame, rule: MatchRu
     """
     known = narrow_to(known, events, ["device_key"])
     launches = events.selectExpr("device_key", "kind", "ts", "event_id", *rule.request_columns)
-    activations = reusable(new_activations(launches, known), "activations")
+    activations = reusable(new_activations(launches, known), "activations", joined_to=clicks)
     activated = attribute(activations, clicks, "device_key", rule).selectExpr(
         "device_key", "ts AS active_ts", "plan_id", "channel_id", "event_id AS active_event_id"
     )

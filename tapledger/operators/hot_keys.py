@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.frequent import frequent_values
-from tapledger.sources.scratch import stage, staging_scope
 from tapledger.sources.sizing import is_small, shuffle_partitions, task_bytes
 
 # A generous size of one shuffled row, to turn the session's bytes per task into rows per task.
@@ -62,12 +61,14 @@ def cut_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> C
         return None
     spark = rows.sparkSession
     piece_count = min(_PIECES_PER_TASK * shuffle_partitions(spark), _MAX_PIECES)
-    with staging_scope(spark):
-        sample = stage(_sample(rows, key, order).hint("rebalance"), "key-sample")
+    sample = _sample(rows, key, order).repartition(spark.sparkContext.defaultParallelism).persist()
+    try:
         hot = _hot_draws(sample)
         if not hot:
             return None
         borders = _borders(sample.where(F.col("key_hash").isin(*hot)), sum(hot.values()), piece_count)
+    finally:
+        sample.unpersist()
     key_hash = F.xxhash64(*key)
     return Cuts(key_hash.isin(*hot), _bisect(borders, piece_count, F.struct(key_hash.alias("key_hash"), *order)))
 
@@ -91,10 +92,12 @@ def _hot_draws(sample: DataFrame) -> dict[int, int]:
 
 def _borders(draws: DataFrame, draw_count: int, limit: int) -> Column:
     """A constant array of at most ``limit`` evenly spaced rows of ``draws``, in ascending order."""
-    kept = min(draw_count, limit * _DRAWS_PER_PIECE)
-    spacing = -(-kept // limit)
-    spaced = f"filter(sort_array(collect_list(struct(*))), (draw, i) -> i % {spacing} = 0)"
-    borders = draws.sample(kept / draw_count, seed=2).selectExpr(f"slice({spaced}, 1, {limit}) AS borders")
+    borders = (
+        # Thinned to a fixed number per piece, the draws fit into one row whatever the size of the data.
+        draws.sample(min(1.0, limit * _DRAWS_PER_PIECE / draw_count), seed=2)
+        .selectExpr("sort_array(collect_list(struct(*))) AS draws")
+        .selectExpr(f"filter(draws, (draw, i) -> i * {limit}L % size(draws) < {limit}) AS borders")
+    )
     # As one JSON text the array becomes a literal without a call into the JVM for each element.
     text = borders.select(F.to_json("borders", _EXACT_TIMES)).first()[0]
     return F.from_json(F.lit(text), borders.schema["borders"].dataType, _EXACT_TIMES)

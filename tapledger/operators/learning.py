@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.functions.measures import total
 from tapledger.sources.scratch import stage
 
 _SEED = 1
@@ -18,13 +19,16 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
 
     The model comes back as a column expression, so scoring any frame with the same columns needs no
     vectors and stays in generated code. Examples of only one class, or none, give a constant.
+    Equal examples are merged into one with a weight, so that the many passes of the fit read far fewer.
     """
-    count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+    cases = examples.groupBy(_numbers(features).alias("features"), label.cast("int").alias("label")).count()
+    cases = stage(cases, "examples")
+    count, positives = cases.agg(total("count"), total(F.expr("count * label"))).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    training = examples.select(_vector(features).alias("features"), label.cast("double").alias("label"))
+    training = cases.withColumn("features", array_to_vector("features"))
     # The penalty weighs like one example: it tames tiny samples and vanishes in large ones.
-    model = LogisticRegression(regParam=1 / count, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=1 / count, maxIter=50, tol=1e-4).fit(training)
     terms = (f"{weight!r}D * {_number(feature)}" for weight, feature in zip(model.coefficients.tolist(), features))
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
 
@@ -49,7 +53,7 @@ def fit_segments(rows: DataFrame, features: Mapping[str, str], segment_count: in
         variance = moments[f"{name}_square"] - mean**2
         return f"(({expression}) - {mean!r}D) / sqrt({variance!r}D)" if variance > 1e-12 else "0"
 
-    training = points.select(_vector([standardized(name, name) for name in features]).alias("features"), "weight")
+    training = points.withColumn("features", array_to_vector(_numbers([standardized(name, name) for name in features])))
     model = KMeans(k=segment_count, weightCol="weight", seed=_SEED, tol=1e-2).fit(training)
     position = [standardized(name, expression) for name, expression in features.items()]
     distances = ", ".join(
@@ -63,5 +67,5 @@ def _number(feature: str) -> str:
     return f"coalesce(CAST({feature} AS double), 0)"
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(map(_number, features))})"))
+def _numbers(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(_number, features))})")

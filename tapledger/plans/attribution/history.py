@@ -17,7 +17,8 @@ from tapledger.sources.tables import Tables
 
 def past_activations(tables: Tables, *columns: str) -> DataFrame:
     """The logged activations as attribution requests with id ``device_key``, and any further ``columns``."""
-    return reusable(logged_activations(tables, *DEFAULT_RULE.request_columns, *columns), "activations")
+    activations = logged_activations(tables, *DEFAULT_RULE.request_columns, *columns)
+    return reusable(activations, "activations", joined_to=tables.clicks())
 
 
 def reattribute_history(spark: SparkSession, data_dir: str) -> DataFrame:

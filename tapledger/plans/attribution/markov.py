@@ -1,18 +1,37 @@
 """The removal effect of each channel in a first-order Markov chain of click paths."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.identifiers import advertising_id, or_organic
 from tapledger.operators.grouping import overall, stack
 from tapledger.operators.scan import following, scan, sum_before
-from tapledger.sources.sizing import reusable
+from tapledger.sources.sizing import reusable, shuffle_partitions
 from tapledger.sources.tables import Tables
 
 _PERSON = ("person_id", "os", "appid")
-_CREDIT = "appid string, channel_id string, path_count bigint, base_probability double, probability_without double"
+
+# The chance of each step between an app's channels. The last row is the start, and the last column success.
+_STEP_MATRIX = """
+    array_append(
+        transform(channels, source -> array_append(
+            transform(channels, target -> zeroifnull(source.onward[target.channel_id]) / source.visits),
+            source.conversions / source.visits
+        )),
+        array_append(transform(channels, target -> target.starts / all_paths), 0D)
+    )
+"""
+
+# The chance of getting from the start to success by way of the channels at some places of the matrix only.
+# This is Kleene's algorithm: each channel in turn adds the detours through it, loops included, to every step.
+# Chances are only added and multiplied, so an impossible outcome stays exactly 0.
+_CONVERSION_CHANCE = """
+    aggregate({places}, matrix, (chances, via) ->
+        transform(chances, source -> zip_with(source, chances[via], (direct, onward) ->
+            direct + source[via] * onward / (1 - chances[via][via])
+        ))
+    )[size(channels)][size(channels)]
+"""
 
 
 def markov_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +41,34 @@ def markov_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     first activation or else up to the end of the activation log. The larger the drop from
     ``base_probability`` to ``probability_without``, the more the app depends on the channel.
     """
-    steps = reusable(_path_steps(Tables(spark, data_dir)), "path-steps")
-    transitions = steps.groupBy("appid", "channel_id", "next_channel_id").agg(
-        F.count("*").alias("steps"), F.count_if("starts").alias("starts"), F.count_if("converts").alias("conversions")
+    apps = _chains(reusable(_path_steps(Tables(spark, data_dir)), "path-steps"))
+    return (
+        apps.selectExpr("appid", "channels", f"{_STEP_MATRIX} AS matrix", "sequence(0, size(channels) - 1) AS places")
+        .withColumn("base_probability", F.expr(_CONVERSION_CHANCE.format(places="places")))
+        .selectExpr("*", "posexplode(channels) AS (place, channel)")
+        .withColumn("probability_without", F.expr(_CONVERSION_CHANCE.format(places="array_remove(places, place)")))
+        .select("appid", "channel.channel_id", "channel.path_count", "base_probability", "probability_without")
+    )
+
+
+def _chains(steps: DataFrame) -> DataFrame:
+    """One row per app, with one count per pair of its ``channels``, however many clicks it had."""
+    moves = steps.groupBy("appid", "channel_id", "next_channel_id").agg(
+        F.count("*").alias("visits"), F.count_if("starts").alias("starts"), F.count_if("converts").alias("conversions")
+    )
+    onward = F.when(F.col("next_channel_id").isNotNull(), F.struct("next_channel_id", "visits"))
+    exits = moves.groupBy("appid", "channel_id").agg(
+        *(F.sum(name).alias(name) for name in ("visits", "starts", "conversions")),
+        F.map_from_entries(F.collect_list(onward)).alias("onward"),
     )
     paths = steps.groupBy("appid", "channel_id").agg(F.count_distinct("person_id", "os").alias("path_count"))
-    return _solve_chains(transitions.join(paths, ["appid", "channel_id"]))
+    return (
+        exits.join(paths, ["appid", "channel_id"])
+        # These rows are few but costly to solve, so adaptive execution, which goes by bytes, must not merge tasks.
+        .repartition(shuffle_partitions(steps.sparkSession), "appid")
+        .groupBy("appid")
+        .agg(F.collect_list(F.struct("*")).alias("channels"), F.sum("starts").alias("all_paths"))
+    )
 
 
 def _path_steps(tables: Tables) -> DataFrame:
@@ -58,35 +99,3 @@ def _path_steps(tables: Tables) -> DataFrame:
         "rows_before = 0 AS starts",
         "next_row.is_activation <=> 1 AS converts",
     )
-
-
-def _solve_chains(transitions: DataFrame) -> DataFrame:
-    """Solve each app's chain. An app has one row per pair of channels here, however many clicks it had."""
-
-    def solve(app: pd.DataFrame) -> pd.DataFrame:
-        channels = app.groupby("channel_id").agg(
-            {"appid": "first", "path_count": "first", "steps": "sum", "starts": "sum", "conversions": "sum"}
-        )
-        onward = app.dropna(subset="next_channel_id")
-        position = channels.index.get_indexer
-        moves = np.zeros((len(channels), len(channels)))
-        moves[position(onward["channel_id"]), position(onward["next_channel_id"])] = onward["steps"]
-        visits = channels["steps"].to_numpy()
-        moves /= visits[:, None]
-        success = channels["conversions"].to_numpy() / visits
-        entry = channels["starts"].to_numpy() / channels["starts"].sum()
-
-        def conversion_chance(is_open: np.ndarray) -> float:
-            # Solving only for the channels that can reach success makes an impossible outcome exactly 0.
-            useful = is_open & (success > 0)
-            while (reached := is_open & ~useful & moves[:, useful].any(axis=1)).any():
-                useful |= reached
-            system = np.eye(useful.sum()) - moves[np.ix_(useful, useful)]
-            return float(entry[useful] @ np.linalg.solve(system, success[useful]))
-
-        credit = channels[["appid", "path_count"]].reset_index()
-        credit["base_probability"] = conversion_chance(np.full(len(channels), True))
-        credit["probability_without"] = [conversion_chance(channels.index != closed) for closed in channels.index]
-        return credit
-
-    return transitions.groupBy("appid").applyInPandas(solve, _CREDIT)

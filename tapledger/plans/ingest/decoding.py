@@ -7,7 +7,7 @@ from tapledger.functions.times import utc_date
 from tapledger.operators.messages import check_messages, dead_letters, decode_events
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.parquet import write_partitions
-from tapledger.sources.scratch import output_folder, stage
+from tapledger.sources.scratch import output_folder
 from tapledger.sources.tables import Tables
 
 _ROUTE = ("kind", "os", "event_date")
@@ -34,11 +34,10 @@ def dead_letter_messages(spark: SparkSession, data_dir: str, output_dir: str | N
 def route_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the events to ``events/kind=/os=/event_date=`` and count each folder's events and devices.
 
-    Folders that receive events are replaced; other folders stay.
+    Folders that receive events are replaced; other folders stay, and are counted too.
     """
-    decoded = decode_events(Tables(spark, data_dir).messages())
-    events = stage(decoded.withColumn("event_date", utc_date("ts")), "events")
-    write_partitions(events, f"{output_folder(spark, output_dir, 'routed')}/events", _ROUTE)
-    return events.groupBy(*_ROUTE).agg(
+    events = decode_events(Tables(spark, data_dir).messages()).withColumn("event_date", utc_date("ts"))
+    routed = write_partitions(events, f"{output_folder(spark, output_dir, 'routed')}/events", _ROUTE)
+    return routed.groupBy(*_ROUTE).agg(
         F.count("*").alias("event_count"), F.count_distinct("device_key").alias("device_count")
     )

@@ -16,7 +16,6 @@ from tapledger.plans.jobs.intake import job_folder
 from tapledger.session import run_together
 from tapledger.sources.parquet import write_partitions
 from tapledger.sources.scratch import output_folder
-from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables, publish
 
 _ARCHIVE_FOLDERS = ("log_kind", "os", "log_date")
@@ -75,15 +74,11 @@ def archive_event_logs(spark: SparkSession, data_dir: str, output_dir: str | Non
             tables.read(f"{kind}_log").withColumnRenamed(f"{kind}_time", "log_time").withColumn("log_kind", F.lit(kind))
             for kind in LOG_KINDS
         )
-    )
-    distinct = rows.groupBy(*rows.drop("log_id").columns).agg(
-        F.min("log_id").alias("log_id"), F.count("*").alias("copies")
-    )
-    kept = reusable(distinct.withColumn("log_date", utc_date("log_time")), "distinct-log-rows")
-    write_partitions(kept.drop("copies"), f"{output_folder(spark, output_dir, 'archive')}/archive", _ARCHIVE_FOLDERS)
-    return kept.groupBy(*_ARCHIVE_FOLDERS).agg(
-        F.sum("copies").alias("read_count"),
-        F.count("*").alias("kept_count"),
-        F.sum(F.col("copies") - 1).alias("dropped_count"),
-        F.max("log_id").alias("max_kept_log_id"),
+    ).withColumn("log_date", utc_date("log_time"))
+    distinct = rows.groupBy(*rows.drop("log_id").columns).agg(F.min("log_id").alias("log_id"))
+    archive = write_partitions(distinct, f"{output_folder(spark, output_dir, 'archive')}/archive", _ARCHIVE_FOLDERS)
+    read = rows.groupBy(*_ARCHIVE_FOLDERS).agg(F.count("*").alias("read_count"))
+    kept = archive.groupBy(*_ARCHIVE_FOLDERS).agg(F.count("*").alias("kept_count"), F.max("log_id").alias("max_id"))
+    return read.join(kept, list(_ARCHIVE_FOLDERS)).selectExpr(
+        *read.columns, "kept_count", "read_count - kept_count AS dropped_count", "max_id AS max_kept_log_id"
     )

@@ -26,9 +26,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _write(rows, path, partition_by, "static")
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace those partition folders of the table at ``path`` for which there are rows."""
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace those partition folders of the table at ``path`` for which there are rows; return the whole table."""
     _write(by_folder(rows, partition_by), path, partition_by, "dynamic")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

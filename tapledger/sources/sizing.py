@@ -49,9 +49,12 @@ def is_small(rows: DataFrame) -> bool:
     return tasks_needed(rows) <= 1
 
 
-def reusable(rows: DataFrame, purpose: str) -> DataFrame:
-    """Prepare ``rows`` for several readers: stage them, unless computing them again is cheaper."""
-    return rows if is_small(rows) else stage(rows, purpose)
+def reusable(rows: DataFrame, purpose: str, joined_to: DataFrame | None = None) -> DataFrame:
+    """Prepare ``rows`` for several readers: stage them, unless computing them again is cheaper.
+
+    A large table that they are ``joined_to`` brings further readers, which look for hot and wanted keys.
+    """
+    return rows if is_small(rows) and (joined_to is None or is_small(joined_to)) else stage(rows, purpose)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ class ClickAttributionJob(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         events = timed_by_arrival(new_events(batch))
         known = self.activated.read_near(events, ["device_key"], before=batch_id)
-        activations = reusable(new_activations(events, known), "activations")
         new_clicks = batch.where("is_first AND click IS NOT NULL").select("click.*")
         clicks = stack(self.clicks.read(before=batch_id), new_clicks)
+        activations = reusable(new_activations(events, known), "activations", joined_to=clicks)
         credited = attribute(activations, clicks, "device_key", self.rule).withColumnRenamed("ts", "active_ts")
         too_old = None
         if self.rule.lookback is not None:

@@ -6,7 +6,7 @@ import pytest
 
 from tapledger.session import run_together, temporary_settings
 from tapledger.sources.scratch import new_folder, stage, staging_scope
-from tapledger.sources.sizing import is_small, narrow_to, task_bytes
+from tapledger.sources.sizing import is_small, narrow_to, source_bytes, task_bytes
 from tests.support.frames import plan_of
 
 
@@ -47,8 +47,12 @@ def test_a_source_of_unknown_size_is_not_small(spark):
     assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("id bigint"))
 
 
-def test_keys_are_broadcast_only_if_they_fit_into_a_task(spark, tiny_tasks):
+def test_keys_are_broadcast_only_if_they_fit_into_a_task(spark, tiny_tasks, monkeypatch):
     history = spark.range(100_000)
+    assert source_bytes(narrow_to(history, spark.range(10), ["id"])) < source_bytes(history) / 100
+    monkeypatch.setattr("tapledger.sources.sizing.stage", lambda rows, purpose: rows)
     narrowed = narrow_to(history, spark.range(10), ["id"])
     assert "BroadcastHashJoin" in plan_of(narrowed) and narrowed.count() == 10
     assert narrow_to(history, spark.range(200), ["id"]) is history
+    with pytest.raises(TypeError, match="same types"):
+        narrow_to(history, spark.range(10).selectExpr("CAST(id AS int)"), ["id"])
