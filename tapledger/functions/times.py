@@ -14,12 +14,12 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _CLOCK_FIELDS = {12: 3600, 15: 60, 18: 1}
 
 
-def parse_time(text: Column | str) -> Column:
-    """The UTC instant that ``yyyy-MM-dd HH:mm:ss`` text names; null for other text or unreal times."""
+def parse_time(text: str) -> Column:
+    """The UTC instant that a column of ``yyyy-MM-dd HH:mm:ss`` text names; null for other text or unreal times."""
     # A cast to a timestamp would use the session's zone, or else parse a zone name for every row.
-    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * SECONDS_PER_DAY
-    clock = (F.substring(text, start, 2).try_cast("int") * seconds for start, seconds in _CLOCK_FIELDS.items())
-    return F.when(F.rlike(text, F.lit(_TIME_TEXT)), F.timestamp_seconds(sum(clock, midnight)))
+    midnight = f"unix_date(try_cast(left({text}, 10) AS date)) * {SECONDS_PER_DAY}L"
+    clock = " + ".join(f"try_cast(substr({text}, {at}, 2) AS int) * {seconds}" for at, seconds in _CLOCK_FIELDS.items())
+    return F.when(F.rlike(text, F.lit(_TIME_TEXT)), F.expr(f"timestamp_seconds({midnight} + {clock})"))
 
 
 def format_time(ts: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Fitting small models with Spark ML."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.measures import total
+from tapledger.session import run_together
 from tapledger.sources.scratch import stage
 
-_SEED = 1
+# k-means finds a local optimum, whose quality depends on where it starts.
+_STARTS = 4
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
@@ -54,7 +57,9 @@ def fit_segments(rows: DataFrame, features: Mapping[str, str], segment_count: in
         return f"(({expression}) - {mean!r}D) / sqrt({variance!r}D)" if variance > 1e-12 else "0"
 
     training = points.withColumn("features", array_to_vector(_numbers([standardized(name, name) for name in features])))
-    model = KMeans(k=segment_count, weightCol="weight", seed=_SEED, tol=1e-2).fit(training)
+    starts = (KMeans(k=segment_count, weightCol="weight", seed=seed, tol=1e-2) for seed in range(_STARTS))
+    models = run_together(rows.sparkSession, *(partial(start.fit, training) for start in starts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     position = [standardized(name, expression) for name, expression in features.items()]
     distances = ", ".join(
         " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(position, center.tolist()))

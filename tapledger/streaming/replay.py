@@ -33,11 +33,14 @@ def replay(
     so it never sees half a period, or one table ahead of another. The same call on the same tables
     resumes a replay that was stopped, and adds nothing to one that is finished.
     """
-    spark, root = job.spark, f"{job.checkpoint}/replay_in_{batches}"
+    spark, leading, clock = job.spark, tables.read(inputs[0]), F.unix_micros(_CLOCKS[inputs[0]])
+    count, first, last = leading.agg(F.count("*"), F.min(clock), F.max(clock)).first()
+    # The name ties the checkpoint to this archive and these periods. With others, a restart would skip rows.
+    root = f"{job.checkpoint}/replay_{count}_from_{first}_to_{last}_in_{batches}"
     if files.child_names(spark, job.folder) and not files.exists(spark, root):
-        raise ValueError(f"{job.folder} must be an empty output folder, or that of a replay in {batches} batches")
-    leading = tables.read(inputs[0])
-    periods = list(pairwise([None, *_period_borders(leading, _CLOCKS[inputs[0]], batches), None]))
+        raise ValueError(f"{job.folder} is no empty output folder, nor a replay of this archive in {batches} batches")
+    borders = {first + (last - first) * i // batches for i in range(1, batches)} if count else ()
+    periods = list(pairwise([None, *sorted(borders), None]))
     inboxes = {name: AppendTable(spark, f"{root}/{name}", schemas.TABLES[name]) for name in inputs}
 
     def deliver_table(name: str, number: int) -> None:
@@ -65,14 +68,6 @@ def replay(
     return job.result()
 
 
-def _period_borders(rows: DataFrame, clock: str, periods: int) -> list[int]:
-    """The microseconds at which one period ends and the next begins."""
-    first, last = rows.agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock))).first()
-    if first is None:
-        return []
-    return sorted({first + (last - first) * i // periods for i in range(1, periods)})
-
-
 def _in_period(tables: Tables, name: str, start: int | None, end: int | None) -> DataFrame:
     rows = tables.read(name)
     if start is not None:

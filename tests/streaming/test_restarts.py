@@ -60,6 +60,9 @@ def test_a_replay_goes_on_through_periods_without_messages(spark, data, output_d
     assert not list(Path(job.checkpoint).rglob("*.parquet"))
     with pytest.raises(ValueError, match="in 3 batches"):
         replay(job, Tables(spark, data.write()), batches=3)
+    data.event("launch", "added since", at(days=1))
+    with pytest.raises(ValueError, match="this archive"):
+        replay(job, Tables(spark, data.write()), batches=4)
 
 
 def test_a_batch_that_failed_halfway_is_completed_with_its_first_verdicts(spark, data, output_dir, monkeypatch):
