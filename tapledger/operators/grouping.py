@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators.hot_keys import hot_key_test
-from tapledger.sources.sizing import require_same_types, shuffle_partitions
+from tapledger.sources.sizing import shuffle_partitions, with_common_types
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     The facts of hot keys are salted over all tasks, and only those keys' dimension rows are repeated.
     Spark's own skew handling is not enough: it skips joins with a side that was just grouped by the key,
     and it goes by compressed bytes, of which a hot key has few. Large ``facts`` are read twice,
-    and should include an id so that copies get different salts.
+    and should include an id so that copies get different salts. Keys of unequal types get the wider one.
     """
+    facts, dimension = with_common_types(facts, dimension, key), with_common_types(dimension, facts, key)
     is_hot = hot_key_test(facts, key)
     if is_hot is None:
         return facts.join(dimension, list(key), how)
-    require_same_types(facts, dimension, key)
     salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     # The salt depends only on the row, so a task that runs again sends each row to the same place.
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))

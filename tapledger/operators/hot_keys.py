@@ -70,7 +70,7 @@ def cut_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> C
     finally:
         sample.unpersist()
     key_hash = F.xxhash64(*key)
-    return Cuts(key_hash.isin(*hot), _bisect(borders, piece_count, F.struct(key_hash.alias("key_hash"), *order)))
+    return Cuts(key_hash.isin(*hot), borders_passed(borders, piece_count, F.struct(key_hash.alias("key_hash"), *order)))
 
 
 def _rows_per_task(spark: SparkSession) -> int:
@@ -103,7 +103,7 @@ def _borders(draws: DataFrame, draw_count: int, limit: int) -> Column:
     return F.from_json(F.lit(text), borders.schema["borders"].dataType, _EXACT_TIMES)
 
 
-def _bisect(borders: Column, limit: int, position: Column) -> Column:
+def borders_passed(borders: Column, limit: int, position: Column) -> Column:
     """How many of the at most ``limit`` ascending ``borders`` lie at or before ``position``."""
     steps = F.lit([1 << bit for bit in reversed(range(limit.bit_length()))])
 

@@ -33,3 +33,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(jvm_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(jvm_path)]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, jvm_path = hadoop_path(spark, path)
+    if exists(spark, new_path) or not file_system.rename(jvm_path, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

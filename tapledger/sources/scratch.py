@@ -40,16 +40,18 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     The folder lasts until the enclosing :func:`staging_scope` ends, or else the application.
     """
     spark = reader or rows.sparkSession
-    return _write_and_read(rows, _staging_folder(spark, purpose), spark)
+    return _write_and_read(rows, staging_folder(spark, purpose), spark)
 
 
-def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame | None], purpose: str) -> DataFrame:
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame | None], purpose: str, stage_input: bool = True
+) -> DataFrame:
     """Apply ``step`` to its own staged result until it returns None. Only the latest pass is kept on disk."""
     spark = rows.sparkSession
-    path = _staging_folder(spark, purpose)
-    current = _write_and_read(rows, path, spark)
+    path = staging_folder(spark, purpose)
+    current = _write_and_read(rows, path, spark) if stage_input else rows
     while True:
-        next_path = _staging_folder(spark, purpose)
+        next_path = staging_folder(spark, purpose)
         with staging_scope(spark):
             changed = step(current)
             if changed is None:
@@ -72,7 +74,8 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
-def _staging_folder(spark: SparkSession, purpose: str) -> str:
+def staging_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder that lasts until the enclosing :func:`staging_scope` ends, or else the application."""
     path = new_folder(spark, purpose)
     file_system, jvm_path = hadoop_path(spark, path)
     file_system.mkdirs(jvm_path)

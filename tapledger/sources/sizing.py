@@ -8,7 +8,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.sources.scratch import stage
@@ -78,14 +78,20 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     budget = task_bytes(rows.sparkSession)
     if is_small(rows) or source_bytes(wanted) > min(source_bytes(rows) / 4, 4 * budget):
         return rows
-    require_same_types(rows, wanted, key)
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted")).distinct()
+    hashes = with_common_types(wanted, rows, key).select(F.xxhash64(*key).alias("_wanted")).distinct()
     if hashes.count() * _BROADCAST_KEY_BYTES > budget:
         return rows
-    return stage(rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi"), "narrowed")
+    is_wanted = F.xxhash64(*_common_key(rows, wanted, key).values()) == F.col("_wanted")
+    return stage(rows.join(F.broadcast(hashes), is_wanted, "left_semi"), "narrowed")
 
 
-def require_same_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> None:
-    """Refuse to compare the hashes of keys whose types differ, since equal values would hash differently."""
-    if one.select(*key).dtypes != other.select(*key).dtypes:
-        raise TypeError(f"{list(key)} must have the same types on both sides")
+def with_common_types(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with their ``key`` widened to the types it shares with ``other``, so that equal keys hash alike."""
+    if rows.select(*key).dtypes == other.select(*key).dtypes:
+        return rows
+    return rows.withColumns(_common_key(rows, other, key))
+
+
+def _common_key(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    both = rows.select(*key).union(other.select(*key))
+    return {field.name: F.col(field.name).cast(field.dataType) for field in both.schema}

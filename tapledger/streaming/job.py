@@ -4,7 +4,6 @@ Which events have been seen is by far the largest state, so it lives in Spark's
 where a batch touches only its own keys. Everything else is kept in Parquet tables written per batch id.
 """
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -16,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.operators.grouping import first_per_key, stack
 from tapledger.operators.messages import ARRIVAL_ORDER, COPY_KEY, check_messages, valid_events
-from tapledger.session import temporary_settings, unless_set
 from tapledger.sources import files
 from tapledger.sources.batches import AppendTable, StateTable
 from tapledger.sources.ledger import CHECKPOINT
 from tapledger.sources.scratch import stage, staging_scope
+from tapledger.streaming.state_store import start_stateful
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -28,18 +27,6 @@ DEFAULT_INTERVAL = "5 seconds"
 # partitions of a real broker lag behind each other.
 DISORDER_MARGIN = timedelta(days=1)
 
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the stored keys for the progress report would cost a further lookup per write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A stream copies the session's settings as it starts, so two must not start with different ones at once.
-_starting = threading.Lock()
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and output together in one folder, and resumes from there.
@@ -84,12 +71,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(partial(self._run_batch, after_batch=after_batch))
         )
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        partitions = str(state_partitions or self.spark.sparkContext.defaultParallelism)
-        with _starting:
-            settings = {**unless_set(self.spark, _STATE_STORE), "spark.sql.shuffle.partitions": partitions}
-            with temporary_settings(self.spark, settings):
-                return writer.start()
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        return start_stateful(self.spark, writer, interval, partitions)
 
     def finished_batches(self) -> int:
         """The number of batches that are done for good, which is the id with which a restart goes on."""
