@@ -32,8 +32,9 @@ _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2")
 _CUT_WINDOW_WORDS = 16
 # Shorter chunks would be equal by chance, and are left joined to the next one.
 _MIN_CHUNK_WORDS = 4
-# How far a run of chunks can be extended on either side: ample for the words between two cuts.
-_MARGIN_BYTES = 384
+# How far a run of chunks can be extended on either side: over the words up to the next cut, and over any part of
+# the passage that has an older original but is too short to be removed by itself.
+_MARGIN_BYTES = 640
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -74,7 +75,11 @@ def chunk_borders(text: bytes) -> list[int]:
         return [0, len(text)]
     windows = sliding_window_view(hashes[starts - 1], _CUT_WINDOW_WORDS)
     lowest = windows.argmin(axis=1) + np.arange(len(windows))
-    return [0, *starts[lowest[np.diff(lowest, prepend=-1) >= _MIN_CHUNK_WORDS]].tolist(), len(text)]
+    cuts = [-1]
+    for word in lowest[np.diff(lowest, prepend=-1) > 0].tolist():
+        if word - cuts[-1] >= _MIN_CHUNK_WORDS:
+            cuts.append(word)
+    return [0, *starts[cuts[1:]].tolist(), len(text)]
 
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
@@ -102,14 +107,14 @@ def _copied_runs(texts: DataFrame) -> DataFrame:
     copies = lookup(shared, firsts, ["digest"]).where(place != F.col("first"))
     copies = copies.selectExpr("doc", "start", "end", "first.doc AS source", "first.start - start AS shift").distinct()
     # The bytes before a chunk that are no such copy: the same number for all chunks of an unbroken run.
-    in_order = Window.partitionBy("doc", "source", "shift").orderBy("start")
-    runs = (
+    in_order = Window.partitionBy("doc", "source").orderBy("start")
+    original = "struct(source AS doc, min_by(start + shift, start) AS start, max_by(end + shift, end) AS end)"
+    return (
         copies.withColumn("skipped", F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order))
-        .groupBy("doc", "source", "shift", "skipped")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc", "source", "skipped")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.expr(original).alias("original"))
+        .drop("source", "skipped")
     )
-    original = "struct(source AS doc, start + shift AS start, end + shift AS end) AS original"
-    return runs.selectExpr("doc", "start", "end", original)
 
 
 def _chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,15 +166,8 @@ def _without_passages(text: bytes, runs: list[dict], min_words: int) -> tuple[by
         end = run["end"] + _common_prefix(text[run["end"] : run["end"] + len(after)], after)
         return int(np.searchsorted(starts, start)), int(np.searchsorted(ends, end, "right"))
 
-    # One passage comes as several runs if some of its chunks have an older original than the others.
-    passages = []
-    for first, stop in sorted(map(whole_words, runs)):
-        if passages and first + _MIN_CHUNK_WORDS <= passages[-1][1]:
-            passages[-1][1] = max(passages[-1][1], stop)
-        elif not passages or stop > passages[-1][1]:
-            passages.append([first, stop])
     is_removed = np.zeros(len(starts), bool)
-    for first, stop in passages:
+    for first, stop in map(whole_words, runs):
         is_removed[first:stop] |= stop - first >= min_words
     firsts, stops = _true_runs(is_removed)
     removed = list(zip(starts[firsts].tolist(), ends[stops - 1].tolist()))
