@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapledger.llm.documents import document_id, valid_text
@@ -29,7 +29,7 @@ _MIN_EXAMPLES = 2
 _MIN_LIFT = 8
 _MAX_COUNTED_PER_TASK = 200_000
 
-_RIDGE = 0.003
+_BIAS_RIDGE = 0.01
 _FIT_STEPS = 400
 
 
@@ -65,16 +65,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 
     lift = (F.col("toxic_uses") / (toxic_words + 1)) / ((F.col("clean_uses") + 1) / (clean_words + 1))
     terms = _tally(examples, lambda: _words_and_stems).where(F.col("toxic_texts") >= _MIN_EXAMPLES)
-    entries = _best(terms.where(lift >= _MIN_LIFT), F.col("toxic_texts") * F.log(lift), max_entries)
+    terms = terms.where(lift >= _MIN_LIFT).withColumn("lift", lift)
+    merits = _without_covered(_best(terms, F.col("toxic_texts") * F.log("lift"), max_entries))
+    entries = list(merits)
 
     contexts = _tally(examples, lambda: partial(_contexts, matcher=Matcher(entries)))
     is_harmless = F.col("toxic_texts") / n_toxic <= 2 * F.col("clean_texts") / max(n_clean, 1)
     harmless = contexts.where(is_harmless & (F.col("clean_texts") > _MIN_EXAMPLES))
-    exceptions = _best(harmless, F.col("clean_texts"), max_entries)
+    exceptions = [row.phrase for row in _best(harmless, F.col("clean_texts"), max_entries)]
 
     densities = partial(_hit_densities, entries=entries, exceptions=exceptions)
     table = examples.mapInArrow(densities, "doc_id long, toxic boolean, entries array<int>, densities array<double>")
-    weights, bias = _fit(table.toArrow().sort_by("doc_id"), len(entries))
+    # The less evidence there is for an entry, the harder its weight is pulled to 0.
+    weights, bias = _fit(table.toArrow().sort_by("doc_id"), ridges=[merit**-3 for merit in merits.values()])
     kept = {entry: weight for entry, weight in zip(entries, weights.tolist()) if weight > 0}
     return Lexicon(kept, tuple(exceptions), bias + thinning)
 
@@ -147,8 +150,17 @@ def _tally(examples: DataFrame, make_reader: Callable[[], Callable[[str], list[s
     return counts.groupBy("phrase").agg(*sums)
 
 
-def _best(phrases: DataFrame, merit: Column, limit: int) -> list[str]:
-    return [phrase for (phrase,) in phrases.orderBy(merit.desc(), "phrase").limit(limit).select("phrase").collect()]
+def _best(phrases: DataFrame, merit: Column, limit: int) -> list[Row]:
+    return phrases.withColumn("merit", merit).orderBy(F.desc("merit"), "phrase").limit(limit).collect()
+
+
+def _without_covered(terms: Iterable[Row]) -> dict[str, float]:
+    """The merit of each term, best first, unless a better stem of it is about as sure a sign."""
+    lifts, merits = {}, {}
+    for term in terms:
+        if all(2 * lifts.get(f"{term.phrase[:letters]}*", 0) < term.lift for letters in _STEM_LETTERS):
+            lifts[term.phrase], merits[term.phrase] = term.lift, term.merit
+    return merits
 
 
 def _words_and_stems(folded: str) -> list[str]:
@@ -179,21 +191,21 @@ def _hit_densities(
         yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **new})
 
 
-def _fit(examples: pa.Table, n_entries: int) -> tuple[np.ndarray, float]:
+def _fit(examples: pa.Table, ridges: Sequence[float]) -> tuple[np.ndarray, float]:
     """Ridge logistic regression with weights of at least 0, by resilient backpropagation (Riedmiller, 1993).
 
     The bias is the last parameter. It is drawn to that of an empty lexicon, which settles it if all labels agree.
     """
     rows = pc.list_parent_indices(examples["entries"].combine_chunks()).to_numpy()
     columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("entries", "densities"))
-    toxic = examples["toxic"].to_numpy()
+    toxic, n_entries, pulls = examples["toxic"].to_numpy(), len(ridges), np.append(ridges, _BIAS_RIDGE)
     prior = np.append(np.zeros(n_entries), Lexicon.bias)
     parameters, steps, last_signs = prior.copy(), np.full(n_entries + 1, 0.1), 0
     for _ in range(_FIT_STEPS):
         evidence = parameters[-1] + np.bincount(rows, parameters[columns] * values, len(toxic))
         errors = (1 + np.tanh(evidence / 2)) / 2 - toxic
         slopes = np.append(np.bincount(columns, errors[rows] * values, n_entries), errors.sum())
-        signs = np.sign(slopes + _RIDGE * (parameters - prior))
+        signs = np.sign(slopes + pulls * (parameters - prior))
         steps = np.minimum(steps * np.where(signs * last_signs < 0, 0.5, 1.2), 1.0)
         parameters -= signs * steps
         parameters[:-1] = np.maximum(parameters[:-1], 0)
