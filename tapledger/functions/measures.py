@@ -17,7 +17,8 @@ def parse_money(text: Column) -> Column:
 def as_money(amount: Column | str) -> Column:
     """A sum narrowed to the money type, null counting as 0.
 
-    A sum that outgrows the type becomes null, so one absurd payment cannot stop a whole job.
+    A sum that outgrows the type becomes null, so one absurd payment cannot stop a whole job. Stored
+    statistics keep the exact sum beside it, so it comes back once a refund brings it within range.
     """
     return F.coalesce(amount, F.lit(0)).try_cast(MONEY)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.times import day_number, utc_date
-from tapledger.operators.devices import logged_activations, since_activation
+from tapledger.operators.devices import logged_activations, parse_cache, since_activation
+from tapledger.operators.grouping import first_per_key, overall, stack
 from tapledger.operators.statistics import BASE, PAY, RETENTION, Statistic, tally_log_rows
 from tapledger.sources.tables import Tables
 
@@ -12,34 +13,80 @@ _SOURCE = ("appid", "plan_id", "channel_id")
 
 
 def recount(statistic: Statistic, tables: Tables) -> DataFrame:
-    """The tallies of ``statistic`` from every log row, repeats included.
+    """The tallies of ``statistic`` from every log row, repeats included, as an audit needs them.
 
     In the base statistics a row counts under its own plan. Retention and revenue belong to the cohort of
     the device's logged activation, so devices without one do not count there.
     """
-    return {BASE.name: _activity, RETENTION.name: _returns, PAY.name: _payments}[statistic.name](tables)
+    if statistic is BASE:
+        return _activity(tables.log("launch", "active", "reg"))
+    cohorts = logged_activations(tables, *_SOURCE)
+    if statistic is RETENTION:
+        return _returns(tables.device_log("launch").drop("appid"), cohorts)
+    return _payments(tables.device_log("pay").drop("appid"), cohorts)
 
 
-def _activity(tables: Tables) -> DataFrame:
-    rows = tables.log("launch", "active", "reg")
-    return tally_log_rows(rows.withColumnsRenamed({"ts": "log_time", "log_id": "event_id"}))
+def repaired_tallies(statistic: Statistic, tables: Tables) -> DataFrame:
+    """One tally per key: recounted where the logs can tell, and otherwise as stored.
+
+    Rows that a replay repeated count once, and so does a device's activation. A device whose activation is not
+    in the log has the cohort of its cache entry. A stored key stays as it is if its day or cohort is older than
+    the activation log, since the logs then know only a part of it. Any other is recounted, if need be as 0.
+    """
+    if statistic is BASE:
+        # A row that names no device cannot be told to be a second activation.
+        nameless = F.when(F.col("device_key").isNull(), F.col("log_id"))
+        activations = without_replays(tables.log("active")).withColumn("nameless", nameless)
+        firsts = first_per_key(activations, ["device_key", "nameless"], ["ts", "log_id"])
+        recounted = _activity(stack(without_replays(tables.log("launch", "reg")), firsts))
+    elif statistic is RETENTION:
+        recounted = _returns(tables.device_log("launch"), _cohorts(tables))
+    else:
+        recounted = _payments(without_replays(tables.device_log("pay")), _cohorts(tables))
+
+    (day,) = (name for name, type_ in statistic.key.items() if type_ == "date")
+    is_logged = F.col(day) >= overall(tables.read("active_log"), F.min(utc_date("active_time")))
+    stored = statistic.add_up(statistic.tally_stored(tables.counters(statistic.name)))
+    unless_logged = {name: F.when(is_logged, 0).otherwise(F.col(name)) for name in statistic.counters}
+    versions = stack(
+        stored.withColumns({**unless_logged, "choice": F.when(is_logged, 3).otherwise(1)}),
+        statistic.add_up(recounted).withColumn("choice", F.lit(2)),
+    )
+    return first_per_key(versions, list(statistic.key), ["choice"]).drop("choice")
+
 
+def without_replays(rows: DataFrame) -> DataFrame:
+    """Of log rows that differ in nothing but ``log_id``, the one with the lowest."""
+    return rows.groupBy(*rows.drop("log_id").columns).agg(F.min("log_id").alias("log_id"))
 
-def _returns(tables: Tables) -> DataFrame:
-    launch_days = (
-        tables.device_log("launch")
-        .groupBy("device_key", utc_date("ts").alias("day"))
-        .agg(F.min("ts").alias("ts"), F.min("log_id").alias("log_id"))
+
+def _cohorts(tables: Tables) -> DataFrame:
+    logged = logged_activations(tables, "plan_id", "channel_id").withColumn("is_cached", F.lit(False))
+    cached = (
+        parse_cache(tables.read("device_cache"))
+        .where("cached IS NOT NULL")
+        .selectExpr("device_key", "cached.active_ts AS ts", "cached.plan_id", "cached.channel_id", "true AS is_cached")
     )
-    cohorts = logged_activations(tables, *_SOURCE).withColumnRenamed("ts", "active_ts")
+    return first_per_key(stack(logged, cached), ["device_key"], ["is_cached"])
+
+
+def _activity(rows: DataFrame) -> DataFrame:
+    return tally_log_rows(rows.withColumnsRenamed({"ts": "log_time", "log_id": "event_id"}))
+
+
+def _returns(launches: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The app comes from whichever side has it."""
+    firsts = (F.min(name).alias(name) for name in ("ts", "log_id", "appid") if name in launches.columns)
+    launch_days = launches.groupBy("device_key", utc_date("ts").alias("day")).agg(*firsts)
     # With one launch left per device and day, every one after the activation's day is a return.
-    launches = launch_days.join(cohorts, "device_key").withColumn("prev_launch_ts", F.col("active_ts"))
-    return RETENTION.tally_events(_as_events(launches, "launch"))
+    returns = launch_days.join(cohorts.withColumnRenamed("ts", "active_ts"), "device_key")
+    return RETENTION.tally_events(_as_events(returns.withColumn("prev_launch_ts", F.col("active_ts")), "launch"))
 
 
-def _payments(tables: Tables) -> DataFrame:
-    payments = tables.device_log("pay").select("log_id", "device_key", "ts", "amount")
-    return PAY.tally_events(_as_events(since_activation(payments, logged_activations(tables, *_SOURCE)), "pay"))
+def _payments(payments: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The app comes from whichever side has it."""
+    needed = (name for name in ("log_id", "device_key", "ts", "amount", "appid") if name in payments.columns)
+    return PAY.tally_events(_as_events(since_activation(payments.select(*needed), cohorts), "pay"))
 
 
 def _as_events(rows: DataFrame, kind: str) -> DataFrame:

@@ -47,7 +47,8 @@ class Statistic:
 
     def tally_stored(self, rows: DataFrame) -> DataFrame:
         """Rows of the stored table as tallies."""
-        return rows.selectExpr(
+        exact = {name: F.coalesce(name, "oversized_amount") for name in self._amounts}
+        return rows.withColumns(exact).selectExpr(
             *self.key, "CAST(NULL AS timestamp) AS first_ts", "stat_id AS first_id", "channel_id", *self.counters
         )
 
@@ -60,13 +61,22 @@ class Statistic:
 
     def as_table(self, added_up: DataFrame) -> DataFrame:
         """Added-up tallies with the table's ``columns``."""
-        amounts = {name: as_money(name) for name, type_ in self.counters.items() if type_ == _AMOUNT}
+        return self.as_stored(added_up).selectExpr(*self.columns)
+
+    def as_stored(self, added_up: DataFrame) -> DataFrame:
+        """The same for writing. An amount too large for its column is null there, and kept as ``oversized_amount``."""
+        oversized = {"oversized_amount": F.when(as_money(name).isNull(), F.col(name)) for name in self._amounts}
+        amounts = {name: as_money(name) for name in self._amounts}
         derived = {name: F.expr(expression) for name, expression in self.derived.items()}
-        return added_up.withColumns({**amounts, **derived}).selectExpr(*self.columns)
+        return added_up.withColumns({**oversized, **amounts, **derived}).selectExpr(*self.columns, *oversized)
 
     def upsert(self, stored: DataFrame, tallies: DataFrame) -> DataFrame:
-        """The whole table after adding ``tallies`` to its ``stored`` rows."""
-        return self.as_table(self.add_up(self.tally_stored(stored), tallies))
+        """The whole table, for writing, after adding ``tallies`` to its ``stored`` rows."""
+        return self.as_stored(self.add_up(self.tally_stored(stored), tallies))
+
+    @property
+    def _amounts(self) -> list[str]:
+        return [name for name, type_ in self.counters.items() if type_ == _AMOUNT]
 
 
 def tally_log_rows(rows: DataFrame) -> DataFrame:

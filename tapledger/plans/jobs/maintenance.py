@@ -10,7 +10,7 @@ from tapledger.functions.identifiers import is_raw, md5_form
 from tapledger.functions.times import utc_date
 from tapledger.operators.devices import stored_states, upsert_cache
 from tapledger.operators.grouping import stack
-from tapledger.operators.recount import recount
+from tapledger.operators.recount import repaired_tallies, without_replays
 from tapledger.operators.statistics import STATISTICS, Statistic, side_by_side
 from tapledger.plans.jobs.intake import job_folder
 from tapledger.session import run_together
@@ -50,14 +50,14 @@ def repair_device_cache(spark: SparkSession, data_dir: str, output_dir: str | No
 def rebuild_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three statistics anew from the logs, and return them side by side per app, plan and day.
 
-    This repairs all that the ``reconcile_`` audits find. Cohorts from before the activation log began
-    cannot be recounted and are not in the new tables.
+    This repairs counters that lost or doubled increments. Replayed log rows and second activations count once.
+    No stored key is dropped: days and cohorts that are older than the logs are carried over as they are.
     """
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, data_dir, output_dir, "rebuilt-statistics")
 
     def rebuild(statistic: Statistic) -> DataFrame:
-        return publish(statistic.as_table(statistic.add_up(recount(statistic, tables))), folder, statistic.name)
+        return publish(statistic.as_stored(repaired_tallies(statistic, tables)), folder, statistic.name)
 
     return side_by_side(*run_together(spark, *(partial(rebuild, statistic) for statistic in STATISTICS)))
 
@@ -75,7 +75,7 @@ def archive_event_logs(spark: SparkSession, data_dir: str, output_dir: str | Non
             for kind in LOG_KINDS
         )
     ).withColumn("log_date", utc_date("log_time"))
-    distinct = rows.groupBy(*rows.drop("log_id").columns).agg(F.min("log_id").alias("log_id"))
+    distinct = without_replays(rows)
     archive = write_partitions(distinct, f"{output_folder(spark, output_dir, 'archive')}/archive", _ARCHIVE_FOLDERS)
     read = rows.groupBy(*_ARCHIVE_FOLDERS).agg(F.count("*").alias("read_count"))
     kept = archive.groupBy(*_ARCHIVE_FOLDERS).agg(F.count("*").alias("kept_count"), F.max("log_id").alias("max_id"))

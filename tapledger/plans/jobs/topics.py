@@ -90,7 +90,8 @@ def _log_and_count(tables: Tables, ledger: Ledger, kind: str) -> DataFrame:
 
 
 def _publish_statistic(tables: Tables, ledger: Ledger, statistic: Statistic, tallies: DataFrame) -> DataFrame:
-    return publish(statistic.upsert(tables.read(statistic.name), tallies), ledger.folder, statistic.name)
+    updated = statistic.upsert(tables.counters(statistic.name), tallies)
+    return publish(updated, ledger.folder, statistic.name).select(statistic.columns)
 
 
 def _publish_cache(tables: Tables, ledger: Ledger) -> DataFrame:

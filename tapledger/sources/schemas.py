@@ -40,6 +40,9 @@ TABLES = {
     ),
 }
 
+# A further column of the statistics that the library writes; see :meth:`Tables.counters`.
+OVERSIZED = "oversized_amount decimal(38,2)"
+
 # The clicks of both platforms, keyed by ``os`` and ``click_id``.
 CLICKS = (
     "os int, click_id bigint, click_ts timestamp, appid string, imei string, oaid string, androidid string, "

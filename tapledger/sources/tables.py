@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tapledger.domain import ANDROID, IDENTIFIERS, IOS
 from tapledger.functions.identifiers import device_id, device_key
 from tapledger.functions.measures import MONEY
-from tapledger.sources import schemas
+from tapledger.sources import files, schemas
 from tapledger.sources.parquet import read_table, write_table
 from tapledger.sources.sizing import spread
 
+# The table in which a roll-over lists the events that the other tables already count.
+HANDLED_IDS = "handled_event_ids"
+
 _PLAIN_NAMES = {f"{name}_md5": name for name in IDENTIFIERS}
 
 
@@ -47,6 +50,15 @@ class Tables:
         """A table exactly as stored, with its declared schema."""
         return read_table(self.spark, table_path(self.location, name), schemas.TABLES[name])
 
+    def counters(self, name: str) -> DataFrame:
+        """A statistics table with its ``oversized_amount``: the exact sum where that has outgrown the money type."""
+        return read_table(self.spark, table_path(self.location, name), f"{schemas.TABLES[name]}, {schemas.OVERSIZED}")
+
+    def handled_ids(self) -> DataFrame | None:
+        """The ``event_id`` of every event of earlier periods; None unless a roll-over made this folder."""
+        path = table_path(self.location, HANDLED_IDS)
+        return read_table(self.spark, path, "event_id bigint") if files.exists(self.spark, path) else None
+
     def messages(self) -> DataFrame:
         """The archived broker records, in enough partitions to keep all cores busy decoding them."""
         return spread(self.read("device_messages"))
