@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.catalog import AREAS, QUERIES
 from tapledger.domain import TOPICS
+from tapledger.operators.messages import ACCEPT_UNSTAMPED
 from tapledger.plans.jobs.folders import fold_ledger
 from tapledger.session import build_session
 from tapledger.settings import ServiceSettings
@@ -91,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (serve, export):
         command.add_argument("--settings", required=True, help="TOML file that names broker, database and cache")
+    for command in (run, stream):
+        command.add_argument("--accept-unstamped", action="store_true", help="accept messages without event_id or ts")
     for command in (stream, serve):
         command.add_argument("--catch-up", action="store_true", help="stop once all waiting messages are handled")
     return parser
@@ -128,14 +131,14 @@ def _run(args: argparse.Namespace) -> None:
         raise _UsageError(f"--set for {args.name}: {error}") from error
     if args.output:
         parameters["output_dir"] = args.output
-    _deliver(query(build_session(f"tapledger {args.name}"), args.data, **parameters), args.result)
+    _deliver(query(_session(args.name, args), args.data, **parameters), args.result)
 
 
 def _stream(args: argparse.Namespace) -> None:
     job_class, needed = _STREAMS[args.job]
     if missing := [f"--{name.replace('_', '-')}" for name in needed if not getattr(args, name)]:
         raise _UsageError(f"{args.job} needs {' and '.join(missing)}")
-    spark = build_session(f"tapledger {args.job}")
+    spark = _session(args.job, args)
     streams = [message_stream(spark, args.source, args.topics, dict(args.option))]
     if job_class is ClickAttributionJob:
         streams.append(parquet_stream(spark, args.android_clicks, schemas.TABLES["android_click_log"]))
@@ -147,6 +150,10 @@ def _stream(args: argparse.Namespace) -> None:
     _deliver(job.result())
 
 
+def _session(name: str, args: argparse.Namespace) -> SparkSession:
+    return build_session(f"tapledger {name}", settings={ACCEPT_UNSTAMPED: "true"} if args.accept_unstamped else None)
+
+
 def _build_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     job_class, needed = _STREAMS[args.job]
     if job_class is IngestJob:

@@ -8,6 +8,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _UNPARSED = "_unparsed"
 
+# A string, a brace, or a run of anything else.
+_PART = r'"(?:[^"\\]++|\\.)*+"|[{}]|[^"{}]++'
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -29,6 +32,19 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNPARSED].isNull()
 
 
+def leading_object(text: Column) -> Column:
+    """The JSON object that ``text`` starts with, up to its closing brace and without whatever follows."""
+
+    def advance(seen: Column, part: Column) -> Column:
+        depth = F.zeroifnull(seen["depth"]) + (part == "{").cast("int") - (part == "}").cast("int")
+        is_before = seen["depth"].isNull() & (part != "{")
+        further = F.struct(F.when(~is_before, depth).alias("depth"), (seen["length"] + F.length(part)).alias("length"))
+        return F.when(seen["depth"] == 0, seen).otherwise(further)
+
+    start = F.struct(F.lit(None).cast("int").alias("depth"), F.lit(0).alias("length"))
+    return F.left(text, F.aggregate(F.regexp_extract_all(text, F.lit(_PART), 0), start, advance)["length"])
+
+
 def object_entries(text: Column | str) -> Column:
     """Every top-level (key, value) of a JSON object in order, repeats too; null for other text."""
     return F.map_entries(F.from_json(text, "map<string, string>", _STRICT))

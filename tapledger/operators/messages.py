@@ -20,10 +20,12 @@ from tapledger.sources.schemas import DEAD_LETTERS, EVENTS, column_names
 COPY_KEY = ("copy_id", "is_valid")
 ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
-# The fields that devices send. An amount is read as a variant because, as a string, a JSON number
-# would pass through a double and could lose cents.
+# The session setting by which all jobs and queries accept messages without ``event_id`` or ``ts``.
+ACCEPT_UNSTAMPED = "spark.tapledger.acceptUnstamped"
+
+# The fields that devices send.
 _PAYLOAD = (
-    "os string, appid string, event_id string, ts string, externalip string, amount variant, "
+    "os string, appid string, event_id string, ts string, externalip string, amount string, "
     "imei string, oaid string, androidid string, mac string, ip string, "
     "uuid string, idfa string, deviceModel string, ipAddress string"
 )
@@ -56,8 +58,9 @@ def check_messages(messages: DataFrame, accept_unstamped: bool = False) -> DataF
     Adds the columns of ``EVENTS`` and ``COPY_KEY``, and ``reason``, which is null for a valid message.
     Only rejected messages keep their ``payload``, so that later shuffles do not carry it.
 
-    With ``accept_unstamped``, apps may leave out two fields. A message without ``ts`` is timed by its
-    arrival, and one without ``event_id`` is an event of its own, under a negative id that no app can send.
+    With ``accept_unstamped``, or the setting ``ACCEPT_UNSTAMPED``, apps may leave out two fields. A message
+    without ``ts`` is timed by its arrival, and one without ``event_id`` is an event of its own, under a
+    negative id that no app can send.
     """
     body = F.col("body")
     parsed = messages.withColumn("body", parse_object(utf8_text(F.col("payload")), _PAYLOAD))
@@ -65,7 +68,11 @@ def check_messages(messages: DataFrame, accept_unstamped: bool = False) -> DataF
     topic = F.col("topic")
     event_id = F.when(body["event_id"].rlike(_EVENT_ID_TEXT), body["event_id"].try_cast("bigint"))
     ts = parse_time("body.ts")
-    if accept_unstamped:
+    # As a string, a JSON number passes through a double and can lose cents. A variant keeps them, but rejects some
+    # objects, so payments read it apart from the other fields.
+    exact_amount = parse_object(utf8_text(F.col("payload")), "amount variant")["amount"].try_cast("string")
+    amount = F.when(~body["amount"].rlike(r"\A[\[{]"), F.coalesce(exact_amount, body["amount"]))
+    if accept_unstamped or messages.sparkSession.conf.get(ACCEPT_UNSTAMPED, "false").lower() == "true":
         event_id = event_id.when(body["event_id"].isNull(), F.expr("msg_id | shiftleft(1L, 63)"))
         ts = F.when(body["ts"].isNull(), F.col("arrived_at")).otherwise(ts)
     fields = F.struct(
@@ -80,7 +87,7 @@ def check_messages(messages: DataFrame, accept_unstamped: bool = False) -> DataF
         F.expr("body.deviceModel AS model"),
         F.when(os == ANDROID, body["ip"]).otherwise(body["ipAddress"]).alias("ip"),
         F.expr("body.externalip AS external_ip"),
-        F.when(topic == "pay", parse_money(body["amount"].try_cast("string"))).alias("amount"),
+        F.when(topic == "pay", F.transform(F.array(amount), parse_money)[0]).alias("amount"),
     )
     return (
         parsed.withColumn("fields", evaluated_once(fields))

@@ -7,7 +7,7 @@ from tapledger.domain import LOG_KINDS, ORGANIC_ID
 from tapledger.functions.times import day_number
 from tapledger.operators.attribution import winning_clicks
 from tapledger.operators.devices import since_activation
-from tapledger.operators.grouping import first_per_key
+from tapledger.operators.grouping import first_per_key, stack
 from tapledger.plans.attribution.history import past_activations
 from tapledger.sources.batches import AppendTable
 from tapledger.sources.scratch import output_folder, staging_scope
@@ -34,13 +34,17 @@ def conversion_postbacks(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A device is ``activated``, ``registered``, ``returned`` on its second day, or ``paid`` for the first
     time. Each run appends the milestones that are not in ``postbacks`` yet as a new batch, so a sender
-    that works through the batches reports none twice. Clicks without a channel have nobody to tell.
+    that works through the batches reports none twice. Clicks without a channel have nobody to tell. Once a
+    channel has been told of an activation, the device stays its own, whatever clicks are reported later.
     """
     tables = Tables(spark, data_dir)
     outbox = AppendTable(spark, f"{output_folder(spark, output_dir, 'postbacks')}/postbacks", _POSTBACKS)
     with staging_scope(spark):
         winners = winning_clicks(past_activations(tables), tables.clicks(), "device_key")
-        credited = winners.select("device_key", "os", "ts", "click.click_id", "click.plan_id", "click.channel_id")
+        winners = winners.select("device_key", "os", "ts", "click.click_id", "click.plan_id", "click.channel_id")
+        told = outbox.read().where("milestone = 'activated'").withColumnRenamed("reached_at", "ts")
+        claims = stack(told.selectExpr(*winners.columns, "1 AS choice"), winners.withColumn("choice", F.lit(2)))
+        credited = winners if outbox.is_new() else first_per_key(claims, ["device_key"], ["choice"])
         rows = tables.device_log(*LOG_KINDS).select("device_key", "log_kind", "log_id", "ts", "amount")
         reached = (
             since_activation(rows, credited.where(F.col("channel_id") != ORGANIC_ID))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.functions.json_text import evaluated_once, parse_object, utf8_text
+from tapledger.functions.json_text import evaluated_once, leading_object, parse_object, utf8_text
 from tapledger.functions.times import format_time
 from tapledger.operators.grouping import first_per_key
 from tapledger.operators.messages import ARRIVAL_ORDER, check_messages
@@ -49,7 +49,7 @@ def _repaired(letters: DataFrame) -> DataFrame:
     )
     return (
         letters.withColumn("sent", evaluated_once(parse_object(text, "ts string, amount string")))
-        .withColumn("payload", F.regexp_replace(text, F.lit(r"\}\s*\z"), corrections).cast("binary"))
+        .withColumn("payload", F.regexp_replace(leading_object(text), F.lit(r"\}\z"), corrections).cast("binary"))
         .withColumn("topic", F.lower("topic"))
         .withColumnRenamed("reason", "rejected_for")
         .drop("sent")

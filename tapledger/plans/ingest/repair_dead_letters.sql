@@ -1,6 +1,6 @@
 WITH as_sent AS (${checked_messages}),
 corrections AS (
-    SELECT msg_id, topic, arrived_at, payload, body ->> 'ts' AS sent_ts, body ->> 'amount' AS sent_amount,
+    SELECT msg_id, topic, arrived_at, body, body ->> 'ts' AS sent_ts, body ->> 'amount' AS sent_amount,
         CASE WHEN regexp_full_match(sent_ts, '\d{10}|\d{13}')
             THEN ',"ts":"' || make_timestamp(sent_ts[1:10]::BIGINT * 1000000) || '"' END AS ts_field,
         CASE WHEN regexp_full_match(sent_amount, '-?\d+,\d\d?')
@@ -9,7 +9,7 @@ corrections AS (
 ), repaired AS (
     WITH device_messages AS (
         SELECT msg_id, lower(topic) AS topic, arrived_at,
-            encode(regexp_replace(try(decode(payload)), '\}\s*$', concat(ts_field, amount_field, '}'))) AS payload
+            encode(regexp_replace(body, '\}\s*$', concat(ts_field, amount_field, '}'))) AS payload
         FROM corrections
     )
     ${decode_messages}

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from tapledger.operators.messages import check_messages, decode_events
+from tapledger.session import temporary_settings
 from tapledger.sources.tables import Tables
 from tests.support.compare import records, tuples
 from tests.support.data import ABSENT, START, at
@@ -28,6 +29,10 @@ def test_a_message_is_rejected_for_the_first_rule_it_breaks(spark, data):
         *((data.event("pay", "p", amount=amount), "bad_amount") for amount in ("6,00", 1e16, True, [1], None, ABSENT)),
         (data.event("launch", "p", amount="free"), None),
         (data.event("pay", "p", os="2", appid=7, event_id="9" * 18, amount=-3), None),
+        (data.message(b'{"amount":{"x":1,"x":2},' + VALID + b"}"), None),
+        (data.message(b'{"amount":{"x":1,"x":2},' + VALID + b"}", "pay"), "bad_amount"),
+        (data.message(b'{"amount":{"x":1,"x":2},' + VALID + b',"amount":6}', "pay"), None),
+        (data.message(b'{"amount":6,' + VALID + b',"amount":{"x":1,"x":2}}', "pay"), "bad_amount"),
         (data.message(b" {" + VALID + b"} trailing text"), None),
     ]
     checked = check_messages(Tables(spark, data.write()).messages())
@@ -73,6 +78,7 @@ def test_unstamped_messages_can_be_accepted_but_garbled_stamps_never(spark, data
     assert tuples(checked.where("NOT is_valid"), "reason") == [("bad_event_id",), ("bad_ts",)]
 
 
-def test_each_payload_is_parsed_once(spark, data):
-    plan = decode_events(Tables(spark, data.write()).messages())._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 1
+def test_each_payload_is_parsed_once_and_a_payment_again_for_its_amount(spark, data):
+    with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "200"}):
+        plan = decode_events(Tables(spark, data.write()).messages())._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("from_json("), plan.count("from_json(StructField(amount")) == (2, 1)

@@ -1,18 +1,18 @@
 """Jobs that find and mend damaged data. All the damage here is made up for the tests."""
 
 import hashlib
+from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 
-from tapledger.domain import IOS, LOG_KINDS
+from tapledger.domain import IOS
 from tapledger.operators.messages import decode_events
 from tapledger.plans.attribution.activations import attribute_cleaned_values
 from tapledger.plans.audits.clicks import audit_click_values
-from tapledger.plans.audits.statistics import reconcile_base_stats, reconcile_pay_stats, reconcile_retention_stats
 from tapledger.plans.ingest.repair import repair_dead_letters
-from tapledger.plans.jobs.maintenance import rebuild_statistics
+from tapledger.plans.jobs.maintenance import rebuild_statistics, repair_device_cache
 from tapledger.plans.lifecycle.returning import recognize_returning_phones
 from tapledger.sources.ledger import Ledger
+from tapledger.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.data import START, at
 
@@ -22,6 +22,7 @@ def test_only_unambiguous_mistakes_are_repaired_and_the_stored_messages_decode(s
     data.event("Launch", "topic")
     data.event("reg", "seconds", ts=epoch)
     data.event("PAY", "all at once", ts=epoch * 1000 + 999, amount="-6,5")
+    data.event("pay", "trailing text", amount="6,00", sdk={"note": '}"{'})["payload"] += b' x} "'
     data.event("pay", "thousands", amount="6,000")
     data.event("pay_test", "other topic")
     data.event("Launch", "still without an app", appid="")
@@ -31,11 +32,12 @@ def test_only_unambiguous_mistakes_are_repaired_and_the_stored_messages_decode(s
         repaired = repair_dead_letters(spark, data.write(), output_dir)
     assert_matches_sql(repaired, "repair_dead_letters", data.write())
     stored = Ledger(spark, output_dir).repaired_messages.read()
-    assert stored.count() == 3
+    assert stored.count() == 4
     assert tuples(decode_events(stored), "oaid", "kind", "ts", "amount") == [
         ("all at once", "pay", START, Decimal("-6.50")),
         ("seconds", "reg", START, None),
         ("topic", "launch", START, None),
+        ("trailing text", "pay", START, 6),
     ]
 
 
@@ -64,12 +66,48 @@ def test_sloppy_click_values_are_reported_and_match_once_cleaned(spark, data):
     assert_matches_sql(audit, "audit_click_values", data_dir)
 
 
-def test_rebuilt_statistics_pass_the_audits_that_the_stored_ones_fail(spark, awkward_dir, output_dir):
-    rebuild_statistics(spark, awkward_dir, output_dir)
-    for name in (f"{kind}_log.parquet" for kind in LOG_KINDS):
-        Path(output_dir, name).write_bytes(Path(awkward_dir, name).read_bytes())
-    for audit in (reconcile_base_stats, reconcile_retention_stats, reconcile_pay_stats):
-        assert audit(spark, output_dir).isEmpty() and not audit(spark, awkward_dir).isEmpty()
+def test_rebuilt_statistics_count_each_event_once_and_keep_what_the_logs_cannot_tell(spark, data, output_dir):
+    plan, today, old = {"app_id": "app", "plan_id": "0", "channel_id": "0"}, START.date(), at(days=-30).date()
+    for time in (START, START, at(days=1)):
+        data.log("active", "p", time)
+        data.log("launch", "p", time)
+        data.log("pay", "p", time, amount="6")
+    data.cached("app-activation lost", START, START)
+    data.cached("app-older than the logs", at(days=-30), START)
+    for phone in ("activation lost", "older than the logs"):
+        data.log("pay", phone, amount="1")
+    data.add("base_stats", **plan, stat_date=today, launch_count=9, active_count=9)
+    data.add("base_stats", **plan, stat_date=old, active_count=40)
+    data.add("retention_stats", **plan, active_day=old, retention_days=31, retention_count=4)
+    for cohort, day, amount in [(today, 1, 99), (old, 31, 20), (old, 31, 30), (today, 5, 3)]:
+        key = {"active_date": cohort, "pay_days": day, "pay_date": cohort + timedelta(days=day - 1)}
+        data.add("pay_stats", **plan, **key, pay_amount=amount, pay_count=1)
+
+    assert_matches_sql(rebuild_statistics(spark, data.write(), output_dir), "rebuild_statistics", data.write())
+    rebuilt = Tables(spark, output_dir)
+    base = tuples(rebuilt.read("base_stats"), "stat_date", "launch_count", "active_count")
+    assert base == [(old, 0, 40), (today, 1, 1), (at(days=1).date(), 1, 0)]
+    retention = tuples(rebuilt.read("retention_stats"), "active_day", "retention_days", "retention_count")
+    assert retention == [(old, 31, 4), (today, 2, 1)]
+    revenue = tuples(rebuilt.read("pay_stats"), "active_date", "pay_days", "pay_amount", "pay_count")
+    assert revenue == [(old, 31, 50, 2), (today, 1, 7, 2), (today, 2, 6, 1), (today, 5, 0, 0)]
+
+
+def test_the_cache_repair_restores_only_missing_and_unreadable_entries(spark, data, output_dir):
+    for phone in ("missing", "cut off", "readable"):
+        data.log("active", phone, at(hours=1), plan_id="second activation")
+        data.log("active", phone, START, plan_id="7", channel_id="c")
+    data.log("launch", "missing", at(days=2))
+    data.log("launch", "cut off", at(days=-1))
+    data.log("launch", "never activated")
+    data.add("device_cache", cache_key="app-cut off", cache_value='{"activetime":')
+    data.cached("app-readable", at(days=-5), at(days=-5), "disagrees")
+    entry = '{"activetime":"2024-03-08 12:00:00","launchtime":"2024-03-%s 12:00:00","planid":"7","channelid":"c"}'
+    assert tuples(repair_device_cache(spark, data.write(), output_dir)) == [
+        ("app-cut off", entry % "08", "updated"),
+        ("app-missing", entry % "10", "inserted"),
+    ]
+    assert Tables(spark, output_dir).read("device_cache").count() == 3
 
 
 def test_a_returning_phone_is_recognized_by_its_most_reliable_rare_trait(spark, data):

@@ -2,8 +2,10 @@ import pytest
 
 from tapledger.catalog import QUERIES
 from tapledger.cli import main
+from tapledger.operators.messages import ACCEPT_UNSTAMPED
+from tapledger.session import temporary_settings
 from tests.support.compare import tuples
-from tests.support.data import at
+from tests.support.data import ABSENT, at
 
 
 def test_list_describes_every_query(capsys):
@@ -19,6 +21,13 @@ def test_run_passes_parameters_and_stores_the_result(spark, data, output_dir):
     assert tuples(spark.read.parquet(output_dir), "plan_id") == [("old",)]
 
 
+def test_run_can_accept_unstamped_messages(spark, data, output_dir):
+    data.event("launch", "p", event_id=ABSENT, ts=ABSENT)
+    with temporary_settings(spark, {ACCEPT_UNSTAMPED: "false"}):
+        main(["run", "enrich_events", "--data", data.write(), "--accept-unstamped", "--result", output_dir])
+    assert tuples(spark.read.parquet(output_dir), "device_key", "is_new") == [("app-p", 1)]
+
+
 def test_stream_catches_up_on_three_folders_and_shows_its_result(spark, data, output_dir, capsys):
     data.click(at(hours=-1), "spring sale", oaid="p")
     data.event("launch", "p")
