@@ -7,6 +7,7 @@ from tapledger.functions.json_text import evaluated_once, is_object, parse_objec
 from tapledger.functions.times import format_time, parse_time
 from tapledger.operators.grouping import first_per_key, lookup
 from tapledger.sources.schemas import DEVICE_STATES, column_names
+from tapledger.sources.sizing import narrow_to
 from tapledger.sources.tables import Tables
 
 STATE_FIELDS = ("active_ts", "last_launch_ts", "plan_id", "channel_id")
@@ -66,14 +67,25 @@ def upsert_cache(cache: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def stored_states(tables: Tables) -> DataFrame:
-    """The state of every known device and where it was ``found_in``: the cache, or failing that the logs."""
+def stored_states(tables: Tables, wanted: DataFrame | None = None, with_launches: bool = True) -> DataFrame:
+    """The state of every known device and where it was ``found_in``: the cache, or failing that the logs.
+
+    Devices that are not among ``wanted`` may be left out, which spares shuffling their history. Unless
+    ``with_launches``, the large launch log is not read, and devices found in the logs have no latest launch.
+    """
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else narrow_to(rows, wanted, ["device_key"])
+
+    activations = needed(tables.device_log("active").select("device_key", "ts", "log_id", "plan_id", "channel_id"))
+    launches = tables.device_log("launch").select("device_key", "ts")
+    launches = needed(launches) if with_launches else launches.where("false")
     logged = (
-        logged_activations(tables, "plan_id", "channel_id")
+        first_per_key(activations, ["device_key"], ["ts", "log_id"])
         .withColumnRenamed("ts", "active_ts")
-        .join(last_logged_launches(tables), "device_key", "left")
+        .join(launches.groupBy("device_key").agg(F.max("ts").alias("last_launch_ts")), "device_key", "left")
     )
-    return cache_first(tables.read("device_cache"), logged)
+    return cache_first(needed(tables.read("device_cache").withColumn("device_key", F.col("cache_key"))), logged)
 
 
 def cache_first(cache: DataFrame, logged: DataFrame) -> DataFrame:

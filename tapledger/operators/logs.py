@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from tapledger.sources import schemas
 
 
-def log_rows(events: DataFrame) -> DataFrame:
-    """Attributed events as ``LOG_ROWS``. An activation goes to the launch log and the activation log."""
+def log_rows(events: DataFrame, for_log: str | None = None) -> DataFrame:
+    """Attributed events as ``LOG_ROWS``. An activation goes to the launch log and the activation log.
+
+    ``for_log`` leaves out the events that have no row in that log, by a filter that reaches the scan.
+    """
+    if for_log:
+        events = events.where("is_new = 1" if for_log == "active" else F.col("kind") == for_log)
     return events.selectExpr(
         "explode(IF(is_new = 1, array(kind, 'active'), array(kind))) AS log_kind",
         "os",

@@ -21,7 +21,7 @@ from tapledger.sources import schemas
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.parquet import by_folder, no_rows, write_table
 from tapledger.sources.scratch import stage, staging_scope
-from tapledger.sources.tables import Tables, table_path
+from tapledger.sources.tables import HANDLED_IDS, Tables, table_path
 
 _LOG_FOLDERS = ("os", "log_date")
 
@@ -37,17 +37,20 @@ def backfill_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     with staging_scope(spark):
         checked = stage(first_copies(check_messages(tables.messages())), "messages")
         nobody = no_rows(spark, schemas.DEVICE_STATES)
-        enriched = stage(enrich(valid_events(checked), nobody, tables.clicks()), "enriched")
+        # In this order, each log and statistic can skip the row groups of the other kinds.
+        enriched = enrich(valid_events(checked), nobody, tables.clicks()).sortWithinPartitions("kind", "is_new")
+        enriched = stage(enriched, "enriched")
         events = accepted(enriched)
         _write_tables(
             spark,
             folder,
-            logs={kind: stored_layout(log_rows(events), kind) for kind in LOG_KINDS},
+            logs={kind: stored_layout(log_rows(events, kind), kind) for kind in LOG_KINDS},
             others={
+                HANDLED_IDS: enriched.select("event_id"),
                 "dead_letters": dead_letters(checked),
                 "unattributed_events": schemas.conform(set_aside(enriched), schemas.UNATTRIBUTED_EVENTS),
                 "device_cache": cache_entries(states_after(events)),
-                **{stat.name: stat.as_table(stat.add_up(stat.tally_events(events))) for stat in STATISTICS},
+                **{stat.name: stat.as_stored(stat.add_up(stat.tally_events(events))) for stat in STATISTICS},
             },
         )
     return Tables(spark, folder).read(BASE.name).select(BASE.columns)
@@ -57,7 +60,8 @@ def roll_over_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Close a period: fold the output folder's ledger into complete new logs, cache and statistics.
 
     Messages that the ledger lacks are handled first. The result is the data folder of the next period,
-    whose jobs start with an empty ledger. Returns the number of rows of each table before and after.
+    whose jobs start with an empty ledger and skip resends by the folder's ``handled_event_ids``. Returns the
+    number of rows of each table before and after.
     """
     tables = Tables(spark, data_dir)
     ledger = take_in(tables, output_dir)
@@ -75,9 +79,11 @@ def roll_over_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def fold_ledger(tables: Tables, ledger: Ledger, folder: str) -> None:
     """Write the stored logs, cache and statistics to ``folder`` with all that a job's or stream's ledger adds."""
     events = accepted(ledger.handled.read())
+    handled, earlier = ledger.handled.read().select("event_id"), tables.handled_ids()
     others = {
+        HANDLED_IDS: handled if earlier is None else stack(earlier, handled),
         "device_cache": upsert_cache(tables.read("device_cache"), states_after(events)),
-        **{stat.name: stat.upsert(tables.read(stat.name), stat.tally_events(events)) for stat in STATISTICS},
+        **{stat.name: stat.upsert(tables.counters(stat.name), stat.tally_events(events)) for stat in STATISTICS},
     }
     with staging_scope(tables.spark):
         numbered = scan(log_rows(events), ["log_kind"], ["log_time", "event_id"], position=sum_before(F.lit(1)))

@@ -19,6 +19,7 @@ from tapledger.session import run_together
 from tapledger.sources import files
 from tapledger.sources.ledger import CHECKPOINT, Ledger
 from tapledger.sources.scratch import output_folder, stage, staging_scope
+from tapledger.sources.sizing import narrow_to
 from tapledger.sources.tables import Tables
 
 
@@ -37,23 +38,21 @@ def take_in(tables: Tables, output_dir: str | None, kinds: Sequence[str] = TOPIC
     spark = tables.spark
     ledger = Ledger(spark, job_folder(spark, tables.location, output_dir, "ledger"))
     with staging_scope(spark):
-        checked, known = run_together(
-            spark,
-            lambda: stage(first_copies(check_messages(tables.messages())), "messages"),
-            lambda: stage(_current_states(tables, ledger), "known-devices"),
-        )
+        checked = stage(first_copies(check_messages(tables.messages())), "messages")
         run_together(
             spark,
             lambda: ledger.dead_letters.append_missing(dead_letters(checked), ["msg_id"]),
-            lambda: _handle(_of_kinds(valid_events(checked), kinds, known), known, tables.clicks(), ledger),
+            lambda: _handle(valid_events(checked), kinds, tables, ledger),
         )
     return ledger
 
 
-def _current_states(tables: Tables, ledger: Ledger) -> DataFrame:
+def _current_states(tables: Tables, ledger: Ledger, events: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The state of at least the devices of ``events``. Only launches need to know of earlier launches."""
+    stored = stored_states(tables, events, with_launches="launch" in kinds)
     if ledger.handled.is_new():
-        return stored_states(tables)
-    return merge_states(stack(stored_states(tables), states_after(accepted(ledger.handled.read()))))
+        return stored
+    return merge_states(stack(stored, states_after(accepted(ledger.handled.read()))))
 
 
 def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> DataFrame:
@@ -62,8 +61,11 @@ def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> Data
     return wanted if "launch" in kinds else stage(stack(wanted, new_activations(events, known)), "events")
 
 
-def _handle(events: DataFrame, known: DataFrame, clicks: DataFrame, ledger: Ledger) -> None:
-    new_events = ledger.handled.missing(events, ["event_id"])
+def _handle(events: DataFrame, kinds: Sequence[str], tables: Tables, ledger: Ledger) -> None:
+    if (earlier := tables.handled_ids()) is not None:
+        events = stage(events.join(narrow_to(earlier, events, ["event_id"]), "event_id", "left_anti"), "new-events")
+    known = stage(_current_states(tables, ledger, events, kinds), "known-devices")
+    new_events = ledger.handled.missing(_of_kinds(events, kinds, known), ["event_id"])
     if new_events is not None:
-        ledger.handled.append(enrich(new_events, known, clicks))
+        ledger.handled.append(enrich(new_events, known, tables.clicks()))
     ledger.unattributed.append_missing(set_aside(ledger.handled.read()), ["event_id"])

@@ -1,5 +1,6 @@
 """What the jobs leave in their output folder, also when they run again, after a failure or one after another."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tapledger.plans.jobs.folders import backfill_job, roll_over_job
 from tapledger.plans.jobs.maintenance import archive_event_logs
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.tables import Tables
+from tapledger.streaming.service import stream_attribution_job
 from tests.support.compare import assert_matches_sql, run_sql, tuples
 from tests.support.data import START, at
 
@@ -96,6 +98,48 @@ def test_a_roll_over_continues_the_log_ids_and_can_be_repeated(spark, data, outp
     ]
 
 
+def next_period(spark, data, data_dir: str, folder: Path) -> str:
+    """Roll ``data_dir`` over into ``folder``; the messages added from now on are those of the new period."""
+    roll_over_job(spark, data_dir, str(folder))
+    data.rows["device_messages"].clear()
+    return str(folder)
+
+
+def with_input(data, folder: str) -> str:
+    for name in ("device_messages", "android_click_log", "ios_click_log"):
+        shutil.copy(f"{data.write()}/{name}.parquet", folder)
+    return folder
+
+
+def test_resends_count_once_across_roll_overs_in_jobs_and_in_the_service(spark, data, tmp_path):
+    def send(days: int) -> None:
+        for event_id, topic in enumerate(("launch", "reg", "pay")):
+            data.event(topic, "p", START, arrived=at(days=days), event_id=event_id, amount=6)
+
+    send(days=0)
+    second = next_period(spark, data, data.write(), tmp_path / "second")
+    send(days=1)
+    third = next_period(spark, data, with_input(data, second), tmp_path / "third")
+    send(days=2)
+    data.event("pay", "p", event_id=9, amount=1)
+    with_input(data, third)
+    assert tuples(topics.payment_job(spark, third), "pay_amount", "pay_count") == [(7, 2)]
+    assert tuples(topics.launch_job(spark, third), "launch_count", "active_count", "reg_count") == [(1, 1, 1)]
+    assert tuples(stream_attribution_job(spark, third)) == [("app", "0", START.date(), 1, 1, 1, 0, 2, 7)]
+
+
+def test_revenue_beyond_the_money_type_is_kept_until_a_refund_brings_it_back(spark, data, tmp_path):
+    for amount in ("9e15", "9e15", "5"):
+        data.event("pay", "p", amount=amount)
+    data.log("active", "p")
+    second = next_period(spark, data, data.write(), tmp_path / "second")
+    stored = Tables(spark, second).counters("pay_stats")
+    assert tuples(stored, "pay_amount", "oversized_amount") == [(None, 18 * 10**15 + 5)]
+    for event_id in (8, 9):
+        data.event("pay", "p", event_id=event_id, amount="-9e15")
+    assert tuples(topics.payment_job(spark, with_input(data, second)), "pay_amount", "pay_count") == [(5, 5)]
+
+
 def test_jobs_refuse_to_write_into_the_data_folder_or_that_of_a_stream(spark, data, output_dir):
     with pytest.raises(ValueError, match="data folder"):
         backfill_job(spark, data.write(), f"file://{data.folder}/")
@@ -139,6 +183,16 @@ def test_a_channel_is_told_of_each_milestone_once(spark, data, output_dir):
     assert [run(), run()] == [[("paid", 1), ("returned", None)], []]
 
 
+def test_a_click_reported_late_does_not_move_a_device_to_another_channel(spark, data, output_dir):
+    data.click(at(hours=-2), "1", "told first", oaid="p")
+    data.log("active", "p")
+    conversion_postbacks(spark, data.write(), output_dir)
+    data.click(at(hours=-1), "2", "reported late", oaid="p")
+    data.log("pay", "p", amount="6")
+    notices = conversion_postbacks(spark, data.write(), output_dir)
+    assert tuples(notices, "milestone", "channel_id", "click_id") == [("paid", "told first", 1)]
+
+
 def test_routing_replaces_only_the_folders_that_get_events(spark, data, output_dir):
     data.event("launch", "kept", at(days=-1))
     data.event("launch", "replaced", START)
