@@ -6,12 +6,12 @@ Each pass is staged, which cuts the lineage, and there is no limit on the number
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.operators.grouping import lookup
-from tapledger.sources.scratch import iterate
-from tapledger.sources.sizing import reusable
+from tapledger.operators.grouping import lookup, stack
+from tapledger.sources.scratch import iterate, stage
+from tapledger.sources.sizing import narrow_to, reusable
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -29,23 +29,38 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def bipartite_core(edges: DataFrame, min_degree: Mapping[str, int]) -> DataFrame:
-    """The largest subset of the distinct ``edges`` in which each column's nodes have their ``min_degree``."""
-    first_side, second_side = min_degree
+    """The largest subset of the distinct ``edges`` in which each column's nodes have their ``min_degree``.
 
-    def is_dense(current: DataFrame, side: str) -> DataFrame:
-        return current.groupBy(side).agg((F.count("*") >= min_degree[side]).alias("is_dense"))
-
-    def peel(current: DataFrame, side: str) -> DataFrame:
-        return lookup(current, is_dense(current, side).where("is_dense"), [side], "left_semi")
-
-    def peel_both(current: DataFrame) -> DataFrame:
-        return peel(reusable(peel(current, first_side), "half-peeled"), second_side)
-
-    def peel_again(current: DataFrame) -> DataFrame | None:
-        # The side that was peeled last is in order, so only the first can have fallen short.
-        return None if is_dense(current, first_side).where("NOT is_dense").isEmpty() else peel_both(current)
-
-    return iterate(peel_both(edges), peel_again, "core")
+    One pass over each side removes the bulk. From then on the edges stay as they are: a pass looks only at those
+    of the nodes that have just fallen short, and lowers the ``slack`` of their neighbours.
+    """
+    sides = list(min_degree)
+
+    def node(side: str) -> Column:
+        return F.struct(*(F.when(F.lit(name == side), F.col(name)).alias(name) for name in sides))
+
+    def among(rows: DataFrame, side: str, nodes: DataFrame) -> DataFrame:
+        return stage(lookup(rows, nodes.select(side), [side], "left_semi"), "core-edges")
+
+    for side in sides:
+        edges = among(edges, side, edges.groupBy(side).count().where(F.col("count") >= min_degree[side]))
+    directed = (edges.select(node(one), node(other), F.lit(min_degree[one])) for one, other in (sides, sides[::-1]))
+    ends = stack(*(rows.toDF("node", "neighbour", "need") for rows in directed))
+
+    def remove_short(nodes: DataFrame) -> DataFrame | None:
+        short = stage(nodes.where("slack < 0").select("node"), "short-nodes")
+        if short.isEmpty():
+            return None
+        lost = lookup(narrow_to(ends, short, ["node"]), short, ["node"], "left_semi")
+        losses = lost.groupBy(F.col("neighbour").alias("node")).count()
+        left = nodes.where("slack >= 0").join(losses, "node", "left")
+        return left.selectExpr("node", "slack - zeroifnull(count) AS slack")
+
+    slacks = ends.groupBy("node").agg((F.count("*") - F.min("need")).alias("slack"))
+    core = iterate(slacks, remove_short, "core").select("node.*")
+    for side in sides:
+        edges = among(edges, side, core.where(F.col(side).isNotNull()))
+    return edges
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -29,6 +29,14 @@ def test_components_of_no_edges(spark):
     assert component_roots(frame(spark, [], "one int, other int")).isEmpty()
 
 
+def test_core_of_a_random_graph_whose_sides_share_names(spark, tiny_tasks):
+    chance = random.Random(2)
+    edges = {(chance.randrange(150), chance.choice([0, chance.randrange(100)])) for _ in range(900)}
+    core = bipartite_core(frame(spark, edges, "left int, right bigint"), {"left": 3, "right": 4})
+    assert 0 < len(peel(edges, 3, 4)) < len(edges)
+    assert tuples(core, "left", "right") == sorted(peel(edges, 3, 4))
+
+
 def test_core_survives_while_its_tail_unravels_pass_by_pass(spark):
     block = {(left, right) for left in (0, 1) for right in (0, 1)}
     tail = {(step, step + offset) for step in range(2, 8) for offset in (-1, 0)}

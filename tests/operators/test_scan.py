@@ -129,9 +129,10 @@ def test_salted_lookup_equals_a_plain_join(spark, table, tiny_tasks, how):
     assert tuples(lookup(table, dimension, ["key"], how)) == tuples(table.join(dimension, "key", how))
 
 
-def test_salted_lookup_refuses_keys_that_would_hash_differently(spark, table, tiny_tasks):
-    with pytest.raises(TypeError, match="same types"):
-        lookup(table, spark.range(3).toDF("value"), ["value"])
+def test_salted_lookup_matches_hot_keys_of_different_types(spark, tiny_tasks):
+    facts = frame(spark, [(n, 7 if n % 2 else n) for n in range(3000)], "id int, key int")
+    dimension = frame(spark, [(7, "hot"), (8, "rare"), (2**40, "unused")], "key bigint, name string")
+    assert tuples(lookup(facts, dimension, ["key"])) == tuples(facts.join(dimension, "key"))
 
 
 def test_first_per_key(table, rows):

@@ -54,5 +54,5 @@ def test_keys_are_broadcast_only_if_they_fit_into_a_task(spark, tiny_tasks, monk
     narrowed = narrow_to(history, spark.range(10), ["id"])
     assert "BroadcastHashJoin" in plan_of(narrowed) and narrowed.count() == 10
     assert narrow_to(history, spark.range(200), ["id"]) is history
-    with pytest.raises(TypeError, match="same types"):
-        narrow_to(history, spark.range(10).selectExpr("CAST(id AS int)"), ["id"])
+    assert narrow_to(history, spark.range(10).selectExpr("CAST(id AS int)"), ["id"]).count() == 10
+    assert narrow_to(history.selectExpr("CAST(id AS int)"), spark.range(10), ["id"]).count() == 10
