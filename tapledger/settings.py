@@ -78,6 +78,7 @@ class ServiceSettings:
     cache: str | None = field(default=None, repr=False)
     state_partitions: int | None = None
     remember_days: float | None = None
+    time_zone: str = "UTC"
 
     @classmethod
     def load(cls, path: str | Path) -> "ServiceSettings":

@@ -5,6 +5,7 @@ halfway is simply written again.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tapledger.sources.schemas import column_names, conform
 from tapledger.sources.scratch import stage
 from tapledger.sources.sizing import narrow_to
 
+# Merged folders are merged again only once, so that no row is rewritten more than twice.
+_MERGE_LEVELS = 2
+
 
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -25,15 +29,18 @@ class _NumberedFolders:
     def remove_own_folders(self, before: int) -> None:
         """Free the folders that this very object wrote ``before`` a batch. Those of earlier runs stay."""
         for number in [number for number in self._written if number < before]:
-            file_system, jvm_path = files.hadoop_path(self.spark, self._written.pop(number))
-            file_system.delete(jvm_path, True)
+            self._remove(self._written.pop(number))
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, jvm_path = files.hadoop_path(self.spark, own_folder)
+        file_system.delete(jvm_path, True)
 
     def _write(self, rows: DataFrame, prefix: str, number: int, partition_by: Sequence[str] = ()) -> None:
         folder = self._folder(prefix, number)
         parquet.write_table(conform(rows, self.schema), folder, partition_by)
         self._written[number] = folder
 
-    def _folder(self, prefix: str, number: int) -> str:
+    def _folder(self, prefix: str, number: int | str) -> str:
         return f"{self.path}/{prefix}={number}"
 
     def _complete(self, prefix: str, before: int | None = None) -> list[int]:
@@ -52,37 +59,89 @@ class _NumberedFolders:
         return rows.selectExpr(*column_names(self.schema))
 
 
+class ReplacedTable(_NumberedFolders):
+    """A few rows that one batch leaves to the next."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the last batch that left any, or of the last one ``before`` a batch."""
+        return self._read([self._folder("batch", number) for number in self._complete("batch", before)[-1:]])
+
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make ``rows`` the table as of a batch, once, and return the table."""
+        numbers = self._complete("batch")
+        if batch_id not in numbers:
+            self._write(rows, "batch", batch_id)
+            # The previous rows stay, because this batch may have to be repeated.
+            self.remove_own_folders(before=max(numbers, default=0))
+        return self.read()
+
+
 class AppendTable(_NumberedFolders):
-    """An append-only table, such as a log, laid out as ``batch=N/[partition folders]``."""
+    """An append-only table, such as a log, laid out as ``batch=N/[partition folders]``.
+
+    With ``merge_every``, so many folders that this object wrote become one, ``batch=FIRST-LAST``, and so many of
+    those become one again. At 50, a batch every five seconds leaves seven folders a day.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        merge_every: int | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
+        self.merge_every = merge_every
+        self._unmerged: list[list[tuple[int, int]]] = [[] for _ in range(_MERGE_LEVELS)]
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._read([self._folder("batch", number) for number in self._complete("batch")], basePath=self.path)
+        matches = (re.fullmatch(r"batch=(\d+)-(\d+)", name) for name in files.child_names(self.spark, self.path))
+        spans = [(int(match[1]), int(match[2])) for match in matches if match]
+        folders, covered = [], None
+        # A merge that was interrupted leaves its parts beside the whole.
+        for first, last in sorted([*spans, *((n, n) for n in self.batches())], key=lambda span: (span[0], -span[1])):
+            if covered is None or last > covered:
+                folders.append(self._span_folder(first, last))
+                covered = last
+        return self._read(folders, basePath=self.path)
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The complete batches that have a folder of their own, ascending. The latest one always has."""
+        return self._complete("batch", before)
 
     def is_new(self) -> bool:
         """Whether no batch is complete yet."""
-        return not self._complete("batch")
+        return not self.batches()
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch is complete."""
+        """Whether a batch is complete and not merged yet."""
         return parquet.is_complete(self.spark, self._folder("batch", batch_id))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one complete batch."""
-        return self._read([self._folder("batch", batch_id)])
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of some of :meth:`batches`."""
+        return self._read([self._folder("batch", batch_id) for batch_id in batch_ids], basePath=self.path)
+
+    def write_batch(self, rows: DataFrame, batch_id: int, at_once: bool = False) -> None:
+        """Store ``rows`` as a batch. A batch that is already complete stays as it is.
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as a batch. A batch that is already complete stays as it is."""
-        if not self.has_batch(batch_id):
+        ``at_once`` makes the folder appear only when it is complete, for a stream that watches the table.
+        """
+        if self.has_batch(batch_id):
+            return
+        if at_once:
+            self._written[batch_id] = self._write_at_once(rows, batch_id, batch_id)
+        else:
             self._write(rows, "batch", batch_id, self.partition_by)
+        if self.merge_every:
+            self._merge_full_levels()
+            self._unmerged[0].append((batch_id, batch_id))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next batch and return them as stored."""
-        batch_id = max(self._complete("batch"), default=-1) + 1
+        batch_id = max(self.batches(), default=-1) + 1
         self.write_batch(rows, batch_id)
         return self.read_batch(batch_id)
 
@@ -98,6 +157,28 @@ class AppendTable(_NumberedFolders):
         new_rows = self.missing(rows, key)
         return parquet.no_rows(self.spark, self.schema) if new_rows is None else self.append(new_rows)
 
+    def _merge_full_levels(self) -> None:
+        merged = []
+        for spans in self._unmerged:
+            spans += merged
+            if len(spans) < self.merge_every:
+                return
+            parts, merged = [self._span_folder(*span) for span in spans], [(spans[0][0], spans[-1][1])]
+            self._write_at_once(self._read(parts, basePath=self.path), *merged[0])
+            for part in parts:
+                self._remove(part)
+            self._written = {number: folder for number, folder in self._written.items() if folder not in parts}
+            spans.clear()
+
+    def _write_at_once(self, rows: DataFrame, first: int, last: int) -> str:
+        draft, folder = f"{self.path}/_draft-{uuid.uuid4().hex}", self._span_folder(first, last)
+        parquet.write_table(conform(rows, self.schema), draft, self.partition_by)
+        files.rename(self.spark, draft, folder)
+        return folder
+
+    def _span_folder(self, first: int, last: int) -> str:
+        return self._folder("batch", first if first == last else f"{first}-{last}")
+
 
 class StateTable(_NumberedFolders):
     """Keyed state, such as counters, stored as a snapshot plus the changes of the batches since.
@@ -121,16 +202,27 @@ class StateTable(_NumberedFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current state, or the state as it was ``before`` a batch."""
-        return self.merge(self._versions(before))
+        return self.merge(self.versions(before))
 
     def read_near(self, wanted: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The state of at least the keys in ``wanted``, to be joined to it. A small batch shuffles no others."""
-        return self.merge(narrow_to(self._versions(before), wanted, key))
+        return self.merge(narrow_to(self.versions(before), wanted, key))
 
     def read_for(self, wanted: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The state of exactly the keys in ``wanted``."""
         return self.read_near(wanted, key, before).join(wanted.select(*key).distinct(), list(key), "left_semi")
 
+    def versions(self, before: int | None) -> DataFrame:
+        """The rows of the snapshot and of the changes ``before`` a batch, not merged."""
+        snapshot, batches = self._parts(before)
+        folders = [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in batches]
+        return self._read(folders, recursiveFileLookup="true")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the changes of a batch are stored."""
+        snapshot, batches = self._parts(None)
+        return batch_id <= max(snapshot + batches, default=-1)
+
     def start_from(self, opening: Callable[[], DataFrame]) -> None:
         """Store the state that holds before batch 0, unless an earlier start has done so."""
         if not self._complete("snapshot"):
@@ -138,13 +230,13 @@ class StateTable(_NumberedFolders):
 
     def update(self, changes: DataFrame, batch_id: int, expired: Column | None = None) -> None:
         """Store a batch's changes, once. ``expired`` rows are left out of the next snapshot."""
-        snapshot, batches = self._parts(None)
-        if batch_id <= max(snapshot + batches, default=-1):
+        if self.has_batch(batch_id):
             return
+        snapshot, batches = self._parts(None)
         if len(batches) + 1 < self.compact_every:
             self._write(changes, "batch", batch_id)
             return
-        state = self.merge(self._versions(batch_id).unionByName(conform(changes, self.schema)))
+        state = self.merge(self.versions(batch_id).unionByName(conform(changes, self.schema)))
         self._write(state if expired is None else state.where(~expired.eqNullSafe(True)), "snapshot", batch_id)
         if snapshot:
             # The previous snapshot stays, because a slow reader may still be using it.
@@ -154,8 +246,3 @@ class StateTable(_NumberedFolders):
         """The number of the latest snapshot, if there is one, and those of the batches after it."""
         snapshot = self._complete("snapshot", before)[-1:]
         return snapshot, [number for number in self._complete("batch", before) if [number] > snapshot]
-
-    def _versions(self, before: int | None) -> DataFrame:
-        snapshot, batches = self._parts(before)
-        folders = [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in batches]
-        return self._read(folders, recursiveFileLookup="true")

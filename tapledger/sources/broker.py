@@ -10,6 +10,9 @@ from tapledger.sources import files, schemas
 
 KAFKA_SCHEME = "kafka://"
 
+# The options of the Kafka reader that say where a first start begins.
+_STARTING_POINTS = ("startingOffsets", "startingTimestamp", "startingOffsetsByTimestamp")
+
 # A Kafka record's msg_id packs its offset, partition and topic, in this order, into one number.
 _PARTITION_SLOTS = 1 << 14
 _TOPIC_SLOTS = 1 << 6
@@ -40,6 +43,13 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, options: Mapping
     return reader.parquet(f"{folder}/{{{name}}}").repartition(spark.sparkContext.defaultParallelism)
 
 
+def require_starting_point(source: str, options: Mapping[str, str]) -> None:
+    """Refuse a Kafka source whose ``options`` do not say where a first start begins."""
+    named = {name.lower() for name in options}
+    if source.startswith(KAFKA_SCHEME) and not any(name.lower() in named for name in _STARTING_POINTS):
+        raise ValueError(f"a first start needs one of the broker options {', '.join(_STARTING_POINTS)}")
+
+
 def kafka_options(source: str, topics: Sequence[str], options: Mapping[str, str] | None = None) -> dict[str, str]:
     """The options of Spark's Kafka reader. A first start reads all that the broker still holds."""
     return {

@@ -4,13 +4,14 @@ Rows never travel one statement at a time. Tasks load a batch into a staging tab
 transaction inside the database then moves it into the real table, completely or not at all.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import copy
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.domain import LOG_KINDS, PLATFORM_NAMES
+from tapledger.domain import ANDROID, IOS, LOG_KINDS, PLATFORM_NAMES
 from tapledger.sources import schemas
 from tapledger.sources.parquet import no_rows
 from tapledger.sources.scratch import stage
@@ -21,6 +22,8 @@ _APPLIED_BATCHES = "tapledger_batches"
 
 _LOAD_ATTEMPTS = 3
 
+_DEVICE_ID_COLUMNS = {ANDROID: "oaid_md5", IOS: "uuid_md5"}
+
 _IN_DATABASE = [name for name in schemas.TABLES if name not in ("device_messages", "device_cache")]
 
 # The names under which a log may be kept as one table per platform.
@@ -52,6 +55,7 @@ class Database(Tables):
         self.table_names = dict(table_names or {})
         self.column_names = dict(column_names or {})
         self.connections = connections
+        self._wanted_devices: str | None = None
         self._split_logs = {
             name: parts for name, parts in _PLATFORM_LOGS.items() if self.table_names.keys() >= set(parts.values())
         }
@@ -60,19 +64,35 @@ class Database(Tables):
         if unknown := sorted({*self.table_names, *self.column_names} - known):
             raise ValueError(f"no such tables, or logs named for only one platform: {unknown}")
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of now. The device cache is not in the database, and so is empty."""
+    def read(self, name: str, first_id: int | None = None) -> DataFrame:
+        """A table as of now, or its rows from ``first_id`` on. The device cache is not in the database, so is empty."""
         schema = schemas.TABLES[name]
         rows, id_column = no_rows(self.spark, schema), schemas.column_names(schema)[0]
         if name == "device_cache":
             return rows
         if name not in self._split_logs:
-            return schemas.conform(self._read(name, schema), schema)
+            return schemas.conform(self._read(name, schema, list(PLATFORM_NAMES), first_id), schema)
         for place, (os, part) in enumerate(self._split_logs[name].items()):
             # The platforms' tables count separately, so their ids are interleaved.
             own = {"os": F.lit(os), id_column: F.col(id_column).cast("bigint") * len(PLATFORM_NAMES) + place}
-            rows = rows.unionByName(self._read(part, schema).withColumns(own), allowMissingColumns=True)
-        return schemas.conform(rows, schema)
+            rows = rows.unionByName(self._read(part, schema, [os]).withColumns(own), allowMissingColumns=True)
+        return schemas.conform(rows if first_id is None else rows.where(F.col(id_column) >= first_id), schema)
+
+    def counters(self, name: str) -> DataFrame:
+        return self.read(name).unionByName(no_rows(self.spark, schemas.OVERSIZED), allowMissingColumns=True)
+
+    def handled_ids(self) -> None:
+        return None
+
+    def logs_of(self, devices: DataFrame) -> "Database":
+        """A view, valid until the next call, in which the logs hold only the rows of ``devices``.
+
+        These are given as ``appid`` and ``device_id``, and the database looks them up by that key.
+        """
+        view = copy.copy(self)
+        wanted = stage(devices.select("appid", "device_id").distinct(), "wanted-devices")
+        view._wanted_devices = self._load("wanted_devices", wanted, comparable=wanted.columns)
+        return view
 
     def export(self, folder: str) -> None:
         """Copy the tables into a new data folder, so that reports and audits put no load on the database."""
@@ -80,48 +100,96 @@ class Database(Tables):
             self.read(name).write.parquet(table_path(folder, name))
 
     def append_once(self, name: str, rows: DataFrame, batch_name: str) -> None:
-        """Append ``rows`` to a table, unless a batch of this name has been appended to it before."""
+        """Append ``rows`` to a table, unless a batch of this name has been applied to it before."""
         if name in self._split_logs:
             for os, part in self._split_logs[name].items():
                 self.append_once(part, schemas.platform_layout(rows, os), batch_name)
             return
-        marker, rows = f"{name}/{batch_name}", rows.toDF(*self._columns(name, rows.columns))
+        columns = self._columns(name, rows.columns)
+        self._apply_once(name, rows, batch_name, lambda sql, staging: sql.copy(staging, self._table(name), columns))
+
+    def add_once(
+        self, name: str, rows: DataFrame, key: Sequence[str], counters: Sequence[str], batch_name: str
+    ) -> None:
+        """Add the ``counters`` of ``rows``, one per key, to a table, unless a batch of this name has been applied.
+
+        The first stored row of a key is increased in place, so its id, its other columns and whatever other
+        writers have changed all stay. Rows with a new key are inserted.
+        """
+        table, columns = self._table(name), self._columns(name, rows.columns)
+        (id_column,) = self._columns(name, schemas.column_names(schemas.TABLES[name])[:1])
+
+        def add(sql: _Statements, staging: str) -> None:
+            def same_key(other: str) -> str:
+                return " AND ".join(f"{staging}.{c} = {other}.{c}" for c in map(sql.quote, self._columns(name, key)))
+
+            increases = ", ".join(
+                f"{c} = COALESCE({c}, 0) + (SELECT {staging}.{c} FROM {staging} WHERE {same_key(table)})"
+                for c in map(sql.quote, self._columns(name, counters))
+            )
+            groups = ", ".join(f"old_row.{sql.quote(column)}" for column in self._columns(name, key))
+            # MySQL lets an update read its own table only through a derived table.
+            firsts = (
+                f"SELECT first_id FROM (SELECT MIN(old_row.{sql.quote(id_column)}) AS first_id "
+                f"FROM {table} old_row JOIN {staging} ON {same_key('old_row')} GROUP BY {groups}) firsts"
+            )
+            sql.execute(f"UPDATE {table} SET {increases} WHERE {sql.quote(id_column)} IN ({firsts})")
+            sql.copy(staging, table, columns, f"NOT EXISTS (SELECT 1 FROM {table} old_row WHERE {same_key('old_row')})")
+
+        self._apply_once(name, rows, batch_name, add, comparable=key)
+
+    def _apply_once(
+        self,
+        name: str,
+        rows: DataFrame,
+        batch_name: str,
+        apply: Callable[["_Statements", str], None],
+        comparable: Sequence[str] = (),
+    ) -> None:
+        """Load ``rows``, if there are any, and ``apply`` their staging table in a transaction that notes the batch."""
+        marker, rows = f"{name}/{batch_name}", stage(rows.toDF(*self._columns(name, rows.columns)), "database-rows")
+        if rows.isEmpty():
+            return
         self._write(no_rows(self.spark, "batch string"), _APPLIED_BATCHES, "ignore", comparable=["batch"])
-        staging = self._load(name, rows)
+        staging = self._load(name, rows, self._columns(name, comparable))
         with self._transaction() as sql:
             if sql.numbers(f"SELECT COUNT(*) FROM {_APPLIED_BATCHES} WHERE {sql.quote('batch')} = ?", marker) == [0]:
-                sql.copy(staging, self._table(name), rows.columns)
+                apply(sql, staging)
                 sql.execute(f"INSERT INTO {_APPLIED_BATCHES} VALUES (?)", marker)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Make each of ``rows`` the one row of its key in a table. Doing so again changes nothing."""
-        rows, key = rows.toDF(*self._columns(name, rows.columns)), self._columns(name, key)
-        table, staging = self._table(name), self._load(name, rows, comparable=key)
-        with self._transaction() as sql:
-            same_key = " AND ".join(f"{staging}.{column} = {table}.{column}" for column in map(sql.quote, key))
-            sql.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})")
-            sql.copy(staging, table, rows.columns)
-
     def _table(self, name: str) -> str:
         return self.table_names.get(name, name)
 
     def _columns(self, name: str, columns: Sequence[str]) -> list[str]:
         return [self.column_names.get(name, {}).get(column, column) for column in columns]
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: str, platforms: Sequence[int], first_id: int | None = None) -> DataFrame:
         """Read a table in parallel ranges of its id. Rows added later stay out, however often it is evaluated."""
         columns = schemas.column_names(schema)
         ours = dict(zip(self._columns(name, columns), columns))
         table, id_column = self._table(name), next(iter(ours))
         with self._transaction() as sql:
             low, high = sql.numbers(f"SELECT MIN({sql.quote(id_column)}), MAX({sql.quote(id_column)}) FROM {table}")
-        rows = self.spark.read.jdbc(self.location, table, id_column, low, high, self.connections, None, self.properties)
-        return rows.where(F.col(id_column) <= high).withColumnsRenamed(ours)
+            if self._wanted_devices:
+                table = self._rows_of_wanted_devices(sql, name, platforms)
+        first = low if first_id is None else first_id
+        ranges = min(max(low, first), high), high, self.connections
+        rows = self.spark.read.jdbc(self.location, table, id_column, *ranges, None, self.properties)
+        return rows.where(F.col(id_column).between(first, high)).withColumnsRenamed(ours)
+
+    def _rows_of_wanted_devices(self, sql: "_Statements", name: str, platforms: Sequence[int]) -> str:
+        def joined(os: int) -> str:
+            appid, device = map(sql.quote, self._columns(name, ["appid", _DEVICE_ID_COLUMNS[os]]))
+            return (
+                f"SELECT logged.* FROM {self._table(name)} logged JOIN {self._wanted_devices} wanted "
+                f"ON logged.{appid} = wanted.{sql.quote('appid')} AND logged.{device} = wanted.{sql.quote('device_id')}"
+            )
+
+        return f"({' UNION ALL '.join(map(joined, platforms))}) wanted_rows"
 
     def _load(self, name: str, rows: DataFrame, comparable: Sequence[str] = ()) -> str:
-        """Fill the staging table of a table with exactly ``rows``, and return its name."""
+        """Fill the staging table of a table with exactly the staged ``rows``, and return its name."""
         staging = f"tapledger_{name}"
-        rows = stage(rows, "database-rows")
         for _ in range(_LOAD_ATTEMPTS):
             self._write(rows, staging, "overwrite", comparable)
             # A task whose executor is lost just after its commit runs again and inserts its rows twice.
@@ -174,9 +242,9 @@ class _Statements:
             row.next()
             return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
 
-    def copy(self, source: str, target: str, columns: Sequence[str]) -> None:
+    def copy(self, source: str, target: str, columns: Sequence[str], condition: str = "1 = 1") -> None:
         names = ", ".join(map(self.quote, columns))
-        self.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}")
+        self.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {source} WHERE {condition}")
 
     def _prepared(self, text: str, values: Sequence[str]) -> closing:
         statement = self._connection.prepareStatement(text)

@@ -16,11 +16,14 @@ class Ledger:
     output follows from it, which is why any later step can be repeated after a failure.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int | None = None):
+        def table(name: str, schema: str, *partition_by: str) -> AppendTable:
+            return AppendTable(spark, f"{folder}/{name}", schema, partition_by, merge_every)
+
         self.folder = folder
-        self.handled = AppendTable(spark, f"{folder}/handled_events", schemas.ENRICHED_EVENTS)
-        self.logs = AppendTable(spark, f"{folder}/logs", schemas.LOG_ROWS, partition_by=("log_kind", "os"))
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", schemas.DEAD_LETTERS)
-        self.unattributed = AppendTable(spark, f"{folder}/unattributed_events", schemas.UNATTRIBUTED_EVENTS)
-        self.rescued_payments = AppendTable(spark, f"{folder}/rescued_payments", schemas.TABLES["pay_log"])
-        self.repaired_messages = AppendTable(spark, f"{folder}/repaired_messages", schemas.MESSAGES)
+        self.handled = table("handled_events", schemas.ENRICHED_EVENTS)
+        self.logs = table("logs", schemas.LOG_ROWS, "log_kind", "os")
+        self.dead_letters = table("dead_letters", schemas.DEAD_LETTERS)
+        self.unattributed = table("unattributed_events", schemas.UNATTRIBUTED_EVENTS)
+        self.rescued_payments = table("rescued_payments", schemas.TABLES["pay_log"])
+        self.repaired_messages = table("repaired_messages", schemas.MESSAGES)

@@ -10,25 +10,25 @@ from tapledger.operators.grouping import overall, stack
 from tapledger.operators.messages import COPY_KEY, check_messages, timed_by_arrival
 from tapledger.session import run_together
 from tapledger.sources import schemas
-from tapledger.sources.scratch import output_folder
+from tapledger.sources.scratch import output_folder, stage
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables, unify_clicks
-from tapledger.streaming.job import DISORDER_MARGIN, StreamJob, new_events
+from tapledger.streaming.job import DISORDER_MARGIN, DeviceJob, new_events
 from tapledger.streaming.replay import DEFAULT_BATCHES, replay
 
-_ACTIVATIONS = (
-    "device_key string, event_id bigint, os int, active_ts timestamp, "
-    "match_key string, click_id bigint, plan_id string, channel_id string"
-)
+_CREDIT = "active_ts timestamp, match_key string, click_id bigint, plan_id string, channel_id string"
+_ACTIVATIONS = f"device_key string, event_id bigint, os int, {_CREDIT}"
+_UNDECIDED = f"{schemas.EVENTS}, {_CREDIT}"
 
 
-class ClickAttributionJob(StreamJob):
+class ClickAttributionJob(DeviceJob):
     """Attributes each device's first launch to arrive, and appends it to ``activations`` once.
 
     It is started with three streams that advance together: messages, Android clicks and iOS clicks. A
     stream-stream join would pair every click with every launch of a shared address and hold organic
     devices back until a watermark passes. Here, recent clicks are kept in a table for the as-of join,
-    and every activation is decided in the batch in which it arrives.
+    and every activation is decided in the batch in which it arrives. Only those of the very latest instant stay
+    ``undecided`` until a later time is seen, since the next batch may bring a click or launch of the same instant.
     """
 
     # A click is identified by its platform and id; messages have no ``click_os``.
@@ -38,7 +38,7 @@ class ClickAttributionJob(StreamJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.activations = self.append_table("activations", _ACTIVATIONS)
-        self.activated = self.state_table("activated_devices", "device_key string", merge=lambda rows: rows)
+        self.undecided = self.replaced_table("undecided", _UNDECIDED)
         self.clicks = self.state_table("recent_clicks", schemas.CLICKS, merge=lambda rows: rows)
 
     def prepare(self, messages: DataFrame, android_clicks: DataFrame, ios_clicks: DataFrame) -> DataFrame:
@@ -47,26 +47,32 @@ class ClickAttributionJob(StreamJob):
         )
         return stack(check_messages(messages), clicks)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        events = timed_by_arrival(new_events(batch))
-        known = self.activated.read_near(events, ["device_key"], before=batch_id)
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
+        left_over = schemas.conform(self.undecided.read(before=batch_id), schemas.EVENTS)
+        events = stack(timed_by_arrival(new_events(batch)), left_over)
         new_clicks = batch.where("is_first AND click IS NOT NULL").select("click.*")
         clicks = stack(self.clicks.read(before=batch_id), new_clicks)
         activations = reusable(new_activations(events, known), "activations", joined_to=clicks)
-        credited = attribute(activations, clicks, "device_key", self.rule).withColumnRenamed("ts", "active_ts")
+        credited = attribute(activations, clicks, "device_key", self.rule).withColumn("active_ts", F.col("ts"))
+        is_final = F.lit(True)
+        if self.ties_may_follow:
+            is_final = F.col("ts") < overall(batch, F.max(F.coalesce("last_copy_at", "click.click_ts")))
+        credited = stage(credited.withColumn("is_final", is_final), "credited")
         too_old = None
         if self.rule.lookback is not None:
-            oldest_needed = shifted(overall(batch, F.min("arrived_at")), -(self.rule.lookback + DISORDER_MARGIN))
+            oldest_needed = shifted(overall(events, F.min("ts")), -(self.rule.lookback + DISORDER_MARGIN))
             too_old = F.col("click_ts") < oldest_needed
         run_together(
             self.spark,
-            lambda: self.activations.write_batch(credited, batch_id),
-            lambda: self.activated.update(activations, batch_id),
+            lambda: self.activations.write_batch(credited.where("is_final"), batch_id),
+            lambda: self.devices.update(credited.where("is_final"), batch_id),
+            lambda: self.undecided.replace(credited.where("NOT is_final"), batch_id),
             lambda: self.clicks.update(new_clicks, batch_id, expired=too_old),
         )
 
     def result(self) -> DataFrame:
-        return self.activations.read()
+        """All activations, those of the latest instant with the credit that they have so far."""
+        return stack(self.activations.read(), schemas.conform(self.undecided.read(), _ACTIVATIONS))
 
 
 def stream_click_attribution(

@@ -6,82 +6,87 @@ from pyspark.sql import functions as F
 from tapledger.functions.times import utc_date
 from tapledger.operators.grouping import lookup, stack
 from tapledger.session import run_together
+from tapledger.sources.schemas import column_names
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
-from tapledger.streaming.job import StreamJob, new_events, summed_by
+from tapledger.streaming.job import DeviceJob, new_events, summed_by
 from tapledger.streaming.replay import DEFAULT_BATCHES, replay
 
 _DEVICES = (
     "device_key string, active_event_id bigint, active_ts timestamp, last_launch_ts timestamp, "
     "launch_count bigint, older_launch_count bigint"
 )
-_LAUNCH_DAYS = "device_key string, appid string, day date"
 _COHORTS = "appid string, active_day date, retention_days int, device_count bigint"
 
 
-class DeviceStateJob(StreamJob):
+class DeviceStateJob(DeviceJob):
     """Keeps each device's activation and latest launch.
 
     The first launch to *arrive* fixes the activation for good. A launch with an older time that arrives
-    later does not move it, and is counted in ``older_launch_count``.
+    later does not move it, and is counted in ``older_launch_count``. Of launches that arrive at the same
+    instant the lowest id wins, even from a later batch, so the state keeps the times of that first instant.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.devices = self.state_table("devices", _DEVICES, self._merge)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        launches = new_events(batch).where("kind = 'launch'").select("device_key", "event_id", "ts", "arrived_at")
-        first = F.expr("min_by(struct(event_id, ts), struct(arrived_at, event_id)) AS first")
-        activations = (
-            launches.groupBy("device_key")
-            .agg(first)
-            .join(self.devices.read_near(launches, ["device_key"], before=batch_id), "device_key", "left")
-            .selectExpr(
-                "device_key",
-                "coalesce(active_event_id, first.event_id) AS active_event_id",
-                "coalesce(active_ts, first.ts) AS active_ts",
-            )
+    device_schema = f"{_DEVICES}, first_arrival timestamp, first_times array<struct<ts:timestamp,launches:bigint>>"
+
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
+        new = new_events(batch).where("kind = 'launch'").selectExpr("device_key", "event_id", "ts", "arrived_at")
+        known = known.join(new.select("device_key").distinct(), "device_key", "left_semi")
+        # The launches of a device's first instant are weighed anew. Of its others, only the totals are left.
+        first_instant = known.selectExpr(
+            "device_key",
+            "first_arrival AS arrived_at",
+            "struct(first_arrival AS arrived_at, active_event_id AS event_id, active_ts AS ts) AS claim",
+            "inline(first_times)",
+        )
+        older_at_first = "reduce(first_times, 0L, (n, one) -> n + IF(one.ts < active_ts, one.launches, 0))"
+        others = known.selectExpr(
+            "device_key",
+            "last_launch_ts AS ts",
+            "launch_count - reduce(first_times, 0L, (n, one) -> n + one.launches) AS launches",
+            f"older_launch_count - {older_at_first} AS older",
+        )
+        new = new.groupBy("device_key", "arrived_at", "ts").agg(
+            F.min(F.struct("arrived_at", "event_id", "ts")).alias("claim"), F.count("*").alias("launches")
         )
-        changes = (
-            lookup(launches, activations, ["device_key"])
-            .groupBy(*activations.columns)
+        rows = reusable(stack(new, first_instant, others), "launches")
+        is_of_first_instant = F.col("arrived_at") == F.col("first.arrived_at")
+        states = (
+            lookup(rows, rows.groupBy("device_key").agg(F.min("claim").alias("first")), ["device_key"])
+            .groupBy("device_key", "first")
             .agg(
                 F.max("ts").alias("last_launch_ts"),
-                F.count("*").alias("launch_count"),
-                F.count_if(F.expr("ts < active_ts")).alias("older_launch_count"),
+                F.sum("launches").alias("launch_count"),
+                F.expr("sum(coalesce(older, IF(ts < first.ts, launches, 0))) AS older_launch_count"),
+                F.collect_list(F.when(is_of_first_instant, F.struct("ts", "launches"))).alias("first_times"),
             )
+            .selectExpr("*", "first.event_id AS active_event_id", "first.ts AS active_ts")
+            .withColumn("first_arrival", F.col("first.arrived_at"))
         )
-        self.devices.update(changes, batch_id)
+        self.devices.update(states, batch_id)
 
     def result(self) -> DataFrame:
-        return self.devices.read()
+        return self.all_devices().select(*column_names(_DEVICES))
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        # All rows of a device repeat the same activation.
-        return rows.groupBy("device_key").agg(
-            *(F.max(name).alias(name) for name in ("active_event_id", "active_ts", "last_launch_ts")),
-            *(F.sum(name).alias(name) for name in ("launch_count", "older_launch_count")),
-        )
 
-
-class RetentionJob(StreamJob):
+class RetentionJob(DeviceJob):
     """Keeps cohort retention by event time. A late, older launch moves its device to an earlier cohort.
 
     For the devices of a batch, it takes back what their known launch days added to the counts and adds
     what all their days add now. Where nothing moved, the two cancel.
     """
 
+    device_schema = "device_key string, days array<struct<appid:string,day:date>>"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.launch_days = self.state_table("launch_days", _LAUNCH_DAYS, merge=lambda rows: rows)
         self.cohorts = self.state_table("cohorts", _COHORTS, self._merge)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         launches = new_events(batch).where("kind = 'launch'").select("device_key", "appid", utc_date("ts").alias("day"))
-        known = self.launch_days.read_for(launches, ["device_key"], before=batch_id)
+        known = known.join(launches.select("device_key").distinct(), "device_key", "left_semi")
+        known = known.select("device_key", F.inline("days"))
         days = stack(launches, known.withColumn("known_day", F.col("day")))
         days = reusable(days.groupBy(*launches.columns).agg(F.max("known_day").alias("known_day")), "launch-days")
         # This window holds one row per date, however often the device launched.
@@ -93,10 +98,11 @@ class RetentionJob(StreamJob):
             .selectExpr("appid", "active_day", "datediff(day, active_day) + 1 AS retention_days", "change")
             .withColumnRenamed("change", "device_count")
         )
+        states = days.groupBy("device_key").agg(F.collect_list(F.struct("appid", "day")).alias("days"))
         run_together(
             self.spark,
             lambda: self.cohorts.update(self._merge(corrections), batch_id),
-            lambda: self.launch_days.update(days.where("known_day IS NULL"), batch_id),
+            lambda: self.devices.update(states, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """What all streaming jobs share: each event once, and output that a repeated batch cannot double.
 
-Which events have been seen is by far the largest state, so it lives in Spark's RocksDB state store,
-where a batch touches only its own keys. Everything else is kept in Parquet tables written per batch id.
+The state that grows with the history is which events have been seen and what is known of each device. Both live in
+Spark's RocksDB state store, where a batch touches only its own keys. Counters and what expires within days are kept
+in Parquet tables written per batch id.
 """
 
 from abc import ABC, abstractmethod
@@ -9,16 +10,18 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.operators.grouping import first_per_key, stack
 from tapledger.operators.messages import ARRIVAL_ORDER, COPY_KEY, check_messages, valid_events
 from tapledger.sources import files
-from tapledger.sources.batches import AppendTable, StateTable
+from tapledger.sources.batches import AppendTable, ReplacedTable, StateTable
 from tapledger.sources.ledger import CHECKPOINT
+from tapledger.sources.parquet import no_rows
 from tapledger.sources.scratch import stage, staging_scope
+from tapledger.streaming.device_store import PROGRESS_KEY, DeviceStore
 from tapledger.streaming.state_store import start_stateful
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -27,6 +30,9 @@ DEFAULT_INTERVAL = "5 seconds"
 # partitions of a real broker lag behind each other.
 DISORDER_MARGIN = timedelta(days=1)
 
+# An entry that counts as having arrived at this time is never forgotten.
+_FAR_FUTURE = "TIMESTAMP '9000-01-01 00:00:00Z'"
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and output together in one folder, and resumes from there.
@@ -37,13 +43,15 @@ class StreamJob(ABC):
     # Prepared rows that are equal in these columns are copies of each other.
     copy_key: Sequence[str] = COPY_KEY
 
-    # The number of batches after which a state table is merged into a new snapshot.
+    # The number of batches after which the folders of a table are merged.
     compact_every = 50
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.checkpoint = f"{self.folder}/{CHECKPOINT}"
+        # Whether the next batch may bring more rows with the latest time of this one. A replay rules that out.
+        self.ties_may_follow = True
 
     def start(
         self,
@@ -65,8 +73,15 @@ class StreamJob(ABC):
         entries = files.child_names(self.spark, self.folder)
         if entries and CHECKPOINT not in entries:
             raise ValueError(f"{self.folder} holds output but no checkpoint; a new stream needs an empty folder")
+        rows = self.prepare(*streams)
+        watched, windows = rows, []
+        if remember is not None:
+            # The windows overlap by half, so two copies within one span always share a window.
+            span = int(remember.total_seconds())
+            watched = rows.withWatermark("arrived_at", f"{int(DISORDER_MARGIN.total_seconds())} seconds")
+            windows = [F.window("arrived_at", f"{2 * span} seconds", f"{span} seconds")]
         writer = (
-            _with_copy_counts(self.prepare(*streams), self.copy_key, remember)
+            stack(rows.withColumn("counted_in", F.lit(2 if windows else 1)), self._running_state(watched, windows))
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(partial(self._run_batch, after_batch=after_batch))
@@ -97,20 +112,111 @@ class StreamJob(ABC):
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         """An append-only table in the job's folder."""
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, merge_every=self.compact_every)
 
     def state_table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> StateTable:
         """A table of keyed state in the job's folder."""
         return StateTable(self.spark, f"{self.folder}/{name}", schema, merge, self.compact_every)
 
+    def replaced_table(self, name: str, schema: str) -> ReplacedTable:
+        """A small table in the job's folder that each batch replaces."""
+        return ReplacedTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _running_state(self, rows: DataFrame, windows: Sequence[Column]) -> DataFrame:
+        """The running counts of copies to which the rows of each batch have added.
+
+        ``dropDuplicates`` would keep an arbitrary copy instead of the first, and send all copies of a key
+        to one task. A count is combined before the shuffle and stores only a number per key.
+        """
+        return rows.groupBy(*self.copy_key, *windows).count().selectExpr(*self.copy_key, "count AS copies_so_far")
+
     def _run_batch(self, rows: DataFrame, batch_id: int, after_batch: Callable[[int], object] | None) -> None:
         with staging_scope(self.spark):
-            # Staging evaluates the stateful step exactly once. Reading back through the job's own session
-            # restores adaptive execution, which Spark turns off inside a stateful stream.
-            self.handle(stage(_first_arrivals(rows, self.copy_key), "batch", reader=self.spark), batch_id)
+            self._take_batch(rows, batch_id)
         if after_batch:
             after_batch(batch_id)
 
+    def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.handle(self._first_arrivals(rows, self.copy_key), batch_id)
+
+    def _first_arrivals(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        # A key is new if this batch accounts for all its copies so far. Real rows have no count and so sort first.
+        is_first = F.expr("sum(counted_in) >= zeroifnull(sum(copies_so_far)) AS is_first")
+        last_copy_at = F.max("arrived_at").alias("last_copy_at")
+        firsts = first_per_key(rows, key, ["copies_so_far", *ARRIVAL_ORDER], is_first, last_copy_at)
+        # Staging evaluates the stateful step exactly once. Reading back through the job's own session
+        # restores adaptive execution, which Spark turns off inside a stateful stream.
+        return stage(firsts.drop("counted_in", "copies_so_far"), "batch", reader=self.spark)
+
+
+class DeviceJob(StreamJob):
+    """A job that also keeps a row of ``device_schema`` per device; see :mod:`tapledger.streaming.device_store`."""
+
+    device_schema = "device_key string"
+
+    # A batch reads the device changes of at most about this many earlier ones.
+    hand_over_every = 4
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.devices = DeviceStore(spark, f"{self.checkpoint}/devices", self.device_schema, self.hand_over_every)
+        self._progress: int | None = None
+
+    def opening_devices(self) -> DataFrame:
+        """The devices that are known before the first batch."""
+        return no_rows(self.spark, self.device_schema)
+
+    def earlier_events(self) -> DataFrame | None:
+        """A stream of the ``event_id`` values that were handled before the first batch, if there are any.
+
+        They are recognized only by a job that remembers events for ever.
+        """
+        return None
+
+    @abstractmethod
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
+        """As :meth:`StreamJob.handle`; ``known`` has the state, before this batch, of at least its devices."""
+
+    def all_devices(self) -> DataFrame:
+        """The state of every device as of the last finished batch."""
+        batches = self.finished_batches()
+        if not batches:
+            return no_rows(self.spark, self.device_schema)
+        store = self.spark.read.format("statestore").load(self.checkpoint, batchId=batches - 1)
+        entries = store.where("key.state_of IS NOT NULL").selectExpr("value.max AS state").distinct()
+        entries = stage(entries, "device-entries")
+        return self.devices.current(entries, entries.agg(_progress()).first()[0], before=batches)
+
+    def _running_state(self, rows: DataFrame, windows: Sequence[Column]) -> DataFrame:
+        """One aggregation for the copies, which have no ``state_of``, and the devices, which have no copy key."""
+        touched = F.concat(F.array(F.lit(None)), F.array_compact(F.array("device_key", F.lit(PROGRESS_KEY))))
+        for_ever = F.expr(f"{_FAR_FUTURE} AS arrived_at")
+        is_copy = F.col("state_of").isNull()
+        keys = rows.withColumn("state_of", F.explode(touched)).select(
+            *(F.when(is_copy, F.col(name)).alias(name) for name in self.copy_key),
+            "state_of",
+            # The metadata is what marks a column as having a watermark.
+            F.when(is_copy, F.col("arrived_at"))
+            .otherwise(for_ever)
+            .alias("arrived_at", metadata=rows.schema["arrived_at"].metadata),
+        )
+        states = self.devices.stream(self.opening_devices)
+        inputs = [keys, states.select(F.expr("state.device_key AS state_of"), "state", for_ever)]
+        if (earlier := self.earlier_events()) is not None:
+            inputs.append(earlier.select(F.expr("event_id AS copy_id"), F.expr("true AS is_valid"), for_ever))
+        groups = stack(*inputs).groupBy(*self.copy_key, "state_of", *windows)
+        return groups.agg(F.count("*").alias("copies_so_far"), F.max("state").alias("state")).drop("window")
+
+    def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self._progress is not None:
+            self.devices.release(self._progress)
+        rows = self._first_arrivals(rows, [*self.copy_key, "state_of"])
+        self._progress, arrivals = rows.agg(_progress(), F.count("is_first")).first()
+        # A batch may also consist of nothing but the states that were handed over.
+        if arrivals:
+            known = self.devices.current(rows.select("state"), self._progress, before=batch_id)
+            self.handle(rows.where("is_first IS NOT NULL").drop("state_of", "state"), batch_id, known)
+
 
 def new_events(batch: DataFrame) -> DataFrame:
     """The valid events of a batch of checked messages that no earlier batch held."""
@@ -126,26 +232,5 @@ def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def _with_copy_counts(rows: DataFrame, key: Sequence[str], remember: timedelta | None) -> DataFrame:
-    """The rows of a stream, plus the running counts of copies to which the rows of each batch have added.
-
-    ``dropDuplicates`` would keep an arbitrary copy instead of the first, and send all copies of a key
-    to one task. A count is combined before the shuffle and stores only a number per key.
-    """
-    if remember is None:
-        groups, counted_in = rows.groupBy(*key), 1
-    else:
-        # The windows overlap by half, so two copies within one span always share a window.
-        span = int(remember.total_seconds())
-        watched = rows.withWatermark("arrived_at", f"{int(DISORDER_MARGIN.total_seconds())} seconds")
-        groups, counted_in = watched.groupBy(*key, F.window("arrived_at", f"{2 * span} seconds", f"{span} seconds")), 2
-    counts = groups.count().selectExpr(*key, "count AS copies_so_far")
-    return stack(rows.withColumn("counted_in", F.lit(counted_in)), counts)
-
-
-def _first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    # A key is new if this batch accounts for all its copies so far. Real rows have no count and so sort first.
-    is_first = F.expr("sum(counted_in) >= zeroifnull(sum(copies_so_far)) AS is_first")
-    last_copy_at = F.max("arrived_at").alias("last_copy_at")
-    firsts = first_per_key(rows, key, ["copies_so_far", *ARRIVAL_ORDER], is_first, last_copy_at)
-    return firsts.drop("counted_in", "copies_so_far")
+def _progress() -> Column:
+    return F.max(F.when(F.col("state.device_key") == PROGRESS_KEY, F.col("state.version")))

@@ -1,43 +1,63 @@
 """The attribution service in live operation, connected to a broker, a database and a cache."""
 
+import math
 import time
+from dataclasses import replace
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.domain import LOG_KINDS
-from tapledger.operators.devices import cache_entries, cache_first, states_after
-from tapledger.operators.enrichment import accepted
+from tapledger.functions.identifiers import device_id
+from tapledger.functions.times import day_number, shifted
+from tapledger.operators.devices import cache_entries, cache_first, states_after, stored_states
+from tapledger.operators.enrichment import accepted, enrich
+from tapledger.operators.grouping import stack
 from tapledger.operators.logs import stored_layout
 from tapledger.operators.messages import check_messages
 from tapledger.operators.statistics import STATISTICS, Statistic
-from tapledger.settings import BrokerSettings, DatabaseSettings, ServiceSettings
-from tapledger.sources.broker import message_stream
+from tapledger.settings import AttributionSettings, BrokerSettings, DatabaseSettings, ServiceSettings
+from tapledger.sources.broker import message_stream, require_starting_point
 from tapledger.sources.cache import KeyValueCache
 from tapledger.sources.database import Database
+from tapledger.sources.parquet import no_rows
 from tapledger.sources.scratch import output_folder, stage
 from tapledger.sources.tables import table_path
+from tapledger.streaming.click_mirror import ClickMirror
 from tapledger.streaming.service import AttributionService
 
+_STATE_TIMES = ("active_ts", "last_launch_ts")
+
 
 class LiveService(AttributionService):
     """The :class:`AttributionService` on the wall clock, keeping a database and a cache up to date.
 
-    Its own folder remains the record that restarts rely on. After each batch, the new log rows, the
-    changed statistics and the changed device states are copied out in ways that are safe to repeat. The
-    service must be the only writer of the database's statistics.
+    A device is looked up in the cache, then in the service's own state, and only if both miss it in the
+    database's logs, by its key. Clicks are fetched from the database once each.
+
+    The service's own folder remains the record that restarts rely on. After each batch, the new log rows, the
+    increments of the statistics and the changed device states are copied out in ways that are safe to repeat.
+    The dates of the statistics and the times in the cache are those of the settings' ``time_zone``.
     """
 
     def __init__(self, spark: SparkSession, settings: ServiceSettings, cache: KeyValueCache | None = None):
         super().__init__(spark, settings.output, settings.database.open(spark), settings.attribution.rule())
         self.settings = settings
         self.cache = cache or (KeyValueCache.redis(settings.cache) if settings.cache else None)
+        self.database = self.stored if isinstance(self.stored, Database) else None
+        self.mirror = self.database and ClickMirror(self, self.database)
+        # The time of an event is that of its batch, so it need not wait for others of the same time.
+        self.ties_may_follow = False
 
     def serve(self, catch_up_only: bool = False) -> StreamingQuery:
         """Start or resume on the configured broker; with ``catch_up_only``, stop once nothing is left."""
         settings, broker = self.settings, self.settings.broker
+        if not self.finished_batches():
+            # Whatever the broker still holds from before would count again, as today's traffic.
+            require_starting_point(broker.source, broker.options)
         messages = message_stream(self.spark, broker.source, broker.topics, broker.options)
         interval = None if catch_up_only else broker.interval
         remember = timedelta(days=settings.remember_days) if settings.remember_days else None
@@ -46,52 +66,79 @@ class LiveService(AttributionService):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return check_messages(messages, self.settings.broker.accept_unstamped)
 
-    def stamp(self, events: DataFrame) -> DataFrame:
+    def opening_devices(self) -> DataFrame:
+        return no_rows(self.spark, self.device_schema) if self.database else super().opening_devices()
+
+    def judge(self, events: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
         # A literal, because current_timestamp() would differ between the several queries of one batch.
-        return events.withColumn("ts", F.timestamp_seconds(F.lit(int(time.time()))))
+        now = F.timestamp_seconds(F.lit(int(time.time())))
+        known, clicks = self._look_up(events, known), self._clicks(batch_id, now)
+        return enrich(events.withColumn("ts", now), known, clicks, self.rule)
 
-    def known_states(self, events: DataFrame, batch_id: int) -> DataFrame:
-        recorded = super().known_states(events, batch_id)
-        if self.cache is None:
-            return recorded
-        return cache_first(stage(self.cache.get(events.select("device_key").distinct()), "cache-entries"), recorded)
+    def increments(self, statistic: Statistic, events: DataFrame) -> DataFrame:
+        local = self._on_local_clock(events, "ts", "active_ts", "prev_launch_ts")
+        return super().increments(statistic, local.withColumn("day_number", day_number("ts", "active_ts")))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        super().handle(batch, batch_id)
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
+        super().handle(batch, batch_id, known)
         events = accepted(self.ledger.handled.read_batch(batch_id))
-        if self.cache is not None:
-            self.cache.put(cache_entries(states_after(events)))
-        if isinstance(self.stored, Database):
-            self._copy_logs(batch_id)
-            for statistic in STATISTICS:
-                self._copy_statistic(statistic, events, batch_id)
+        if self.cache:
+            self.cache.put(cache_entries(self._on_local_clock(states_after(events), *_STATE_TIMES)))
+        if self.database:
+            self._copy_to_database(events, batch_id)
+
+    def _look_up(self, events: DataFrame, known: DataFrame) -> DataFrame:
+        phone = device_id(F.col("os"), F.col("oaid"), F.col("uuid")).alias("device_id")
+        devices = events.select("device_key", "appid", phone).distinct()
+        if self.cache:
+            entries = stage(self.cache.get(devices.select("device_key").distinct()), "cache-entries")
+            zone = F.when(F.col("found_in") == "cache", self.settings.time_zone).otherwise("UTC")
+            known = cache_first(entries, known).withColumns({ts: F.to_utc_timestamp(ts, zone) for ts in _STATE_TIMES})
+        known = stage(known, "known-devices")
+        missing = devices.join(known, "device_key", "left_anti")
+        if not self.database or missing.isEmpty():
+            return known
+        return stack(known, stage(stored_states(self.database.logs_of(missing)), "logged-devices"))
+
+    def _clicks(self, batch_id: int, now: Column) -> DataFrame:
+        if not self.mirror:
+            return self.stored.clicks()
+        return self.mirror.refresh(batch_id, None if self.rule.lookback is None else shifted(now, -self.rule.lookback))
+
+    def _on_local_clock(self, rows: DataFrame, *times: str) -> DataFrame:
+        return rows.withColumns({name: F.from_utc_timestamp(name, self.settings.time_zone) for name in times})
 
     @cached_property
     def _stream_id(self) -> str:
         """The id that Spark gave this stream at its first start, and that restarts keep."""
         return self.spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first()["id"]
 
-    def _copy_logs(self, batch_id: int) -> None:
+    def _copy_to_database(self, events: DataFrame, batch_id: int) -> None:
         rows, batch_name = self.ledger.logs.read_batch(batch_id), f"{self._stream_id}/{batch_id}"
         for kind in LOG_KINDS:
-            self.stored.append_once(f"{kind}_log", stored_layout(rows, kind).drop("log_id"), batch_name)
-
-    def _copy_statistic(self, statistic: Statistic, events: DataFrame, batch_id: int) -> None:
-        key = list(statistic.key)
-        changed = self.tallies[statistic.name].read_for(statistic.tally_events(events), key, before=batch_id + 1)
-        self.stored.upsert(statistic.name, statistic.as_table(changed), key)
+            self.database.append_once(f"{kind}_log", stored_layout(rows, kind).drop("log_id"), batch_name)
+        for statistic in STATISTICS:
+            increments = statistic.as_table(self.increments(statistic, events))
+            self.database.add_once(statistic.name, increments, [*statistic.key], [*statistic.counters], batch_name)
 
 
-def live_service_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def live_service_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Run the :class:`LiveService` with a data folder in place of its servers, until it has caught up.
 
-    Returns its statistics per app, plan and day, in which all the messages count for today.
+    All else comes from ``settings_file`` if one is named, which makes this a trial of that file. Returns the
+    statistics per app, plan and day, in which all the messages count for today. By default clicks of any age
+    count, since those of an archive are older than any lookback from today.
     """
-    settings = ServiceSettings(
-        output=output_folder(spark, output_dir, "live"),
-        broker=BrokerSettings(source=table_path(data_dir, "device_messages")),
-        database=DatabaseSettings(url=str(data_dir)),
-    )
+    output, source = output_folder(spark, output_dir, "live"), table_path(data_dir, "device_messages")
+    folders = {"output": output, "database": DatabaseSettings(url=str(data_dir)), "cache": None}
+    if settings_file:
+        settings = ServiceSettings.load(settings_file)
+        settings = replace(settings, **folders, broker=replace(settings.broker, source=source))
+    else:
+        any_age = AttributionSettings(lookback_days=math.inf)
+        settings = ServiceSettings(**folders, broker=BrokerSettings(source), attribution=any_age)
     service = LiveService(spark, settings)
     service.serve(catch_up_only=True).awaitTermination()
     return service.result()

@@ -13,61 +13,65 @@ from tapledger.sources import schemas
 from tapledger.sources.scratch import output_folder, stage
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
-from tapledger.streaming.job import StreamJob, new_events
+from tapledger.streaming.job import DeviceJob, new_events
 from tapledger.streaming.replay import DEFAULT_BATCHES, replay
 
 _HELD = f"{schemas.EVENTS}, status string, released_at timestamp"
 
 
-class PendingEventsJob(StreamJob):
+class PendingEventsJob(DeviceJob):
     """Holds such events until the launch arrives, or for at most ``patience``.
 
     Released events go to ``released`` and expired ones to the quarantine ``expired``. The clock is the
-    latest arrival of any message, valid or not, so a replay decides exactly as the live run did.
+    latest arrival of any message, valid or not, so a replay decides exactly as the live run did. An event
+    whose launch turns up in a later batch with the same or an earlier time never had to wait, and just leaves.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Tables, patience: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self.stored = stored
         self.patience = patience
-        self.launched = self.state_table("launched_devices", "device_key string", merge=DataFrame.distinct)
         self.waiting = self.state_table("waiting", _HELD, self._still_waiting)
         self.released = self.append_table("released", _HELD)
         self.expired = self.append_table("expired", _HELD)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.launched.start_from(lambda: stored_states(self.stored))
+    def opening_devices(self) -> DataFrame:
+        return stored_states(self.stored, with_launches=False)
+
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         launches = new_events(batch).where("kind = 'launch'")
         first_launches = launches.groupBy("device_key").agg(F.min("arrived_at").alias("launched_at"))
-        changes = stage(self._status_changes(batch, batch_id, first_launches), "status-changes")
+        changes = stage(self._status_changes(batch, batch_id, known, first_launches), "status-changes")
         run_together(
             self.spark,
             lambda: self.released.write_batch(changes.where("status = 'released'"), batch_id),
             lambda: self.expired.write_batch(changes.where("status = 'expired'"), batch_id),
             lambda: self.waiting.update(changes, batch_id),
-            lambda: self.launched.update(first_launches, batch_id),
+            lambda: self.devices.update(first_launches, batch_id),
         )
 
     def result(self) -> DataFrame:
         return stack(self.released.read(), self.expired.read(), self.waiting.read())
 
-    def _status_changes(self, batch: DataFrame, batch_id: int, first_launches: DataFrame) -> DataFrame:
-        """The events that this batch holds, releases or lets expire."""
+    def _status_changes(self, batch: DataFrame, batch_id: int, known: DataFrame, launches: DataFrame) -> DataFrame:
+        """The events that this batch holds, releases, lets expire or finds to have been held for nothing."""
         followers = new_events(batch).where("kind != 'launch'")
-        launched = self.launched.read_near(followers, ["device_key"], before=batch_id)
-        candidates = stack(lookup(followers, launched, ["device_key"], "left_anti"), self.waiting.read(before=batch_id))
-        held = lookup(reusable(candidates, "held-events"), first_launches, ["device_key"], "left").where(
-            "launched_at IS NULL OR launched_at > arrived_at"
-        )
+        candidates = stack(lookup(followers, known, ["device_key"], "left_anti"), self.waiting.read(before=batch_id))
+        held = lookup(reusable(candidates, "held-events"), launches, ["device_key"], "left")
         deadline = shifted("arrived_at", self.patience)
         in_time = F.col("launched_at") <= deadline
-        is_overdue = overall(batch, F.max("last_copy_at")) > deadline
+        status = (
+            F.when(F.col("launched_at") <= F.col("arrived_at"), "in_order")
+            .when(in_time, "released")
+            .when(overall(batch, F.max("last_copy_at")) > deadline, "expired")
+            .otherwise("waiting")
+        )
         decided = {
-            "old_status": F.col("status"),
-            "status": F.when(in_time, "released").when(is_overdue, "expired").otherwise("waiting"),
+            "old_status": F.coalesce("status", F.lit("in_order")),
+            "status": status,
             "released_at": F.when(in_time, F.col("launched_at")),
         }
-        return held.withColumns(decided).where("status IS DISTINCT FROM old_status")
+        return held.withColumns(decided).where("status != old_status")
 
     @staticmethod
     def _still_waiting(changes: DataFrame) -> DataFrame:

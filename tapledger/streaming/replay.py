@@ -53,6 +53,7 @@ def replay(
 
     if job.finished_batches() < len(periods):
         deliver(job.finished_batches())
+        job.ties_may_follow = False
         query = job.start(
             *(parquet_stream(spark, box.path, box.schema, {"recursiveFileLookup": "true"}) for box in inboxes.values()),
             interval="0 seconds",

@@ -3,46 +3,62 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule
-from tapledger.operators.devices import merge_states, states_after, stored_states
+from tapledger.operators.devices import states_after, stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside
+from tapledger.operators.grouping import overall, stack
 from tapledger.operators.logs import log_rows
 from tapledger.operators.messages import dead_letters, timed_by_arrival
 from tapledger.operators.statistics import STATISTICS, Statistic, side_by_side
 from tapledger.session import run_together
 from tapledger.sources import schemas
+from tapledger.sources.broker import parquet_stream
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
-from tapledger.sources.tables import Tables
-from tapledger.streaming.job import StreamJob, new_events
+from tapledger.sources.tables import HANDLED_IDS, Tables, table_path
+from tapledger.streaming.job import DeviceJob, new_events
 from tapledger.streaming.replay import DEFAULT_BATCHES, replay
 
 
-class AttributionService(StreamJob):
+class AttributionService(DeviceJob):
     """From raw messages to attributed logs, device state and the three statistics, batch by batch.
 
-    The first batch takes over the device state and the statistics of the ``stored`` tables, and every
+    The first start takes over the device state and the statistics of the ``stored`` tables, and every
     batch reads the clicks anew. An event's time is its arrival.
 
-    A batch first records its verdict on each event in the ledger. All other tables follow from that
-    record, so a batch that is repeated after a failure completes them with the same verdicts, even if
-    clicks have come in since.
+    A batch first records its verdict on each event. All other tables follow from that record, so a batch
+    that is repeated after a failure completes them with the same verdicts, even if clicks have come in since.
+
+    The events of the very latest instant whose device has no earlier activation are *undecided*: the next batch
+    may bring the launch that activates it at that instant. They count in the statistics as they stand, and
+    reach the ledger once a later time is seen.
     """
 
+    device_schema = schemas.DEVICE_STATES
+
     def __init__(self, spark: SparkSession, folder: str, stored: Tables, rule: MatchRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self.stored = stored
         self.rule = rule
-        self.ledger = Ledger(spark, self.folder)
-        self.devices = self.state_table("device_states", schemas.DEVICE_STATES, merge_states)
+        self.ledger = Ledger(spark, self.folder, self.compact_every)
+        self.verdicts = self.replaced_table("latest_verdicts", f"{schemas.ENRICHED_EVENTS}, is_final boolean")
         self.tallies = {stat.name: self.state_table(stat.name, stat.tally_schema, stat.add_up) for stat in STATISTICS}
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def opening_devices(self) -> DataFrame:
+        return stored_states(self.stored)
+
+    def earlier_events(self) -> DataFrame | None:
+        if self.stored.handled_ids() is None:
+            return None
+        return parquet_stream(self.spark, table_path(self.stored.location, HANDLED_IDS), "event_id bigint")
+
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         run_together(
             self.spark,
-            lambda: self._record_verdicts(new_events(batch), batch_id),
+            lambda: self._record_verdicts(batch, batch_id, known),
             lambda: self.ledger.dead_letters.write_batch(dead_letters(batch.where("is_first")), batch_id),
             *(partial(self._take_over, statistic) for statistic in STATISTICS),
         )
@@ -57,33 +73,39 @@ class AttributionService(StreamJob):
         )
 
     def statistic(self, statistic: Statistic) -> DataFrame:
-        """One of the statistics tables as of the last batch, stored rows included."""
-        return statistic.as_table(self.tallies[statistic.name].read())
+        """One of the statistics tables as of the last batch, stored rows and undecided events included."""
+        undecided = self.increments(statistic, accepted(self.verdicts.read().where("NOT is_final")))
+        return statistic.as_table(statistic.add_up(self.tallies[statistic.name].read(), undecided))
 
     def result(self) -> DataFrame:
         """The three statistics side by side, per app, plan and the day on which the events happened."""
         return side_by_side(*map(self.statistic, STATISTICS))
 
-    def stamp(self, events: DataFrame) -> DataFrame:
-        """Give the events of a batch the time under which they are handled."""
-        return timed_by_arrival(events)
-
-    def known_states(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The state before this batch of at least the devices of ``events``."""
-        return self.devices.read_near(events, ["device_key"], before=batch_id)
-
-    def _record_verdicts(self, events: DataFrame, batch_id: int) -> None:
-        self.devices.start_from(lambda: stored_states(self.stored))
-        if not self.ledger.handled.has_batch(batch_id):
-            known = reusable(self.known_states(events, batch_id), "known-devices")
-            verdicts = enrich(self.stamp(events), known, self.stored.clicks(), self.rule)
-            self.ledger.handled.write_batch(verdicts, batch_id)
+    def judge(self, events: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
+        """The events of a batch with the time under which they are handled, enriched by their devices."""
+        return enrich(timed_by_arrival(events), reusable(known, "known-devices"), self.stored.clicks(), self.rule)
+
+    def increments(self, statistic: Statistic, events: DataFrame) -> DataFrame:
+        """What accepted events add to a statistic, as one tally per key."""
+        return statistic.add_up(statistic.tally_events(events))
+
+    def _record_verdicts(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
+        if self.ledger.handled.has_batch(batch_id):
+            return
+        if not self.ties_may_follow:
+            self.ledger.handled.write_batch(self.judge(new_events(batch), batch_id, known), batch_id)
+            return
+        left_over = schemas.conform(self.verdicts.read(before=batch_id).where("NOT is_final"), schemas.EVENTS)
+        verdicts = self.judge(stack(new_events(batch), left_over), batch_id, known)
+        is_final = F.least("ts", "active_ts") < overall(batch, F.max("last_copy_at"))
+        verdicts = self.verdicts.replace(verdicts.withColumn("is_final", is_final), batch_id)
+        self.ledger.handled.write_batch(verdicts.where("is_final"), batch_id)
 
     def _take_over(self, statistic: Statistic) -> None:
-        self.tallies[statistic.name].start_from(lambda: statistic.tally_stored(self.stored.read(statistic.name)))
+        self.tallies[statistic.name].start_from(lambda: statistic.tally_stored(self.stored.counters(statistic.name)))
 
     def _count(self, statistic: Statistic, events: DataFrame, batch_id: int) -> None:
-        self.tallies[statistic.name].update(statistic.add_up(statistic.tally_events(events)), batch_id)
+        self.tallies[statistic.name].update(self.increments(statistic, events), batch_id)
 
 
 def stream_attribution_job(

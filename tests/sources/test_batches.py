@@ -2,7 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tapledger.sources.batches import AppendTable, StateTable
+from tapledger.sources.batches import AppendTable, ReplacedTable, StateTable
 from tapledger.streaming.job import summed_by
 from tests.support.compare import tuples
 
@@ -47,6 +47,26 @@ def test_only_missing_keys_are_appended(spark, output_dir):
     assert folders(output_dir) == {"batch=0", "batch=1"}
 
 
+def test_merging_bounds_the_folders_and_loses_no_row_through_restarts(spark, output_dir):
+    for batch_ids in (range(0, 8), range(7, 13)):
+        table = AppendTable(spark, output_dir, SCHEMA, partition_by=["key"], merge_every=2)
+        for batch_id in batch_ids:
+            table.write_batch(one_row(spark, "ab"[batch_id % 2], batch_id), batch_id)
+            assert tuples(table.read_batch(batch_id), "n") == [(batch_id,)]
+    assert folders(output_dir) == {"batch=0-3", "batch=4-5", "batch=6", "batch=7", "batch=8-11", "batch=12"}
+    # What a merge leaves behind that is interrupted before it has removed its parts.
+    one_row(spark, "a", 2).write.partitionBy("key").parquet(f"{output_dir}/batch=2")
+    assert tuples(table.read(), "n", "key") == [(n, "ab"[n % 2]) for n in range(13)]
+
+
+def test_a_replaced_table_keeps_what_a_repeated_batch_needs(spark, output_dir):
+    table = ReplacedTable(spark, output_dir, SCHEMA)
+    for batch_id, key in [(0, "first"), (2, "second"), (3, "third"), (3, "repeated")]:
+        latest = table.replace(one_row(spark, key), batch_id)
+    assert tuples(latest, "key") + tuples(table.read(before=3), "key") == [("third",), ("second",)]
+    assert folders(output_dir) == {"batch=2", "batch=3"}
+
+
 def test_state_adds_up_through_replays_restarts_and_compactions(spark, output_dir):
     def reopened() -> StateTable:
         return StateTable(spark, output_dir, SCHEMA, summed_by("key"), compact_every=2)

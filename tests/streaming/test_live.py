@@ -2,9 +2,11 @@
 
 import json
 from contextlib import closing
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -16,6 +18,7 @@ from tapledger.sources.cache import KeyValueCache
 from tapledger.sources.database import Database
 from tapledger.sources.schemas import TABLES, column_types
 from tapledger.sources.tables import Tables
+from tapledger.streaming import click_mirror, live
 from tapledger.streaming.live import LiveService, live_service_job
 from tests.support import file_cache
 from tests.support.compare import tuples
@@ -27,8 +30,7 @@ EXAMPLE = Path(__file__).parents[2] / "examples" / "service.toml"
 def create_table(spark, url: str, name: str, schema: str) -> None:
     """Create a table whose first column the database numbers."""
     (id_column, _), *columns = column_types(schema).items()
-    text = "VARCHAR(100)" if name.endswith("_stats") else "CLOB"
-    others = ", ".join(f'"{column}" {type_.replace("string", text)}' for column, type_ in columns)
+    others = ", ".join(f'"{column}" {type_.replace("string", "VARCHAR(100)")}' for column, type_ in columns)
     with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
         numbered = f'"{id_column}" BIGINT GENERATED ALWAYS AS IDENTITY'
         connection.createStatement().execute(f"CREATE TABLE {name} ({numbered}, {others})")
@@ -71,7 +73,7 @@ def test_the_service_keeps_database_and_cache_up_to_date_through_a_failure(
     settings = ServiceSettings(output_dir, BrokerSettings(data.deliver()), connection)
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="connection lost"):
-        broken.setattr(Database, "upsert", fail)
+        broken.setattr(Database, "add_once", fail)
         LiveService(spark, settings, cache).serve(catch_up_only=True).awaitTermination()
     data.event("pay", "new", amount="4.00")
     data.deliver()
@@ -91,17 +93,43 @@ def test_the_service_keeps_database_and_cache_up_to_date_through_a_failure(
     assert [entry["planid"] for entry in entries] == ["clicked", "from the log"]
 
 
-def test_an_upsert_folds_repeated_keys_and_a_failed_one_changes_nothing(spark, database):
+def test_later_batches_see_new_clicks_and_activations_of_other_writers(spark, data, database, output_dir, monkeypatch):
+    def store(table: str, batch_name: str) -> None:
+        rows = Tables(spark, data.write()).read(table)
+        database.append_once(table, rows.drop(rows.columns[0]), batch_name)
+        data.rows[table].clear()
+
+    monkeypatch.setattr(click_mirror, "_OVERLAP_IDS", 0)
+    now = datetime.now(UTC).replace(microsecond=0)
+    data.click(now - timedelta(days=8), "too old", oaid="second")
+    for phone in ("first", "second"):
+        data.click(now, f"click of {phone}", oaid=phone)
+        data.log("active", f"{phone} of another writer", plan_id="logged", os=2)
+        store("android_click_log", phone)
+        store("active_log", phone)
+        data.event("launch", phone)
+        data.event("launch", f"{phone} of another writer", os=2)
+        connection = DatabaseSettings(database.location, connections=2)
+        service = LiveService(spark, ServiceSettings(output_dir, BrokerSettings(data.deliver()), connection))
+        service.serve(catch_up_only=True).awaitTermination()
+    counts = tuples(database.read("base_stats"), "plan_id", "launch_count", "active_count")
+    assert counts == [("click of first", 1, 1), ("click of second", 1, 1), ("logged", 2, 0)]
+    assert tuples(service.mirror.clicks.versions(None), "click_id") == [(2,), (3,)]
+
+
+def test_counters_grow_in_place_once_per_batch_and_a_failed_batch_changes_nothing(spark, database):
     def counters(*rows: tuple):
         keyed = spark.createDataFrame(list(rows), "plan_id string, channel_id string, launch_count bigint")
-        return keyed.selectExpr("*", "'app' AS app_id", "DATE '2024-03-08' AS stat_date")
+        return keyed.coalesce(1).selectExpr("*", "'app' AS app_id", "DATE '2024-03-08' AS stat_date")
 
-    key = ["app_id", "plan_id", "stat_date"]
-    database.append_once("base_stats", counters(("1", "a", 1), ("1", "a", 2), ("2", "a", 5)), "set-up")
-    database.upsert("base_stats", counters(("1", "a", 4), ("3", "a", 1)), key)
+    add = partial(database.add_once, "base_stats", key=["app_id", "plan_id", "stat_date"], counters=["launch_count"])
+    database.append_once("base_stats", counters(("1", "a", 1), ("1", "a", 2), ("2", "a", None)), "set-up")
+    for _ in range(2):
+        add(counters(("1", "b", 4), ("2", "b", 5), ("3", "b", 1)), batch_name="good")
     with pytest.raises(Exception, match="truncation"):
-        database.upsert("base_stats", counters(("1", "too long for the column" * 10, 9)), key)
-    assert tuples(database.read("base_stats"), "plan_id", "launch_count") == [("1", 4), ("2", 5), ("3", 1)]
+        add(counters(("1", "a", 9), ("4", "too long for the column" * 10, 9)), batch_name="bad")
+    stored = tuples(database.read("base_stats"), "stat_id", "plan_id", "channel_id", "launch_count")
+    assert stored == [(1, "1", "a", 5), (2, "1", "a", 2), (3, "2", "a", 5), (4, "3", "b", 1)]
 
 
 def test_a_log_can_be_one_table_per_platform_under_other_names(spark, data, database, output_dir):
@@ -136,6 +164,39 @@ def test_on_a_data_folder_all_messages_count_for_today(spark, data):
     assert started <= day <= datetime.now(UTC).date() and counts == [2, 1]
 
 
+@pytest.mark.parametrize("remember", ["# remember_days", "remember_days"])
+def test_the_example_settings_serve_folders_and_attribute_a_recent_click(spark, data, tmp_path, output_dir, remember):
+    path, now = tmp_path / "service.toml", datetime.now(UTC)
+    path.write_text(EXAMPLE.read_text().replace("# remember_days", remember).replace("= 256", "= 2"))
+    data.click(now - timedelta(days=1), "recent", oaid="p")
+    data.click(now - timedelta(days=8), "too old", imei="i")
+    for _ in range(2):
+        data.event("launch", "p", imei="i", event_id=1)
+    served = live_service_job(spark, data.write(), output_dir, settings_file=str(path))
+    assert tuples(served, "plan_id", "launch_count", "active_count") == [("recent", 1, 1)]
+
+
+def test_a_first_start_on_kafka_must_be_told_where_to_begin(spark, data, output_dir):
+    example = ServiceSettings.load(EXAMPLE)
+    assert "startingOffsets" in example.broker.options and example.remember_days is None
+    settings = ServiceSettings(output_dir, replace(example.broker, options={}), DatabaseSettings(data.write()))
+    with pytest.raises(ValueError, match="startingOffsets"):
+        LiveService(spark, settings).serve()
+
+
+def test_statistics_and_cache_follow_the_business_day(spark, data, cache, output_dir, monkeypatch):
+    monkeypatch.setattr(live, "time", SimpleNamespace(time=at(hours=5).timestamp))
+    # It is one in the morning in Shanghai, and the device was activated there two hours ago.
+    cache.connect().mset({"app-p": data.cached("other", at(hours=11), at(hours=11))["cache_value"]})
+    data.event("launch", "p")
+    folders = output_dir, BrokerSettings(data.deliver()), DatabaseSettings(data.write())
+    service = LiveService(spark, ServiceSettings(*folders, time_zone="Asia/Shanghai"), cache)
+    service.serve(catch_up_only=True).awaitTermination()
+    assert tuples(service.result(), "stat_date", "launch_count", "retention_count") == [(at(days=1).date(), 1, 1)]
+    (entry,) = map(json.loads, cache.connect().mget(["app-p"]))
+    assert (entry["activetime"], entry["launchtime"]) == ("2024-03-08 23:00:00", "2024-03-09 01:00:00")
+
+
 def test_the_example_settings_load_and_take_the_password_from_the_environment(monkeypatch):
     # A made-up password.
     monkeypatch.setenv("ATTRIBUTION_DB_PASSWORD", "not-a-secret")

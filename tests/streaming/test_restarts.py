@@ -13,7 +13,7 @@ from tapledger.sources.tables import Tables
 from tapledger.streaming.activity import RunningTotalsJob
 from tapledger.streaming.devices import DeviceStateJob, RetentionJob
 from tapledger.streaming.ingest import EventFeedJob, IngestJob, stream_ingest_job
-from tapledger.streaming.job import StreamJob
+from tapledger.streaming.job import DeviceJob, StreamJob
 from tapledger.streaming.pending import PendingEventsJob
 from tapledger.streaming.replay import replay
 from tapledger.streaming.service import AttributionService
@@ -43,6 +43,7 @@ def test_other_borders_with_restarts_repeated_batches_and_compaction(
 
     monkeypatch.setattr(StreamJob, "_run_batch", fail_once_before_the_commit)
     monkeypatch.setattr(StreamJob, "compact_every", 2)
+    monkeypatch.setattr(DeviceJob, "hand_over_every", 2)
     for _ in range(batches):
         with pytest.raises(StreamingQueryException, match="power cut"):
             query(spark, awkward_dir, output_dir, batches)
@@ -76,7 +77,7 @@ def test_a_batch_that_failed_halfway_is_completed_with_its_first_verdicts(spark,
     for topic in ("launch", "reg", "pay"):
         data.event(topic, "p")
     data.event("pay", "never launched")
-    data.message(b"")
+    data.message(b"", arrived=at(seconds=1))
     failing = service()
     monkeypatch.setattr(failing.tallies[BASE.name], "update", fail)
     with pytest.raises(StreamingQueryException, match="disk full"):
