@@ -88,9 +88,11 @@ def score_documents(
     encoded = blocks.translate(symbols.translator, partial(_score_by_counts, symbols=symbols), schema, with_counts=True)
     encoded = stage(encoded, "symbols")
     network = _train(encoded.where(~held_out), symbols.tokens, Network.unigram(layers, symbols.masses), training)
-    scored = encoded.mapInArrow(partial(_score, layers=layers, weights=network.weights), f"{_BASE_COLUMNS}, score double")
+    score = partial(_score, layers=layers, weights=network.weights)
     train_tokens = F.lit(symbols.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return encoded.mapInArrow(score, f"{_BASE_COLUMNS}, score double").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def _lower_case_words(texts: pa.Array) -> pa.ListArray:

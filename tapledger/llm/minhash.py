@@ -25,7 +25,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     counts = np.diff(words.offsets.to_numpy())
     padded = np.insert(hashes, np.repeat(words.offsets.to_numpy()[1:], np.maximum(width - counts, 0)), 0)
     shingles = combine([padded[step : len(padded) - width + 1 + step] for step in range(width)])
-    ordered = (np.sort(shingles[start : end - width + 1]) for start, end in pairwise(offsets_of(np.maximum(counts, width))))
+    spans = pairwise(offsets_of(np.maximum(counts, width)))
+    ordered = (np.sort(shingles[start : end - width + 1]) for start, end in spans)
     return [own[np.concatenate([[True], own[1:] != own[:-1]])] for own in ordered]
 
 

@@ -85,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: i
 
 def assemble(packed: DataFrame) -> DataFrame:
     """The training sequences of packed pieces: ``sequence_id``, the pieces' ``offsets``, and all ``id_bytes``."""
-    pieces = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "id_bytes"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "id_bytes")))
+    pieces = packed.groupBy("sequence_id").agg(in_order.alias("all"))
     id_bytes = F.aggregate("all.id_bytes", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return pieces.select("sequence_id", F.col("all.offset").alias("offsets"), id_bytes.alias("id_bytes"))
 

@@ -159,7 +159,8 @@ def _repeated_words(words: Column) -> Column:
 
     def spelt_out(key: Column) -> Column:
         start = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
+        text = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))), hashed)
     suspects = _with_equals(windows, lambda key: F.shiftright(key, 32))

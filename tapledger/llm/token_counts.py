@@ -47,12 +47,12 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
         .repartition(shuffle_partitions(files.sparkSession), "path", "block_start")
     )
     search = partial(_search, separator=separator, dtype=np.dtype(dtype), block_tokens=block_tokens)
-    found = stage(blocks.mapInArrow(search, "path string, file_tokens long, block_start long, ends array<long>"), "ends")
+    found = blocks.mapInArrow(search, "path string, file_tokens long, block_start long, ends array<long>")
+    found = stage(found, "separators")
 
     summaries = found.selectExpr("path", "block_start", "size(ends) AS n_ends", "try_element_at(ends, -1) AS last_end")
-    carried = scan(
-        summaries, ["path"], ["block_start"], earlier=sum_before(F.col("n_ends")), end_before=previous(F.col("last_end"))
-    )
+    looks = {"earlier": sum_before(F.col("n_ends")), "end_before": previous(F.col("last_end"))}
+    carried = scan(summaries, ["path"], ["block_start"], **looks)
     starts = "transform(ends, (end, i) -> coalesce(get(ends, i - 1), end_before, -1) + 1) AS starts"
     return (
         found.join(carried, ["path", "block_start"])

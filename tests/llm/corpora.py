@@ -41,12 +41,14 @@ ODD_ROWS = [
     (8, prose(9, 70)),
     (None, prose(10, 90)),
     (None, None),
-    (-11, "It's 1234  ÉTÉ\n\n中文 \N{GRINNING FACE}\N{NO-BREAK SPACE}e\N{COMBINING ACUTE ACCENT} \x00\x1c <|endoftext|> "),
+    (-11, "It's 12  ÉTÉ\n\n中文 \N{GRINNING FACE}\N{NO-BREAK SPACE}e\N{COMBINING ACUTE ACCENT} \x00\x1c <|endoftext|> "),
     (2**62, prose(7, 80)),
 ]
 
 
-def corpus(spark: SparkSession, rows: Iterable[tuple], parts: int = 3, schema: str = "doc_id long, text string") -> DataFrame:
+def corpus(
+    spark: SparkSession, rows: Iterable[tuple], parts: int = 3, schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows as a stored table in several files, with extra columns of clashing names."""
     docs = spark.createDataFrame(list(rows), schema).repartition(parts)
     return stage(docs.withColumns({name: F.lit(name) for name in CLASHING}), "test-corpus")

@@ -60,6 +60,7 @@ def test_an_untrained_network_predicts_by_mass():
 def test_training_learns_to_remember_a_symbol_over_several_steps():
     firsts = np.random.default_rng(4).integers(1, 3, 8000)
     network = Network.unigram(LAYERS, np.ones(6))
-    Trainer(network, 0.03, window=16, lanes=7).learn(np.concatenate([[first, 5, 5, first + 2, END] for first in firsts]))
+    symbols = np.concatenate([[first, 5, 5, first + 2, END] for first in firsts])
+    Trainer(network, 0.03, window=16, lanes=7).learn(symbols)
     right, wrong = network.log_likelihoods(np.array([1, 5, 5, 3, END, 1, 5, 5, 4, END]), np.array([5, 5]))
     assert right > np.log(0.3) and wrong < np.log(0.01)

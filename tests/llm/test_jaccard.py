@@ -40,7 +40,7 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample_rows):
 
 def test_pairs_right_at_the_threshold_are_all_found_and_those_below_it_are_not(spark):
     texts = [prose(100 + n, 104).split() for n in range(1000)]
-    rows = [(2 * n + short, " ".join(words[: (84 - n % 2) if short else None])) for n, words in enumerate(texts) for short in (0, 1)]
+    rows = list(enumerate(" ".join(words[:length]) for n, words in enumerate(texts) for length in (104, 84 - n % 2)))
     expected = [(doc_id, doc_id, 0) if doc_id // 2 % 2 else (doc_id, doc_id // 2 * 2, 1) for doc_id, _ in rows]
     assert ordered(jaccard_join(corpus(spark, rows), Forest(depth=14)).collect()) == expected
 
@@ -54,7 +54,8 @@ def test_the_filter_finds_the_same_classes_without_comparing_within_a_known_one(
 
 
 def test_odd_rows(spark):
-    rows = [*ODD_ROWS, (20, " one\n"), (21, "One"), (22, edited(prose(5, 60_000), 1, 500)), (23, f"{prose(10, 90)} more")]
+    rows = [*ODD_ROWS, (20, " one\n"), (21, "One")]
+    rows += [(22, edited(prose(5, 60_000), 1, 500)), (23, f"{prose(10, 90)} more")]
     docs, (verdicts, firsts) = corpus(spark, rows), brute_force(rows)
     assert ordered(jaccard_join(docs, Forest(block_shingles=10_000)).collect()) == verdicts
     assert kept_rows(drop_near_copies(docs)) == firsts

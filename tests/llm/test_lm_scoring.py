@@ -14,10 +14,8 @@ from tests.llm.corpora import ODD_ROWS, corpus, ordered
 
 
 def base_rows(rows):
-    docs = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 5 == 1, [*(text or "").encode().lower().split(), None])
-        for doc_id, text in rows
-    ]
+    held_out_ids = {doc_id for doc_id, _ in rows if doc_id is not None and zlib.crc32(b"%d" % doc_id) % 5 == 1}
+    docs = [(doc_id, doc_id in held_out_ids, [*(text or "").encode().lower().split(), None]) for doc_id, text in rows]
     counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)
     total = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, held_out, tokens in docs:

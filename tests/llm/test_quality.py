@@ -38,7 +38,8 @@ def test_the_measures_equal_brute_force(spark):
         (26, " ".join(distinct[:74] + distinct[:25])),
         (27, "spam and eggs\n" * 30_000),
     ]
-    assert ordered(assess_quality(corpus(spark, rows)).select(BASE).collect()) == ordered(base_measures(*r) for r in rows)
+    measured = assess_quality(corpus(spark, rows)).select(BASE)
+    assert ordered(measured.collect()) == ordered(base_measures(*row) for row in rows)
 
 
 def test_bad_lines_go_first_and_then_the_texts_that_lose_too_much(spark):
@@ -46,7 +47,8 @@ def test_bad_lines_go_first_and_then_the_texts_that_lose_too_much(spark):
     furniture = ["Home | News | Shop.", "Read more", "WIN!! NOW!!", "This site uses cookies.", ""]
     rows = [(1, "\n".join([first, *furniture, second])), (2, f"{first}\n{prose(3, 60)}"), (3, "Too short.")]
     docs = corpus(spark, rows)
-    verdicts = assess_quality(docs).select("doc_id", "kept", *(f"n_{r}_lines" for r in ("punctuation", "navigation", "boilerplate")))
+    failures = [f"n_{rule}_lines" for rule in ("punctuation", "navigation", "boilerplate")]
+    verdicts = assess_quality(docs).select("doc_id", "kept", *failures)
     assert ordered(verdicts.collect()) == [(1, True, 2, 1, 1), (2, False, 1, 0, 0), (3, False, 0, 0, 0)]
     assert kept_rows(keep_good_quality(docs)) == [(1, f"{first}\n{second}")]
     lenient = QualityRules(max_lost_percent=60, min_words=2, boilerplate=())

@@ -71,7 +71,8 @@ def test_odd_rows_and_repeats_within_a_text(spark):
     passage = prose(6000, 55)
     docs = corpus(spark, [*ODD_ROWS, (20, f"{passage} and\n{passage}"), (21, f"{prose(10, 90)} more")])
     rest = [(20, f"{passage} and\n"), (21, " more")]
-    assert ordered(remove_repeats(docs).select("doc_id", "text").collect()) == ordered([*ODD_ROWS[:-1], (2**62, ""), *rest])
+    texts = remove_repeats(docs).select("doc_id", "text")
+    assert ordered(texts.collect()) == ordered([*ODD_ROWS[:-1], (2**62, ""), *rest])
     assert kept_rows(drop_repeats(docs)) == ordered([*ODD_ROWS[:-1], *rest])
 
 

@@ -79,7 +79,8 @@ def test_files_are_sorted_rolled_and_independent_of_the_partitioning(spark, tmp_
     written = archive_files(tmp_path / "one")
     assert written == archive_files(tmp_path / "other")
     assert {path.name for path in (tmp_path / "one").iterdir()} == {"manifest", *written}
-    assert [row[:3] for row in manifest] == [(n, len(data), hashlib.sha256(data).hexdigest()) for n, data in written.items()]
+    entries = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in written.items()]
+    assert [row[:3] for row in manifest] == entries
     assert {"pages-00000-00001.warc.gz", "pages-00001-00000.warc.gz"} <= written.keys()
     assert 190_000 < max(map(len, written.values())) <= 200_000
 
