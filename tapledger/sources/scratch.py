@@ -43,6 +43,13 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     return _write_and_read(rows, staging_folder(spark, purpose), spark)
 
 
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``work`` returns, and remove the tables that it staged on the way."""
+    path = staging_folder(spark, purpose)
+    with staging_scope(spark):
+        return _write_and_read(work(), path, spark)
+
+
 def iterate(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame | None], purpose: str, stage_input: bool = True
 ) -> DataFrame:
