@@ -37,7 +37,7 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc`` key in ``chosen``. Each task drops its own repeated rows first."""
-    keyed = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["doc"])
-    return keyed.join(chosen.select("doc"), "doc", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` in the only column of ``chosen``. Tasks drop their own repeats first."""
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return keyed.join(chosen.toDF("key"), "key", "left_semi").select("row.*")

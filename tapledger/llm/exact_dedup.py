@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapledger.llm.documents import document_id, whole_text
-from tapledger.llm.staging import stage
+from tapledger.llm.documents import document_id, keep_documents, whole_text
+from tapledger.llm.staging import stage, stage_outcome
 from tapledger.operators.grouping import lookup, stack
 from tapledger.sources.batches import AppendTable
 from tapledger.sources.broker import parquet_stream
@@ -146,15 +146,15 @@ def group_copies(spark: SparkSession, source: str, batches: int = 2) -> DataFram
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that :meth:`ExactDedupStream.groups` keeps, with all their columns as they are."""
     spark = docs.sparkSession
-    # A frame has no files of its own to stream from or to point into.
-    source = staging_folder(spark, "documents")
-    others = F.struct("*").withField("text", F.lit(None).cast("string"))
-    rows = docs.select(document_id(), F.col("text").cast("string"), others.alias("others"))
-    rows.write.mode("append").parquet(source, compression="zstd")
-    dropped = stage(group_copies(spark, source).where("NOT kept").select(*_LOCATOR), "copies")
-    stored = spark.read.schema(rows.schema).parquet(source)
-    whole = stored.select(*_locator(), F.col("others").withField("text", F.col("text")).alias("whole"))
-    return whole.join(dropped, _LOCATOR, "left_anti").select("whole.*")
+
+    def keepers() -> DataFrame:
+        # A frame has no files of its own to stream from or to point into.
+        source = staging_folder(spark, "documents")
+        docs.select(document_id(), whole_text()).write.mode("append").parquet(source, compression="zstd")
+        return group_copies(spark, source).where("kept").select(F.struct("doc_id", "digest").alias("key"))
+
+    key = F.struct(document_id(), sha256(whole_text()).alias("digest"))
+    return keep_documents(docs, key, stage_outcome(spark, keepers, "keepers"))
 
 
 def _locator() -> list[Column]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tapledger.llm import minhash
 from tapledger.llm.documents import document_key, keep_documents, whole_text
-from tapledger.llm.staging import stage
+from tapledger.llm.staging import stage, stage_outcome
 from tapledger.llm.tasks import each_row, text_slices
 from tapledger.operators.graphs import component_roots
 from tapledger.operators.grouping import first_per_key, lookup, stack
@@ -93,14 +93,18 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     words, so null and empty texts form one class. A null id is the smallest. Repeated rows are linked to each other,
     texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    sketches, sets, findings = _search(docs, forest, count_links=True)
-    links = findings.where("doc IS NOT NULL").groupBy("doc").agg(F.sum("links").alias("links"))
-    verdicts = (
-        sets.join(_classes(findings), "doc", "left")
-        .join(links, "doc", "left")
-        .selectExpr("set_id", "coalesce(class, doc).doc_id AS class_id", "copies - 1 + zeroifnull(links) AS n_links")
-    )
-    return lookup(sketches.select("doc.doc_id", "set_id"), verdicts, ["set_id"]).drop("set_id")
+
+    def classified() -> DataFrame:
+        sketches, sets, findings = _search(docs, forest, count_links=True)
+        links = findings.where("doc IS NOT NULL").groupBy("doc").agg(F.sum("links").alias("links"))
+        verdicts = (
+            sets.join(_classes(findings), "doc", "left")
+            .join(links, "doc", "left")
+            .selectExpr("set_id", "coalesce(class, doc).doc_id class_id", "copies - 1 + zeroifnull(links) n_links")
+        )
+        return lookup(sketches.select("doc.doc_id", "set_id"), verdicts, ["set_id"]).drop("set_id")
+
+    return stage_outcome(docs.sparkSession, classified, "classes")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -108,8 +112,12 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     No links need counting here, so a huge class costs time in proportion to its size and not to its pairs.
     """
-    _, sets, findings = _search(docs, forest, count_links=False)
-    return keep_documents(docs, sets.join(_classes(findings), "doc", "left_anti"))
+
+    def firsts() -> DataFrame:
+        _, sets, findings = _search(docs, forest, count_links=False)
+        return sets.select("doc").join(_classes(findings), "doc", "left_anti")
+
+    return keep_documents(docs, document_key(), stage_outcome(docs.sparkSession, firsts, "class-firsts"))
 
 
 def _search(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tapledger.llm.staging import stage
@@ -71,16 +70,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: i
         shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
         sequences, offsets = sum_of_squares(shard["length"].to_pylist(), capacity)
         sequence_ids = sequences * shards + shard["shard"].to_numpy()
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
 
-    placed = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        numbered.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
+    places = (
+        numbered.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
         .repartition(shuffle_partitions(pieces.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(pack_shard, placed)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(pack_shard, "number long, sequence_id long, offset long")
     )
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -39,10 +39,10 @@ def toxicity_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
     return toxicity.learn_lexicon(docs, labels.where(~is_held_out(_TOXICITY_FOLDS)))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs`` in sequences of 4,096 tokens, with a checksum instead of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` in pieces of at most 4,096, each with the checksum ``ids_crc32``."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), _END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("id_bytes")).drop("id_bytes"))
+    return pieces.withColumn("ids_crc32", F.crc32("id_bytes"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens, as one row per piece."""
-    return packing_plan(read_table(spark, data_dir), tokenizer_dir)
+    """All documents packed into sequences of 4,096 tokens, as one row per piece without its ids."""
+    return packing.pack(training_pieces(read_table(spark, data_dir), tokenizer_dir).drop("id_bytes"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

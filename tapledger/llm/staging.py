@@ -1,5 +1,7 @@
 """Intermediate tables for jobs that shuffle a whole corpus several times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.session import temporary_settings
@@ -16,3 +18,9 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     """Write ``rows`` under ``spark.checkpoint.dir``, free the shuffles that made them, and read them back."""
     with temporary_settings(rows.sparkSession, _SETTINGS):
         return scratch.stage(rows, purpose, reader)
+
+
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The same for what ``work`` returns, which also frees the tables that it staged on the way."""
+    with temporary_settings(spark, _SETTINGS):
+        return scratch.stage_outcome(spark, work, purpose)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.llm.documents import WORD, document_key, whole_text
-from tapledger.llm.staging import stage
+from tapledger.llm.staging import stage, stage_outcome
 from tapledger.llm.tasks import each_row, offsets_of, text_slices
 from tapledger.operators.grouping import lookup
 from tapledger.sources.sizing import narrow_to
@@ -83,11 +83,8 @@ def chunk_borders(text: bytes) -> list[int]:
 
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
-    text = whole_text().cast("binary").alias("text")
-    texts = docs.select(document_key(), text)
-    runs = stage(_copied_runs(texts), "copied-runs")
-    runs = lookup(runs, stage(_margins(runs, texts), "margins"), ["original"])
-    per_text = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
+    texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
+    per_text = stage_outcome(docs.sparkSession, partial(_runs_per_text, texts), "runs-per-text")
     rows = docs.select(document_key(), F.struct("*").alias("row")).join(per_text, "doc", "left")
     # Only the texts that have runs are handed to Python.
     outcome = _cut_out(F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary")), F.col("runs"), min_words)
@@ -95,6 +92,12 @@ def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
     return rows.withColumn("text", F.coalesce(F.col("outcome.text").cast("string"), "row.text"))
 
 
+def _runs_per_text(texts: DataFrame) -> DataFrame:
+    runs = stage_outcome(texts.sparkSession, partial(_copied_runs, texts), "copied-runs")
+    runs = lookup(runs, stage(_margins(runs, texts), "margins"), ["original"])
+    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
+
+
 def _copied_runs(texts: DataFrame) -> DataFrame:
     """The stretches of each ``doc``, from ``start`` to ``end``, whose chunks all copy one ``original`` stretch."""
     schema = f"doc {_DOC}, chunks array<struct<digest: long, start: int, end: int>>"
@@ -136,7 +139,8 @@ def _margins(runs: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = runs.select("original").distinct().groupBy("original.doc").agg(F.collect_list("original").alias("spans"))
     wanted = stage(wanted, "originals")
     schema = f"original struct<doc: {_DOC}, start: int, end: int>, before binary, after binary"
-    return narrow_to(texts, wanted, ["doc"]).join(wanted, "doc").mapInArrow(_read_margins, schema)
+    originals = narrow_to(texts, wanted, ["doc"]).dropDuplicates(["doc"])
+    return originals.join(wanted, "doc").mapInArrow(_read_margins, schema)
 
 
 def _read_margins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from tapledger.llm.documents import document_id, valid_text
 from tapledger.llm.lexicon import Lexicon, Matcher, count_words, fold, length_factor
 from tapledger.llm.staging import stage
 from tapledger.llm.tasks import each_row
+from tapledger.sources.scratch import staging_scope
 from tapledger.sources.sizing import shuffle_partitions
 
 THRESHOLD = 0.7
@@ -57,7 +58,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     Null ids and labels are ignored. An id with both labels is toxic, and one with several texts gives the least of
     them. Without toxic examples the lexicon is empty.
     """
-    examples, thinning = _examples(docs, labels, max_examples)
+    with staging_scope(docs.sparkSession):
+        return _learn(*_examples(docs, labels, max_examples), max_entries)
+
+
+def _learn(examples: DataFrame, thinning: float, max_entries: int) -> Lexicon:
     sizes = {row.toxic: row for row in examples.groupBy("toxic").agg(F.count("*"), F.sum("n_words")).collect()}
     (n_clean, clean_words), (n_toxic, toxic_words) = (sizes.get(kind, (kind, 0, 0))[1:] for kind in (False, True))
     if not n_toxic:
