@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.exact_dedup import drop_copies
 from tapledger.llm.jaccard import drop_near_copies
-from tapledger.llm.queries import packing_plan, read_table, toxicity_lexicon
+from tapledger.llm.packing import pack
+from tapledger.llm.queries import read_table, toxicity_lexicon, training_pieces
 from tapledger.llm.substrings import drop_repeats
 from tapledger.llm.toxicity import drop_toxic
 from tapledger.sources.scratch import iterate
@@ -38,8 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents and give each piece, with its ``id_bytes``, a place in a sequence of 4,096 tokens."""
+    return pack(training_pieces(docs)).selectExpr("* EXCEPT (id_bytes)", "id_bytes")
 
 
 STAGES = [
