@@ -21,6 +21,11 @@ from tapledger.llm.words import Translate, WordBlocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_BYTES = 4
+_OUTPUT_BATCH_BYTES = 32 << 20
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -60,19 +65,24 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     row's tokens stay together and in order, and nothing is shuffled.
 
     Null or empty ``ids`` give no bytes, and a null or unknown id gives U+FFFD. Repeated rows stay apart. Other
-    columns are handed on, except for an earlier ``decoded``.
+    columns, of any type that JSON can carry, are handed on, except for an earlier ``decoded``.
     """
-    others = encoded.drop("ids", "decoded")
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.columns), F.lit(b"").alias("decoded"))
+    others = encoded.drop("ids", "decoded").withColumn("decoded", F.lit(b""))
+    quoted = (f"`{name.replace('`', '``')}`" for name in others.columns[:-1])
+    row = F.struct(*quoted, F.lit(b"").alias("decoded"))
+    # Every column costs time for every token, so the others travel in a single one, beside the first token only.
     tokens = (
-        encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
+        encoded.select(F.to_json(row, _EXACT_TIMES).alias("row"), "ids")
+        .select("row", F.posexplode_outer("ids").alias("position", "id"))
         .join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
         .select(
             F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"),
             F.coalesce("token", F.when(F.col("position").isNull(), b"").otherwise(_UNKNOWN)).alias("token"),
         )
     )
-    return tokens.mapInArrow(_join_tokens, tokens.schema["row"].dataType)
+    joined = tokens.mapInArrow(_join_tokens, "row string, decoded binary")
+    whole = F.from_json("row", others.schema, _EXACT_TIMES).withField("decoded", F.col("decoded"))
+    return joined.select(F.inline(F.array(whole)))
 
 
 def _pre_tokens(texts: pa.Array, pattern: str) -> pa.ListArray:
@@ -94,21 +104,17 @@ def _with_ids(doc_ids: pa.Array, id_bytes: pa.BinaryArray) -> pa.RecordBatch:
 
 def _join_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the tokens from each non-null ``row`` up to the next. The last row of a batch may go on in later ones."""
-
-    def completed(rows: pa.StructArray, decoded: list[bytes]) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_struct_array(rows)
-        return batch.set_column(batch.num_columns - 1, "decoded", pa.array(decoded, pa.binary()))
-
-    open_row, parts = None, []
+    rows, decoded, size = [], [], 0
     for batch in batches:
         starts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
         rest, *begun = join_runs(batch["token"], np.concatenate([[0], starts, [len(batch)]])).to_pylist()
-        parts.append(rest)
-        if begun:
-            rows = batch["row"].take(starts)
-            if open_row is not None:
-                rows, begun = pa.concat_arrays([open_row, rows]), [b"".join(parts), *begun]
-            yield completed(rows[:-1], begun[:-1])
-            open_row, parts = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield completed(open_row, [b"".join(parts)])
+        if rest:
+            decoded[-1] += rest
+        if begun and size >= _OUTPUT_BATCH_BYTES:
+            yield pa.record_batch({"row": rows, "decoded": decoded})
+            rows, decoded, size = [], [], 0
+        rows += batch["row"].take(starts).to_pylist()
+        decoded += map(bytearray, begun)
+        size += batch.nbytes
+    if rows:
+        yield pa.record_batch({"row": rows, "decoded": decoded})

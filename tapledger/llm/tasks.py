@@ -1,6 +1,6 @@
 """Small helpers for the Python code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from urllib.parse import quote
 
@@ -28,6 +28,16 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield row.as_py()
 
 
+def frugal(work: Callable[[Iterable], Iterable]) -> Callable[[Iterable], Iterator]:
+    """``work``, after which the worker hands back Arrow's memory. Otherwise it keeps its peak while it is idle."""
+
+    def run(batches: Iterable) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's runs of anything but ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.documents import document_id, valid_text
 from tapledger.llm.staging import stage
-from tapledger.llm.tasks import binary_array, each_row, join_runs, offsets_of, text_slices
+from tapledger.llm.tasks import binary_array, each_row, frugal, join_runs, offsets_of, text_slices
 from tapledger.sources.sizing import shuffle_partitions, source_bytes
 
 Split = Callable[[pa.Array], pa.ListArray]
@@ -35,6 +35,8 @@ Translate = Callable[[list[str]], Iterable[bytes]]
 Finish = Callable[[pa.Array, pa.BinaryArray], pa.RecordBatch]
 
 _BLOCK_BYTES = 32 << 20
+# A prime above any number of partitions, so that the ids of all blocks differ and spread evenly over remainders.
+_BLOCK_ID_STEP = (1 << 31) - 1
 _INPUT_BYTES_PER_BUCKET = 16 << 20
 _MAX_BUCKETS = 1 << 16
 _WORDS_PER_TOTAL = 1 << 16
@@ -61,7 +63,8 @@ class WordBlocks:
         counted = F.lit(False) if counted is None else counted.eqNullSafe(True)
         texts = docs.select(document_id(), valid_text(), counted.alias("counted"))
         # Staged, because parcels and positions must stem from the same attempt of a task.
-        rows = stage(texts.mapInArrow(partial(_explode, split=split, buckets=buckets), _ROW_COLUMNS), "word-blocks")
+        explode = frugal(partial(_explode, split=split, buckets=buckets))
+        rows = stage(texts.mapInArrow(explode, _ROW_COLUMNS), "word-blocks")
         self._parcels = rows.where("bucket IS NOT NULL").select(*_PARCEL.names)
         self._positions = rows.where("bucket IS NULL").select("block", "frequencies", "slices")
 
@@ -79,26 +82,29 @@ class WordBlocks:
         asked = self._parcels.unionByName(self._totals) if with_counts else self._parcels
         answer = partial(_answer, make_translator=make_translator, with_counts=with_counts)
         answers = (
-            self._by_bucket(asked)
-            .mapInArrow(answer, _PARCEL_COLUMNS)
-            .repartition(self._partitions, "block")
-            .groupBy("block")
+            self._by_block(self._by_bucket(asked).mapInArrow(answer, _PARCEL_COLUMNS))
+            .groupBy("task", "block")
             .agg(F.collect_list(F.struct("bucket", "data", "lengths")).alias("answers"))
         )
-        blocks = self._positions.hint("merge").join(answers, "block", "left")
-        return blocks.mapInArrow(partial(_reassemble, finish=finish), schema)
+        blocks = self._by_block(self._positions).hint("merge").join(answers, ["task", "block"], "left")
+        return blocks.mapInArrow(frugal(partial(_reassemble, finish=finish)), schema)
 
     @cached_property
     def _totals(self) -> DataFrame:
         return stage(self._by_bucket(self._parcels).mapInArrow(_add_up, _PARCEL_COLUMNS), "word-counts")
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """Deal the blocks out in turn. They are so few and large that hashing would leave many tasks without one."""
+        task = (F.col("block") % self._partitions).cast("int")
+        return rows.withColumn("task", task).repartitionById(self._partitions, "task")
+
     def _by_bucket(self, parcels: DataFrame) -> DataFrame:
         """Each bucket's parcels in a row. Totals have no block, and so come first."""
         return parcels.repartitionById(self._partitions, "bucket").sortWithinPartitions("bucket", "block")
 
 
 def _explode(batches: Iterable[pa.RecordBatch], split: Split, buckets: int) -> Iterator[pa.RecordBatch]:
-    block, slices, size = TaskContext.get().partitionId() << 32, [], 0
+    block, slices, size = TaskContext.get().partitionId(), [], 0
     for rows in text_slices(batches):
         words = split(rows["text"])
         n_words = pc.list_value_length(words).to_numpy()
@@ -107,7 +113,7 @@ def _explode(batches: Iterable[pa.RecordBatch], split: Split, buckets: int) -> I
         size += rows.nbytes
         if size >= _BLOCK_BYTES:
             yield _block_rows(block, slices, buckets)
-            block, slices, size = block + 1, [], 0
+            block, slices, size = block + _BLOCK_ID_STEP, [], 0
     if slices:
         yield _block_rows(block, slices, buckets)
 

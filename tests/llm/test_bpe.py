@@ -45,7 +45,8 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, sample_dir, sample_rows,
 def test_decoding_marks_unknown_ids_and_hands_on_other_columns_without_a_shuffle(spark, ranks):
     hi = ranks[b"hi"]
     rows = [(1, None), (2, []), (3, [hi, None, -1, hi]), (4, [ranks[b"\xc3"]]), (4, [ranks[b"\xc3"]])]
-    decoded = bpe.decode(corpus(spark, rows, schema="doc_id long, id array<int>").drop("ids").withColumnRenamed("id", "ids"), ranks)
+    encoded = corpus(spark, rows, schema="doc_id long, id array<int>").drop("ids").withColumnRenamed("id", "ids")
+    decoded = bpe.decode(encoded, ranks)
     assert decoded.columns == ["doc_id", *(name for name in CLASHING if name != "ids"), "decoded"]
     assert "BroadcastHashJoin" in plan_of(decoded) and "Exchange hashpartitioning" not in plan_of(decoded)
     assert ordered(decoded.select("doc_id", "decoded").collect()) == [
@@ -57,6 +58,12 @@ def test_decoding_marks_unknown_ids_and_hands_on_other_columns_without_a_shuffle
     ]
 
 
+def test_decoding_rows_that_fill_several_batches(spark, ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_OUTPUT_BATCH_BYTES", 1000)
+    encoded = spark.range(3, numPartitions=1).selectExpr(f"array_repeat({ranks[b'hi']}, 25000) AS ids")
+    assert [row.decoded for row in bpe.decode(encoded, ranks).collect()] == [b"hi" * 25_000] * 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, ranks, rows):
     decoded = bpe.decode(bpe.encode(corpus(spark, rows), ranks), ranks)
