@@ -28,6 +28,7 @@ from tapledger.streaming.state_store import start_stateful
 
 _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = ["file", "row"]
+_BATCHES_PER_FOLDER = 50
 
 # ``other_text`` is null unless the text differs from the first one with its digest.
 _LEDGER = "doc_id long, file string, row long, digest string, first_id long, is_new boolean, other_text string"
@@ -47,7 +48,7 @@ class ExactDedupStream:
 
     def __init__(self, spark: SparkSession, source: str, folder: str, digest: Callable[[Column], Column] = sha256):
         self.spark, self.source, self.folder, self.digest = spark, str(source), str(folder).rstrip("/"), digest
-        self.ledger = AppendTable(spark, f"{self.folder}/ledger", _LEDGER)
+        self.ledger = AppendTable(spark, f"{self.folder}/ledger", _LEDGER, merge_every=_BATCHES_PER_FOLDER)
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume with a batch every ``interval``; with None, handle the files that are there and stop.

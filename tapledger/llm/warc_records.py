@@ -49,14 +49,14 @@ def page_record(page: dict, repeat: int, date: str) -> bytes:
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % page["payload_bytes"]
     if not is_revisit:
         return _compressed(fields, head + _BLANK_LINE + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], page["content"], 0, date),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return _compressed(fields | reference, head + _BLANK_LINE)
+    return _compressed(fields | pointer, head + _BLANK_LINE)
 
 
 def parse_pages(stream: BinaryIO) -> Iterator[dict]:
