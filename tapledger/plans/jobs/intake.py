@@ -19,7 +19,7 @@ from tapledger.session import run_together
 from tapledger.sources import files
 from tapledger.sources.ledger import CHECKPOINT, Ledger
 from tapledger.sources.scratch import output_folder, stage, staging_scope
-from tapledger.sources.sizing import narrow_to
+from tapledger.sources.sizing import is_small, narrow_to
 from tapledger.sources.tables import Tables
 
 
@@ -37,22 +37,38 @@ def take_in(tables: Tables, output_dir: str | None, kinds: Sequence[str] = TOPIC
     """Handle the events of ``kinds`` that the folder's ledger lacks, and quarantine what cannot be handled."""
     spark = tables.spark
     ledger = Ledger(spark, job_folder(spark, tables.location, output_dir, "ledger"))
+    # A long history is narrowed to the devices of the messages. A short one is simply read while they are decoded.
+    is_short = is_small(tables.read("launch_log"))
     with staging_scope(spark):
-        checked = stage(first_copies(check_messages(tables.messages())), "messages")
+        checked, known = run_together(
+            spark,
+            lambda: stage(first_copies(check_messages(tables.messages())), "messages"),
+            lambda: _current_states(tables, ledger, kinds) if is_short else None,
+        )
+        events = _not_handled_before(valid_events(checked), tables)
+        known = known if is_short else _current_states(tables, ledger, kinds, events)
         run_together(
             spark,
             lambda: ledger.dead_letters.append_missing(dead_letters(checked), ["msg_id"]),
-            lambda: _handle(valid_events(checked), kinds, tables, ledger),
+            lambda: _handle(_of_kinds(events, kinds, known), known, tables.clicks(), ledger),
         )
     return ledger
 
 
-def _current_states(tables: Tables, ledger: Ledger, events: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The state of at least the devices of ``events``. Only launches need to know of earlier launches."""
-    stored = stored_states(tables, events, with_launches="launch" in kinds)
-    if ledger.handled.is_new():
-        return stored
-    return merge_states(stack(stored, states_after(accepted(ledger.handled.read()))))
+def _not_handled_before(events: DataFrame, tables: Tables) -> DataFrame:
+    """``events`` without the resends of those that earlier periods have counted."""
+    earlier = tables.handled_ids()
+    if earlier is None:
+        return events
+    return stage(events.join(narrow_to(earlier, events, ["event_id"]), "event_id", "left_anti"), "new-events")
+
+
+def _current_states(tables: Tables, ledger: Ledger, kinds: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+    """The state of all devices, or at least of those ``wanted``. Only launches need to know of earlier launches."""
+    states = stored_states(tables, wanted, with_launches="launch" in kinds)
+    if not ledger.handled.is_new():
+        states = merge_states(stack(states, states_after(accepted(ledger.handled.read()))))
+    return stage(states, "known-devices")
 
 
 def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> DataFrame:
@@ -61,11 +77,8 @@ def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> Data
     return wanted if "launch" in kinds else stage(stack(wanted, new_activations(events, known)), "events")
 
 
-def _handle(events: DataFrame, kinds: Sequence[str], tables: Tables, ledger: Ledger) -> None:
-    if (earlier := tables.handled_ids()) is not None:
-        events = stage(events.join(narrow_to(earlier, events, ["event_id"]), "event_id", "left_anti"), "new-events")
-    known = stage(_current_states(tables, ledger, events, kinds), "known-devices")
-    new_events = ledger.handled.missing(_of_kinds(events, kinds, known), ["event_id"])
+def _handle(events: DataFrame, known: DataFrame, clicks: DataFrame, ledger: Ledger) -> None:
+    new_events = ledger.handled.missing(events, ["event_id"])
     if new_events is not None:
-        ledger.handled.append(enrich(new_events, known, tables.clicks()))
+        ledger.handled.append(enrich(new_events, known, clicks))
     ledger.unattributed.append_missing(set_aside(ledger.handled.read()), ["event_id"])

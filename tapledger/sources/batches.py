@@ -204,13 +204,10 @@ class StateTable(_NumberedFolders):
         """The current state, or the state as it was ``before`` a batch."""
         return self.merge(self.versions(before))
 
-    def read_near(self, wanted: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The state of at least the keys in ``wanted``, to be joined to it. A small batch shuffles no others."""
-        return self.merge(narrow_to(self.versions(before), wanted, key))
-
     def read_for(self, wanted: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The state of exactly the keys in ``wanted``."""
-        return self.read_near(wanted, key, before).join(wanted.select(*key).distinct(), list(key), "left_semi")
+        """The state of the keys in ``wanted``. A small batch shuffles no others."""
+        near = self.merge(narrow_to(self.versions(before), wanted, key))
+        return near.join(wanted.select(*key).distinct(), list(key), "left_semi")
 
     def versions(self, before: int | None) -> DataFrame:
         """The rows of the snapshot and of the changes ``before`` a batch, not merged."""

@@ -87,7 +87,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
 
 def with_common_types(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with their ``key`` widened to the types it shares with ``other``, so that equal keys hash alike."""
-    if rows.select(*key).dtypes == other.select(*key).dtypes:
+    own, others = dict(rows.dtypes), dict(other.dtypes)
+    if all(own[name] == others[name] for name in key):
         return rows
     return rows.withColumns(_common_key(rows, other, key))
 

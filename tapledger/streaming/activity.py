@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tapledger.domain import TOPICS
 from tapledger.functions.measures import as_money, total
 from tapledger.functions.times import shifted, utc_hour
-from tapledger.operators.grouping import overall
+from tapledger.operators.grouping import overall, stack
 from tapledger.session import run_together
 from tapledger.sources.scratch import output_folder
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables
-from tapledger.streaming.job import DISORDER_MARGIN, StreamJob, new_events, summed_by
+from tapledger.streaming.job import DISORDER_MARGIN, DeviceJob, StreamJob, new_events, summed_by
 from tapledger.streaming.replay import DEFAULT_BATCHES, replay
 
 _ACTIVITY = "launch_count bigint, reg_count bigint, pay_count bigint, pay_amount decimal(38,2)"
@@ -21,7 +21,6 @@ _COUNTERS = ("launch_count", "reg_count", "pay_count", "pay_amount")
 
 _TOTALS = f"appid string, {_ACTIVITY}, last_arrived_at timestamp"
 _HOURS = f"appid string, hour_start timestamp, {_ACTIVITY}, device_count bigint, too_late_count bigint"
-_VISITS = "appid string, hour_start timestamp, device_key string"
 
 
 class RunningTotalsJob(StreamJob):
@@ -47,27 +46,28 @@ class RunningTotalsJob(StreamJob):
         return rows.groupBy("appid").agg(*sums, F.max("last_arrived_at").alias("last_arrived_at"))
 
 
-class HourlyActivityJob(StreamJob):
+class HourlyActivityJob(DeviceJob):
     """Keeps each app's activity per hour of event time, and counts apart what arrives after ``patience``.
 
     Lateness is judged per event against its own arrival. A watermark would let one phone whose clock
-    runs ahead close the hours of all the others.
+    runs ahead close the hours of all the others. A device's state is the open hours in which it has been counted.
     """
 
+    device_schema = "device_key string, hours array<struct<appid:string,hour_start:timestamp>>"
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self.patience = patience
         self.hours = self.state_table("hours", _HOURS, summed_by("appid", "hour_start"))
-        self.visits = self.state_table("counted_devices", _VISITS, merge=lambda rows: rows)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         key = ["appid", "hour_start", "device_key"]
         in_time = F.col("arrived_at") <= shifted("ts", self.patience)
         events = new_events(batch).withColumn("hour_start", utc_hour("ts"))
         visits = events.groupBy(*key).agg(
             *_activity(in_time), F.count_if(~in_time).alias("too_late_count"), F.bool_or(in_time).alias("in_time")
         )
-        counted = self.visits.read_near(events, key, before=batch_id).withColumn("counted", F.lit(True))
+        counted = known.select("device_key", F.inline("hours"), F.lit(True).alias("counted"))
         visits = reusable(
             visits.join(counted, key, "left").withColumn("is_new", F.expr("in_time AND counted IS NULL")), "visits"
         )
@@ -77,10 +77,13 @@ class HourlyActivityJob(StreamJob):
         )
         # Once an hour can get no more events in time, who was counted in it no longer matters.
         closed = shifted(overall(batch, F.min("arrived_at")), -(self.patience + timedelta(hours=1) + DISORDER_MARGIN))
+        added = visits.where("is_new").select(key)
+        still_open = counted.where(F.col("hour_start") >= closed).join(added, "device_key", "left_semi")
+        hours = F.collect_list(F.struct("appid", "hour_start")).alias("hours")
         run_together(
             self.spark,
             lambda: self.hours.update(increments, batch_id),
-            lambda: self.visits.update(visits.where("is_new"), batch_id, expired=F.col("hour_start") < closed),
+            lambda: self.devices.update(stack(added, still_open).groupBy("device_key").agg(hours), batch_id),
         )
 
     def result(self) -> DataFrame:

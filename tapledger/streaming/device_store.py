@@ -4,7 +4,8 @@ A stream may have only one aggregation, and a device's new state is known only o
 state takes a loop. Each batch stores the states that it changed. Every few batches these are handed over to an inbox
 that the same stream reads, where the aggregation keeps the latest ``version`` per device. A message *touches* its
 device's entry, which makes the aggregation emit it. A batch thus sees the entries of its own devices plus the
-changes of the last few batches, and nothing is ever scanned or rewritten as a whole.
+changes of the last few batches, and nothing is ever scanned or rewritten as a whole. Only a run that just
+catches up reads all its own changes, because Spark fixes its input, the inbox included, at the start.
 """
 
 from collections.abc import Callable
