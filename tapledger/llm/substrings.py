@@ -1,7 +1,7 @@
 """Removing passages that occur earlier in the corpus, found by content-defined chunking.
 
 1. A gear hash rolls over the bytes of each text. A word starts a chunk if the hash before it is the lowest of some
-   16 words in a row. Cuts thus depend on nearby content alone: an insertion moves only the cuts around it.
+   12 words in a row. Cuts thus depend on nearby content alone: an insertion moves only the cuts around it.
 2. Chunks are grouped by digest. All but the first of a group, by ``doc_id`` and position, are copies.
 3. A passage rarely begins or ends at a cut, so each run of copied chunks is extended for as long as the bytes
    around it equal those around its original. What then has enough whole words is removed.
@@ -27,11 +27,15 @@ from tapledger.sources.sizing import narrow_to
 
 MIN_PASSAGE_WORDS = 50
 
-# A random number per byte value. The hash has 16 bits and shifts by one per byte, so it forgets after 16 bytes.
+# A random number per byte value. The hash has 16 bits and shifts by one per byte, so it forgets after 16 bytes,
+# which hold at most eight words.
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2")
-_CUT_WINDOW_WORDS = 16
+_HASHED_WORDS = 8
+_CUT_WINDOW_WORDS = 12
 # Shorter chunks would be equal by chance, and are left joined to the next one.
 _MIN_CHUNK_WORDS = 4
+# So many words at the two ends of a passage together may lie in chunks that it shares only in part.
+_EDGE_WORDS = _HASHED_WORDS + 2 * (_CUT_WINDOW_WORDS + _MIN_CHUNK_WORDS)
 # How far a run of chunks can be extended on either side: over the words up to the next cut, and over any part of
 # the passage that has an older original but is too short to be removed by itself.
 _MARGIN_BYTES = 640
@@ -64,27 +68,27 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFra
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def chunk_borders(text: bytes) -> list[int]:
-    """The offsets at which the chunks of a text start, followed by its length."""
+def chunk_borders(text: bytes) -> tuple[list[int], list[int]]:
+    """Where the chunks of a text start, followed by where it ends: in bytes, and in words."""
     hashes = _GEAR[np.frombuffer(text, np.uint8)]
     # Four doublings give every position the value of the recurrence hash = (hash << 1) + gear[byte].
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach
     starts = _word_bounds(text)[0][1:]
     if len(starts) < _CUT_WINDOW_WORDS:
-        return [0, len(text)]
+        return [0, len(text)], [0, len(starts) + 1]
     windows = sliding_window_view(hashes[starts - 1], _CUT_WINDOW_WORDS)
     lowest = windows.argmin(axis=1) + np.arange(len(windows))
     cuts = [-1]
     for word in lowest[np.diff(lowest, prepend=-1) > 0].tolist():
         if word - cuts[-1] >= _MIN_CHUNK_WORDS:
             cuts.append(word)
-    return [0, *starts[cuts[1:]].tolist(), len(text)]
+    return [0, *starts[cuts[1:]].tolist(), len(text)], [cut + 1 for cut in (*cuts, len(starts))]
 
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    per_text = stage_outcome(docs.sparkSession, partial(_runs_per_text, texts), "runs-per-text")
+    per_text = stage_outcome(docs.sparkSession, partial(_runs_per_text, texts, min_words), "runs-per-text")
     rows = docs.select(document_key(), F.struct("*").alias("row")).join(per_text, "doc", "left")
     # Only the texts that have runs are handed to Python.
     outcome = _cut_out(F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary")), F.col("runs"), min_words)
@@ -92,45 +96,54 @@ def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
     return rows.withColumn("text", F.coalesce(F.col("outcome.text").cast("string"), "row.text"))
 
 
-def _runs_per_text(texts: DataFrame) -> DataFrame:
-    runs = stage_outcome(texts.sparkSession, partial(_copied_runs, texts), "copied-runs")
+def _runs_per_text(texts: DataFrame, min_words: int) -> DataFrame:
+    runs = stage_outcome(texts.sparkSession, partial(_copied_runs, texts, min_words), "copied-runs")
     runs = lookup(runs, stage(_margins(runs, texts), "margins"), ["original"])
     return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
 
 
-def _copied_runs(texts: DataFrame) -> DataFrame:
+def _copied_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of each ``doc``, from ``start`` to ``end``, whose chunks all copy one ``original`` stretch."""
-    schema = f"doc {_DOC}, chunks array<struct<digest: long, start: int, end: int>>"
+    schema = f"doc {_DOC}, chunks array<struct<digest: long, start: int, end: int, words: int>>"
     chunks = stage(texts.mapInArrow(_chunk, schema), "chunks").select("doc", F.inline("chunks"))
     repeated = stage(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-    shared = stage(lookup(narrow_to(chunks, repeated, ["digest"]), repeated, ["digest"], "left_semi"), "shared-chunks")
+    shared = stage(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
 
     place = F.struct("doc", "start")
     firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
     copies = lookup(shared, firsts, ["digest"]).where(place != F.col("first"))
-    copies = copies.selectExpr("doc", "start", "end", "first.doc AS source", "first.start - start AS shift").distinct()
-    # The bytes before a chunk that are no such copy: the same number for all chunks of an unbroken run.
-    in_order = Window.partitionBy("doc", "source").orderBy("start")
+    copies = copies.selectExpr("doc", "start", "end", "words", "first.doc AS source", "first.start - start AS shift")
+
+    def unbroken(*alike: str) -> Column:
+        """The bytes before a chunk that are no such copy: the same number for all chunks that touch each other."""
+        return F.col("end") - F.sum(F.col("end") - F.col("start")).over(Window.partitionBy(*alike).orderBy("start"))
+
     original = "struct(source AS doc, min_by(start + shift, start) AS start, max_by(end + shift, end) AS end)"
     return (
-        copies.withColumn("skipped", F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order))
-        .groupBy("doc", "source", "skipped")
+        copies.distinct()
+        .withColumn("stretch", unbroken("doc"))
+        # A common phrase with no other copy beside it cannot be the middle of a passage.
+        .withColumn("words", F.sum("words").over(Window.partitionBy("doc", "stretch")))
+        .where(F.col("words") >= min_words - _EDGE_WORDS)
+        .withColumn("run", unbroken("doc", "source"))
+        .groupBy("doc", "source", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.expr(original).alias("original"))
-        .drop("source", "skipped")
+        .drop("source", "run")
     )
 
 
 def _chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        digests, starts, ends, counts = [], [], [], []
+        digests, starts, ends, words, counts = [], [], [], [], []
         for text in rows["text"].to_pylist():
-            borders = chunk_borders(text) if text else [0]
+            borders, word_borders = chunk_borders(text) if text else ([0], [0])
             digests += [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(borders)]
             starts += borders[:-1]
             ends += borders[1:]
+            words += [end - start for start, end in pairwise(word_borders)]
             counts.append(len(borders) - 1)
-        fields = [np.array(digests, np.uint64).view(np.int64), np.array(starts, np.int32), np.array(ends, np.int32)]
-        chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
+        fields = [np.array(digests, np.uint64).view(np.int64), *np.array([starts, ends, words], np.int32)]
+        chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end", "words"])
         yield pa.record_batch({"doc": rows["doc"], "chunks": pa.ListArray.from_arrays(offsets_of(counts), chunks)})
 
 

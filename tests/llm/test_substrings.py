@@ -8,7 +8,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, kept_rows, ordered, prose
 
 
 def chunks_of(text):
-    return [text[start:end] for start, end in pairwise(chunk_borders(text))]
+    return [text[start:end] for start, end in pairwise(chunk_borders(text)[0])]
 
 
 def around(seed, passage):
@@ -35,8 +35,9 @@ def test_cuts_lie_at_local_minima_of_the_rolling_gear_hash():
         rolling = ((rolling << 1) + int(substrings._GEAR[byte])) % 2**16
         if byte == ord(" "):
             at_words.append((rolling, at + 1))
-    minima = {min(at_words[first : first + 16])[1] for first in range(len(at_words) - 15)}
-    cuts = set(chunk_borders(text)[1:-1])
+    width = substrings._CUT_WINDOW_WORDS
+    minima = {min(at_words[first : first + width])[1] for first in range(len(at_words) - width + 1)}
+    cuts = set(chunk_borders(text)[0][1:-1])
     assert cuts <= minima and len(cuts) > 0.6 * len(minima)
 
 
