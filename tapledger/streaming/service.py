@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule
 from tapledger.operators.devices import states_after, stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside
-from tapledger.operators.grouping import overall, stack
+from tapledger.operators.grouping import lookup, overall, stack
 from tapledger.operators.logs import log_rows
 from tapledger.operators.messages import dead_letters, timed_by_arrival
 from tapledger.operators.statistics import STATISTICS, Statistic, side_by_side
@@ -32,7 +32,7 @@ class AttributionService(DeviceJob):
     A batch first records its verdict on each event. All other tables follow from that record, so a batch
     that is repeated after a failure completes them with the same verdicts, even if clicks have come in since.
 
-    The events of the very latest instant whose device has no earlier activation are *undecided*: the next batch
+    The events of the very latest instant whose device is not known yet are *undecided*: the next batch
     may bring the launch that activates it at that instant. They count in the statistics as they stand, and
     reach the ledger once a later time is seen.
     """
@@ -96,8 +96,10 @@ class AttributionService(DeviceJob):
             self.ledger.handled.write_batch(self.judge(new_events(batch), batch_id, known), batch_id)
             return
         left_over = schemas.conform(self.verdicts.read(before=batch_id).where("NOT is_final"), schemas.EVENTS)
-        verdicts = self.judge(stack(new_events(batch), left_over), batch_id, known)
-        is_final = F.least("ts", "active_ts") < overall(batch, F.max("last_copy_at"))
+        known_keys = known.selectExpr("device_key", "true AS is_known")
+        events = lookup(stack(new_events(batch), left_over), known_keys, ["device_key"], "left")
+        verdicts = self.judge(events, batch_id, known)
+        is_final = F.col("is_known").isNotNull() | (F.col("ts") < overall(batch, F.max("last_copy_at")))
         verdicts = self.verdicts.replace(verdicts.withColumn("is_final", is_final), batch_id)
         self.ledger.handled.write_batch(verdicts.where("is_final"), batch_id)
 

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tapledger.session import run_together, temporary_settings
-from tapledger.sources.scratch import new_folder, stage, staging_scope
+from tapledger.sources.scratch import new_folder, stage, stage_outcome, staging_scope
 from tapledger.sources.sizing import is_small, narrow_to, source_bytes, task_bytes
 from tests.support.frames import plan_of
 
@@ -42,6 +42,18 @@ def test_task_size_follows_the_session(spark, setting, size):
         assert task_bytes(spark) == size
 
 
+def test_an_outcome_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def work():
+        step = stage(spark.range(3), "step")
+        steps.append(folder_of(step))
+        return step
+
+    assert stage_outcome(spark, work, "outcome").count() == 3
+    assert not steps[0].exists()
+
+
 def test_a_source_of_unknown_size_is_not_small(spark):
     assert is_small(spark.range(10))
     assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("id bigint"))

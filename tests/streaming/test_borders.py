@@ -48,6 +48,13 @@ def test_the_service_waits_for_the_launch_that_activates_at_the_same_instant(spa
     assert service.ledger.unattributed.read().isEmpty()
 
 
+def test_a_known_device_is_decided_at_once_even_if_its_activation_lies_ahead(spark, data, output_dir):
+    data.cached("app-p", at(hours=1), at(hours=1))
+    data.event("launch", "p")
+    service = one_batch(AttributionService(spark, output_dir, Tables(spark, data.write())), data)
+    assert tuples(service.ledger.unattributed.read(), "reason") == [("before_activation",)]
+
+
 def test_an_event_is_not_held_for_a_launch_of_the_same_instant(spark, data, output_dir):
     def run() -> list[tuple]:
         job = PendingEventsJob(spark, output_dir, Tables(spark, data.write()))
