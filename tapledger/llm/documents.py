@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The type of :func:`document_key`.
+DOC = "struct<doc_id: long, text_hash: long>"
+
 
 def document_id() -> Column:
     """``doc_id`` as a 64-bit integer."""
@@ -29,7 +32,8 @@ def valid_text() -> Column:
 
 def document_key() -> Column:
     """``doc``: a join key that is never null, sorts by ``doc_id`` and tells apart texts that share an id."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+    # With the very type of a stored key, a join needs no cast, which would cost a further shuffle.
+    return F.struct(document_id(), F.xxhash64(whole_text())).cast(DOC).alias("doc")
 
 
 def is_held_out(folds: int) -> Column:
@@ -39,5 +43,5 @@ def is_held_out(folds: int) -> Column:
 
 def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` in the only column of ``chosen``. Tasks drop their own repeats first."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(chosen.toDF("key"), "key", "left_semi").select("row.*")
+    keyed = docs.select(key.cast(chosen.schema[0].dataType).alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(chosen.toDF("key"), "key", "left_semi").select("row.*")

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.llm.documents import WORD, document_key, whole_text
+from tapledger.llm.documents import DOC, WORD, document_key, whole_text
 from tapledger.llm.staging import stage, stage_outcome
 from tapledger.llm.tasks import each_row, offsets_of, text_slices
 from tapledger.operators.grouping import lookup
@@ -42,7 +42,6 @@ _MARGIN_BYTES = 640
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-_DOC = "struct<doc_id: long, text_hash: long>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"text": pa.binary(), "removed": _SPANS, "removed_words": pa.int64()})
 
@@ -104,7 +103,7 @@ def _runs_per_text(texts: DataFrame, min_words: int) -> DataFrame:
 
 def _copied_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of each ``doc``, from ``start`` to ``end``, whose chunks all copy one ``original`` stretch."""
-    schema = f"doc {_DOC}, chunks array<struct<digest: long, start: int, end: int, words: int>>"
+    schema = f"doc {DOC}, chunks array<struct<digest: long, start: int, end: int, words: int>>"
     chunks = stage(texts.mapInArrow(_chunk, schema), "chunks").select("doc", F.inline("chunks"))
     repeated = stage(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
     shared = stage(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
@@ -151,7 +150,7 @@ def _margins(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes ``before`` and ``after`` each distinct ``original``, however many copies it has."""
     wanted = runs.select("original").distinct().groupBy("original.doc").agg(F.collect_list("original").alias("spans"))
     wanted = stage(wanted, "originals")
-    schema = f"original struct<doc: {_DOC}, start: int, end: int>, before binary, after binary"
+    schema = f"original struct<doc: {DOC}, start: int, end: int>, before binary, after binary"
     originals = narrow_to(texts, wanted, ["doc"]).dropDuplicates(["doc"])
     return originals.join(wanted, "doc").mapInArrow(_read_margins, schema)
 
