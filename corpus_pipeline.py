@@ -5,15 +5,19 @@ return the columns that they were given. Null and empty texts count as copies of
 repeated one stays; the operators say more about odd input.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.llm.exact_dedup import drop_copies
 from tapledger.llm.jaccard import drop_near_copies
-from tapledger.llm.packing import pack
+from tapledger.llm.packing import assemble, pack
 from tapledger.llm.queries import read_table, toxicity_lexicon, training_pieces
 from tapledger.llm.substrings import drop_repeats
 from tapledger.llm.toxicity import drop_toxic
+from tapledger.session import build_session
 from tapledger.sources.scratch import iterate
 
 
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return function and function(spark, docs, sf_dir)
 
     return iterate(read_table(spark, sf_dir), advance, "corpus", stage_input=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write the finished sequences."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble(run(build_session("corpus pipeline"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
