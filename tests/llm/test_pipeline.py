@@ -55,5 +55,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert ordered(packed.select("doc_id").collect()) == ordered(row[:1] for row in expected)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
+def test_the_command_writes_no_sequences_for_an_empty_corpus(spark, tmp_path, output_dir):
+    corpus_pipeline.main(["--data", data_folder(spark, tmp_path, [], []), "--output", output_dir])
+    sequences = spark.read.parquet(output_dir)
+    assert sequences.columns == ["sequence_id", "offsets", "id_bytes"] and sequences.isEmpty()
