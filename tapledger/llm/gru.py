@@ -38,8 +38,9 @@ class Network:
     """Matrices that are views of one flat vector of ``weights``. The last column of an output matrix is its bias."""
 
     def __init__(self, layers: Layers, weights: np.ndarray):
-        self.layers, self.weights = layers, weights
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in layers.shapes()])[:-1])
+        # An unpickled array has its own copy of its type, for which ``np.add.at`` takes a path 30 times as slow.
+        self.layers, self.weights = layers, weights.view(weights.dtype.type)
+        parts = np.split(self.weights, np.cumsum([math.prod(shape) for shape in layers.shapes()])[:-1])
         self.from_symbol, self.from_state, self.to_class, self.to_member = map(np.reshape, parts, layers.shapes())
 
     @classmethod
