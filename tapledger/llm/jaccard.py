@@ -140,7 +140,7 @@ def _search(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFra
 
     found, searched, depth = Counter(), None, forest.depth
     while depth != searched:
-        placed = _placed(tries, _nodes(tries, depth, forest), depth)
+        placed = _placed(tries, _nodes(tries, depth, forest, searched), depth)
         partners = F.expr("explode(sequence(0, IF(block < open_blocks, blocks, open_blocks) - 1))")
         findings.append(_verify(placed.withColumn("partner", partners), members, forest, (depth, searched)))
         found.update(dict(findings[-1].where("doc IS NULL").groupBy("percent").agg(F.sum("links")).collect()))
@@ -161,7 +161,7 @@ def _members(texts: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """The shingles and whole signatures of the sets that share a stem. No other set can ever meet a second one."""
     stems = sets.select("doc", "copies", F.explode("stems").alias("stem"))
     shared = stage(stems.groupBy("stem").count().where("count > 1").select("stem"), "shared-stems")
-    wanted = lookup(narrow_to(stems, shared, ["stem"]), shared, ["stem"], "left_semi").drop("stem").distinct()
+    wanted = lookup(stems, shared, ["stem"], "left_semi").drop("stem").distinct()
     wanted = stage(wanted, "candidates")
     chosen = narrow_to(texts, wanted, ["doc"]).dropDuplicates(["doc"]).join(wanted, "doc")
     schema = f"doc {_DOC}, copies long, size long, shingles binary, signature binary"
@@ -182,17 +182,18 @@ def _describe(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.
 def _tries(members: DataFrame, forest: Forest) -> DataFrame:
     """One row per set and tree, sorted by ``tree`` and ``path``. The ``class`` of a set is not known yet."""
     width = forest.depth * _LABEL_BYTES
-    paths = f"posexplode(transform(sequence(0, {forest.trees - 1}), t -> substring(signature, t * {width} + 1, {width})))"
-    leaves = members.selectExpr("doc", "size", f"{paths} AS (tree, path)", f"CAST(NULL AS {_DOC}) AS class")
+    paths = f"transform(sequence(0, {forest.trees - 1}), tree -> substring(signature, tree * {width} + 1, {width}))"
+    leaves = members.selectExpr("doc", "size", f"posexplode({paths}) AS (tree, path)", f"CAST(NULL AS {_DOC}) AS class")
     # With the set in the order, a crowded node is spread over as many tasks as it fills.
     return stage(leaves.sort("tree", "path", "doc"), "tries")
 
 
-def _nodes(tries: DataFrame, depth: int, forest: Forest) -> DataFrame:
+def _nodes(tries: DataFrame, depth: int, forest: Forest, searched: int | None = None) -> DataFrame:
     """The nodes at ``depth`` that have something to compare, each with its number of ``blocks``.
 
     The sets of a node's ``settled`` class, its largest known one, need no comparing with each other. All others lie
-    in the first ``open_blocks``. A node with the very same sets as one in an earlier tree is left out.
+    in the first ``open_blocks``. A node is left out if its very sets form one in an earlier tree, or at the depth
+    already ``searched``. Nodes with much the same sets tend to have the same ``site``, the least hash among them.
     """
 
     def blocks(sets: Column, size: Column) -> Column:
@@ -200,38 +201,44 @@ def _nodes(tries: DataFrame, depth: int, forest: Forest) -> DataFrame:
         return F.least(needed, sets).cast("int")
 
     roster = [F.bit_xor(F.xxhash64(F.lit(half), "doc")).alias(half) for half in ("low", "high")]
+    child = F.xxhash64(_prefix(searched) if searched else "doc")
+    spread = [F.min("site").alias("site"), F.min("child").alias("child"), F.max("last_child").alias("last_child")]
     per_class = (
-        _at_depth(tries, depth)
+        tries.withColumns({"prefix": _prefix(depth), "site": F.xxhash64("doc"), "child": child, "last_child": child})
         .groupBy(*_NODE, "class")
-        .agg(F.count("*").alias("sets"), F.sum("size").alias("size"), *roster)
+        .agg(F.count("*").alias("sets"), F.sum("size").alias("size"), *roster, *spread)
     )
     nodes = per_class.groupBy(*_NODE).agg(
         F.sum("sets").alias("sets"),
         F.sum("size").alias("size"),
         F.struct(F.bit_xor("low"), F.bit_xor("high")).alias("roster"),
         F.max(F.when(F.col("class").isNotNull(), F.struct("sets", "size", "class"))).alias("largest"),
+        *spread,
     )
     settled_sets, settled_size = F.zeroifnull("largest.sets"), F.zeroifnull("largest.size")
     open_blocks = blocks(F.col("sets") - settled_sets, F.col("size") - settled_size)
     nodes = nodes.where((F.col("sets") > 1) & (open_blocks > 0)).select(
         *_NODE,
         "roster",
+        "site",
+        F.expr("child != last_child AS is_fork"),
         F.col("largest.class").alias("settled"),
         open_blocks.alias("open_blocks"),
         (open_blocks + blocks(settled_sets, settled_size)).alias("blocks"),
     )
-    return first_per_key(nodes, ["roster"], ["tree"]).drop("roster")
+    return first_per_key(nodes, ["roster"], ["is_fork", "tree"]).where("is_fork").drop("roster", "is_fork")
 
 
-def _at_depth(tries: DataFrame, depth: int) -> DataFrame:
-    return tries.withColumn("prefix", F.substring("path", 1, depth * _LABEL_BYTES)).drop("path")
+def _prefix(depth: int) -> Column:
+    return F.substring("path", 1, depth * _LABEL_BYTES)
 
 
 def _placed(tries: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
     """The sets of the ``nodes``, each with its ``block``."""
     lot = "hash(tree, doc)"
     block = f"IF(class = settled, open_blocks + pmod({lot}, blocks - open_blocks), pmod({lot}, open_blocks))"
-    return lookup(_at_depth(tries, depth), nodes, _NODE).withColumn("block", F.expr(block))
+    leaves = tries.select("doc", "class", "tree", _prefix(depth).alias("prefix"))
+    return lookup(leaves, nodes, _NODE).withColumn("block", F.expr(block))
 
 
 def _verify(
@@ -239,13 +246,16 @@ def _verify(
 ) -> DataFrame:
     """Gather the tiles of each ``block`` and ``partner``, and compare their sets exactly."""
     tile = F.struct(*_NODE, F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right"))
-    seats = placed.groupBy("doc").agg(F.collect_list(F.struct(tile.alias("tile"), "block")).alias("seats"))
+    # Small nodes with the same site go to one task, which gets a set once however many of them hold it.
+    site = F.when(F.col("blocks") == 1, F.col("site")).otherwise(F.xxhash64(tile)).alias("site")
+    seats = placed.groupBy("doc", site).agg(F.collect_list(F.struct(tile.alias("tile"), "block")).alias("seats"))
     tiles = (
         members.join(seats, "doc")
-        .select("doc", "copies", "shingles", "signature", F.inline("seats"))
-        .repartition(shuffle_partitions(members.sparkSession), "tile")
-        .groupBy("tile")
+        .repartition(shuffle_partitions(members.sparkSession), "site")
+        .select("*", F.inline("seats"))
+        .groupBy("site", "tile")
         .agg(F.collect_list(F.struct("block", "doc", "copies", "shingles", "signature")).alias("sets"))
+        .drop("site")
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
