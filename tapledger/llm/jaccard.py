@@ -22,23 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.llm import minhash
-from tapledger.llm.documents import document_key, keep_documents, whole_text
+from tapledger.llm.documents import DOC, document_key, keep_documents, whole_text
 from tapledger.llm.staging import stage, stage_outcome
-from tapledger.llm.tasks import each_row, text_slices
+from tapledger.llm.tasks import each_row, offsets_of, text_slices
 from tapledger.operators.graphs import component_roots
 from tapledger.operators.grouping import first_per_key, lookup, stack
 from tapledger.sources.sizing import narrow_to, shuffle_partitions
 
 _LABEL_BYTES = 4
 _NODE = ["tree", "prefix"]
-_DOC = "struct<doc_id: long, text_hash: long>"
 _ARROW_DOC = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 
 # A row tells either of a set (doc, neighbour and linked rows), or how many links have a similarity in percent.
 _FINDINGS = pa.schema({"doc": _ARROW_DOC, "neighbour": _ARROW_DOC, "percent": pa.int32(), "links": pa.int64()})
-_FINDING_COLUMNS = f"doc {_DOC}, neighbour {_DOC}, percent int, links long"
+_FINDING_COLUMNS = f"doc {DOC}, neighbour {DOC}, percent int, links long"
 
-# From this many blocks in a node on, it pays to find its largest class first.
+# From this many blocks in a node on, it pays to thin it out before comparing all of them with each other.
 _CROWDED_BLOCKS = 4
 
 
@@ -123,18 +122,21 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def _search(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's ``set_id``; each set, named by its first ``doc``; and the findings of all tiles."""
     texts = docs.select(document_key(), whole_text())
-    sketches = texts.mapInArrow(partial(_sketch, forest=forest), f"doc {_DOC}, set_id binary, stems array<long>")
+    sketches = texts.mapInArrow(partial(_sketch, forest=forest), f"doc {DOC}, set_id binary, stems array<long>")
     sketches = stage(sketches, "sketches")
     sets = stage(first_per_key(sketches, ["set_id"], ["doc"], F.count("*").alias("copies")), "shingle-sets")
     members = _members(texts, sets, forest)
     tries = _tries(members, forest)
 
     findings = []
-    if not count_links:
-        crowded = _nodes(tries, forest.least_depth, forest).where(F.col("blocks") >= _CROWDED_BLOCKS)
-        if not crowded.isEmpty():
+    crowded = _nodes(tries, forest.least_depth, forest).where(F.col("blocks") >= _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        crowd = stage(_placed(tries, crowded, forest.least_depth), "crowd")
+        loners = stage(_loners(members.join(crowd, "doc", "left_semi"), forest), "loners")
+        tries = stage(tries.join(crowd.join(loners, "doc", "left_semi"), ["doc", "tree"], "left_anti"), "tries")
+        if not count_links:
             # Every tree cuts its blocks differently, so comparing within blocks is enough to connect a dense class.
-            alone = _placed(tries, crowded, forest.least_depth).withColumn("partner", F.col("block"))
+            alone = crowd.join(loners, "doc", "left_anti").withColumn("partner", F.col("block"))
             findings.append(_verify(alone, members, forest, earlier_depths=None))
             tries = stage(tries.drop("class").join(_classes(findings[0], with_roots=True), "doc", "left"), "tries")
 
@@ -164,7 +166,7 @@ def _members(texts: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     wanted = lookup(stems, shared, ["stem"], "left_semi").drop("stem").distinct()
     wanted = stage(wanted, "candidates")
     chosen = narrow_to(texts, wanted, ["doc"]).dropDuplicates(["doc"]).join(wanted, "doc")
-    schema = f"doc {_DOC}, copies long, size long, shingles binary, signature binary"
+    schema = f"doc {DOC}, copies long, size long, shingles binary, signature binary"
     return stage(chosen.mapInArrow(partial(_describe, forest=forest), schema), "members")
 
 
@@ -183,11 +185,32 @@ def _tries(members: DataFrame, forest: Forest) -> DataFrame:
     """One row per set and tree, sorted by ``tree`` and ``path``. The ``class`` of a set is not known yet."""
     width = forest.depth * _LABEL_BYTES
     paths = f"transform(sequence(0, {forest.trees - 1}), tree -> substring(signature, tree * {width} + 1, {width}))"
-    leaves = members.selectExpr("doc", "size", f"posexplode({paths}) AS (tree, path)", f"CAST(NULL AS {_DOC}) AS class")
+    leaves = members.selectExpr("doc", "size", f"posexplode({paths}) AS (tree, path)", f"CAST(NULL AS {DOC}) AS class")
     # With the set in the order, a crowded node is spread over as many tasks as it fills.
     return stage(leaves.sort("tree", "path", "doc"), "tries")
 
 
+def _loners(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """The sets with too many shingles of their own to be linked within the ``crowd``, such as pages of one template."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64)
+            lists = pa.ListArray.from_arrays(offsets_of(batch["size"].to_numpy()), shingles)
+            yield pa.record_batch({"doc": batch["doc"], "size": batch["size"], "shingles": lists})
+
+    own = (
+        crowd.mapInArrow(explode, f"doc {DOC}, size long, shingles array<long>")
+        .select(F.struct("doc", "size").alias("holder"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.any_value("holder").alias("holder"))
+        .where("holders = 1")
+        .groupBy("holder.doc", "holder.size")
+        .count()
+    )
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < forest.threshold).select("doc")
+
+
 def _nodes(tries: DataFrame, depth: int, forest: Forest, searched: int | None = None) -> DataFrame:
     """The nodes at ``depth`` that have something to compare, each with its number of ``blocks``.
 

@@ -53,6 +53,20 @@ def test_the_filter_finds_the_same_classes_without_comparing_within_a_known_one(
     assert kept_rows(drop_near_copies(corpus(spark, crowd()), Forest(block_sets=10))) == brute_force(crowd())[1]
 
 
+def test_pages_of_one_template_are_not_compared_but_keep_their_links(spark, monkeypatch):
+    rows = [(n, f"{prose(1, 100)} {prose(1000 + n, 28)}") for n in range(600)]
+    rows += [(-1 - n, edited(text, n, 2)) for n, text in rows[:10]]
+    compared, overlaps = spark.sparkContext.accumulator(0), minhash.overlaps
+
+    def counted(sets, *sides):
+        compared.add(len(sets))
+        return overlaps(sets, *sides)
+
+    monkeypatch.setattr(minhash, "overlaps", counted)
+    assert ordered(jaccard_join(corpus(spark, rows), Forest(block_sets=8)).collect()) == brute_force(rows)[0]
+    assert 0 < compared.value < 5 * len(rows)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (20, " one\n"), (21, "One")]
     rows += [(22, edited(prose(5, 60_000), 1, 500)), (23, f"{prose(10, 90)} more")]
