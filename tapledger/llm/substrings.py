@@ -2,9 +2,10 @@
 
 1. A gear hash rolls over the bytes of each text. A word starts a chunk if the hash before it is the lowest of some
    12 words in a row. Cuts thus depend on nearby content alone: an insertion moves only the cuts around it.
-2. Chunks are grouped by digest. All but the first of a group, by ``doc_id`` and position, are copies.
-3. A passage rarely begins or ends at a cut, so each run of copied chunks is extended for as long as the bytes
-   around it equal those around its original. What then has enough whole words is removed.
+2. Chunks are grouped by a digest that includes their *context*, the bytes that decide their cuts. A *window* is as
+   many words in a row as the shortest passage has. It cannot occur twice if it holds a chunk and context that do not.
+3. The windows that no chunk rules out, in and around the stretches of repeated chunks, are grouped by a 128-bit
+   digest of all their bytes. All but the first of a group, by ``doc_id`` and position, are removed.
 """
 
 import hashlib
@@ -23,25 +24,22 @@ from tapledger.llm.documents import DOC, WORD, document_key, whole_text
 from tapledger.llm.staging import stage, stage_outcome
 from tapledger.llm.tasks import each_row, offsets_of, text_slices
 from tapledger.operators.grouping import lookup
-from tapledger.sources.sizing import narrow_to
+from tapledger.sources.sizing import is_small, narrow_to
 
 MIN_PASSAGE_WORDS = 50
 
-# A random number per byte value. The hash has 16 bits and shifts by one per byte, so it forgets after 16 bytes,
-# which hold at most eight words.
+# A random number per byte value. The hash has 16 bits and shifts by one per byte, so it forgets after 16 bytes.
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2")
-_HASHED_WORDS = 8
+_HASHED_BYTES = 16
 _CUT_WINDOW_WORDS = 12
 # Shorter chunks would be equal by chance, and are left joined to the next one.
 _MIN_CHUNK_WORDS = 4
-# So many words at the two ends of a passage together may lie in chunks that it shares only in part.
-_EDGE_WORDS = _HASHED_WORDS + 2 * (_CUT_WINDOW_WORDS + _MIN_CHUNK_WORDS)
-# How far a run of chunks can be extended on either side: over the words up to the next cut, and over any part of
-# the passage that has an older original but is too short to be removed by itself.
-_MARGIN_BYTES = 640
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+# A stretch of windows, which are numbered by their first words.
+_STRETCH = "first: int, stop: int"
+_STRETCHES = pa.list_(pa.struct({"first": pa.int32(), "stop": pa.int32()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"text": pa.binary(), "removed": _SPANS, "removed_words": pa.int64()})
 
@@ -51,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataF
 
     Earlier means in a text with a smaller ``doc_id`` (null first), or further up in the same text. Returns
     ``doc_id``, the remaining ``text``, the ``removed`` spans (``start`` and ``end`` in the bytes of the old text)
-    and the number of ``removed_words``. Passages of under 40 words may hold no whole chunk and then go unnoticed.
+    and the number of ``removed_words``.
 
     A text without such a passage comes back unchanged, also if null, empty or very long. Texts that share an id are
     ordered by their hashes. Rows equal in id and text are one document and get the same result. Other columns are
@@ -67,130 +65,168 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFra
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def chunk_borders(text: bytes) -> tuple[list[int], list[int]]:
-    """Where the chunks of a text start, followed by where it ends: in bytes, and in words."""
+def chunk_borders(text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Where the chunks of a text start, followed by where it ends; and the starts and ends of the cuts' contexts.
+
+    Any text that holds the context of a cut is cut at the same place in it.
+    """
     hashes = _GEAR[np.frombuffer(text, np.uint8)]
     # Four doublings give every position the value of the recurrence hash = (hash << 1) + gear[byte].
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach
-    starts = _word_bounds(text)[0][1:]
-    if len(starts) < _CUT_WINDOW_WORDS:
-        return [0, len(text)], [0, len(starts) + 1]
-    windows = sliding_window_view(hashes[starts - 1], _CUT_WINDOW_WORDS)
-    lowest = windows.argmin(axis=1) + np.arange(len(windows))
-    cuts = [-1]
-    for word in lowest[np.diff(lowest, prepend=-1) > 0].tolist():
-        if word - cuts[-1] >= _MIN_CHUNK_WORDS:
-            cuts.append(word)
-    return [0, *starts[cuts[1:]].tolist(), len(text)], [cut + 1 for cut in (*cuts, len(starts))]
+    starts, ends = _word_bounds(text)
+    if len(starts) <= _CUT_WINDOW_WORDS:
+        return [0, len(text)], starts[:0], ends[:0]
+    views = sliding_window_view(hashes[starts[1:] - 1], _CUT_WINDOW_WORDS)
+    lowest = views.argmin(axis=1) + np.arange(1, len(views) + 1)
+    turns = np.flatnonzero(np.diff(lowest, prepend=0))
+    cuts, last_cut, last_minimum, anchor = [], 0, 0, 0
+    for turn, word in zip(turns.tolist(), lowest[turns].tolist()):
+        # A minimum this far from the one before it is a cut whatever came earlier, so no context reaches further back.
+        if word - last_minimum >= _MIN_CHUNK_WORDS:
+            anchor = turn
+        if word - last_cut >= _MIN_CHUNK_WORDS:
+            cuts += word, anchor, turn + _CUT_WINDOW_WORDS
+            last_cut = word
+        last_minimum = word
+    words, firsts, lasts = np.array(cuts, np.int64).reshape(-1, 3).T
+    return [0, *starts[words].tolist(), len(text)], starts[firsts] - _HASHED_BYTES, ends[lasts]
 
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    per_text = stage_outcome(docs.sparkSession, partial(_runs_per_text, texts, min_words), "runs-per-text")
+    per_text = stage_outcome(docs.sparkSession, partial(_copies_per_text, texts, min_words), "copies-per-text")
+    # While the copies fit into one task, the corpus need not be shuffled to meet them.
+    per_text = F.broadcast(per_text) if is_small(per_text) else per_text
     rows = docs.select(document_key(), F.struct("*").alias("row")).join(per_text, "doc", "left")
-    # Only the texts that have runs are handed to Python.
-    outcome = _cut_out(F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary")), F.col("runs"), min_words)
-    rows = rows.select("doc", "row", F.explode(F.array(outcome)).alias("outcome"))
+    # Only the texts that have copies are handed to Python.
+    text = F.when(F.col("copies").isNotNull(), F.col("row.text").cast("binary"))
+    rows = rows.select("doc", "row", F.explode(F.array(_cut_out(text, F.col("copies"), min_words))).alias("outcome"))
     return rows.withColumn("text", F.coalesce(F.col("outcome.text").cast("string"), "row.text"))
 
 
-def _runs_per_text(texts: DataFrame, min_words: int) -> DataFrame:
-    runs = stage_outcome(texts.sparkSession, partial(_copied_runs, texts, min_words), "copied-runs")
-    runs = lookup(runs, stage(_margins(runs, texts), "margins"), ["original"])
-    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
+def _copies_per_text(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each ``doc`` that has windows which occur earlier, with the stretches of these ``copies``."""
+    suspects = stage_outcome(texts.sparkSession, partial(_suspects, texts, min_words), "suspects")
+    chosen = narrow_to(texts, suspects, ["doc"]).dropDuplicates(["doc"]).join(suspects, "doc")
+    schema = f"doc {DOC}, windows array<struct<high: long, low: long, word: int>>"
+    originals = (
+        chosen.mapInArrow(partial(_digest_windows, min_words=min_words), schema)
+        .select("doc.*", F.inline("windows"))
+        .groupBy("high", "low")
+        .agg(F.min(F.struct("doc_id", "text_hash", "word")).alias("first"))
+        .groupBy(F.struct("first.doc_id", "first.text_hash").cast(DOC).alias("doc"))
+        .agg(F.collect_list("first.word").alias("originals"))
+    )
+    # Whatever is no original is a copy, so the copies of a frequent window never have to meet in one task.
+    return suspects.join(originals, "doc", "left").mapInArrow(_copies, f"doc {DOC}, copies array<struct<{_STRETCH}>>")
 
 
-def _copied_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of each ``doc``, from ``start`` to ``end``, whose chunks all copy one ``original`` stretch."""
-    schema = f"doc {DOC}, chunks array<struct<digest: long, start: int, end: int, words: int>>"
-    chunks = stage(texts.mapInArrow(_chunk, schema), "chunks").select("doc", F.inline("chunks"))
+def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each ``doc`` that has windows which no chunk rules out, with their ``stretches``, which may overlap."""
+    chunk = f"struct<digest: long, place: int, {_STRETCH}>"
+    schema = f"doc {DOC}, chunks array<{chunk}>, chunkless array<struct<{_STRETCH}>>"
+    chunked = stage(texts.mapInArrow(partial(_chunk, min_words=min_words), schema), "chunks")
+    chunks = chunked.select("doc", F.inline("chunks"))
     repeated = stage(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-    shared = stage(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
-
-    place = F.struct("doc", "start")
-    firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
-    copies = lookup(shared, firsts, ["digest"]).where(place != F.col("first"))
-    copies = copies.selectExpr("doc", "start", "end", "words", "first.doc AS source", "first.start - start AS shift")
-
-    def unbroken(*alike: str) -> Column:
-        """The bytes before a chunk that are no such copy: the same number for all chunks that touch each other."""
-        return F.col("end") - F.sum(F.col("end") - F.col("start")).over(Window.partitionBy(*alike).orderBy("start"))
-
-    original = "struct(source AS doc, min_by(start + shift, start) AS start, max_by(end + shift, end) AS end)"
-    return (
-        copies.distinct()
-        .withColumn("stretch", unbroken("doc"))
-        # A common phrase with no other copy beside it cannot be the middle of a passage.
-        .withColumn("words", F.sum("words").over(Window.partitionBy("doc", "stretch")))
-        .where(F.col("words") >= min_words - _EDGE_WORDS)
-        .withColumn("run", unbroken("doc", "source"))
-        .groupBy("doc", "source", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.expr(original).alias("original"))
-        .drop("source", "run")
+    around_repeats = (
+        lookup(chunks, repeated, ["digest"], "left_semi")
+        .withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("doc").orderBy("place")))
+        .groupBy("doc", "run")
+        .agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
+        .where("first < stop")
+        .drop("run")
     )
+    stretches = around_repeats.unionByName(chunked.select("doc", F.inline("chunkless")))
+    return stretches.groupBy("doc").agg(F.collect_set(F.struct("first", "stop")).alias("stretches"))
 
 
-def _chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        digests, starts, ends, words, counts = [], [], [], [], []
-        for text in rows["text"].to_pylist():
-            borders, word_borders = chunk_borders(text) if text else ([0], [0])
-            digests += [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(borders)]
-            starts += borders[:-1]
-            ends += borders[1:]
-            words += [end - start for start, end in pairwise(word_borders)]
-            counts.append(len(borders) - 1)
-        fields = [np.array(digests, np.uint64).view(np.int64), *np.array([starts, ends, words], np.int32)]
-        chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end", "words"])
-        yield pa.record_batch({"doc": rows["doc"], "chunks": pa.ListArray.from_arrays(offsets_of(counts), chunks)})
-
-
-def _margins(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes ``before`` and ``after`` each distinct ``original``, however many copies it has."""
-    wanted = runs.select("original").distinct().groupBy("original.doc").agg(F.collect_list("original").alias("spans"))
-    wanted = stage(wanted, "originals")
-    schema = f"original struct<doc: {DOC}, start: int, end: int>, before binary, after binary"
-    originals = narrow_to(texts, wanted, ["doc"]).dropDuplicates(["doc"])
-    return originals.join(wanted, "doc").mapInArrow(_read_margins, schema)
-
-
-def _read_margins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        spans = [(row["text"], span["start"], span["end"]) for row in each_row([rows]) for span in row["spans"]]
-        before = [text[max(0, start - _MARGIN_BYTES) : start] for text, start, _ in spans]
-        after = [text[end : end + _MARGIN_BYTES] for text, _, end in spans]
-        yield pa.record_batch({"original": rows["spans"].flatten(), "before": before, "after": after})
+        digests, numbers, chunkless = zip(*(_telling_chunks(text, min_words) for text in rows["text"].to_pylist()))
+        fields = [np.concatenate(digests).view(np.int64), *np.concatenate(numbers, axis=1)]
+        chunks = pa.StructArray.from_arrays(fields, ["digest", "place", "first", "stop"])
+        chunks = pa.ListArray.from_arrays(offsets_of([len(own) for own in digests]), chunks)
+        yield pa.record_batch({"doc": rows["doc"], "chunks": chunks, "chunkless": pa.array(chunkless, _STRETCHES)})
+
 
+def _telling_chunks(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """The chunks that some window holds with the contexts of both cuts, and the stretches of windows that hold none.
 
-def _cut_out(text: Column, runs: Column, min_words: int) -> Column:
+    A chunk has a digest and three numbers: its place among these chunks, the first window past those that hold the
+    chunk before it, and the first window that holds the chunk after it.
+    """
+    starts, ends = _word_bounds(text)
+    n_windows = max(0, len(starts) - min_words + 1)
+    _, context_starts, context_ends = chunk_borders(text)
+    firsts = np.searchsorted(ends[min_words - 1 :], context_ends[1:])
+    stops = np.searchsorted(starts[:n_windows], context_starts[:-1], "right")
+    held = np.flatnonzero(firsts < stops)
+    # The digest takes in the contexts, because the few words of a bare chunk recur by chance in a large corpus.
+    spans = zip(context_starts[held].tolist(), context_ends[held + 1].tolist())
+    digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in spans]
+    gap_firsts, gap_stops = np.concatenate([[0], stops[held]]), np.concatenate([firsts[held], [n_windows]])
+    numbers = np.array([np.arange(len(held)), gap_firsts[:-1], gap_stops[1:]], np.int32)
+    is_gap = gap_firsts < gap_stops
+    return np.array(digests, np.uint64), numbers, list(zip(gap_firsts[is_gap].tolist(), gap_stops[is_gap].tolist()))
+
+
+def _digest_windows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches):
+        digests, words = [], []
+        for row in each_row([rows]):
+            text, own = row["text"], np.flatnonzero(_covered(row["stretches"]))
+            starts, ends = _word_bounds(text)
+            spans = zip(starts[own].tolist(), ends[own + min_words - 1].tolist())
+            digests.append(b"".join([xxhash.xxh3_128_digest(text[start:end]) for start, end in spans]))
+            words.append(own)
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
+        windows = pa.StructArray.from_arrays([*halves, np.concatenate(words, dtype=np.int32)], ["high", "low", "word"])
+        windows = pa.ListArray.from_arrays(offsets_of([len(own) for own in words]), windows)
+        yield pa.record_batch({"doc": rows["doc"], "windows": windows})
+
+
+def _copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        copies = []
+        for stretches, originals in zip(rows["stretches"], rows["originals"]):
+            is_copy = _covered(stretches.as_py())
+            if originals.is_valid:
+                is_copy[originals.values.to_numpy()] = False
+            firsts, stops = _true_runs(is_copy)
+            copies.append(list(zip(firsts.tolist(), stops.tolist())) or None)
+        yield pa.record_batch({"doc": rows["doc"], "copies": pa.array(copies, _STRETCHES)}).drop_null()
+
+
+def _cut_out(text: Column, copies: Column, min_words: int) -> Column:
     @F.arrow_udf("text binary, removed array<struct<start: int, end: int>>, removed_words long")
-    def cut_out(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        cut = partial(_without_passages, min_words=min_words)
-        outcomes = [cut(text.as_py(), own.as_py()) if own.is_valid else (None, [], 0) for text, own in zip(texts, runs)]
+    def cut_out(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        outcomes = [
+            _without_passages(text.as_py(), own.as_py(), min_words) if own.is_valid else (None, [], 0)
+            for text, own in zip(texts, copies)
+        ]
         return pa.array(outcomes, _OUTCOME)
 
-    return cut_out(text, runs)
+    return cut_out(text, copies)
 
 
-def _without_passages(text: bytes, runs: list[dict], min_words: int) -> tuple[bytes, list[tuple[int, int]], int]:
+def _without_passages(text: bytes, copies: list[dict], min_words: int) -> tuple[bytes, list[tuple[int, int]], int]:
     starts, ends = _word_bounds(text)
-
-    def whole_words(run: dict) -> tuple[int, int]:
-        before, after = text[max(0, run["start"] - _MARGIN_BYTES) : run["start"]], run["after"]
-        start = run["start"] - _common_prefix(before[::-1], run["before"][::-1])
-        end = run["end"] + _common_prefix(text[run["end"] : run["end"] + len(after)], after)
-        return int(np.searchsorted(starts, start)), int(np.searchsorted(ends, end, "right"))
-
-    is_removed = np.zeros(len(starts), bool)
-    for first, stop in map(whole_words, runs):
-        is_removed[first:stop] |= stop - first >= min_words
+    is_removed = _covered(copies, beyond=min_words - 1)
     firsts, stops = _true_runs(is_removed)
     removed = list(zip(starts[firsts].tolist(), ends[stops - 1].tolist()))
     gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
     return b"".join(text[start:end] for (_, start), (end, _) in gaps), removed, int(is_removed.sum())
 
 
+def _covered(stretches: list[dict], beyond: int = 0) -> np.ndarray:
+    """Flags for the words that lie in one of the ``stretches``, or at most so many words ``beyond`` its end."""
+    flags = np.zeros(max(stretch["stop"] for stretch in stretches) + beyond, bool)
+    for stretch in stretches:
+        flags[stretch["first"] : stretch["stop"] + beyond] = True
+    return flags
+
+
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return _true_runs(~_IS_SPACE[np.frombuffer(text, np.uint8)])
 
@@ -200,7 +236,3 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([[False], flags, [False]])
     changes = np.flatnonzero(padded[1:] != padded[:-1])
     return changes[0::2].copy(), changes[1::2].copy()
-
-
-def _common_prefix(one: bytes, other: bytes) -> int:
-    return next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))

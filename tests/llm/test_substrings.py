@@ -1,6 +1,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tapledger.llm import substrings
 from tapledger.llm.queries import repeated_passages
 from tapledger.llm.substrings import chunk_borders, drop_repeats, remove_repeats
@@ -15,15 +17,15 @@ def around(seed, passage):
     return f"{prose(seed, 5 + seed % 40)} a{seed} {passage} z{seed} {prose(-seed - 0.5, 30)}"
 
 
-def repeated_words(rows):
-    """Per document, the number of words in a run of 50 that occurs earlier."""
+def repeated_words(rows, length=50):
+    """Per document, the number of words in a run of ``length`` that occurs earlier."""
     seen, counts = set(), {}
     for doc_id, text in sorted(rows):
         words, covered = text.split(), set()
-        for at in range(len(words) - 49):
-            run = hash(tuple(words[at : at + 50]))
+        for at in range(len(words) - length + 1):
+            run = hash(tuple(words[at : at + length]))
             if run in seen:
-                covered.update(range(at, at + 50))
+                covered.update(range(at, at + length))
             seen.add(run)
         counts[doc_id] = len(covered)
     return counts
@@ -68,6 +70,32 @@ def test_a_passage_in_most_documents_stays_in_the_first(spark, tiny_tasks):
     assert kept_rows(drop_repeats(corpus(spark, rows))) == expected
 
 
+def test_older_excerpts_and_frequent_lines_do_not_hide_a_passage(spark):
+    rows = []
+    for n in range(40):
+        words = prose(7000 + n, 60).split()
+        older = [words[:45], words[15:]] if n % 2 else [words[at : at + 30] for at in range(0, 31, 5)] * 2
+        rows += [(20 * n + k, around(20 * n + k, " ".join(part))) for k, part in enumerate([*older, *[words] * 3])]
+    removed = dict(remove_repeats(corpus(spark, rows)).select("doc_id", "removed_words").collect())
+    assert sum(removed.values()) == 40 * 2 * 60
+    assert removed == repeated_words(rows)
+
+
+@pytest.mark.parametrize("min_words", [5, 30, 50])
+def test_patchworks_of_prose_and_periodic_text_equal_brute_force(spark, min_words):
+    chance = random.Random(1)
+    sources = [prose(8000 + n, 300).split() for n in range(20)] + [chance.choices("ab", k=300) for _ in range(10)]
+    sources += [(prose(period, period).split() * 300)[:300] for period in range(1, 11)]
+
+    def patch():
+        first = chance.randrange(240)
+        return " ".join(chance.choice(sources)[first : first + chance.randint(1, 90)])
+
+    rows = [(n, " ".join(patch() for _ in range(chance.randint(1, 5)))) for n in range(400)]
+    removed = remove_repeats(corpus(spark, rows), min_words).select("doc_id", "removed_words")
+    assert dict(removed.collect()) == repeated_words(rows, min_words)
+
+
 def test_odd_rows_and_repeats_within_a_text(spark):
     passage = prose(6000, 55)
     docs = corpus(spark, [*ODD_ROWS, (20, f"{passage} and\n{passage}"), (21, f"{prose(10, 90)} more")])
