@@ -2,16 +2,14 @@
 
 Texts with the same shingles are one *set*. Each tree of the forest is a prefix trie over a part of the sets' MinHash
 signatures, stored as a table that is sorted by path, so that every node is a run of rows. The join starts with the
-sets that share a whole path, and verifies them exactly. From the similarities found it estimates how many links it
-has missed, and shortens the prefixes as far as the target recall demands. Close copies thus never pay for the
-crowded nodes near the roots.
+sets that share a whole path, and verifies them exactly. It then shortens the prefixes until the target recall holds
+at every similarity from the threshold up, so that no number of easy links can end the search for the hard ones.
 
 Pairs are never emitted. A node is cut into blocks of bounded size, a task compares two blocks (a *tile*), and it
 returns one row per set: its number of links and a neighbour that leads to its class.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,9 +31,9 @@ _LABEL_BYTES = 4
 _NODE = ["tree", "prefix"]
 _ARROW_DOC = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 
-# A row tells either of a set (doc, neighbour and linked rows), or how many links have a similarity in percent.
-_FINDINGS = pa.schema({"doc": _ARROW_DOC, "neighbour": _ARROW_DOC, "percent": pa.int32(), "links": pa.int64()})
-_FINDING_COLUMNS = f"doc {DOC}, neighbour {DOC}, percent int, links long"
+# A row tells of a set: a neighbour that leads to its class, and the number of rows that it is linked to.
+_FINDINGS = pa.schema({"doc": _ARROW_DOC, "neighbour": _ARROW_DOC, "links": pa.int64()})
+_FINDING_COLUMNS = f"doc {DOC}, neighbour {DOC}, links long"
 
 # From this many blocks in a node on, it pays to thin it out before comparing all of them with each other.
 _CROWDED_BLOCKS = 4
@@ -58,27 +56,15 @@ class Forest:
         """The chance that two sets of this similarity share a prefix of ``depth`` labels in some tree."""
         return 1 - (1 - similarity**depth) ** self.trees
 
-    def depth_needed(self, found: Mapping[int, int], searched: int) -> int:
-        """The longest prefix that reaches the target recall, given the links ``found`` per percent of similarity.
-
-        A link stands for as many as the search down to depth ``searched`` would need to turn up one. One more is
-        assumed right at the threshold, so that little evidence leads to a cautious choice.
-        """
-        links = Counter({self.threshold: 1.0})
-        for percent, count in found.items():
-            similarity = max(percent / 100, self.threshold)
-            links[similarity] += count / self.recall(similarity, searched)
-
-        def is_enough(depth: int) -> bool:
-            expected = sum(count * self.recall(similarity, depth) for similarity, count in links.items())
-            return expected >= self.target_recall * links.total()
-
-        return next(filter(is_enough, range(searched, 1, -1)), 1)
+    def depth_needed(self, percents: Iterable[int], searched: int) -> int:
+        """The longest prefix, up to ``searched``, that reaches the target recall at each similarity in ``percents``."""
+        hardest = max(min(percents, default=0) / 100, self.threshold)
+        return next((depth for depth in range(searched, 1, -1) if self.recall(hardest, depth) >= self.target_recall), 1)
 
     @property
     def least_depth(self) -> int:
-        """The prefix that is short enough even if every link lies right at the threshold."""
-        return self.depth_needed({}, self.depth)
+        """The prefix that is short enough for links of every similarity, down to the threshold."""
+        return self.depth_needed(range(101), self.depth)
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -95,7 +81,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     def classified() -> DataFrame:
         sketches, sets, findings = _search(docs, forest, count_links=True)
-        links = findings.where("doc IS NOT NULL").groupBy("doc").agg(F.sum("links").alias("links"))
+        links = findings.groupBy("doc").agg(F.sum("links").alias("links"))
         verdicts = (
             sets.join(_classes(findings), "doc", "left")
             .join(links, "doc", "left")
@@ -140,13 +126,13 @@ def _search(docs: DataFrame, forest: Forest, count_links: bool) -> tuple[DataFra
             findings.append(_verify(alone, members, forest, earlier_depths=None))
             tries = stage(tries.drop("class").join(_classes(findings[0], with_roots=True), "doc", "left"), "tries")
 
-    found, searched, depth = Counter(), None, forest.depth
-    while depth != searched:
+    # A missed link leaves no trace, so what has been found never justifies stopping above the least depth.
+    searched = None
+    for depth in sorted({forest.depth, forest.least_depth}, reverse=True):
         placed = _placed(tries, _nodes(tries, depth, forest, searched), depth)
         partners = F.expr("explode(sequence(0, IF(block < open_blocks, blocks, open_blocks) - 1))")
         findings.append(_verify(placed.withColumn("partner", partners), members, forest, (depth, searched)))
-        found.update(dict(findings[-1].where("doc IS NULL").groupBy("percent").agg(F.sum("links")).collect()))
-        searched, depth = depth, forest.depth_needed(found, depth)
+        searched = depth
     return sketches, sets, stack(*findings)
 
 
@@ -314,8 +300,6 @@ def _compare(tile: dict, sets: list[dict], forest: Forest, depths: tuple[int, in
     if not linked.any():
         return
 
-    for percent, links in zip(*np.unique((similarity[linked] * 100).astype(np.int32), return_counts=True)):
-        yield {"percent": percent, "links": links}
     ones, others = np.nonzero(linked)
     ends, far_ends = np.concatenate([ones, others + right.start]), np.concatenate([others + right.start, ones])
     links = np.bincount(ends, np.array([one["copies"] for one in sets])[far_ends], len(sets))
@@ -339,5 +323,5 @@ def _prefix_hashes(signatures: np.ndarray, depth: int) -> np.ndarray:
 
 def _classes(findings: DataFrame, with_roots: bool = False) -> DataFrame:
     """The ``class``, which is its first set, of each linked ``doc``; by default without those first sets."""
-    classes = component_roots(findings.where("doc IS NOT NULL").select("doc", "neighbour")).toDF("doc", "class")
+    classes = component_roots(findings.select("doc", "neighbour")).toDF("doc", "class")
     return classes.union(classes.select("class", "class").distinct()) if with_roots else classes

@@ -45,6 +45,20 @@ def test_pairs_right_at_the_threshold_are_all_found_and_those_below_it_are_not(s
     assert ordered(jaccard_join(corpus(spark, rows), Forest(depth=14)).collect()) == expected
 
 
+def test_a_group_of_close_copies_does_not_end_the_search_for_pairs_at_the_threshold(spark):
+    forest = Forest()
+    texts = [" ".join(prose(100 + n, 104).split()[:length]) for n in range(2000) for length in (104, 84)]
+    paths = minhash.signatures(minhash.shingle_sets(pa.array(texts), 5), forest.trees, forest.depth)
+    apart = np.flatnonzero(~(paths[0::2] == paths[1::2]).all(axis=2).any(axis=1)).tolist()
+    assert apart
+    rows = [(doc_id, texts[doc_id]) for pair in apart for doc_id in (2 * pair, 2 * pair + 1)]
+    rows += [(5000 + n, edited(prose(1, 400), n, 1)) for n in range(60)]
+    verdicts = ordered(jaccard_join(corpus(spark, rows), forest).collect())
+    assert sum(links for doc_id, _, links in verdicts if doc_id < 5000) == 2 * len(apart)
+    assert verdicts == brute_force(rows)[0]
+    assert kept_rows(drop_near_copies(corpus(spark, rows), forest)) == brute_force(rows)[1]
+
+
 def test_a_crowded_node_is_compared_in_tiles_and_counts_each_link_once(spark, tiny_tasks):
     assert ordered(jaccard_join(corpus(spark, crowd()), Forest(block_sets=20)).collect()) == brute_force(crowd())[0]
 
