@@ -81,6 +81,14 @@ def test_older_excerpts_and_frequent_lines_do_not_hide_a_passage(spark):
     assert removed == repeated_words(rows)
 
 
+def test_lines_that_one_older_text_holds_in_another_order_are_no_passage(spark):
+    words = prose(7500, 200).split()
+    lines = [" ".join([*words[at : at + 45], f"end{at}"]) for at in range(155, -1, -5)]
+    rows = [(0, "\n".join(lines)), (1, " ".join(words))]
+    assert repeated_words(rows) == {0: 0, 1: 0}
+    assert dict(remove_repeats(corpus(spark, rows)).select("doc_id", "removed_words").collect()) == {0: 0, 1: 0}
+
+
 @pytest.mark.parametrize("min_words", [5, 30, 50])
 def test_patchworks_of_prose_and_periodic_text_equal_brute_force(spark, min_words):
     chance = random.Random(1)
