@@ -54,8 +54,9 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     looks = {"earlier": sum_before(F.col("n_ends")), "end_before": previous(F.col("last_end"))}
     carried = scan(summaries, ["path"], ["block_start"], **looks)
     starts = "transform(ends, (end, i) -> coalesce(get(ends, i - 1), end_before, -1) + 1) AS starts"
+    # Both sides grow with the files, and compress so well that Spark would take either for small enough to broadcast.
     return (
-        found.join(carried, ["path", "block_start"])
+        found.join(carried.hint("merge"), ["path", "block_start"])
         .selectExpr("path", "file_tokens", "earlier", "ends", starts)
         .select("path", "file_tokens", "earlier", F.posexplode(F.arrays_zip("starts", "ends")).alias("place", "span"))
         .selectExpr(

@@ -3,7 +3,7 @@ import pytest
 
 from tapledger.llm.token_counts import count_tokens, list_token_files
 from tests.llm.corpora import ordered
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 SEPARATOR = 7
 FILES = {
@@ -45,3 +45,10 @@ def test_nulls_repeats_and_a_stray_byte_add_nothing(spark, tmp_path):
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert count_tokens(list_token_files(spark, tmp_path), SEPARATOR).collect() == []
+
+
+def test_blocks_are_stitched_without_a_broadcast(spark, tmp_path):
+    np.array(FILES["random"], "<u2").tofile(tmp_path / "random.bin")
+    counts = count_tokens(list_token_files(spark, tmp_path), SEPARATOR, block_tokens=64)
+    assert by_name(counts) == ordered(documents_of("random", FILES["random"]))
+    assert "Broadcast" not in plan_of(counts)
