@@ -5,24 +5,28 @@ and wrongly passes about one in 250 absent keys. Filters with the same ``word_co
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators.grouping import overall
+from tapledger.sources.scratch import stage
 
 FILTER_WORDS = "word bigint, bits bigint, word_count bigint"
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
+# A filter that goes to every executor has no more words than this, however many keys it holds.
+_BROADCAST_WORDS = 1 << 19
+
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of the values of column ``key``, as ``FILTER_WORDS``."""
     key_count = rows.agg(F.approx_count_distinct(key)).first()[0]
     word_count = F.lit(max(1, math.ceil(key_count / _KEYS_PER_WORD))).cast("bigint")
-    words = rows.groupBy(_word(key, word_count).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
-    return words.withColumn("word_count", word_count)
+    return _words(rows, key, word_count).withColumn("word_count", word_count)
 
 
 def with_membership(rows: DataFrame, key: str, words: DataFrame, flag: str) -> DataFrame:
@@ -32,6 +36,24 @@ def with_membership(rows: DataFrame, key: str, words: DataFrame, flag: str) -> D
     return probed.selectExpr(*rows.columns, f"(bits & mask) <=> mask AS {flag}")
 
 
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely share their ``key`` with no other, and all the rest. Only hashes of keys are shuffled.
+
+    The repeated keys are broadcast as a filter of bounded size. Beyond two million of them, it sends a growing
+    share of single rows to the rest, but never the other way. ``rows`` are read three times, so stage costly ones.
+    """
+    hashed, word_count = rows.withColumn("_hash", F.xxhash64(*key)), F.lit(_BROADCAST_WORDS)
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    words = F.broadcast(stage(_words(repeated, "_hash", word_count), "repeated-keys").toDF("_word", "_bits"))
+    may_repeat = (_word("_hash", word_count) == F.col("_word")) & (_mask("_hash").bitwiseAND(F.expr("~_bits")) == 0)
+    single, rest = (hashed.join(words, may_repeat, how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return single, rest
+
+
+def _words(rows: DataFrame, key: str, word_count: Column) -> DataFrame:
+    return rows.groupBy(_word(key, word_count).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
+
+
 def _word(key: str, word_count: Column) -> Column:
     return F.pmod(F.xxhash64(key), word_count)
 

@@ -5,6 +5,7 @@ Hot keys are found in a thin random sample. The sample only decides which task g
 its luck nor a hash collision can change a result.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -52,10 +53,11 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.xxhash64(*key).isin(*hot) if hot else None
 
 
-def cut_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def cut_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], long_pieces: bool = False) -> Cuts | None:
     """Cut the hot keys of ``rows`` along ``order`` into pieces of similar size; None if no key is hot.
 
-    Unless ``rows`` is small, this reads its key and order columns once.
+    ``long_pieces`` cuts no finer than it takes for a piece to fit into a task. Unless ``rows`` is small, this
+    reads its key and order columns once.
     """
     if is_small(rows):
         return None
@@ -66,6 +68,8 @@ def cut_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> C
         hot = _hot_draws(sample)
         if not hot:
             return None
+        if long_pieces:
+            piece_count = min(piece_count, math.ceil(sum(hot.values()) / _draws_per_task(spark)))
         borders = _borders(sample.where(F.col("key_hash").isin(*hot)), sum(hot.values()), piece_count)
     finally:
         sample.unpersist()
@@ -77,6 +81,10 @@ def _rows_per_task(spark: SparkSession) -> int:
     return max(1, task_bytes(spark) // _ROW_BYTES)
 
 
+def _draws_per_task(spark: SparkSession) -> int:
+    return min(_DRAWS_PER_TASK, _rows_per_task(spark))
+
+
 def _sample(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     rate = min(1.0, _DRAWS_PER_TASK / _rows_per_task(rows.sparkSession))
     return rows.sample(rate, seed=1).select(F.xxhash64(*key).alias("key_hash"), *order)
@@ -87,7 +95,7 @@ def _hot_draws(sample: DataFrame) -> dict[int, int]:
     spark = sample.sparkSession
     min_share = max(0.5 / shuffle_partitions(spark), _MIN_HOT_SHARE)
     frequent = frequent_values(sample, F.col("key_hash"), min_share, max_error=min_share / 4)
-    return dict(frequent.where(F.col("estimate") > min(_DRAWS_PER_TASK, _rows_per_task(spark))).collect())
+    return dict(frequent.where(F.col("estimate") > _draws_per_task(spark)).collect())
 
 
 def _borders(draws: DataFrame, draw_count: int, limit: int) -> Column:

@@ -12,8 +12,11 @@ from tapledger.functions.identifiers import device_id, device_key
 from tapledger.functions.json_text import evaluated_once, is_object, parse_object, utf8_text
 from tapledger.functions.measures import parse_money
 from tapledger.functions.times import parse_time
-from tapledger.operators.grouping import first_per_key
+from tapledger.operators.bloom import split_off_repeats
+from tapledger.operators.grouping import first_per_key, stack
 from tapledger.sources.schemas import DEAD_LETTERS, EVENTS, column_names
+from tapledger.sources.scratch import stage
+from tapledger.sources.sizing import is_small
 
 # Checked messages that are equal in these columns are copies, of which the first to arrive counts.
 # The id leads because Spark sorts much faster when the first column tells most rows apart.
@@ -103,8 +106,20 @@ def check_messages(messages: DataFrame, accept_unstamped: bool = False) -> DataF
 
 
 def first_copies(checked: DataFrame) -> DataFrame:
-    """Of checked messages, the first valid one of each event, and each rejected one once."""
-    return first_per_key(checked, COPY_KEY, ARRIVAL_ORDER)
+    """Of checked messages, the first valid one of each event, and each rejected one once; staged for several readers.
+
+    Of a large input, only the messages that may have copies are shuffled.
+    """
+
+    def firsts(copies: DataFrame) -> DataFrame:
+        return stage(first_per_key(copies, COPY_KEY, ARRIVAL_ORDER), "messages")
+
+    if is_small(checked):
+        return firsts(checked)
+    # Side by side, a device's messages compress to little more than one set of identifiers, in later shuffles too.
+    by_device = stage(checked.sortWithinPartitions("device_key"), "checked-messages")
+    single, rest = split_off_repeats(by_device, COPY_KEY)
+    return stack(firsts(rest), single)
 
 
 def valid_events(checked: DataFrame) -> DataFrame:

@@ -44,14 +44,19 @@ def sum_after(value: Column) -> Look:
     return Look(value, summed=True, ahead=True)
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], *, long_pieces: bool = False, **looks: Look
+) -> DataFrame:
     """Add one column per look, computed along ``order`` (ascending, nulls first) within groups ``by``.
 
     ``order`` should tell the rows of a group apart, because rows that tie cannot be put into different
     pieces. Large inputs are read more than once, so stage them first if they are costly to compute.
+
+    With ``long_pieces``, tasks are less even but hold few, long runs along ``order``. Rows that are scanned by
+    time can then be written into dated folders without a further shuffle.
     """
     rows = rows.withColumns({name: look.value for name, look in looks.items()})
-    cuts = cut_hot_keys(rows, by, order)
+    cuts = cut_hot_keys(rows, by, order, long_pieces)
     return _windowed(rows, by, order, looks) if cuts is None else _in_pieces(rows, by, order, looks, cuts)
 
 

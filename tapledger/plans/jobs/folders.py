@@ -1,6 +1,6 @@
 """Jobs whose output is a data folder of its own, from which reports and the service can start."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def backfill_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, data_dir, output_dir, "backfill")
     with staging_scope(spark):
-        checked = stage(first_copies(check_messages(tables.messages())), "messages")
+        checked = first_copies(check_messages(tables.messages()))
         nobody = no_rows(spark, schemas.DEVICE_STATES)
         # In this order, each log and statistic can skip the row groups of the other kinds.
         enriched = enrich(valid_events(checked), nobody, tables.clicks()).sortWithinPartitions("kind", "is_new")
@@ -44,7 +44,7 @@ def backfill_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
         _write_tables(
             spark,
             folder,
-            logs={kind: stored_layout(log_rows(events, kind), kind) for kind in LOG_KINDS},
+            log=lambda kind: by_folder(_dated(stored_layout(log_rows(events, kind), kind), kind), _LOG_FOLDERS),
             others={
                 HANDLED_IDS: enriched.select("event_id"),
                 "dead_letters": dead_letters(checked),
@@ -85,30 +85,34 @@ def fold_ledger(tables: Tables, ledger: Ledger, folder: str) -> None:
         "device_cache": upsert_cache(tables.read("device_cache"), states_after(events)),
         **{stat.name: stat.upsert(tables.counters(stat.name), stat.tally_events(events)) for stat in STATISTICS},
     }
-    with staging_scope(tables.spark):
-        numbered = scan(log_rows(events), ["log_kind"], ["log_time", "event_id"], position=sum_before(F.lit(1)))
-        new_rows = stage(numbered, "new-log-rows")
-        _write_tables(tables.spark, folder, {kind: _extended_log(tables, new_rows, kind) for kind in LOG_KINDS}, others)
+    _write_tables(tables.spark, folder, partial(_extended_log, tables, events), others)
 
 
-def _extended_log(tables: Tables, new_rows: DataFrame, kind: str) -> DataFrame:
-    """A stored log with its new rows, whose ids continue after its last one."""
+def _extended_log(tables: Tables, events: DataFrame, kind: str) -> DataFrame:
+    """A stored log with the rows of new ``events``, whose ids continue after its last one."""
     stored = tables.read(f"{kind}_log")
     next_id = F.zeroifnull(overall(stored, F.max("log_id"))) + 1
-    return stored.unionByName(stored_layout(new_rows, kind, log_id=next_id + F.col("position")))
+    rows = log_rows(events, kind).where(F.col("log_kind") == kind)
+    # The shuffle that numbers the new rows also brings each date together, so only stored rows need one by folder.
+    numbered = scan(rows, ["log_kind"], ["log_time", "event_id"], long_pieces=True, position=sum_before(F.lit(1)))
+    new_rows = stored_layout(numbered, kind, log_id=next_id + F.col("position"))
+    return by_folder(_dated(stored, kind), _LOG_FOLDERS).unionByName(_dated(new_rows, kind))
+
+
+def _dated(log: DataFrame, kind: str) -> DataFrame:
+    return log.withColumn("log_date", utc_date(f"{kind}_time"))
 
 
 def _write_tables(
-    spark: SparkSession, folder: str, logs: Mapping[str, DataFrame], others: Mapping[str, DataFrame]
+    spark: SparkSession, folder: str, log: Callable[[str], DataFrame], others: Mapping[str, DataFrame]
 ) -> None:
-    """Write whole tables into a data folder; ``logs``, by kind, are split by platform and date."""
+    """Write whole tables into a data folder; ``log`` gives each kind's rows, ready to be split by platform and date."""
 
     def write_log(kind: str) -> None:
-        dated = logs[kind].withColumn("log_date", utc_date(f"{kind}_time"))
-        write_table(by_folder(dated, _LOG_FOLDERS), table_path(folder, f"{kind}_log"), _LOG_FOLDERS)
+        write_table(log(kind), table_path(folder, f"{kind}_log"), _LOG_FOLDERS)
 
     run_together(
         spark,
-        *(partial(write_log, kind) for kind in logs),
+        *(partial(write_log, kind) for kind in LOG_KINDS),
         *(partial(write_table, rows, table_path(folder, name)) for name, rows in others.items()),
     )

@@ -42,7 +42,7 @@ def take_in(tables: Tables, output_dir: str | None, kinds: Sequence[str] = TOPIC
     with staging_scope(spark):
         checked, known = run_together(
             spark,
-            lambda: stage(first_copies(check_messages(tables.messages())), "messages"),
+            lambda: first_copies(check_messages(tables.messages())),
             lambda: _current_states(tables, ledger, kinds) if is_short else None,
         )
         events = _not_handled_before(valid_events(checked), tables)

@@ -2,10 +2,14 @@
 
 from decimal import Decimal
 
-from tapledger.operators.messages import check_messages, decode_events
+import pytest
+
+from tapledger.operators import bloom, messages
+from tapledger.operators.grouping import first_per_key
+from tapledger.operators.messages import ARRIVAL_ORDER, COPY_KEY, check_messages, decode_events, first_copies
 from tapledger.session import temporary_settings
 from tapledger.sources.tables import Tables
-from tests.support.compare import records, tuples
+from tests.support.compare import assert_same, records, tuples
 from tests.support.data import ABSENT, START, at
 
 VALID = b'"os":1,"appid":"app","oaid":"p","event_id":1,"ts":"2024-03-08 12:00:00"'
@@ -82,3 +86,35 @@ def test_each_payload_is_parsed_once_and_a_payment_again_for_its_amount(spark, d
     with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "200"}):
         plan = decode_events(Tables(spark, data.write()).messages())._jdf.queryExecution().optimizedPlan().toString()
     assert (plan.count("from_json("), plan.count("from_json(StructField(amount")) == (2, 1)
+
+
+@pytest.fixture
+def with_copies(spark, data):
+    """Checked messages: 43 distinct ones, four of which come twice."""
+    sent = [data.event("launch", f"p{n % 5}") for n in range(40)]
+    data.event("launch", "another phone", arrived=at(seconds=-1), event_id=1)
+    data.add("device_messages", **sent[1])
+    data.event("launch", "p", event_id=99)
+    for msg_id in (99, 99, None, None):
+        data.message(b"{", msg_id=msg_id)
+    return check_messages(Tables(spark, data.write()).messages())
+
+
+def test_of_a_large_input_only_messages_with_copies_are_shuffled(with_copies, tiny_tasks, monkeypatch):
+    shuffled = []
+
+    def counting(rows, *args):
+        shuffled.append(rows.count())
+        return first_per_key(rows, *args)
+
+    monkeypatch.setattr(messages, "first_per_key", counting)
+    assert_same(first_copies(with_copies), first_per_key(with_copies, COPY_KEY, ARRIVAL_ORDER))
+    assert shuffled == [8]
+
+
+def test_a_crowded_filter_of_repeats_neither_loses_nor_doubles_a_message(with_copies, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(bloom, "_BROADCAST_WORDS", 1)
+    crowded = with_copies.union(with_copies.where("msg_id <= 30"))
+    firsts = first_copies(crowded)
+    assert firsts.count() == 43
+    assert_same(firsts, first_per_key(with_copies, COPY_KEY, ARRIVAL_ORDER))

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tapledger.plain_sql import plain_sql
 from tapledger.plans.attribution.activations import attribute_unknown_payments
@@ -98,6 +99,29 @@ def test_a_roll_over_continues_the_log_ids_and_can_be_repeated(spark, data, outp
     ]
 
 
+def test_a_large_roll_over_writes_each_log_row_once_numbered_by_time(spark, data, output_dir, tiny_tasks, monkeypatch):
+    write, with_log_rows = DataFrameWriter.parquet, []
+
+    def noting(writer, path, **options):
+        if "oaid_md5" in writer._df.columns:
+            with_log_rows.append(Path(path).name)
+        write(writer, path, **options)
+
+    data.log("launch", "old", at(days=-1), log_id=40)
+    launches = [(at(hours=n * 7 % 50), n, f"p{n % 9}") for n in range(60)]
+    for time, event_id, phone in [*launches, *launches[:5]]:
+        data.event("launch", phone, time, event_id=event_id)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    roll_over_job(spark, data.write(), output_dir)
+
+    in_order = [(time, phone) for time, _, phone in sorted(launches)]
+    firsts = dict.fromkeys(next(row for row in in_order if row[1] == phone) for _, phone in in_order)
+    expected = {"launch": enumerate([(at(days=-1), "old"), *in_order], 40), "active": enumerate(firsts, 1)}
+    for kind, rows in expected.items():
+        assert tuples(Tables(spark, output_dir).log(kind), "log_id", "ts", "oaid") == [(n, *row) for n, row in rows]
+    assert sorted(with_log_rows) == [f"{kind}_log.parquet" for kind in ("active", "launch", "pay", "reg")]
+
+
 def next_period(spark, data, data_dir: str, folder: Path) -> str:
     """Roll ``data_dir`` over into ``folder``; the messages added from now on are those of the new period."""
     roll_over_job(spark, data_dir, str(folder))
