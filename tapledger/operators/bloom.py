@@ -42,14 +42,28 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     The repeated keys are broadcast as a filter of bounded size. Beyond two million of them, it sends a growing
     share of single rows to the rest, but never the other way. ``rows`` are read three times, so stage costly ones.
     """
-    hashed, word_count = rows.withColumn("_hash", F.xxhash64(*key)), F.lit(_BROADCAST_WORDS)
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
-    words = F.broadcast(stage(_words(repeated, "_hash", word_count), "repeated-keys").toDF("_word", "_bits"))
-    may_repeat = (_word("_hash", word_count) == F.col("_word")) & (_mask("_hash").bitwiseAND(F.expr("~_bits")) == 0)
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    words, may_repeat = _broadcast_filter(hashed.groupBy("_hash").count().where("count > 1"), "repeated-keys")
     single, rest = (hashed.join(words, may_repeat, how).drop("_hash") for how in ("left_anti", "left_semi"))
     return single, rest
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``wanted``, and a few others. Only hashes of the wanted keys are shuffled.
+
+    The key must have the same types on both sides. Beyond two million wanted keys, a growing share of others passes.
+    """
+    words, passes = _broadcast_filter(wanted.select(F.xxhash64(*key).alias("_hash")), "wanted-keys")
+    return rows.withColumn("_hash", F.xxhash64(*key)).join(words, passes, "left_semi").drop("_hash")
+
+
+def _broadcast_filter(hashes: DataFrame, purpose: str) -> tuple[DataFrame, Column]:
+    """The filter of column ``_hash``, and the join condition by which another ``_hash`` passes it."""
+    word_count = F.lit(_BROADCAST_WORDS)
+    words = F.broadcast(stage(_words(hashes, "_hash", word_count), purpose).toDF("_word", "_bits"))
+    return words, (_word("_hash", word_count) == F.col("_word")) & (_mask("_hash").bitwiseAND(F.expr("~_bits")) == 0)
+
+
 def _words(rows: DataFrame, key: str, word_count: Column) -> DataFrame:
     return rows.groupBy(_word(key, word_count).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
 

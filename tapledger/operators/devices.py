@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.json_text import evaluated_once, is_object, parse_object
 from tapledger.functions.times import format_time, parse_time
+from tapledger.operators.bloom import screen
 from tapledger.operators.grouping import first_per_key, lookup
 from tapledger.sources.schemas import DEVICE_STATES, column_names
-from tapledger.sources.sizing import narrow_to
+from tapledger.sources.sizing import is_small, narrow_to
 from tapledger.sources.tables import Tables
 
 STATE_FIELDS = ("active_ts", "last_launch_ts", "plan_id", "channel_id")
@@ -108,6 +109,18 @@ def new_activations(events: DataFrame, known: DataFrame) -> DataFrame:
     return first_launches(events).join(known.select("device_key"), "device_key", "left_anti")
 
 
+def screened_activations(events: DataFrame, known: DataFrame) -> DataFrame:
+    """:func:`new_activations` for wide events. Both inputs are read twice, so stage costly ones.
+
+    The more devices there are, the fewer launches of each a task sees, until it shuffles nearly all of them. So
+    keys and times alone pick the activations first, and hardly any other launch is shuffled with its identifiers.
+    """
+    if not is_small(events):
+        picked = new_activations(events.select("device_key", "kind", "ts", "event_id"), known)
+        events = screen(events, picked, ["event_id"])
+    return new_activations(events, known)
+
+
 def states_after(enriched: DataFrame) -> DataFrame:
     """The state in which accepted, enriched events leave each device that launched."""
     launches = enriched.where("kind = 'launch'")

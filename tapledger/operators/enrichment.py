@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.times import day_number
 from tapledger.operators.attribution import DEFAULT_RULE, MatchRule, attribute
-from tapledger.operators.devices import STATE_FIELDS, new_activations
+from tapledger.operators.devices import STATE_FIELDS, screened_activations
 from tapledger.operators.grouping import stack
 from tapledger.operators.scan import previous, scan
 from tapledger.sources.sizing import narrow_to, reusable
@@ -21,7 +21,7 @@ def enrich(events: DataFrame, known: DataFrame, clicks: DataFrame, rule: MatchRu
     """
     known = narrow_to(known, events, ["device_key"])
     launches = events.selectExpr("device_key", "kind", "ts", "event_id", *rule.request_columns)
-    activations = reusable(new_activations(launches, known), "activations", joined_to=clicks)
+    activations = reusable(screened_activations(launches, known), "activations", joined_to=clicks)
     activated = attribute(activations, clicks, "device_key", rule).selectExpr(
         "device_key", "ts AS active_ts", "plan_id", "channel_id", "event_id AS active_event_id"
     )

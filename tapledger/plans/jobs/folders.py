@@ -19,7 +19,7 @@ from tapledger.plans.jobs.intake import job_folder, take_in
 from tapledger.session import run_together
 from tapledger.sources import schemas
 from tapledger.sources.ledger import Ledger
-from tapledger.sources.parquet import by_folder, no_rows, write_table
+from tapledger.sources.parquet import by_folder, dense_files, no_rows, write_table
 from tapledger.sources.scratch import stage, staging_scope
 from tapledger.sources.tables import HANDLED_IDS, Tables, table_path
 
@@ -34,7 +34,7 @@ def backfill_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, data_dir, output_dir, "backfill")
-    with staging_scope(spark):
+    with staging_scope(spark), dense_files(spark):
         checked = first_copies(check_messages(tables.messages()))
         nobody = no_rows(spark, schemas.DEVICE_STATES)
         # In this order, each log and statistic can skip the row groups of the other kinds.
@@ -85,7 +85,8 @@ def fold_ledger(tables: Tables, ledger: Ledger, folder: str) -> None:
         "device_cache": upsert_cache(tables.read("device_cache"), states_after(events)),
         **{stat.name: stat.upsert(tables.counters(stat.name), stat.tally_events(events)) for stat in STATISTICS},
     }
-    _write_tables(tables.spark, folder, partial(_extended_log, tables, events), others)
+    with dense_files(tables.spark):
+        _write_tables(tables.spark, folder, partial(_extended_log, tables, events), others)
 
 
 def _extended_log(tables: Tables, events: DataFrame, kind: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.domain import TOPICS
-from tapledger.operators.devices import merge_states, new_activations, states_after, stored_states
+from tapledger.operators.devices import merge_states, screened_activations, states_after, stored_states
 from tapledger.operators.enrichment import accepted, enrich, set_aside
 from tapledger.operators.grouping import stack
 from tapledger.operators.messages import check_messages, dead_letters, first_copies, valid_events
 from tapledger.session import run_together
 from tapledger.sources import files
 from tapledger.sources.ledger import CHECKPOINT, Ledger
+from tapledger.sources.parquet import dense_files
 from tapledger.sources.scratch import output_folder, stage, staging_scope
 from tapledger.sources.sizing import is_small, narrow_to
 from tapledger.sources.tables import Tables
@@ -39,7 +40,7 @@ def take_in(tables: Tables, output_dir: str | None, kinds: Sequence[str] = TOPIC
     ledger = Ledger(spark, job_folder(spark, tables.location, output_dir, "ledger"))
     # A long history is narrowed to the devices of the messages. A short one is simply read while they are decoded.
     is_short = is_small(tables.read("launch_log"))
-    with staging_scope(spark):
+    with staging_scope(spark), dense_files(spark):
         checked, known = run_together(
             spark,
             lambda: first_copies(check_messages(tables.messages())),
@@ -74,7 +75,7 @@ def _current_states(tables: Tables, ledger: Ledger, kinds: Sequence[str], wanted
 def _of_kinds(events: DataFrame, kinds: Sequence[str], known: DataFrame) -> DataFrame:
     """The events of ``kinds`` and the activations they inherit from. That spares most of the many launches."""
     wanted = events.where(F.col("kind").isin(*kinds))
-    return wanted if "launch" in kinds else stage(stack(wanted, new_activations(events, known)), "events")
+    return wanted if "launch" in kinds else stage(stack(wanted, screened_activations(events, known)), "events")
 
 
 def _handle(events: DataFrame, known: DataFrame, clicks: DataFrame, ledger: Ledger) -> None:

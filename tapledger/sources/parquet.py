@@ -1,14 +1,25 @@
 """Reading and writing whole Parquet tables."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapledger.session import temporary_settings, unless_set
 from tapledger.sources import files
 from tapledger.sources.schemas import column_names, column_types
 from tapledger.sources.sizing import is_small
 
 
+def dense_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet with Zstandard within the block, unless the session names a codec of its own.
+
+    Snappy shortens an identifier only where it repeats nearby, which gets rarer as a table holds more devices.
+    Zstandard also halves the hex digits of one that stands alone.
+    """
+    return temporary_settings(spark, unless_set(spark, {"spark.sql.parquet.compression.codec": "zstd"}))
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table with exactly the columns of ``schema``, also if it is split into partition folders."""
     rows = spark.read.schema(schema).parquet(path)

@@ -3,9 +3,12 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tapledger.operators import bloom, devices
+from tapledger.operators.grouping import first_per_key
 from tapledger.plain_sql import plain_sql
 from tapledger.plans.attribution.activations import attribute_unknown_payments
 from tapledger.plans.attribution.postbacks import conversion_postbacks
@@ -15,6 +18,7 @@ from tapledger.plans.ingest.decoding import dead_letter_messages, route_events
 from tapledger.plans.jobs import topics
 from tapledger.plans.jobs.folders import backfill_job, roll_over_job
 from tapledger.plans.jobs.maintenance import archive_event_logs
+from tapledger.session import temporary_settings
 from tapledger.sources.ledger import Ledger
 from tapledger.sources.tables import Tables
 from tapledger.streaming.service import stream_attribution_job
@@ -122,6 +126,56 @@ def test_a_large_roll_over_writes_each_log_row_once_numbered_by_time(spark, data
     assert sorted(with_log_rows) == [f"{kind}_log.parquet" for kind in ("active", "launch", "pay", "reg")]
 
 
+def test_a_large_roll_over_seeks_activations_without_the_identifiers_of_other_launches(
+    spark, data, output_dir, tiny_tasks, monkeypatch
+):
+    with_identifiers = []
+
+    def counting(rows, *args):
+        if "oaid" in rows.columns:
+            with_identifiers.append(rows.count())
+        return first_per_key(rows, *args)
+
+    data.log("active", "p0", at(days=-1))
+    for n in reversed(range(30)):
+        data.event("launch", f"p{n % 3}", at(hours=n))
+    monkeypatch.setattr(devices, "first_per_key", counting)
+    roll_over_job(spark, data.write(), output_dir)
+    activations = tuples(Tables(spark, output_dir).log("active"), "oaid", "ts")
+    assert activations == [("p0", at(days=-1)), ("p1", at(hours=1)), ("p2", at(hours=2))]
+    assert with_identifiers == [2]
+
+
+def test_a_crowded_filter_neither_loses_nor_adds_an_activation(spark, data, output_dir, tiny_tasks, monkeypatch):
+    data.log("active", "p0", at(days=-1))
+    for n in reversed(range(120)):
+        data.event("launch", f"p{n % 60}", at(seconds=n))
+    monkeypatch.setattr(bloom, "_BROADCAST_WORDS", 1)
+    roll_over_job(spark, data.write(), output_dir)
+    activations = tuples(Tables(spark, output_dir).log("active"), "log_id", "oaid", "ts")
+    assert activations == [(1, "p0", at(days=-1)), *((n + 1, f"p{n}", at(seconds=n)) for n in range(1, 60))]
+
+
+@pytest.mark.parametrize(
+    ("job", "chosen", "expected"),
+    [(roll_over_job, None, "ZSTD"), (backfill_job, None, "ZSTD"), (roll_over_job, "snappy", "SNAPPY")],
+)
+def test_jobs_write_zstandard_unless_the_session_names_a_codec(spark, data, monkeypatch, job, chosen, expected):
+    write, setting, codecs = DataFrameWriter.parquet, "spark.sql.parquet.compression.codec", set()
+
+    def noting(writer, path, **options):
+        write(writer, path, **options)
+        footers = map(pq.read_metadata, Path(path.removeprefix("file:")).rglob("part-*"))
+        codecs.update(footer.row_group(0).column(0).compression for footer in footers if footer.num_rows)
+
+    data.event("launch", "p")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with temporary_settings(spark, {setting: chosen} if chosen else {}):
+        job(spark, data.write())
+        assert spark.conf.get(setting, None) == chosen
+    assert codecs == {expected}
+
+
 def next_period(spark, data, data_dir: str, folder: Path) -> str:
     """Roll ``data_dir`` over into ``folder``; the messages added from now on are those of the new period."""
     roll_over_job(spark, data_dir, str(folder))
