@@ -21,6 +21,9 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": False,
 }
 
+# A task that splits its rows fills three files at once, which together buffer no more than a single one would.
+_SPLIT_OPTIONS = {**_PARQUET_OPTIONS, "parquet.block.size": _PARQUET_OPTIONS["parquet.block.size"] // 3}
+
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
@@ -34,13 +37,16 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return str(chosen).rstrip("/") if chosen else new_folder(spark, purpose)
 
 
-def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` into a new folder and read them back, in session ``reader`` if given.
 
     The folder lasts until the enclosing :func:`staging_scope` ends, or else the application.
+
+    ``split_by`` names a boolean column, which comes back as the last one. Its true, false and null rows are
+    stored apart, so a reader that filters on it does not open the others.
     """
     spark = reader or rows.sparkSession
-    return _write_and_read(rows, staging_folder(spark, purpose), spark)
+    return _write_and_read(rows, staging_folder(spark, purpose), spark, split_by)
 
 
 def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame], purpose: str) -> DataFrame:
@@ -94,8 +100,9 @@ def staging_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession, split_by: str | None = None) -> DataFrame:
+    options = _SPLIT_OPTIONS if split_by else _PARQUET_OPTIONS
+    rows.write.mode("append").options(**options).parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +43,9 @@ class StreamJob(ABC):
     # Prepared rows that are equal in these columns are copies of each other.
     copy_key: Sequence[str] = COPY_KEY
 
+    # A boolean column of the prepared rows. A step that filters its batch on it reads only the rows that pass.
+    split_by: str | None = None
+
     # The number of batches after which the folders of a table are merged.
     compact_every = 50
 
@@ -137,16 +140,19 @@ class StreamJob(ABC):
             after_batch(batch_id)
 
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.handle(self._first_arrivals(rows, self.copy_key), batch_id)
+        self.handle(self._stage_batch(self._first_arrivals(rows, self.copy_key)), batch_id)
 
     def _first_arrivals(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         # A key is new if this batch accounts for all its copies so far. Real rows have no count and so sort first.
         is_first = F.expr("sum(counted_in) >= zeroifnull(sum(copies_so_far)) AS is_first")
         last_copy_at = F.max("arrived_at").alias("last_copy_at")
         firsts = first_per_key(rows, key, ["copies_so_far", *ARRIVAL_ORDER], is_first, last_copy_at)
+        return firsts.drop("counted_in", "copies_so_far")
+
+    def _stage_batch(self, rows: DataFrame) -> DataFrame:
         # Staging evaluates the stateful step exactly once. Reading back through the job's own session
         # restores adaptive execution, which Spark turns off inside a stateful stream.
-        return stage(firsts.drop("counted_in", "copies_so_far"), "batch", reader=self.spark)
+        return stage(rows, "batch", reader=self.spark, split_by=self.split_by)
 
 
 class DeviceJob(StreamJob):
@@ -211,10 +217,17 @@ class DeviceJob(StreamJob):
         if self._progress is not None:
             self.devices.release(self._progress)
         rows = self._first_arrivals(rows, [*self.copy_key, "state_of"])
-        self._progress, arrivals = rows.agg(_progress(), F.count("is_first")).first()
+        # No step needs the entries of devices without a state, or of earlier events that did not come again.
+        rows = rows.where("is_first IS NOT NULL OR state IS NOT NULL")
+        totals = Observation()
+        rows = rows.observe(totals, _progress().alias("progress"), F.count("is_first").alias("arrivals"))
+        rows = self._stage_batch(rows)
+        self._progress = totals.get["progress"]
         # A batch may also consist of nothing but the states that were handed over.
-        if arrivals:
-            known = self.devices.current(rows.select("state"), self._progress, before=batch_id)
+        if totals.get["arrivals"]:
+            # All prepared columns are null in a device's entry.
+            entries = rows.where(F.isnull(self.split_by)) if self.split_by else rows
+            known = self.devices.current(entries.select("state"), self._progress, before=batch_id)
             self.handle(rows.where("is_first IS NOT NULL").drop("state_of", "state"), batch_id, known)
 
 

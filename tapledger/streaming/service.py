@@ -38,6 +38,7 @@ class AttributionService(DeviceJob):
     """
 
     device_schema = schemas.DEVICE_STATES
+    split_by = "is_valid"
 
     def __init__(self, spark: SparkSession, folder: str, stored: Tables, rule: MatchRule = DEFAULT_RULE):
         super().__init__(spark, folder)

@@ -18,6 +18,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Otherwise a task sorts all its rows once more, just to write a batch into a few folders.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # A stream copies the session's settings as it starts, so two must not start with different ones at once.
 _starting = threading.Lock()
 
@@ -28,6 +31,7 @@ def start_stateful(
     """Start ``writer`` with a batch every ``interval``; with None, handle what is there and then stop."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _starting:
-        settings = {**unless_set(spark, _STATE_STORE), "spark.sql.shuffle.partitions": str(state_partitions)}
+        defaults = unless_set(spark, {**_STATE_STORE, **_UNSORTED_WRITES})
+        settings = {**defaults, "spark.sql.shuffle.partitions": str(state_partitions)}
         with temporary_settings(spark, settings):
             return writer.start()
