@@ -34,6 +34,9 @@ class ClickAttributionJob(DeviceJob):
     # A click is identified by its platform and id; messages have no ``click_os``.
     copy_key = (*COPY_KEY, "click_os")
 
+    # Clicks have no ``is_valid``, so this also keeps them apart from the messages.
+    split_by = "is_valid"
+
     def __init__(self, spark: SparkSession, folder: str, rule: MatchRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self.rule = rule
@@ -50,7 +53,7 @@ class ClickAttributionJob(DeviceJob):
     def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
         left_over = schemas.conform(self.undecided.read(before=batch_id), schemas.EVENTS)
         events = stack(timed_by_arrival(new_events(batch)), left_over)
-        new_clicks = batch.where("is_first AND click IS NOT NULL").select("click.*")
+        new_clicks = batch.where("is_valid IS NULL AND is_first AND click IS NOT NULL").select("click.*")
         clicks = stack(self.clicks.read(before=batch_id), new_clicks)
         activations = reusable(new_activations(events, known), "activations", joined_to=clicks)
         credited = attribute(activations, clicks, "device_key", self.rule).withColumn("active_ts", F.col("ts"))

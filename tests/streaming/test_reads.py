@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tapledger.operators.messages import dead_letters
+from tapledger.sources.batches import StateTable
 from tapledger.sources.tables import Tables
+from tapledger.streaming.clicks import stream_click_attribution
 from tapledger.streaming.job import new_events
 from tapledger.streaming.replay import replay
 from tapledger.streaming.service import AttributionService
@@ -66,3 +68,34 @@ def test_the_service_takes_batches_of_only_rejected_only_repeated_or_no_messages
     assert_matches_sql(replay(service, tables, batches=4), "stream_attribution_job", data.write())
     assert tuples(service.ledger.handled.read(), "event_id", "kind") == [(1, "launch")]
     assert tuples(service.ledger.dead_letters.read(), "reason") == [("bad_json",), ("no_device",)]
+
+
+def test_clicks_are_read_without_the_messages_of_their_batch(spark, data, output_dir, monkeypatch):
+    scanned, update = [], StateTable.update
+
+    def watched_update(table, changes, *args, **options):
+        scanned.append(rows_scanned(changes))
+        update(table, changes, *args, **options)
+
+    monkeypatch.setattr(StateTable, "update", watched_update)
+    for phone in range(40):
+        data.event("launch", f"p{phone}")
+    for phone in range(10):
+        data.click(at(hours=-1), "7", oaid=f"p{phone}")
+    credited = stream_click_attribution(spark, data.write(), output_dir, batches=1)
+    assert tuples(credited.groupBy("plan_id").count()) == [("0", 30), ("7", 10)]
+    # The store's progress lies among the clicks.
+    assert 10 <= sum(scanned) <= 10 + 1
+
+
+def test_click_attribution_takes_batches_without_events_or_without_clicks(spark, data, output_dir):
+    data.message(None)
+    data.add("android_click_log", **data.click(START, "7", oaid="p"))
+    data.click(START, None, None, os=2, idfa="i")
+    data.click(START, "no identifiers", appid=None)
+    data.add("device_messages", **data.event("launch", "p", at(days=1)))
+    data.event("launch", "u", at(days=1), os=2, idfa="i")
+    data.event("launch", "organic", at(days=1))
+    credited = stream_click_attribution(spark, data.write(), output_dir)
+    expected = [("app-organic", "organic", "0"), ("app-p", "oaid", "7"), ("app-u", "idfa", "0")]
+    assert tuples(credited, "device_key", "match_key", "plan_id") == expected
