@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.times import shifted
@@ -27,6 +27,8 @@ class PendingEventsJob(DeviceJob):
     whose launch turns up in a later batch with the same or an earlier time never had to wait, and just leaves.
     """
 
+    split_by = "is_follower"
+
     def __init__(self, spark: SparkSession, folder: str, stored: Tables, patience: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self.stored = stored
@@ -35,13 +37,15 @@ class PendingEventsJob(DeviceJob):
         self.released = self.append_table("released", _HELD)
         self.expired = self.append_table("expired", _HELD)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return super().prepare(messages).withColumn("is_follower", F.expr("is_valid AND kind != 'launch'"))
+
     def opening_devices(self) -> DataFrame:
         return stored_states(self.stored, with_launches=False)
 
     def handle(self, batch: DataFrame, batch_id: int, known: DataFrame) -> None:
-        launches = new_events(batch).where("kind = 'launch'")
-        first_launches = launches.groupBy("device_key").agg(F.min("arrived_at").alias("launched_at"))
-        changes = stage(self._status_changes(batch, batch_id, known, first_launches), "status-changes")
+        first_launches, now = self._launches_and_clock(batch)
+        changes = stage(self._status_changes(batch, batch_id, known, first_launches, now), "status-changes")
         run_together(
             self.spark,
             lambda: self.released.write_batch(changes.where("status = 'released'"), batch_id),
@@ -53,9 +57,21 @@ class PendingEventsJob(DeviceJob):
     def result(self) -> DataFrame:
         return stack(self.released.read(), self.expired.read(), self.waiting.read())
 
-    def _status_changes(self, batch: DataFrame, batch_id: int, known: DataFrame, launches: DataFrame) -> DataFrame:
+    @staticmethod
+    def _launches_and_clock(batch: DataFrame) -> tuple[DataFrame, Column]:
+        """When each device first ``launched_at`` in a batch, and the latest arrival of any message, in one pass."""
+        # All other messages only move the clock, and share one group without a device.
+        launched = F.expr("IF(is_first AND is_valid AND kind = 'launch', device_key, NULL) AS device_key")
+        times = F.min("arrived_at").alias("launched_at"), F.max("last_copy_at").alias("last_copy_at")
+        arrivals = stage(batch.groupBy(launched).agg(*times), "arrivals")
+        launches = arrivals.where("device_key IS NOT NULL").select("device_key", "launched_at")
+        return launches, overall(arrivals, F.max("last_copy_at"))
+
+    def _status_changes(
+        self, batch: DataFrame, batch_id: int, known: DataFrame, launches: DataFrame, now: Column
+    ) -> DataFrame:
         """The events that this batch holds, releases, lets expire or finds to have been held for nothing."""
-        followers = new_events(batch).where("kind != 'launch'")
+        followers = new_events(batch.where("is_follower"))
         candidates = stack(lookup(followers, known, ["device_key"], "left_anti"), self.waiting.read(before=batch_id))
         held = lookup(reusable(candidates, "held-events"), launches, ["device_key"], "left")
         deadline = shifted("arrived_at", self.patience)
@@ -63,7 +79,7 @@ class PendingEventsJob(DeviceJob):
         status = (
             F.when(F.col("launched_at") <= F.col("arrived_at"), "in_order")
             .when(in_time, "released")
-            .when(overall(batch, F.max("last_copy_at")) > deadline, "expired")
+            .when(now > deadline, "expired")
             .otherwise("waiting")
         )
         decided = {

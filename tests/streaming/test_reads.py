@@ -1,5 +1,7 @@
 """The steps of a batch read only the rows that they need, and odd rows still end up where they belong."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -8,6 +10,7 @@ from tapledger.sources.batches import StateTable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.clicks import stream_click_attribution
 from tapledger.streaming.job import new_events
+from tapledger.streaming.pending import stream_pending_events
 from tapledger.streaming.replay import replay
 from tapledger.streaming.service import AttributionService
 from tests.support.compare import assert_matches_sql, tuples
@@ -99,3 +102,26 @@ def test_click_attribution_takes_batches_without_events_or_without_clicks(spark,
     credited = stream_click_attribution(spark, data.write(), output_dir)
     expected = [("app-organic", "organic", "0"), ("app-p", "oaid", "7"), ("app-u", "idfa", "0")]
     assert tuples(credited, "device_key", "match_key", "plan_id") == expected
+
+
+def test_the_waiting_room_passes_over_the_launches_of_a_batch_once(spark, data, output_dir, writes):
+    data.event("pay", "p")
+    data.event("launch", "p", at(hours=1))
+    assert tuples(stream_pending_events(spark, data.write(), output_dir, batches=1), "status") == [("released",)]
+    scans = [line for _, rows in writes for line in plan_of(rows).splitlines() if "FileScan" in line]
+    of_messages = [scan for scan in scans if re.search(r"\bis_first#", scan)]
+    assert sorted("PartitionFilters: []" in scan for scan in of_messages) == [False, True]
+
+
+def test_rejected_and_resent_launches_move_the_clock_but_release_nothing(spark, data, tmp_path):
+    def run(name: str) -> list[tuple]:
+        return tuples(stream_pending_events(spark, data.write(), tmp_path / name), "device_key", "status")
+
+    data.add("device_messages", **data.event("pay", "first", event_id=1))
+    data.event("reg", "second", at(hours=2))
+    data.event("pay", None)
+    data.event("launch", "first", at(hours=20), event_id=1)
+    data.event("launch", "second", at(hours=25), ts="")
+    assert run("rejected") == [("app-first", "expired"), ("app-second", "waiting")]
+    data.event("launch", "first", at(hours=27), event_id=1)
+    assert run("resent") == [("app-first", "expired"), ("app-second", "expired")]
