@@ -200,9 +200,10 @@ class StateTable(_NumberedFolders):
         self.merge = merge
         self.compact_every = compact_every
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current state, or the state as it was ``before`` a batch."""
-        return self.merge(self.versions(before))
+    def read(self, before: int | None = None, changes: DataFrame | None = None) -> DataFrame:
+        """The current state, or the state as it was ``before`` a batch, with any ``changes`` that are not stored."""
+        rows = self.versions(before)
+        return self.merge(rows if changes is None else rows.unionByName(conform(changes, self.schema)))
 
     def read_for(self, wanted: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The state of the keys in ``wanted``. A small batch shuffles no others."""
@@ -233,7 +234,7 @@ class StateTable(_NumberedFolders):
         if len(batches) + 1 < self.compact_every:
             self._write(changes, "batch", batch_id)
             return
-        state = self.merge(self.versions(batch_id).unionByName(conform(changes, self.schema)))
+        state = self.read(batch_id, changes)
         self._write(state if expired is None else state.where(~expired.eqNullSafe(True)), "snapshot", batch_id)
         if snapshot:
             # The previous snapshot stays, because a slow reader may still be using it.

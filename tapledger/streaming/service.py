@@ -76,7 +76,7 @@ class AttributionService(DeviceJob):
     def statistic(self, statistic: Statistic) -> DataFrame:
         """One of the statistics tables as of the last batch, stored rows and undecided events included."""
         undecided = self.increments(statistic, accepted(self.verdicts.read().where("NOT is_final")))
-        return statistic.as_table(statistic.add_up(self.tallies[statistic.name].read(), undecided))
+        return statistic.as_table(self.tallies[statistic.name].read(changes=undecided))
 
     def result(self) -> DataFrame:
         """The three statistics side by side, per app, plan and the day on which the events happened."""

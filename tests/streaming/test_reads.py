@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tapledger.operators.messages import dead_letters
+from tapledger.operators.statistics import BASE
 from tapledger.sources.batches import StateTable
+from tapledger.sources.broker import message_stream
 from tapledger.sources.tables import Tables
 from tapledger.streaming.clicks import stream_click_attribution
 from tapledger.streaming.job import new_events
@@ -73,6 +75,18 @@ def test_the_service_takes_batches_of_only_rejected_only_repeated_or_no_messages
     assert tuples(service.ledger.dead_letters.read(), "reason") == [("bad_json",), ("no_device",)]
 
 
+def test_stored_and_undecided_tallies_are_added_up_in_one_grouping(spark, data, output_dir):
+    for count in (5, 5, None):
+        data.add("base_stats", app_id="app", plan_id="0", channel_id="old", stat_date=START.date(), launch_count=count)
+    data.event("launch", "decided")
+    data.event("launch", "undecided", at(seconds=1))
+    service = AttributionService(spark, output_dir, Tables(spark, data.write()))
+    service.start(message_stream(spark, data.deliver()), interval=None, state_partitions=2).awaitTermination()
+    # The other grouping turns the undecided events into tallies.
+    assert plan_of(service.statistic(BASE)).count("partial_sum(launch_count") == 2
+    assert tuples(service.statistic(BASE), "channel_id", "launch_count", "reg_count") == [("old", 12, 0)]
+
+
 def test_clicks_are_read_without_the_messages_of_their_batch(spark, data, output_dir, monkeypatch):
     scanned, update = [], StateTable.update
 
