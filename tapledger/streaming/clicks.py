@@ -10,6 +10,7 @@ from tapledger.operators.grouping import overall, stack
 from tapledger.operators.messages import COPY_KEY, check_messages, timed_by_arrival
 from tapledger.session import run_together
 from tapledger.sources import schemas
+from tapledger.sources.parquet import no_rows
 from tapledger.sources.scratch import output_folder, stage
 from tapledger.sources.sizing import reusable
 from tapledger.sources.tables import Tables, unify_clicks
@@ -57,19 +58,20 @@ class ClickAttributionJob(DeviceJob):
         clicks = stack(self.clicks.read(before=batch_id), new_clicks)
         activations = reusable(new_activations(events, known), "activations", joined_to=clicks)
         credited = attribute(activations, clicks, "device_key", self.rule).withColumn("active_ts", F.col("ts"))
-        is_final = F.lit(True)
+        final, undecided = credited, no_rows(self.spark, _UNDECIDED)
         if self.ties_may_follow:
             is_final = F.col("ts") < overall(batch, F.max(F.coalesce("last_copy_at", "click.click_ts")))
-        credited = stage(credited.withColumn("is_final", is_final), "credited")
+            credited = stage(credited.withColumn("is_final", is_final), "credited")
+            final, undecided = credited.where("is_final"), credited.where("NOT is_final")
+        self.activations.write_batch(final, batch_id)
         too_old = None
         if self.rule.lookback is not None:
             oldest_needed = shifted(overall(events, F.min("ts")), -(self.rule.lookback + DISORDER_MARGIN))
             too_old = F.col("click_ts") < oldest_needed
         run_together(
             self.spark,
-            lambda: self.activations.write_batch(credited.where("is_final"), batch_id),
-            lambda: self.devices.update(credited.where("is_final"), batch_id),
-            lambda: self.undecided.replace(credited.where("NOT is_final"), batch_id),
+            lambda: self.devices.update(self.activations.read_batch(batch_id), batch_id),
+            lambda: self.undecided.replace(undecided, batch_id),
             lambda: self.clicks.update(new_clicks, batch_id, expired=too_old),
         )
 

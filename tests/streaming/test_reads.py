@@ -105,6 +105,14 @@ def test_clicks_are_read_without_the_messages_of_their_batch(spark, data, output
     assert 10 <= sum(scanned) <= 10 + 1
 
 
+def test_a_replay_writes_the_credit_of_an_activation_once(spark, data, output_dir, writes):
+    data.click(START, "7", oaid="p")
+    data.event("launch", "p")
+    assert tuples(stream_click_attribution(spark, data.write(), output_dir, batches=1), "plan_id") == [("7",)]
+    with_credit = {path for path, rows in writes if "match_key" in rows.columns}
+    assert with_credit == {f"{output_dir}/{table}/batch=0" for table in ("activations", "undecided")}
+
+
 def test_click_attribution_takes_batches_without_events_or_without_clicks(spark, data, output_dir):
     data.message(None)
     data.add("android_click_log", **data.click(START, "7", oaid="p"))
