stream_pending_events: carry details only for events that may wait

Symptom: Launches and rejected messages were shuffled and staged with all their identifiers or payloads, which the waiting room never uses.
Evidence: Picking each event's first copy made 207 of the job's 256 MB of shuffle, while only 92,394 rows out of 801,863 messages can be held.
Fix: Right after decoding, keep only keys, kind and arrival of all messages other than valid registrations and payments.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1123 -> 1055 s, shuffle 2.74 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 3.90 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4909 -> 4289 s, shuffle 17.45 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 34.52 -> 23.41 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 1288 -> 1171 s, shuffle 2.74 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 3.90 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.times import shifted
 from tapledger.operators.devices import stored_states
 from tapledger.operators.grouping import lookup, overall, stack
+from tapledger.operators.messages import ARRIVAL_ORDER
 from tapledger.session import run_together
 from tapledger.sources import schemas
 from tapledger.sources.scratch import output_folder, stage
@@ -38,7 +39,11 @@ class PendingEventsJob(DeviceJob):
         self.expired = self.append_table("expired", _HELD)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return super().prepare(messages).withColumn("is_follower", F.expr("is_valid AND kind != 'launch'"))
+        checked = super().prepare(messages).withColumn("is_follower", F.expr("is_valid AND kind != 'launch'"))
+        needed = (*self.copy_key, *ARRIVAL_ORDER, "is_follower", "kind", "device_key")
+        # Only registrations and payments are ever held, so no other message takes its details through the shuffle.
+        details = (name for name in schemas.column_names(schemas.EVENTS) if name not in needed)
+        return checked.selectExpr(*needed, *(f"IF(is_follower, {name}, NULL) AS {name}" for name in details))
 
     def opening_devices(self) -> DataFrame:
         return stored_states(self.stored, with_launches=False)

@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tapledger.operators.messages import dead_letters
+from tapledger.operators.messages import dead_letters, decode_events
 from tapledger.operators.statistics import BASE
 from tapledger.sources.batches import StateTable
 from tapledger.sources.broker import message_stream
 from tapledger.sources.tables import Tables
 from tapledger.streaming.clicks import stream_click_attribution
 from tapledger.streaming.job import new_events
-from tapledger.streaming.pending import stream_pending_events
+from tapledger.streaming.pending import PendingEventsJob, stream_pending_events
 from tapledger.streaming.replay import replay
 from tapledger.streaming.service import AttributionService
 from tests.support.compare import assert_matches_sql, tuples
@@ -135,6 +135,17 @@ def test_the_waiting_room_passes_over_the_launches_of_a_batch_once(spark, data,
     assert sorted("PartitionFilters: []" in scan for scan in of_messages) == [False, True]
 
 
+def test_only_events_that_may_be_held_keep_their_details(spark, data, output_dir):
+    data.event("pay", "p", imei="i", ip="10.0.0.1")
+    data.event("launch", "p", at(hours=1), imei="i")
+    data.event("reg", "p", imei="i", ts="")
+    tables = Tables(spark, data.write())
+    job = PendingEventsJob(spark, output_dir, tables)
+    assert tuples(job.prepare(tables.messages()).where("imei IS NOT NULL"), "kind") == [("pay",)]
+    payment = decode_events(tables.messages()).where("kind = 'pay'")
+    assert tuples(replay(job, tables), *payment.columns) == tuples(payment)
+
+
 def test_rejected_and_resent_launches_move_the_clock_but_release_nothing(spark, data, tmp_path):
     def run(name: str) -> list[tuple]:
         return tuples(stream_pending_events(spark, data.write(), tmp_path / name), "device_key", "status")
